@@ -23,14 +23,14 @@ def rule_failure_counts(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     """Per file month and rule, the rows that fail it and the rows that fail nothing else."""
     tests = rules.tests()
     bits = {name: 1 << place for place, name in enumerate(tests)}
-    failures = sum(F.when(tests[name], 0).otherwise(bit) for name, bit in bits.items())
+    failures = " + ".join(f"if({tests[name]}, 0, {bit})" for name, bit in bits.items())
     per_rule = ", ".join(
         f"struct('{name}' AS rule_name, count_if(failures & {bit} != 0) AS failed,"
         f" count_if(failures = {bit}) AS failed_alone)"
         for name, bit in bits.items()
     )
     return (
-        by_file_month(raw.withColumn("failures", failures))
+        by_file_month(raw.withColumn("failures", F.expr(failures)))
         .agg(F.expr("count(*) AS row_count"), F.expr(f"array({per_rule}) AS rules"))
         .selectExpr("*", "inline(rules)")
         .select("anio", "mes", "rule_name", "row_count", "failed", "failed_alone")

@@ -27,26 +27,26 @@ def code(number: str) -> Column:
     return nearest_int(f"coalesce(nanvl({number}, 0d), 0d)")
 
 
-def _cents(amount: str) -> str:
-    below = f"floor(abs({amount}) * 100)"
-    reaches_half = f"int(abs({amount}) >= ({below} + 0.5d) / 100)"
-    rounded = f"bigint(signum({amount})) * ({below} + {reaches_half})"
-    return f"if(abs({amount}) < {_TOO_LARGE}, {rounded}, NULL)"
-
-
 def measure(amount: str) -> Column:
     """A double as decimal(8,2), halves away from zero; null if it is missing or too large.
 
     It rounds the number as written, so 1.005 gives 1.01 although its double lies just below.
-    Comparing with the double nearest to the half cent gives the result of Spark's decimal cast
-    without that cast's detour through text.
     """
-    return F.expr(f"cast(cast({_cents(amount)} AS decimal(8,0)) * 0.01 AS decimal(8,2))")
+    return F.expr(f"try_cast({amount} AS decimal(8,2))")
+
+
+def _cents(amount: str) -> str:
+    # Comparing with the double nearest to the half cent gives the result of the decimal cast
+    # without that cast's detour through text.
+    whole = f"bigint({amount} * 100)"
+    reaches_half = f"abs({amount}) >= (abs(double({whole})) + 0.5d) / 100"
+    rounded = f"{whole} + if({reaches_half}, if({amount} < 0, -1L, 1L), 0L)"
+    return f"if(abs({amount}) < {_TOO_LARGE}, {rounded}, 0L)"
 
 
 def cents(amount: str) -> Column:
-    """The whole cents of :func:`measure`, for exact sums; 0 where that is null."""
-    return F.expr(f"coalesce({_cents(amount)}, 0)")
+    """The whole cents of :func:`measure`, for fast exact sums; 0 where that is null."""
+    return F.expr(_cents(amount))
 
 
 def dollars(whole_cents: str) -> Column:

@@ -1,6 +1,6 @@
 """Wall-clock time. No result depends on the session's time zone or on daylight saving."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,12 +51,12 @@ def slot_start(slot: str, width: int) -> Column:
 
 def duration_minutes(start: str, end: str) -> Column:
     """Minutes from one time to another, fractions included."""
-    return F.expr(f"({_epoch_micros(end)} - {_epoch_micros(start)}) / {MINUTE}")
+    return F.expr(duration_minutes_sql(start, end))
 
 
-def within(time: str, start: date, end: date) -> Column:
-    """Whether a time lies from the start of one day up to, not including, that of another."""
-    return F.expr(f"{time} >= TIMESTAMP_NTZ '{start}' AND {time} < TIMESTAMP_NTZ '{end}'")
+def duration_minutes_sql(start: str, end: str) -> str:
+    """:func:`duration_minutes` as text, for use within a longer expression."""
+    return f"({_epoch_micros(end)} - {_epoch_micros(start)}) / {MINUTE}"
 
 
 def date_parts(time: str) -> dict[str, Column]:

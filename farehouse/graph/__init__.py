@@ -1,7 +1,8 @@
 """The network of locations that valid trips weave.
 
-Each analysis reads the trips once, into one row per route, and then iterates with joins and
-aggregations over that. The graph never has to fit in one process, and every few steps are written
-to shared scratch space, so a lost executor costs only those. An argument named ``trips`` takes the
-result of :func:`farehouse.operators.rules.valid_trips`.
+Each analysis reads the trips once, into one row per route, so that even the busiest location is
+left with one row per neighbour. It then iterates over those rows with joins and windows. The graph
+never has to fit in one process, and every few steps are written to shared scratch space, so a lost
+executor costs only those. An argument named ``trips`` takes the result of
+:func:`farehouse.operators.rules.valid_trips`.
 """

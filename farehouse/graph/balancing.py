@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from farehouse.graph.network import by_route
 from farehouse.runtime import materialize
+from farehouse.schemas import ROUTE
 
-_PASSES_PER_WRITE = 2
+_PASSES_PER_WRITE = 5
 
 
 def flow_matrix_balancing(trips: DataFrame, year: int, passes: int = 20) -> DataFrame:
     """Scale the year before's route counts to a year's location totals, by proportional fitting.
 
     Only routes with trips in both years take part. A pass matches the totals of the origins and
-    then those of the destinations. The fitted count is always the old one times a factor for each
-    end, so a pass rewrites just the factors and never the routes.
+    then those of the destinations.
     """
     routes = materialize(
         by_route(trips)
@@ -24,25 +24,11 @@ def flow_matrix_balancing(trips: DataFrame, year: int, passes: int = 20) -> Data
         )
         .where("old > 0 AND new > 0")
     )
-
-    def fit(end: str, other_factors: DataFrame) -> DataFrame:
-        other, factor = other_factors.columns
-        scaled = routes.join(other_factors, other).groupBy(end)
-        return scaled.agg(F.expr(f"sum(new) / sum(old * {factor}) AS {end}_factor"))
-
-    origins = routes.groupBy("origin").agg(F.expr("sum(new) / sum(old) AS origin_factor"))
-    for remaining in reversed(range(passes - 1)):
-        origins = fit("origin", fit("destination", origins))
-        if remaining % _PASSES_PER_WRITE == 0:
-            origins = materialize(origins)
-    return (
-        routes.join(origins, "origin")
-        .join(fit("destination", origins), "destination")
-        .selectExpr(
-            "origin AS pickup_location_id",
-            "destination AS dropoff_location_id",
-            f"old AS trips_{year - 1}",
-            f"new AS trips_{year}",
-            f"old * origin_factor * destination_factor AS expected_{year}",
-        )
-    )
+    routes = routes.selectExpr("*", "double(old) AS fitted")
+    for done in range(passes):
+        if done and done % _PASSES_PER_WRITE == 0:
+            routes = materialize(routes)
+        for end in ("origin", "destination"):
+            factor = f"sum(new) OVER (PARTITION BY {end}) / sum(fitted) OVER (PARTITION BY {end})"
+            routes = routes.selectExpr("* EXCEPT (fitted)", f"fitted * ({factor}) AS fitted")
+    return routes.toDF(*ROUTE, f"trips_{year - 1}", f"trips_{year}", f"expected_{year}")

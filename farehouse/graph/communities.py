@@ -6,106 +6,112 @@ sweep that does not pay is tried again with fewer of them, down to the single be
 does.
 """
 
-from itertools import cycle
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.graph.network import route_counts
+from farehouse.graph.network import two_way_links
 from farehouse.runtime import materialize
 
 
+class _Sweep(NamedTuple):
+    """A division, its modularity, and the moves that are open to its locations or communities."""
+
+    members: DataFrame
+    unit: str
+    moves: DataFrame
+    modularity: float
+    best_gain: float
+    best_unit: int
+
+
 def zone_communities(trips: DataFrame, tolerance: float = 0.0009) -> DataFrame:
     """Each location with its ``degree`` and the least id in its community.
 
     In the result, no move of a location and no merger raises modularity by over ``tolerance``.
     """
-    routes = route_counts(trips).where("origin != destination")
-    edges = materialize(
-        routes.selectExpr("stack(2, origin, destination, destination, origin) AS (id, peer)", "trips")
-        .groupBy("id", "peer")
-        .agg(F.expr("sum(trips) AS weight"))
-    )
-    degrees = edges.groupBy("id").agg(F.expr("sum(weight) AS degree"))
-    members = materialize(degrees.selectExpr("*", "id AS community", "degree AS volume"))
+    links = two_way_links(trips).where("location != peer")
+    edges = materialize(links.selectExpr("location", "peer", "outbound + inbound AS weight"))
+    degrees = edges.groupBy("location").agg(F.expr("sum(weight) AS degree"))
+    members = materialize(degrees.selectExpr("*", "location AS community", "degree AS volume"))
     total = members.agg(F.sum("degree")).first()[0]
     if total:
         members = _improve(edges, members, total, tolerance)
-    names = members.groupBy("community").agg(F.expr("min(id) AS community_id"))
-    return members.join(names, "community").selectExpr("id AS location_id", "degree", "community_id")
+    return members.selectExpr(
+        "location AS location_id",
+        "degree",
+        "min(location) OVER (PARTITION BY community) AS community_id",
+    )
 
 
 def _improve(edges: DataFrame, members: DataFrame, total: int, tolerance: float) -> DataFrame:
-    modularity = _modularity(edges, members, total)
-    idle_sweeps = 0
-    units = cycle(["id", "community"])
-    while idle_sweeps < 2:
-        unit = next(units)
-        moves = materialize(_best_moves(edges, members, total, unit))
-        best = moves.orderBy(F.desc("gain"), unit).first()
-        if best is None or best.gain <= tolerance:
-            idle_sweeps += 1
-            continue
-        idle_sweeps = 0
-        for chosen in _selections(unit, best):
-            moved = materialize(_apply(members, moves.where(chosen), unit))
-            reached = _modularity(edges, moved, total)
-            if reached > modularity + best.gain / 2:
-                break
-        members, modularity = moved, reached
-    return members
-
-
-def _selections(unit: str, best: Row) -> list[str]:
+    sweep = _weigh_moves(edges, members, total, "location")
+    other_kind_is_spent = False
+    while True:
+        other = "community" if sweep.unit == "location" else "location"
+        if sweep.best_gain > tolerance:
+            for chosen in _selections(sweep):
+                attempt = _weigh_moves(edges, _apply(sweep, chosen), total, other)
+                if attempt.modularity > sweep.modularity + sweep.best_gain / 2:
+                    break
+            sweep, other_kind_is_spent = attempt, False
+        elif other_kind_is_spent:
+            return sweep.members
+        else:
+            sweep, other_kind_is_spent = _weigh_moves(edges, sweep.members, total, other), True
+
+
+def _selections(sweep: _Sweep) -> list[str]:
     """Ever smaller sets of moves to try."""
-    single = f"{unit} = {best[unit]}"
-    thinned = [f"{single} OR is_stable AND pmod(hash({unit}, target), {n}) = 0" for n in (3, 16)]
+    single = f"unit = {sweep.best_unit}"
+    thinned = [f"{single} OR is_stable AND pmod(hash(unit, target), {n}) = 0" for n in (3, 16)]
     return ["is_stable", *thinned, single]
 
 
-def _placed_edges(edges: DataFrame, members: DataFrame) -> DataFrame:
-    peers = members.toDF("peer", "peer_degree", "target", "target_volume")
-    return edges.join(members, "id").join(peers, "peer")
-
+def _weigh_moves(edges: DataFrame, members: DataFrame, total: int, unit: str) -> _Sweep:
+    """Find the best ``target`` and its ``gain`` for each location, or for each community.
 
-def _modularity(edges: DataFrame, members: DataFrame, total: int) -> float:
-    # Summed over a community's edges, weight times volume is the square of its volume.
-    terms = f"weight / {total} * (int(community = target) - volume / {total})"
-    return _placed_edges(edges, members).selectExpr(f"sum({terms})").first()[0]
-
-
-def _best_moves(edges: DataFrame, members: DataFrame, total: int, unit: str) -> DataFrame:
-    """For each location or community that can gain, its best ``target`` and the ``gain``.
-
-    A move is stable unless it takes a whole community to a smaller one, which might be making the
-    opposite move at the same time.
+    A community's volume is the sum of its degrees. A move is stable unless it takes a whole
+    community to a smaller one, which might be making the opposite move at the same time.
     """
-    size = "degree" if unit == "id" else "volume"
+    peers = members.toDF("peer", "peer_degree", "target", "target_volume")
     ties = (
-        _placed_edges(edges, members)
+        edges.join(members, "location")
+        .join(peers, "peer")
         .groupBy(F.expr(f"{unit} AS unit"), "community", "target")
         .agg(
             F.expr(f"sum(weight) / {total} AS tie"),
-            F.expr(f"max({size}) AS size"),
-            F.expr("max(volume) AS volume"),
-            F.expr("max(target_volume) AS target_volume"),
+            F.expr(f"max({'degree' if unit == 'location' else 'volume'}) / {total} AS size"),
+            F.expr(f"max(volume) / {total} AS volume"),
+            F.expr(f"max(target_volume) / {total} AS target_volume"),
         )
     )
-    pull = f"tie - size / {total} * target_volume / {total} AS pull"
-    stable = "size < volume OR array(target_volume, community) > array(volume, target) AS is_stable"
-    home_tie = "sum(if(target = community AND size < volume, tie, 0))"
-    choices = ties.groupBy("unit").agg(
-        F.expr(f"max(if(target != community, struct({pull}, target, {stable}), NULL)) AS best"),
-        F.expr(f"{home_tie} - max(size / {total} * (volume - size) / {total}) AS hold"),
+    stable = "size < volume OR array(target_volume, community) > array(volume, target)"
+    move = f"struct(tie - size * target_volume AS pull, target, {stable} AS is_stable)"
+    units = ties.groupBy("unit").agg(
+        F.expr(f"max(if(target != community, {move}, NULL)) AS best"),
+        F.expr("sum(if(target = community, tie, 0)) AS home_tie"),
+        F.expr("max(size) AS size"),
+        F.expr("max(volume) AS volume"),
+    )
+    hold = "if(size < volume, home_tie - size * (volume - size), 0)"
+    moves = materialize(
+        units.selectExpr(
+            "unit",
+            "best.target",
+            "best.is_stable",
+            f"coalesce(2 * (best.pull - {hold}), 0) AS gain",
+            "home_tie - size * volume AS modularity",
+        )
     )
-    return choices.selectExpr(
-        f"unit AS {unit}", "best.target", "best.is_stable", "2 * (best.pull - hold) AS gain"
-    ).where("gain > 0")
+    summary = moves.selectExpr("sum(modularity)", "max(gain)", "max(struct(gain, unit)).unit")
+    return _Sweep(members, unit, moves, *summary.first())
 
 
-def _apply(members: DataFrame, moves: DataFrame, unit: str) -> DataFrame:
-    moved = members.join(moves, unit, "left").selectExpr(
-        "id", "degree", "coalesce(target, community) AS community"
+def _apply(sweep: _Sweep, chosen: str) -> DataFrame:
+    moves = sweep.moves.where(f"gain > 0 AND ({chosen})").selectExpr(f"unit AS {sweep.unit}", "target")
+    moved = sweep.members.join(moves, sweep.unit, "left").selectExpr(
+        "location", "degree", "coalesce(target, community) AS community"
     )
-    volumes = moved.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    return moved.join(volumes, "community").select(members.columns)
+    return materialize(moved.selectExpr("*", "sum(degree) OVER (PARTITION BY community) AS volume"))

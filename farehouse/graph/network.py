@@ -16,10 +16,19 @@ def route_counts(trips: DataFrame) -> DataFrame:
     return by_route(trips).agg(F.expr("count(*) AS trips"))
 
 
-def with_idle_loops(routes: DataFrame) -> DataFrame:
-    """:func:`route_counts`, plus a link without trips from each location to itself.
+def two_way_links(trips: DataFrame) -> DataFrame:
+    """Per ``location`` and ``peer`` with trips between them, the trips ``outbound`` and ``inbound``.
 
-    Grouping by either end then gives a row for every location, with no outer join.
+    Every pair is there in both orders, and every location is its own peer, if need be with zeros.
     """
-    locations = routes.selectExpr("explode(array(origin, destination)) AS location").distinct()
-    return routes.union(locations.selectExpr("location", "location", "0"))
+    views = route_counts(trips).selectExpr(
+        """stack(4,
+            origin, destination, trips, 0L,
+            destination, origin, 0L, trips,
+            origin, origin, 0L, 0L,
+            destination, destination, 0L, 0L
+        ) AS (location, peer, outbound, inbound)"""
+    )
+    return views.groupBy("location", "peer").agg(
+        F.expr("sum(outbound) AS outbound"), F.expr("sum(inbound) AS inbound")
+    )

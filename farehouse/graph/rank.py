@@ -1,8 +1,8 @@
 """PageRank of locations.
 
 The scores are, up to a common factor, the solution of ``score = 1 + follow(score)``, where
-``follow`` moves the damped mass along the trips. Repeating that step takes a hundred joins where
-parts of the city rarely mix. So after every few steps the iterates are blended with the weights
+``follow`` moves the damped mass along the trips. Repeating that step takes a hundred shuffles
+where parts of the city rarely mix. So after every few steps the iterates are blended with the weights
 that leave the least residual (reduced rank extrapolation), which takes only their inner products.
 """
 
@@ -10,11 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.graph.network import route_counts, with_idle_loops
+from farehouse.graph.network import two_way_links
 from farehouse.runtime import materialize
 
-_STEPS_PER_BLEND = 9
-_STEPS_PER_WRITE = 3
+_STEPS_PER_BLEND = 10
+_NOISE = 1e-14
+_LINK = ("location", "peer", "share_out", "share_in")
+_REVERSED_LINK = ("peer AS location", "location AS peer", "share_in AS share_out", "share_out AS share_in")
 
 
 def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -22,67 +24,76 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     The scores sum to 1, and their errors sum to at most ``tolerance``.
     """
-    routes = with_idle_loops(materialize(route_counts(trips)))
-    departures = routes.groupBy("origin").agg(F.expr("sum(trips) AS departures"))
-    links = materialize(
-        routes.join(departures, "origin").selectExpr(
-            "origin",
-            "destination",
-            f"{damping}d * trips / greatest(departures, 1) AS share",
-            "trips = 0 AS is_idle",
-        )
+    links = materialize(two_way_links(trips)).selectExpr(
+        "location",
+        "peer",
+        f"{damping}d * outbound / greatest(sum(outbound) OVER (PARTITION BY location), 1) AS share_out",
+        f"{damping}d * inbound / greatest(sum(inbound) OVER (PARTITION BY peer), 1) AS share_in",
     )
-    state = links.where("is_idle").selectExpr("origin", "0d AS score", "1d AS r0")
+    # A link holds its location's score and residual r0, by which the equation is not yet met.
+    links = links.selectExpr("*", "0d AS score", "1d AS r0")
     mean_square = least = 1.0
     while 2 * np.sqrt(mean_square) / (1 - damping) > tolerance:
-        state = _follow(links, state)
-        blend, expected = _best_blend(state)
-        if expected > least / 4:
+        links = materialize(_follow(links))
+        products = _inner_products(links.where("location = peer"))
+        blend = _best_blend(products)
+        if _mean_square(blend, products) > least / 4:
             # Blending has stalled. Plain steps always converge.
             blend = np.eye(len(blend))[-1]
-        state = _blended(state, blend)
-        mean_square = state.selectExpr("coalesce(avg(r0 * r0), 0)").first()[0]
+        links = _blended(links, blend)
+        mean_square = _mean_square(blend, products)
         least = min(least, mean_square)
-    total = state.agg(F.sum("score")).scalar()
-    return state.select(F.expr("origin AS location_id"), (F.col("score") / total).alias("score"))
+    scores = links.where("location = peer").selectExpr("location AS location_id", "score")
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
-def _follow(links: DataFrame, state: DataFrame) -> DataFrame:
-    """Add the residual after each further step as ``r1``, ``r2``... Idle loops carry the rest."""
+def _follow(links: DataFrame) -> DataFrame:
+    """Add the residual after each further step as ``r1``, ``r2``...
+
+    In a step every link turns round, taking its location's flow to its peer. Only a location's
+    link to itself stays put, so that is where its earlier values are found afterwards.
+    """
     for step in range(1, _STEPS_PER_BLEND + 1):
-        carried = (F.expr(f"sum(if(is_idle, {name}, 0)) AS {name}") for name in state.columns[1:])
-        state = (
-            links.join(state, "origin")
-            .groupBy(F.expr("destination AS origin"))
-            .agg(*carried, F.expr(f"sum(share * r{step - 1}) AS r{step}"))
-        )
-        if step % _STEPS_PER_WRITE == 0:
-            state = materialize(state)
-    return state
-
-
-def _best_blend(state: DataFrame) -> tuple[np.ndarray, float]:
-    """The weights, summing to 1, that minimise the blended residual, and its mean square."""
-    size = _STEPS_PER_BLEND + 1
-    upper = np.triu_indices(size)
-    products = (f"coalesce(avg(r{a} * r{b}), 0)" for a, b in zip(*upper, strict=True))
-    gram = np.zeros((size, size))
-    gram[upper] = gram.T[upper] = state.selectExpr(*products).first()
-    lengths = np.sqrt(gram.diagonal())
+        arriving = f"sum(share_out * r{step - 1}) OVER (PARTITION BY peer) AS r{step}"
+        earlier = (f"r{number}" for number in range(step))
+        links = links.selectExpr(*_REVERSED_LINK, "score", *earlier, arriving)
+    return links
+
+
+def _inner_products(locations: DataFrame) -> np.ndarray:
+    products = np.zeros((_STEPS_PER_BLEND + 1,) * 2)
+    upper = np.triu_indices_from(products)
+    terms = ", ".join(f"r{a} * r{b}" for a, b in zip(*upper, strict=True))
+    means = locations.selectExpr(f"posexplode(array({terms}))").groupBy("pos").avg("col")
+    for place, mean in means.collect():
+        a, b = upper[0][place], upper[1][place]
+        products[a, b] = products[b, a] = mean
+    return products
+
+
+def _best_blend(products: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, that leave the least residual."""
+    lengths = np.sqrt(products.diagonal())
     if not lengths.all():
-        return np.eye(size)[-1], 0.0
-    scaled = gram / np.outer(lengths, lengths) + 1e-15 * np.eye(size)
-    blend = np.linalg.lstsq(scaled, 1 / lengths, rcond=1e-18)[0] / lengths
-    blend /= blend.sum()
-    return blend, blend @ gram @ blend
+        return np.eye(len(lengths))[-1]
+    scaled = products / np.outer(lengths, lengths) + _NOISE * np.eye(len(lengths))
+    blend = np.linalg.solve(scaled, 1 / lengths) / lengths
+    return blend / blend.sum()
+
+
+def _mean_square(blend: np.ndarray, products: np.ndarray) -> float:
+    """A bound on the blended residual's mean square that allows for rounding in the products."""
+    return blend @ products @ blend + _NOISE * (np.abs(blend) @ np.sqrt(products.diagonal())) ** 2
 
 
-def _blended(state: DataFrame, blend: np.ndarray) -> DataFrame:
+def _blended(links: DataFrame, blend: np.ndarray) -> DataFrame:
     """Iterate j is the score plus the residuals before j, so each counts for all later weights."""
 
     def mix(weights: np.ndarray) -> str:
         return " + ".join(f"{weight!r}d * r{step}" for step, weight in enumerate(weights.tolist()))
 
-    return state.selectExpr(
-        "origin", f"score + {mix(1 - blend.cumsum())} AS score", f"{mix(blend)} AS r0"
+    return links.selectExpr(
+        *_LINK,
+        f"score + {mix(1 - blend.cumsum())} AS score",
+        f"sum(if(location = peer, {mix(blend)}, 0)) OVER (PARTITION BY location) AS r0",
     )

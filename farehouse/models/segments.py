@@ -3,30 +3,30 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.runtime import local_frame, materialize
+from farehouse.runtime import local_frame
 from farehouse.schemas import BIGINT, DOUBLE, INT, schema
 
 Centre = tuple[float, ...]
 
 _AXES = ("log_distance", "log_minutes", "log_fare")
 _SEGMENTS = schema(segment=INT, **dict.fromkeys(_AXES, DOUBLE), trips=BIGINT)
-_CELL_WIDTH = 0.1
+# Under the default quality rules, a histogram with cells this wide has at most 100,000 of them.
+_CELL_WIDTH = 0.15
 
 
 def trip_segments(trips: DataFrame, segments: int = 5, tolerance: float = 0.015) -> DataFrame:
     """The centres in ascending order, each with the number of trips that are nearest to it.
 
-    K-means runs on a fine grid of the trips, whose size the quality rules bound. Passes over the
-    trips themselves, usually just one, then go on until each centre is within ``tolerance`` of the
-    mean of its trips. There are fewer centres only if there are fewer distinct trips.
+    Lloyd's passes over all trips go on until each centre is within ``tolerance`` of the mean of its
+    trips. They start from the centres of a histogram, so one or two are usually enough. There are
+    fewer centres only if there are fewer distinct trips.
     """
     points = trips.selectExpr("ln(trip_distance)", "ln(minutes)", "ln(fare_amount)").toDF(*_AXES)
-    centres = _centres_of_grid(points, segments, tolerance / 2)
+    centres = _starting_centres(points, segments)
     sizes: dict[int, int] = {}
     while centres:
         centres.sort()
@@ -47,16 +47,24 @@ def trip_segments(trips: DataFrame, segments: int = 5, tolerance: float = 0.015)
     return local_frame(trips.sparkSession, rows, _SEGMENTS)
 
 
-def _centres_of_grid(points: DataFrame, segments: int, tolerance: float) -> list[Centre]:
+def _starting_centres(points: DataFrame, segments: int) -> list[Centre]:
+    """K-means of the histogram's cells, begun from equal shares of the trips, short to long."""
     grid = points.groupBy(*(F.expr(f"floor({axis} / {_CELL_WIDTH}d)") for axis in _AXES))
-    means = (F.expr(f"avg({axis}) AS {axis}") for axis in _AXES)
-    cells = materialize(grid.agg(F.expr("count(*) AS weight"), *means).select("weight", *_AXES))
-    few = cells.select(*_AXES).take(segments + 1)
-    if len(few) <= segments or segments == 1:
-        return [tuple(cell) for cell in few[:segments]]
-    vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(cells)
-    kmeans = KMeans(k=segments, weightCol="weight", tol=tolerance, maxIter=200, seed=1)
-    return [tuple(centre.tolist()) for centre in kmeans.fit(vectors).clusterCenters()]
+    histogram = grid.agg(F.count("*").alias("trips"), *(F.avg(axis).alias(axis) for axis in _AXES))
+    table = histogram.toArrow()
+    cells = np.column_stack([table[axis].to_numpy() for axis in _AXES])
+    order = np.argsort(cells.sum(axis=1))
+    cells, trips = cells[order], table["trips"].to_numpy()[order]
+    labels = (trips.cumsum() - trips) * segments // max(trips.sum(), 1)
+    centres = np.empty((0, len(_AXES)))
+    while len(cells):
+        members = [labels == label for label in np.unique(labels)]
+        means = np.array([np.average(cells[rows], 0, trips[rows]) for rows in members])
+        if means.shape == centres.shape and np.allclose(means, centres):
+            break
+        centres = means
+        labels = np.square(cells[:, None] - centres).sum(axis=2).argmin(axis=1)
+    return [tuple(centre) for centre in centres.tolist()]
 
 
 def _with_nearest(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.functions.numbers import code
@@ -43,19 +44,23 @@ CODE_COLUMNS = {
 }
 
 
+def _listed(spark: SparkSession, names: Sequence[str], schema: StructType) -> DataFrame:
+    return local_frame(spark, enumerate(names), schema).coalesce(1)
+
+
 def dim_vendor(spark: SparkSession) -> DataFrame:
     """The suppliers of taximeters."""
-    return local_frame(spark, enumerate(VENDORS), schemas.DIM_VENDOR)
+    return _listed(spark, VENDORS, schemas.DIM_VENDOR)
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
     """The ways in which a trip is settled."""
-    return local_frame(spark, enumerate(PAYMENT_TYPES), schemas.DIM_PAYMENT_TYPE)
+    return _listed(spark, PAYMENT_TYPES, schemas.DIM_PAYMENT_TYPE)
 
 
 def dim_ratecode(spark: SparkSession) -> DataFrame:
     """The tariffs."""
-    return local_frame(spark, enumerate(RATE_CODES), schemas.DIM_RATECODE)
+    return _listed(spark, RATE_CODES, schemas.DIM_RATECODE)
 
 
 def code_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
@@ -120,8 +125,7 @@ def missing_members(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
 
 def missing_dates(stored: DataFrame, dates: DataFrame) -> DataFrame:
     """Dimension rows for the dates that are not stored yet, with ids above all stored ones."""
-    greatest = stored.agg(F.max("fecha_id")).first()[0] or 0
-    keys = number_calendar_rows(missing_members(stored, dates, ["fecha"]), "fecha_id", greatest)
+    keys = number_calendar_rows(missing_members(stored, dates, ["fecha"]), "fecha_id", stored)
     return align_to_schema(describe_dates(keys), stored.schema)
 
 

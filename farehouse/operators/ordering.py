@@ -57,10 +57,13 @@ def assign_surrogate_keys(
     return numbered.select(F.expr("_place + _shift").alias(name), *frame.columns)
 
 
-def number_calendar_rows(frame: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """:func:`assign_surrogate_keys` for a row per day or month, ordered by all columns.
+def number_calendar_rows(frame: DataFrame, name: str, stored: DataFrame | None = None) -> DataFrame:
+    """Number a row per day or month in the order of all columns, after the ids of ``stored``.
 
-    The calendar keeps such a frame small whatever the number of trips, so it is sorted as one array.
+    The calendar keeps such a frame small whatever the number of trips, so it is sorted as an array.
     """
     placed = frame.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (place, row)")
-    return placed.select(F.expr(f"place + {after + 1}L").alias(name), "row.*")
+    number = F.expr("place + 1L")
+    if stored is not None:
+        number += stored.selectExpr(f"coalesce(max({name}), 0)").scalar()
+    return placed.select(number.alias(name), "row.*")

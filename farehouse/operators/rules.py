@@ -1,17 +1,17 @@
 """The quality rules that tell a plausible trip from a faulty record."""
 
-import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from farehouse.functions.times import duration_minutes, month_start, within
+from farehouse.functions.times import duration_minutes_sql
 from farehouse.period import DEFAULT_PERIOD, Month, Period
 from farehouse.schemas import DROPOFF, PICKUP
 
+_MINUTES = duration_minutes_sql(PICKUP, DROPOFF)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -23,31 +23,34 @@ class QualityRules:
     fare: tuple[float, float] = (1, 1000)
     passengers: tuple[float, float] = (1, 8)
 
-    def tests(self) -> dict[str, Column]:
-        """Each rule by name. A trip passes if the test is true, so null and NaN fail."""
+    def tests(self) -> dict[str, str]:
+        """Each rule as a SQL condition. A trip passes if it is true, so null and NaN fail."""
         return {
-            "period": within(PICKUP, self.period.start, self.period.end),
-            "order": F.expr(f"{DROPOFF} > {PICKUP}"),
-            "duration": duration_minutes(PICKUP, DROPOFF).between(*self.minutes),
-            "distance": _between("trip_distance", self.miles),
-            "fare": _between("fare_amount", self.fare),
-            "total": F.expr("total_amount > 0 AND NOT isnan(total_amount)"),
-            "passengers": _between("passenger_count", self.passengers),
-            "pickup_location": F.expr("pulocationid IS NOT NULL"),
-            "dropoff_location": F.expr("dolocationid IS NOT NULL"),
+            "period": _within(PICKUP, self.period.start, self.period.end),
+            "order": f"{DROPOFF} > {PICKUP}",
+            "duration": _between(_MINUTES, *self.minutes),
+            "distance": _between("trip_distance", *self.miles),
+            "fare": _between("fare_amount", *self.fare),
+            "total": "total_amount > 0 AND NOT isnan(total_amount)",
+            "passengers": _between("passenger_count", *self.passengers),
+            "pickup_location": "pulocationid IS NOT NULL",
+            "dropoff_location": "dolocationid IS NOT NULL",
         }
 
-    def passed(self) -> Column:
+    def all_tests(self) -> str:
         """True for a trip that passes every rule, else false or null."""
-        return reduce(operator.and_, self.tests().values())
+        return " AND ".join(self.tests().values())
 
 
 DEFAULT_RULES = QualityRules()
 
 
-def _between(column: str, limits: tuple[float, float]) -> Column:
-    low, high = limits
-    return F.expr(f"{column} >= double('{low}') AND {column} <= double('{high}')")
+def _between(number: str, low: float, high: float) -> str:
+    return f"{number} >= double('{low}') AND {number} <= double('{high}')"
+
+
+def _within(time: str, start: date, end: date) -> str:
+    return f"{time} >= TIMESTAMP_NTZ '{start}' AND {time} < TIMESTAMP_NTZ '{end}'"
 
 
 def filter_months(frame: DataFrame, months: Iterable[Month], time: str = PICKUP) -> DataFrame:
@@ -58,7 +61,7 @@ def filter_months(frame: DataFrame, months: Iterable[Month], time: str = PICKUP)
             spans[-1][1] = month.end
         else:
             spans.append([month.start, month.end])
-    return frame.where(reduce(operator.or_, (within(time, *span) for span in spans), F.lit(False)))
+    return frame.where(" OR ".join(_within(time, *span) for span in spans) or "false")
 
 
 def filter_period(
@@ -77,14 +80,14 @@ def filter_period(
 
 def filter_valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows that pass every rule."""
-    return raw.where(rules.passed())
+    return raw.where(rules.all_tests())
 
 
 def rejected_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The other raw rows, with the names of all the rules they fail in ``reasons``."""
-    failures = [F.when(test, None).otherwise(name) for name, test in rules.tests().items()]
-    rejected = raw.where(~rules.passed().eqNullSafe(True))
-    return rejected.withColumn("reasons", F.concat_ws(",", *failures))
+    failures = ", ".join(f"if({test}, NULL, '{name}')" for name, test in rules.tests().items())
+    rejected = raw.where(f"({rules.all_tests()}) IS NOT TRUE")
+    return rejected.selectExpr("*", f"concat_ws(',', {failures}) AS reasons")
 
 
 def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -93,17 +96,15 @@ def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
     It adds the pickup's date ``fecha``, its ``month`` as a first day, and the duration in
     ``minutes``. Spark computes only the columns that an analysis goes on to use.
     """
-    derived = {
-        "vendor_id": F.expr("coalesce(vendorid, 0)"),
-        "payment_id": F.expr("coalesce(payment_type, 0)"),
-        "fecha": F.expr(f"date({PICKUP})"),
-        "month": month_start(PICKUP),
-        "minutes": duration_minutes(PICKUP, DROPOFF),
-    }
-    renamed = {
-        PICKUP: "pickup_datetime",
-        DROPOFF: "dropoff_datetime",
-        "pulocationid": "pickup_location_id",
-        "dolocationid": "dropoff_location_id",
-    }
-    return filter_valid_trips(raw, rules).withColumns(derived).withColumnsRenamed(renamed)
+    return filter_valid_trips(raw, rules).selectExpr(
+        f"* EXCEPT ({PICKUP}, {DROPOFF}, pulocationid, dolocationid)",
+        f"{PICKUP} AS pickup_datetime",
+        f"{DROPOFF} AS dropoff_datetime",
+        "pulocationid AS pickup_location_id",
+        "dolocationid AS dropoff_location_id",
+        "coalesce(vendorid, 0) AS vendor_id",
+        "coalesce(payment_type, 0) AS payment_id",
+        f"date({PICKUP}) AS fecha",
+        f"trunc(date({PICKUP}), 'month') AS month",
+        f"{_MINUTES} AS minutes",
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.labels import month_label
 from farehouse.operators import reports
-from farehouse.operators.conform import with_missing_columns
 from farehouse.operators.constraints import count_key_violations, count_violations
 from farehouse.operators.dimensions import pickup_dates
 from farehouse.operators.fact import fact_rows, unstorable_months, with_trip_ids
@@ -16,10 +15,10 @@ from farehouse.operators.profile import table_counts
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_months
 from farehouse.operators.star import Star, build_dimensions, foreign_keys
 from farehouse.period import Month
-from farehouse.plans.dimension_upkeep import read_star, top_up_dimensions
-from farehouse.plans.ingestion import ingest_raw
+from farehouse.plans.dimension_upkeep import read_star, top_up_dates, top_up_dimensions
+from farehouse.plans.ingestion import ingest_raw, stored_raw_trips
 from farehouse.runtime import materialize, side_by_side
-from farehouse.schemas import RAW
+from farehouse.schemas import CLEAN_LAYER
 from farehouse.sources.tables import Load
 from farehouse.sources.warehouse import Warehouse
 
@@ -46,11 +45,6 @@ class LoadOptions:
 DEFAULT_OPTIONS = LoadOptions()
 
 
-def stored_raw_trips(warehouse: Warehouse) -> DataFrame:
-    """The raw table, with nulls for any trip column that its first file did not have."""
-    return with_missing_columns(warehouse.raw_trips.read(), RAW)
-
-
 def rebuild_clean_model(
     warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS, raw: DataFrame | None = None
 ) -> dict[str, DataFrame]:
@@ -86,10 +80,11 @@ def load_fact(
 ) -> Outcomes:
     """Load pickup months into the fact, in place of their earlier rows; other months stay.
 
-    Missing tables and dimension members are added first, and no key is renumbered. Each commit
-    records its months as finished, and ``resume`` skips those. Smaller commits lose less work to
-    a crash, but each scans the raw rows again.
+    The fact and ``dim_fecha`` are created if absent, and new dates are added without renumbering.
+    Each commit records its months as finished, and ``resume`` skips those. Smaller commits lose
+    less work to a crash, but each scans the raw rows again.
     """
+    warehouse.fact.create(CLEAN_LAYER["fact_viajes"])
     months = sorted(set(months) & set(options.rules.period))
     finished: Outcomes = warehouse.fact.notes().get("months", {})
     if not resume:
@@ -101,16 +96,10 @@ def load_fact(
         return finished
 
     raw = filter_months(raw, pending)
-    dates = materialize(pickup_dates(raw, options.rules.period, options.include_last_day))
-    top_up_dimensions(warehouse, raw, dates)
-    star = dict(read_star(warehouse))
-    # The dimension keeps every date it ever had, but trips load only on the dates that the raw
-    # rows give now. This matters for the period's last day, and makes a reload equal a rebuild.
-    star["dim_fecha"] = star["dim_fecha"].join(dates, "fecha", "left_semi")
-
+    dimensions = _dimensions_for(warehouse, raw, options)
     step = months_per_commit or len(pending)
     for batch in (pending[start : start + step] for start in range(0, len(pending), step)):
-        load, outcomes = _stage_fact(warehouse, raw, star, batch, options)
+        load, outcomes = _stage_fact(warehouse, raw, dimensions, batch, options)
         finished |= outcomes
         warehouse.fact.publish(load, replacing=outcomes, notes={"months": finished})
     return finished
@@ -124,12 +113,12 @@ def validate_clean_model(
     fact = star["fact_viajes"]
     outcomes = warehouse.fact.notes().get("months", {})
     return warehouse.save_reports(
-        retention=reports.monthly_retention(raw, fact, months, outcomes),
-        table_counts=table_counts(star),
-        fact_metrics=reports.fact_metrics(fact),
-        orphans=reports.orphan_counts(star),
-        clean_monthly_distribution=reports.clean_monthly_distribution(star),
-        vendor_monthly_fares=reports.vendor_monthly_fares(star),
+        retention=lambda: reports.monthly_retention(raw, fact, months, outcomes),
+        table_counts=lambda: table_counts(star),
+        fact_metrics=lambda: reports.fact_metrics(fact),
+        orphans=lambda: reports.orphan_counts(star),
+        clean_monthly_distribution=lambda: reports.clean_monthly_distribution(star),
+        vendor_monthly_fares=lambda: reports.vendor_monthly_fares(star),
     )
 
 
@@ -141,6 +130,19 @@ def load_warehouse(
     return raw_reports | rebuild_clean_model(warehouse, options)
 
 
+def _dimensions_for(warehouse: Warehouse, raw: DataFrame, options: LoadOptions) -> Star:
+    """Top up the stored dimensions that a load of these rows consults, and return them."""
+    dates = materialize(pickup_dates(raw, options.rules.period, options.include_last_day))
+    if options.enforce_keys:
+        top_up_dimensions(warehouse, raw, dates)
+        dimensions = dict(read_star(warehouse))
+    else:
+        dimensions = {"dim_fecha": top_up_dates(warehouse, dates)}
+    # The dimension keeps every date it ever had, but trips load only on the dates that the raw
+    # rows give now. This matters for the period's last day, and makes a reload equal a rebuild.
+    return dimensions | {"dim_fecha": dimensions["dim_fecha"].join(dates, "fecha", "left_semi")}
+
+
 def _stage_fact(
     warehouse: Warehouse,
     raw: DataFrame,

@@ -1,21 +1,21 @@
 """Monthly source files into the raw layer."""
 
 import logging
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.operators.conform import (
     add_audit_columns,
-    align_to_schema,
     conform_trips,
     first_layout,
+    with_missing_columns,
 )
-from farehouse.operators.profile import raw_monthly_distribution, raw_summary
+from farehouse.operators.profile import by_file_month, raw_monthly_distribution, raw_summary
 from farehouse.period import DEFAULT_PERIOD, Month, Period
 from farehouse.plans.load_log import append_load_log, run_time
 from farehouse.runtime import local_frame, side_by_side
@@ -25,7 +25,7 @@ from farehouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_PROGRESS = schemas.schema(
+_OUTCOMES = schemas.schema(
     anio=schemas.INT,
     mes=schemas.INT,
     filas=schemas.BIGINT,
@@ -34,25 +34,34 @@ _PROGRESS = schemas.schema(
 )
 
 
-@dataclass(frozen=True)
-class _Outcome:
-    """What one run made of one month. These are kept in the raw table's notes."""
+@dataclass
+class _Progress:
+    """How far a load has come, kept in the raw table's notes. A load may take several runs."""
 
-    anio: int
-    mes: int
-    filas: int
-    detalle: str | None
     run_number: int
+    run_at: str
+    logged: bool = False
+    run_by_month: dict[str, int] = field(default_factory=dict)
+    error_by_month: dict[str, str] = field(default_factory=dict)
+    replaced_table: bool = False
+
+    @property
+    def note(self) -> dict:
+        return {"load": asdict(self)}
 
 
 @dataclass(frozen=True)
 class _StagedMonth:
     month: Month
     load: Load | None = None
-    rows: int = 0
     error: str | None = None
 
 
+def stored_raw_trips(warehouse: Warehouse) -> DataFrame:
+    """The raw table, with nulls for any trip column that its first file did not have."""
+    return with_missing_columns(warehouse.raw_trips.read(), schemas.RAW)
+
+
 def ingest_raw(
     warehouse: Warehouse,
     template: str,
@@ -60,51 +69,65 @@ def ingest_raw(
     resume: bool = False,
     run_at: datetime | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the raw table with the period's files, log the run and profile the result.
+    """:func:`load_raw_table`, then profile it.
+
+    Returns the reports ``ingestion``, ``raw_summary`` and ``raw_monthly_distribution``. In the
+    first, ``validado`` says that the profile ran; whether a month is sound is in ``estado``.
+    """
+    outcomes = load_raw_table(warehouse, template, period, resume, run_at)
+    raw = stored_raw_trips(warehouse)
+    profile = warehouse.save_reports(
+        raw_summary=lambda: raw_summary(raw),
+        raw_monthly_distribution=lambda: raw_monthly_distribution(raw),
+    )
+    estado = "if(detalle IS NULL, 'OK', 'ERROR') AS estado"
+    report = outcomes.selectExpr("anio", "mes", "filas", estado, "detalle", "true AS validado")
+    return {"ingestion": report} | profile
+
+
+def load_raw_table(
+    warehouse: Warehouse,
+    template: str,
+    period: Period = DEFAULT_PERIOD,
+    resume: bool = False,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Replace the raw table with the period's files, without a shuffle, and log the run.
 
     The first readable file fixes the columns. A month appears whole or not at all, and one that
-    fails is reported without stopping the others. The old table stays until a month with rows is
-    ready to take its place.
+    fails does not stop the others. The old table stays until a month with rows is ready to take
+    its place. With ``resume``, the months that the latest load finished are left alone.
 
-    With ``resume``, the months that the latest load finished are left alone and only the others
-    are loaded. Returns the reports ``ingestion``, ``raw_summary`` and ``raw_monthly_distribution``.
+    Returns each month's stored rows, any error in ``detalle``, and the run that dealt with it.
     """
     table = warehouse.raw_trips
-    earlier = table.notes().get("load")
-    if earlier and not earlier["logged"]:
-        _log_run(warehouse, earlier)
-    run = {"number": 1, "at": run_time(run_at).isoformat(), "months": [], "logged": False}
-    if resume and earlier:
-        run["number"] = earlier["number"] + 1
-        run["months"] = [outcome for outcome in earlier["months"] if outcome["detalle"] is None]
-    table.publish(notes={"load": run})
-
-    finished = {Month(outcome["anio"], outcome["mes"]) for outcome in run["months"]}
-    files = scan_monthly_parquet(warehouse.spark, template, sorted(set(period) - finished))
-    replaced = any(outcome["filas"] for outcome in run["months"])
-    for staged in _stage_months(table, files, _source_columns(table) if replaced else None):
-        outcome = _Outcome(*staged.month, staged.rows, staged.error, run["number"])
-        run["months"].append(asdict(outcome))
-        if not staged.rows:
-            table.publish(notes={"load": run})
-        elif replaced:
-            table.publish(staged.load, replacing=[staged.month], notes={"load": run})
-        else:
-            table.publish(staged.load, replacing_all=True, notes={"load": run, "deliveries": []})
-            replaced = True
-        logger.info("%s: %s", staged.month, staged.error or f"{staged.rows} rows")
-    _log_run(warehouse, run)
-    return {"ingestion": _ingestion_report(warehouse)} | _profile(warehouse)
-
-
-def load_progress(warehouse: Warehouse) -> DataFrame:
-    """The months of the latest load: their rows, any error, and which run dealt with them."""
-    run = warehouse.raw_trips.notes().get("load", {"months": []})
-    return _outcomes(warehouse.spark, run["months"])
+    progress = _begin_run(warehouse, resume, run_time(run_at))
+    pending = [month for month in period if str(month) not in progress.run_by_month]
+    files = scan_monthly_parquet(warehouse.spark, template, pending)
+    layout = _source_columns(table) if progress.replaced_table else None
+    for staged in _stage_months(table, files, layout):
+        _publish_month(table, staged, progress)
+    table.create(schemas.RAW)
+    return _log_run(warehouse, progress)
+
+
+def _begin_run(warehouse: Warehouse, resume: bool, run_at: datetime) -> _Progress:
+    progress = _Progress(run_number=1, run_at=run_at.isoformat())
+    if noted := warehouse.raw_trips.notes().get("load"):
+        earlier = _Progress(**noted)
+        if not earlier.logged:
+            _log_run(warehouse, earlier)
+        if resume:
+            progress.run_number = earlier.run_number + 1
+            progress.replaced_table = earlier.replaced_table
+            finished = earlier.run_by_month.keys() - earlier.error_by_month.keys()
+            progress.run_by_month = {month: earlier.run_by_month[month] for month in finished}
+    warehouse.raw_trips.publish(notes=progress.note)
+    return progress
 
 
 def _source_columns(table: Table) -> StructType:
-    return StructType([field for field in table.schema() if field.name not in schemas.FILE_MONTH])
+    return StructType([each for each in table.schema() if each.name not in schemas.FILE_MONTH])
 
 
 def _stage_months(
@@ -126,42 +149,41 @@ def _stage_month(table: Table, file: MonthlyFile, layout: StructType | None) ->
     if file.error:
         return _StagedMonth(file.month, error=file.error)
     try:
-        load = table.stage(add_audit_columns(conform_trips(file.rows, layout), file.month))
-        return _StagedMonth(file.month, load, load.read().count())
+        rows = add_audit_columns(conform_trips(file.rows, layout), file.month)
+        return _StagedMonth(file.month, table.stage(rows))
     except SPARK_ERRORS as error:
         return _StagedMonth(file.month, error=describe(error))
 
 
-def _outcomes(spark: SparkSession, outcomes: Iterable[dict]) -> DataFrame:
-    rows = [[outcome[name] for name in _PROGRESS.names] for outcome in outcomes]
-    return local_frame(spark, sorted(rows, key=lambda row: row[:2]), _PROGRESS)
+def _publish_month(table: Table, staged: _StagedMonth, progress: _Progress) -> None:
+    """Show a month's rows, if it has any, and record it as dealt with in the same step."""
+    logger.info("%s: %s", staged.month, staged.error or "loaded")
+    progress.run_by_month[str(staged.month)] = progress.run_number
+    if staged.error:
+        progress.error_by_month[str(staged.month)] = staged.error
+    if staged.error or not staged.load.partitions:
+        table.publish(notes=progress.note)
+    elif progress.replaced_table:
+        table.publish(staged.load, replacing=[staged.month], notes=progress.note)
+    else:
+        progress.replaced_table = True
+        table.publish(staged.load, replacing_all=True, notes=progress.note | {"deliveries": []})
 
 
-def _log_run(warehouse: Warehouse, run: dict) -> None:
-    """Log a run's months. A run that was killed is logged by the next one."""
-    own = [outcome for outcome in run["months"] if outcome["run_number"] == run["number"]]
-    report = _outcomes(warehouse.spark, own).selectExpr(
+def _log_run(warehouse: Warehouse, progress: _Progress) -> DataFrame:
+    """Log the latest run's months and return the whole load's. The next run logs a killed one."""
+    table = warehouse.raw_trips
+    counts = by_file_month(table.read()).count().collect() if progress.replaced_table else []
+    stored = {str(Month(year, month)): rows for year, month, rows in counts}
+    rows = [
+        (*Month.parse(month), stored.get(month, 0), progress.error_by_month.get(month), run)
+        for month, run in sorted(progress.run_by_month.items())
+    ]
+    outcomes = local_frame(warehouse.spark, rows, _OUTCOMES)
+    report = outcomes.where(f"run_number = {progress.run_number}").selectExpr(
         "*", "coalesce('ERROR: ' || detalle, 'OK') AS estado"
     )
-    append_load_log(warehouse, report, datetime.fromisoformat(run["at"]))
-    warehouse.raw_trips.publish(notes={"load": run | {"logged": True}})
-
-
-def _ingestion_report(warehouse: Warehouse) -> DataFrame:
-    # validado says that the profile ran, not that the month is sound; estado says that.
-    return load_progress(warehouse).selectExpr(
-        "anio",
-        "mes",
-        "filas",
-        "if(detalle IS NULL, 'OK', 'ERROR') AS estado",
-        "detalle",
-        "true AS validado",
-    )
-
-
-def _profile(warehouse: Warehouse) -> dict[str, DataFrame]:
-    warehouse.raw_trips.create(schemas.RAW)
-    raw = align_to_schema(warehouse.raw_trips.read(), schemas.RAW)
-    return warehouse.save_reports(
-        raw_summary=raw_summary(raw), raw_monthly_distribution=raw_monthly_distribution(raw)
-    )
+    append_load_log(warehouse, report, datetime.fromisoformat(progress.run_at))
+    progress.logged = True
+    table.publish(notes=progress.note)
+    return outcomes

@@ -43,9 +43,8 @@ def append_load_log(warehouse: Warehouse, report: DataFrame, run_at: datetime |
     """Add a run's monthly report to the log, in calendar order, with ids after the greatest."""
     log = warehouse.load_log
     log.create(LOAD_LOG)
-    greatest = log.read().agg(F.max("id")).first()[0] if log.partitions() else None
     months = report.select("anio", "mes", "filas", "estado")
-    entries = number_calendar_rows(months, "id", greatest or 0).withColumn(
+    entries = number_calendar_rows(months, "id", log.read()).withColumn(
         "ejecutado_en", F.lit(run_time(run_at).isoformat())
     )
     log.append(align_to_schema(entries, LOAD_LOG))

@@ -10,8 +10,9 @@ from farehouse.operators.dimensions import dim_location
 from farehouse.operators.duplicates import newest_deliveries, rows_of_deliveries
 from farehouse.operators.rules import filter_months
 from farehouse.period import DEFAULT_PERIOD, Month, Period
-from farehouse.plans.clean_model import DEFAULT_OPTIONS, LoadOptions, load_fact, stored_raw_trips
+from farehouse.plans.clean_model import DEFAULT_OPTIONS, LoadOptions, load_fact
 from farehouse.plans.dimension_upkeep import insert_missing
+from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.plans.load_log import append_load_log
 from farehouse.runtime import local_frame
 from farehouse.schemas import DIM_LOCATION, INT, PICKUP, WALL_CLOCK, schema

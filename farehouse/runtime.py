@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,17 +16,21 @@ from pyspark.sql.types import StructType
 from farehouse.sources.folders import Folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+UNSPLIT_BYTES = 1024 * 1024
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_folders: dict[tuple[str, str], Folder] = {}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session that suits the library. Any other classic Spark 4 session works too."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("farehouse").config(map=defaults | (settings or {}))
@@ -39,25 +42,27 @@ def scratch_path(spark: SparkSession) -> str:
     return _scratch_folder(spark).child(uuid.uuid4().hex)
 
 
-@cache
 def _scratch_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder.temporary(spark, shared)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _scratch_folders:
+        _scratch_folders[key] = Folder.temporary(spark, shared)
+    return _scratch_folders[key]
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared scratch space and continue from the written table.
 
     This cuts lineage in a way that outlives any executor, and it tells the planner the true size.
+    A result too small to be worth splitting comes back as one partition, which needs no shuffle
+    to be grouped or sorted.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored, size = _write_to_scratch(frame, {})
+    return stored.coalesce(1) if size <= UNSPLIT_BYTES else stored
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -67,12 +72,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     rows. A larger frame comes back without a hint, for a shuffle join whose hot keys adaptive
     execution splits.
     """
+    plain = {"compression": "none", "parquet.enable.dictionary": "false"}
+    stored, size = _write_to_scratch(frame, plain)
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
+def _write_to_scratch(frame: DataFrame, options: dict[str, str]) -> tuple[DataFrame, int]:
     spark = frame.sparkSession
     scratch, name = _scratch_folder(spark), uuid.uuid4().hex
-    writer = frame.write.option("parquet.enable.dictionary", "false")
-    writer.parquet(scratch.child(name), compression="none")
-    stored = spark.read.schema(frame.schema).parquet(scratch.child(name))
-    return F.broadcast(stored) if scratch.size(name) <= BROADCAST_BYTES else stored
+    frame.write.options(**options).parquet(scratch.child(name))
+    return spark.read.schema(frame.schema).parquet(scratch.child(name)), scratch.size(name)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,12 +72,12 @@ class Warehouse:
         """Make a trip table that was loaded under another name the raw table, without a copy."""
         self.table(name).move_to(self.raw_trips)
 
-    def save_reports(self, **reports: DataFrame) -> dict[str, DataFrame]:
-        """Compute reports side by side into the ``reports`` layer and return them as stored."""
+    def save_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Plan and run reports side by side into the ``reports`` layer. Returns them as stored."""
 
         def save(name: str) -> DataFrame:
             table = self.table(f"reports.{name}")
-            table.overwrite(reports[name])
+            table.overwrite(reports[name]())
             return table.read()
 
         return dict(zip(reports, side_by_side(self.spark, save, reports), strict=True))
