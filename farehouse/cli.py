@@ -18,7 +18,7 @@ from farehouse.plans import clean_model, dimension_upkeep, exports, ingestion, r
 from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.ready_made import ready_made_queries
 from farehouse.runtime import get_session
-from farehouse.sources.datasets import write_parquet
+from farehouse.sources.files import write_parquet
 from farehouse.sources.jdbc import Database
 from farehouse.sources.warehouse import Warehouse
 
@@ -123,6 +123,11 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.adopt_raw_trips(args.table)
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files that appends or a stream have left in a table."""
+    warehouse.table(args.table).compact()
+
+
 def _sql(warehouse: Warehouse, args: Namespace) -> Reports:
     """Query the warehouse's tables by name."""
     return _result(warehouse.sql(args.statement), args)
@@ -185,6 +190,7 @@ _COMMANDS = {
     "name-locations": (_name_locations, "warehouse", "zones"),
     "screen": (_screen, "warehouse", *_PERIOD),
     "adopt": (_adopt, "warehouse", "table"),
+    "compact": (_compact, "warehouse", "table"),
     "sql": (_sql, "warehouse", "statement", "--output"),
     "unused": (_unused, "warehouse"),
     "export-csv": (_export_csv, "warehouse", "zones", "destination", *_PERIOD),

@@ -8,50 +8,68 @@ from pyspark.sql import functions as F
 from farehouse.runtime import materialize
 
 # A location's weekly pattern is blended with this many trips that follow the whole city's.
-_CITY_TRIPS = 50
+_POOLED_TRIPS = 200
 
 
 def zone_demand_forecast(
-    trips: DataFrame, start: date, days: int = 28, half_life_days: float = 120
+    trips: DataFrame,
+    start: date,
+    days: int = 28,
+    pattern_half_life: float = 180,
+    level_half_life: float = 14,
 ) -> DataFrame:
     """Each location's pickups per day from ``start`` on: forecast from earlier trips, and actual.
 
-    The forecast is the location's recent rate on that weekday, with older days counting less.
-    Days on which the whole city has no trip are gaps in the data and do not lower a rate.
+    The forecast is the location's usual trips on that weekday, times how busy the city has lately
+    been against its own usual. Both weigh a day by its age, with the given half-lives in days.
+    Days on which the whole city has no trip are gaps in the data and lower nothing.
     """
     daily = materialize(
         trips.where(f"fecha < date_add(DATE '{start}', {days})")
         .groupBy(F.expr("pickup_location_id AS location_id"), "fecha")
         .agg(F.expr("count(*) AS trips"))
     )
-    history = daily.where(f"fecha < DATE '{start}'").selectExpr(
+    age = f"datediff(DATE '{start}', fecha)"
+    history = daily.where(f"{age} > 0").selectExpr(
         "*",
         "dayofweek(fecha) AS weekday",
-        f"pow(0.5, datediff(DATE '{start}', fecha) / {half_life_days}) AS weight",
-    )
-    seven_weekdays = (
-        history.groupBy("weekday", "fecha", "weight")
-        .agg(F.expr("sum(trips) AS trips"))
-        .groupBy("weekday")
-        .agg(F.expr("sum(weight) AS exposure"), F.expr("sum(weight * trips) AS city_weekday"))
-        .withColumn("city_total", history.selectExpr("sum(weight * trips)").scalar())
+        f"pow(0.5, {age} / {pattern_half_life}) AS weight",
+        f"pow(0.5, {age} / {level_half_life}) AS recency",
     )
     by_weekday = ", ".join(f"sum(if(weekday = {day}, weight * trips, 0))" for day in range(1, 8))
     locations = history.groupBy("location_id").agg(
         F.expr("sum(weight * trips) AS total"), F.expr(f"array({by_weekday}) AS by_weekday")
     )
     horizon = f"explode(sequence(DATE '{start}', date_add(DATE '{start}', {days - 1}))) AS fecha"
-    blended = f"by_weekday[weekday - 1] + {_CITY_TRIPS} * city_weekday / city_total"
-    forecast = f"total * ({blended}) / (total + {_CITY_TRIPS}) / exposure"
+    share = f"(by_weekday[weekday - 1] + {_POOLED_TRIPS} * city_share) / (total + {_POOLED_TRIPS})"
     return (
         locations.selectExpr("*", horizon)
         .withColumn("weekday", F.dayofweek("fecha"))
-        .join(F.broadcast(seven_weekdays), "weekday", "left")
-        .join(daily.where(f"fecha >= DATE '{start}'"), ["location_id", "fecha"], "left")
+        .join(F.broadcast(_city_weekdays(history)), "weekday", "left")
+        .join(daily.where(f"{age} <= 0"), ["location_id", "fecha"], "left")
         .selectExpr(
             "location_id",
             "fecha",
             "coalesce(trips, 0) AS actual_trips",
-            f"coalesce({forecast}, 0) AS forecast_trips",
+            f"coalesce(level * total * {share} / exposure, 0) AS forecast_trips",
         )
     )
+
+
+def _city_weekdays(history: DataFrame) -> DataFrame:
+    """Seven rows at most: a weekday's weighted days and share of trips, and the city's level."""
+    days = history.groupBy("fecha", "weekday", "weight", "recency").agg(F.expr("sum(trips) AS trips"))
+    weekdays = days.groupBy("weekday").agg(
+        F.expr("sum(weight) AS exposure"),
+        F.expr("sum(weight * trips) AS usual"),
+        F.expr("sum(recency * trips) AS lately"),
+        F.expr("sum(recency) * sum(weight * trips) / sum(weight) AS expected_lately"),
+    )
+    week = weekdays.selectExpr(
+        "collect_list(struct(weekday, exposure, usual)) AS week",
+        "sum(usual) AS all_week",
+        "try_divide(sum(lately), sum(expected_lately)) AS level",
+    )
+    return week.selectExpr("*", "inline(week)").selectExpr(
+        "weekday", "exposure", "usual / all_week AS city_share", "level"
+    )

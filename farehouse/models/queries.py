@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import anomalies, forecast, segments, survival, tariff, trip_outcomes
 from farehouse.period import DEFAULT_PERIOD
-from farehouse.schemas import PASSENGER, ROUTE
-from farehouse.sources.csv_files import parse_csv_lines
-from farehouse.sources.datasets import read_table, read_valid_trips
+from farehouse.schemas import ROUTE
+from farehouse.sources.datasets import read_passengers, read_valid_trips
 
 LAST_QUARTER = date(2024, 10, 1)
 
@@ -51,8 +50,7 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a survival model on the numeric passenger columns."""
-    lines = read_table(spark, data_dir, "passenger_csv").select("line_text")
-    return survival.passenger_survival_model(parse_csv_lines(lines, PASSENGER, "PassengerId"))
+    return survival.passenger_survival_model(read_passengers(spark, data_dir))
 
 
 def _split(trips: DataFrame) -> tuple[DataFrame, DataFrame]:

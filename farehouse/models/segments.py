@@ -14,11 +14,11 @@ Centre = tuple[float, ...]
 
 _AXES = ("log_distance", "log_minutes", "log_fare")
 _SEGMENTS = schema(segment=INT, **dict.fromkeys(_AXES, DOUBLE), trips=BIGINT)
-# Under the default quality rules, a histogram with cells this wide has at most 100,000 of them.
-_CELL_WIDTH = 0.15
+# Under the default quality rules, a histogram with cells this wide has at most 320,000 of them.
+_CELL_WIDTH = 0.1
 
 
-def trip_segments(trips: DataFrame, segments: int = 5, tolerance: float = 0.015) -> DataFrame:
+def trip_segments(trips: DataFrame, segments: int = 5, tolerance: float = 0.019) -> DataFrame:
     """The centres in ascending order, each with the number of trips that are nearest to it.
 
     Lloyd's passes over all trips go on until each centre is within ``tolerance`` of the mean of its

@@ -36,7 +36,9 @@ def exact_percentiles(
     ``slice_width``; without it the cuts follow the data, at the price of a sort.
     """
     if slice_width:
-        sliced = counts.withColumn("_slice", F.expr(f"floor({value} / {slice_width})"))
+        # A nullable slice would add a filter to one side of the join below, and with that the two
+        # sides could no longer share one computation of the counts.
+        sliced = counts.selectExpr("*", f"coalesce(floor({value} / {slice_width}), 0) AS _slice")
     else:
         sliced = sort_into_slices(counts, [*groups, value])
     slice_key = [*groups, "_slice"]

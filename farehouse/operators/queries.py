@@ -17,7 +17,13 @@ from farehouse.operators import (
 )
 from farehouse.period import DEFAULT_PERIOD, Month
 from farehouse.schemas import DROPOFF, PICKUP
-from farehouse.sources.datasets import FEEDS, read_raw_trips, read_table, read_valid_trips
+from farehouse.sources.datasets import (
+    FEEDS,
+    read_passengers,
+    read_raw_trips,
+    read_table,
+    read_valid_trips,
+)
 
 _FILE_MONTH_NAMES = {"_anio": "anio", "_mes": "mes"}
 
@@ -207,10 +213,21 @@ def order_and_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.order_and_limit(_raw_without_nans(spark, data_dir).select(order), order, 100)
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest raw rows."""
+    raw = _raw_without_nans(spark, data_dir)
+    return ordering.preview(raw, order=[PICKUP, *raw.drop(PICKUP).columns])
+
+
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six numeric columns of every passenger record, gaps and all."""
+    return conform.select_columns(read_passengers(spark, data_dir), schemas.PASSENGER_NUMBERS)
+
+
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that occur in the loaded or in the re-sent files."""
     loaded, resent = (
-        conform.select_columns(read_table(spark, data_dir, name), ["pulocationid", "dolocationid"])
+        read_table(spark, data_dir, name).select("pulocationid", "dolocationid")
         for name in ("raw_trips", "resent_trips")
     )
     return duplicates.union_distinct(loaded, resent)

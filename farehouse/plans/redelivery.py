@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.times import month_start
 from farehouse.operators.conform import align_to_schema
@@ -39,6 +40,7 @@ def replace_raw_months(
     """
     table = warehouse.raw_trips
     applied = _applied(warehouse)
+    # One row per re-sent month.
     newest = newest_deliveries(deliveries)
     due = {
         Month(*row[:2]): row
@@ -49,7 +51,8 @@ def replace_raw_months(
         return []
 
     chosen = local_frame(warehouse.spark, due.values(), newest.schema)
-    load = table.stage(align_to_schema(rows_of_deliveries(deliveries, chosen), table.schema()))
+    rows = rows_of_deliveries(deliveries, F.broadcast(chosen))
+    load = table.stage(align_to_schema(rows, table.schema()))
     moved = filter_months(table.read(due).union(load.read()), period)
     touched = {f"{day:%Y-%m}" for (day,) in moved.select(month_start(PICKUP)).distinct().collect()}
     applied |= {month: row.delivered_at for month, row in due.items()}

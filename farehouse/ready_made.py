@@ -3,20 +3,37 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "streaming", "graph", "models", "audits", "analytics", "operators", "functions")
+_PACKAGES = (
+    "plans",
+    "streaming",
+    "graph",
+    "models",
+    "audits",
+    "analytics",
+    "sources",
+    "operators",
+    "functions",
+)
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module, by name."""
+    """The queries of every package's ``queries`` module, by name."""
     queries = {}
     for package in _PACKAGES:
-        module = importlib.import_module(f"farehouse.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                queries[name] = function
+        queries |= queries_in(importlib.import_module(f"farehouse.{package}.queries"))
     return queries
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines itself."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,10 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farehouse.functions.labels import quoted
+from farehouse.sources.files import replacing_writer
 
 _DIALECT = {
     "header": True,
@@ -47,7 +49,8 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, required: str) -> Da
     A record has exactly the schema's number of fields, each free of quotes or wholly quoted, and
     a value in the numeric column ``required``. That skips headers wherever they recur, and the
     short, long or misquoted lines that Spark's own reader would pad, cut or guess at. Empty
-    fields, and numbers that are not written plainly, are null.
+    fields, and numbers that are not written plainly, are null. A header that has the schema's
+    names in another order is an error.
     """
     line = quoted(lines.columns[0])
     record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z"
@@ -58,10 +61,19 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, required: str) -> Da
     texts = fields.selectExpr(
         *(f"{_unquoted(f'fields[{place}]')} AS {name}" for place, name in enumerate(names))
     )
-    typed = texts.selectExpr(
-        *(f"{_typed(name, field.dataType)} AS {name}" for name, field in zip(names, schema))
+    has_key = F.expr(f"{_typed(quoted(required), schema[required].dataType)} IS NOT NULL")
+    records = texts.where(F.when(has_key, True).otherwise(_refuse_reordered_header(schema.names)))
+    return records.selectExpr(
+        *(f"{_typed(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema)
     )
-    return typed.where(f"{quoted(required)} IS NOT NULL")
+
+
+def _refuse_reordered_header(names: list[str]) -> Column:
+    """False for any line, except that it raises on a header under which fields would be misread."""
+    found = F.expr(f"array({', '.join(map(quoted, names))})")
+    reordered = (F.sort_array(found) == F.lit(sorted(names))) & (found != F.lit(names))
+    complaint = F.raise_error(f"the header must be in the order {','.join(names)}")
+    return F.when(reordered, complaint).otherwise(False)
 
 
 def _unquoted(field: str) -> str:
@@ -78,7 +90,7 @@ def _typed(text: str, kind: T.DataType) -> str:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Save rows as CSV files, in place of earlier output. Null is nothing, empty text is ``""``."""
-    frame.write.mode("overwrite").options(**_EXPORT).csv(path)
+    replacing_writer(frame, path).options(**_EXPORT).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

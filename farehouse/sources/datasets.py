@@ -1,10 +1,12 @@
-"""Plain Parquet datasets, and folders that hold one ``<table>.parquet`` per table."""
+"""Data folders, which hold one ``<table>.parquet`` per table and feed the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.operators.rules import valid_trips
+from farehouse.sources.csv_files import parse_csv_lines
+from farehouse.sources.files import stream_files
 
 # Source files by layout. Each row names its file in file_year and file_month.
 FEEDS = ("feed_a", "feed_b", "feed_c")
@@ -35,13 +37,10 @@ def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_trips(read_raw_trips(spark, data_dir))
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there later, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if it is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records among the passenger CSV lines of a data folder."""
+    lines = read_table(spark, data_dir, "passenger_csv").select("line_text")
+    return parse_csv_lines(lines, schemas.PASSENGER, "PassengerId")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,8 +48,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
     # A stream refuses the path of a single file, but takes a pattern that matches just that path.
     return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", schema)
-
-
-def write_parquet(frame: DataFrame, path: str) -> None:
-    """Save rows as one Parquet dataset, in place of earlier output."""
-    frame.write.mode("overwrite").parquet(path)

@@ -29,6 +29,12 @@ class Folder:
         """Bytes in a file, or in all files of a folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def names(self) -> list[str]:
+        """What the folder holds: nothing if it is absent, and its own name if it is a file."""
+        here = self._hadoop_path(self.path)
+        entries = self._files.listStatus(here) if self._files.exists(here) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob, in ascending order."""
         return [self._name(match, pattern) for match in self._matches(pattern)]

@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.runtime import local_frame
@@ -149,6 +150,13 @@ class Table:
     def append(self, frame: DataFrame, notes: dict | None = None) -> None:
         self.publish(self.stage(frame), notes=notes)
 
+    def compact(self) -> None:
+        """Rewrite, into files of even size, the partitions that appends have left in pieces."""
+        scattered = [name for name, folders in self._version()["folders"].items() if folders[1:]]
+        if scattered:
+            rows = self.read(scattered).hint("rebalance", *map(F.col, self.partition_by))
+            self.publish(self.stage(rows), replacing=scattered)
+
     def move_to(self, target: "Table") -> None:
         """Give the table's folders to a name that is still free. No data file is touched."""
         mine, theirs = self._version(), target._version()

@@ -81,5 +81,6 @@ def on_same_days(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
 
     A few late rows then shuffle a few days of the table and not all of their months.
     """
+    # The calendar bounds the number of days.
     days = rows.selectExpr(f"date({time}) AS day").distinct()
     return stored.join(F.broadcast(days), F.expr(f"date({time}) <=> day"), "left_semi")

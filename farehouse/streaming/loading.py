@@ -122,7 +122,8 @@ def keep_latest_deliveries(
             if delivery.delivered_at > current:
                 superseded.append(month)
                 held[str(month)] = delivery.delivered_at.isoformat()
-        rows = rows_of_deliveries(batch.rows, local_frame(warehouse.spark, wanted, newest.schema))
+        one_per_month = F.broadcast(local_frame(warehouse.spark, wanted, newest.schema))
+        rows = rows_of_deliveries(batch.rows, one_per_month)
         notes = batch.receipt | {"deliveries": held}
         table.publish(table.stage(rows), replacing=superseded, notes=notes)
 

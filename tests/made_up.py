@@ -197,6 +197,7 @@ def _feeds(rows: list[dict]) -> dict[str, tuple[list[dict], StructType]]:
             pickup = row[PICKUP] and styles[place % len(styles)].format(row[PICKUP])
             texts = {PICKUP: pickup, DROPOFF: str(row[DROPOFF])}
             feeds["feed_c"].append(row | texts | {"ratecodeid": 2, "access_fee": row["extra"]})
+    feeds["feed_c"].append(feeds["feed_c"][0] | {"file_year": 2023, "file_month": 3})
     layouts = (schemas.schema(**layout) for layout in (first, second, third))
     return {name: (feeds[name], layout) for name, layout in zip(feeds, layouts, strict=True)}
 

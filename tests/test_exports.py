@@ -3,6 +3,7 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from farehouse import Period, schemas
 from farehouse.operators.conform import nans_to_nulls
@@ -82,6 +83,20 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path / "out"), layout), frame)
 
 
+@pytest.mark.parametrize("destination", ["", "notes.txt"])
+def test_output_never_replaces_other_files(spark, tmp_path, destination):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt, which is not earlier output"):
+        csv_files.write_csv(spark.range(1), str(tmp_path / destination))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_header_in_another_order_is_refused(spark):
+    lines = local_frame(spark, [["id,age"], ["1,30"], ["age,id"], ["40,2"]], schema(line=TEXT))
+    with pytest.raises(PySparkException, match="must be in the order id,age"):
+        csv_files.parse_csv_lines(lines, schema(id=BIGINT, age=DOUBLE), "id").collect()
+
+
 def test_the_csv_job_fills_gaps_and_skips_lines_that_are_no_records(spark, tmp_path):
     # The passengers are made up.
     header = ",".join(schemas.PASSENGER.names)

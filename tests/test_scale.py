@@ -41,9 +41,13 @@ def as_if_large(spark, monkeypatch):
     return session
 
 
+def whole_fact(spark, data_dir):
+    raw = read_raw_trips(spark, data_dir)
+    return with_trip_ids(fact_rows(raw, runtime.materialize(dim_fecha(raw))))
+
+
 def test_fact_rows_need_no_shuffle_and_filter_in_the_scan(spark, sample_dir, plan):
-    raw = read_raw_trips(spark, sample_dir)
-    text = plan(with_trip_ids(fact_rows(raw, runtime.materialize(dim_fecha(raw)))))
+    text = plan(whole_fact(spark, sample_dir))
     assert not re.search(r"\bExchange|Python", text)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(fare_amount,1000.0\)", text)
     assert "store_and_fwd_flag" not in text
@@ -55,6 +59,31 @@ def test_the_overflow_check_reaches_the_scan(spark, sample_dir, plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tip_amount,999999.995\)", text)
 
 
+@pytest.mark.parametrize(
+    "query", [whole_fact, audits.charge_reconciliation, audits.rule_failure_counts]
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    query(session, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.route_duration_percentiles,
+        analytics.approx_heavy_routes,
+        audits.fare_distribution_drift,
+    ],
+)
+def test_counts_that_are_used_twice_are_computed_once(spark, sample_dir, plan, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan(query(session, sample_dir)))) == 1
+
+
 def test_a_preview_is_cut_before_the_shuffle(spark, sample_dir, plan):
     assert "5, Partial" in plan(operators.preview_monthly_files(spark, sample_dir))
 

@@ -9,7 +9,8 @@ from farehouse import Warehouse, schemas
 from farehouse.operators.conform import concat_batches, nans_to_nulls
 from farehouse.operators.duplicates import distinct_trips, newest_deliveries, rows_of_deliveries
 from farehouse.operators.rules import filter_valid_trips, rejected_trips
-from farehouse.sources.datasets import FEED_TO_RAW_NAMES, FEEDS, read_table, stream_files
+from farehouse.sources.datasets import FEED_TO_RAW_NAMES, FEEDS, read_table
+from farehouse.sources.files import stream_files
 from farehouse.sources.warehouse import RAW_TRIPS
 from farehouse.sql_definitions import sql_definition
 from farehouse.streaming import loading, monitors, queries

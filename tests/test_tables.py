@@ -39,6 +39,17 @@ def test_one_month_can_be_read_alone_across_loads(spark, warehouse):
     assert february.schema == table.read([]).schema == schemas.RAW
 
 
+def test_compaction_rewrites_only_scattered_months_and_keeps_the_notes(spark, warehouse):
+    table = warehouse.raw_trips
+    table.append(raw_frame(spark, [JANUARY, FEBRUARY]))
+    table.append(raw_frame(spark, [FEBRUARY]), {"batch": 1})
+    january = table.read([Month(2023, 1)]).inputFiles()
+    table.compact()
+    assert (months(table), table.notes()) == ([1, 2, 2], {"batch": 1})
+    assert table.read([Month(2023, 1)]).inputFiles() == january
+    assert len(table.read([Month(2023, 2)]).inputFiles()) == 1
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse):
     table = warehouse.table("work.numbers")
     table.overwrite(spark.range(3))
