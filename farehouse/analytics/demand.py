@@ -45,11 +45,13 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     from zero, and the sum runs first within each minute and then over a day's 1,440 minutes.
     """
     spans = trips.select(
-        epoch_micros("pickup_datetime").alias("start"), epoch_micros("dropoff_datetime").alias("stop")
+        epoch_micros("pickup_datetime").alias("start"),
+        epoch_micros("dropoff_datetime").alias("stop"),
     )
     changes = (
         spans.selectExpr("*", f"explode(sequence(start div {DAY}, (stop - 1) div {DAY})) AS day")
-        .selectExpr("day", f"stack(2, greatest(start, day * {DAY}), 1, stop, -1) AS (instant, step)")
+        .withColumn("start", F.expr(f"greatest(start, day * {DAY})"))
+        .selectExpr("day", "stack(2, start, 1, stop, -1) AS (instant, step)")
         .where(f"instant < (day + 1) * {DAY}")
         .groupBy("instant")
         .agg(F.expr("sum(step) AS step"))
@@ -59,7 +61,10 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     minutes = (
         changes.selectExpr("*", "sum(step) OVER (PARTITION BY minute ORDER BY instant) AS level")
         .groupBy("minute")
-        .agg(F.expr("sum(step) AS step"), F.expr("max(struct(level, -instant AS earliness)) AS top"))
+        .agg(
+            F.expr("sum(step) AS step"),
+            F.expr("max(struct(level, -instant AS earliness)) AS top"),
+        )
         .selectExpr("*", f"minute div {DAY // MINUTE} AS day")
     )
     opening = "sum(step) OVER (PARTITION BY day ORDER BY minute) - step"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.labels import month_label
 from farehouse.functions.numbers import cents, code, dollars, sum_of_amounts
+from farehouse.functions.times import date_parts
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.schemas import ROUTE
 
@@ -74,17 +75,15 @@ def zone_year_over_year(trips: DataFrame, year: int) -> DataFrame:
     """Per pickup location and month of the year, trips and revenue in a year and the one before."""
     years = (year - 1, year)
     before, after = (f"trips_{each}" for each in years)
+    counts = (F.expr(f"count_if(anio = {each}) AS trips_{each}") for each in years)
+    sums = (
+        dollars(f"sum(if(anio = {each}, billed, 0))").alias(f"revenue_{each}") for each in years
+    )
     return (
-        trips.where(f"year(fecha) IN {years}")
-        .groupBy("pickup_location_id", F.expr("month(fecha) AS mes"))
-        .agg(
-            *(F.expr(f"count_if(year(fecha) = {each}) AS trips_{each}") for each in years),
-            *(
-                F.sum(F.when(F.year("fecha") == each, cents("total_amount"))).alias(f"revenue_{each}")
-                for each in years
-            ),
-        )
-        .withColumns({f"revenue_{each}": dollars(f"coalesce(revenue_{each}, 0)") for each in years})
+        trips.withColumns(date_parts("fecha") | {"billed": cents("total_amount")})
+        .where(f"anio IN {years}")
+        .groupBy("pickup_location_id", "mes")
+        .agg(*counts, *sums)
         .selectExpr("*", f"try_divide({after} - {before}, {before}) AS trip_growth")
     )
 

@@ -47,7 +47,9 @@ def top_routes_per_month(trips: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def route_duration_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def route_duration_percentiles(
+    trips: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Exact percentiles of the duration in minutes per route, on weekdays and on weekends."""
     groups = [*ROUTE, "es_finde"]
     counts = trips.withColumn("es_finde", is_weekend("fecha")).groupBy(*groups, "minutes").count()

@@ -47,13 +47,14 @@ def _time_blocks(starts: DataFrame, reach: int) -> DataFrame:
     width = _WAITS_PER_BLOCK * reach
     blocks = f"sequence((start - {reach}) div {width}, (start + {reach}) div {width})"
     visits = starts.selectExpr("*", f"explode({blocks}) AS block")
-    return visits.selectExpr("*", f"block = start div {width} AS is_home").repartition(*ROUTE, "block")
+    marked = visits.selectExpr("*", f"block = start div {width} AS is_home")
+    return marked.repartition(*ROUTE, "block")
 
 
 def _levels(rows: DataFrame, cab: int) -> DataFrame:
     """One row per level (``unit``) and higher digits (``prefix``) of the party or its free seats.
 
-    Among rows that agree in both, a party fits if its digit ``needs`` is at most the digit ``free``.
+    Among rows that agree in both, a party fits if its digit ``needs`` is at most ``free``.
     """
     units = [4**digit for digit in range(cab.bit_length()) if 4**digit < cab]
     every, whole = (

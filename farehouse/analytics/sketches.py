@@ -20,7 +20,7 @@ def approx_monthly_quantiles(
     percents: Sequence[int] = (1, 25, 50, 75, 99),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Per file month, percentiles of each measure's finite values, off by ``rank_error`` at most."""
+    """Per file month, percentiles of each measure's finite values, to within ``rank_error``."""
     finite = {name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in measures}
     fractions = ", ".join(f"{percent / 100}d" for percent in percents)
     summaries = ", ".join(

@@ -19,7 +19,7 @@ def fare_distribution_drift(
 
     The last bin is open. Every bin gets one extra trip, so that an empty one has a share.
     """
-    binned = trips.selectExpr("month", f"least(floor(fare_amount / {bin_dollars}), {bins - 1}) AS bin")
+    binned = trips.selectExpr("*", f"least(floor(fare_amount / {bin_dollars}), {bins - 1}) AS bin")
     counts = ", ".join(f"count_if(bin = {number})" for number in range(bins))
     months = binned.groupBy("month").agg(F.expr(f"array({counts}) AS own"))
     sums = ", ".join(
@@ -31,7 +31,7 @@ def fare_distribution_drift(
         return f"aggregate({histogram}, 0L, (total, n) -> total + n)"
 
     def shares(histogram: str) -> str:
-        return f"transform({histogram}, own_n -> (own_n + 1) / ({size(histogram)} + {bins}))"
+        return f"transform({histogram}, in_bin -> (in_bin + 1) / ({size(histogram)} + {bins}))"
 
     terms = f"zip_with({shares('own')}, {shares('baseline')}, (p, q) -> (p - q) * ln(p / q))"
     return compared.select(

@@ -40,7 +40,7 @@ def rule_failure_counts(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 def file_lateness(raw: DataFrame) -> DataFrame:
     """Per file, its rows by the months between their pickup and the file; early is negative."""
     late = f"12 * (bigint(_anio) - year({PICKUP})) + _mes - month({PICKUP}) AS months_late"
-    counts = raw.selectExpr("_anio AS anio", "_mes AS mes", late).groupBy("anio", "mes", "months_late")
+    counts = raw.groupBy(F.expr("_anio AS anio"), F.expr("_mes AS mes"), F.expr(late))
     return counts.agg(F.expr("count(*) AS trips")).selectExpr(
         "*", "trips / sum(trips) OVER (PARTITION BY anio, mes) AS share"
     )
@@ -117,7 +117,9 @@ def resent_file_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.expr("sum(old) AS old"), F.expr("sum(new) AS new"))
     )
     trips = versions.groupBy(*FILE_MONTH, *_TRIP_IDENTITY).agg(
-        F.expr("sum(least(old, new)) AS equal"), F.expr("sum(old) AS old"), F.expr("sum(new) AS new")
+        F.expr("sum(least(old, new)) AS equal"),
+        F.expr("sum(old) AS old"),
+        F.expr("sum(new) AS new"),
     )
     return by_file_month(trips).agg(
         F.expr("sum(equal) AS unchanged"),

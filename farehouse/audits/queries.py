@@ -56,7 +56,8 @@ def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's fares have moved from those of the period's first year."""
-    return fares.fare_distribution_drift(read_valid_trips(spark, data_dir), DEFAULT_PERIOD.first.year)
+    trips = read_valid_trips(spark, data_dir)
+    return fares.fare_distribution_drift(trips, DEFAULT_PERIOD.first.year)
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

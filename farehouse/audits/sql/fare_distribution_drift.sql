@@ -4,7 +4,7 @@ cells AS (
         *,
         (SELECT count(*) FROM binned WHERE bin = grid.bin AND periodo = grid.periodo) AS own,
         (SELECT count(*) FROM binned WHERE bin = grid.bin AND periodo LIKE '2023%') AS baseline
-    FROM (SELECT periodo, unnest(range(21)) AS bin FROM (SELECT DISTINCT periodo FROM valid)) AS grid
+    FROM (SELECT periodo, unnest(range(21)) AS bin FROM valid GROUP BY periodo) AS grid
 ),
 shares AS (
     SELECT

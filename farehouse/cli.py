@@ -26,7 +26,7 @@ Reports = dict[str, DataFrame]
 
 _ARGUMENTS = {
     "warehouse": {"help": "folder or URI of the warehouse"},
-    "template": {"help": "a month's file, such as 'trips/yellow_tripdata_{year}-{month:02d}.parquet'"},
+    "template": {"help": "a month's file, such as 'in/trips_{year}-{month:02d}.parquet'"},
     "deliveries": {"help": "Parquet dataset of raw rows with delivered_at"},
     "zones": {"help": "Parquet dataset with locationid, borough and zone"},
     "source": {"help": "CSV file or folder"},
@@ -36,14 +36,14 @@ _ARGUMENTS = {
     "url": {"help": "JDBC URL of the database"},
     "name": {"help": "a ready-made query; the command 'queries' lists them"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
-    "--first": {"type": Month.parse, "default": DEFAULT_PERIOD.first, "help": "first month, YYYY-MM"},
-    "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "last month, YYYY-MM"},
+    "--first": {"type": Month.parse, "default": DEFAULT_PERIOD.first, "help": "from YYYY-MM"},
+    "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "through YYYY-MM"},
     "--resume": {"action": "store_true", "help": "skip the months that the latest load finished"},
     "--months-per-commit": {"type": int, "help": "publish after this many months; default all"},
     "--enforce-keys": {"action": "store_true", "help": "fail a month that has an unlisted code"},
     "--deduplicate": {"action": "store_true", "help": "load identical records once"},
     "--include-last-day": {"action": "store_true", "help": "always load the period's last day"},
-    "--database-table": {"default": exports.DATABASE_TABLE, "help": "the table to replace"},
+    "--into": {"default": exports.DATABASE_TABLE, "help": "the table to replace"},
     "--options-file": {"type": Path, "help": "JSON object of JDBC options, such as the password"},
     "--columns": {"nargs": "+", "default": schemas.PASSENGER_NUMBERS, "help": "columns to keep"},
     "--layout": {"help": "the file's columns, such as 'id bigint, age double'; default passengers"},
@@ -82,7 +82,8 @@ def _load_fact(warehouse: Warehouse, args: Namespace) -> Reports:
     """Load the fact in steps that can be resumed, keeping the dimensions' keys."""
     raw, period = stored_raw_trips(warehouse), _period(args)
     dimension_upkeep.repair_clean_model(warehouse, raw, period)
-    clean_model.load_fact(warehouse, raw, period, _options(args), args.resume, args.months_per_commit)
+    options = _options(args)
+    clean_model.load_fact(warehouse, raw, period, options, args.resume, args.months_per_commit)
     return clean_model.validate_clean_model(warehouse, raw, period)
 
 
@@ -152,9 +153,9 @@ def _combine(spark: SparkSession, args: Namespace) -> Reports:
 
 def _load_database(spark: SparkSession, args: Namespace) -> Reports:
     """Copy monthly files into a table of a SQL database."""
-    database = Database(args.url, json.loads(args.options_file.read_text()) if args.options_file else {})
-    report = exports.load_database(spark, args.template, database, _period(args), args.database_table)
-    return {"files": report}
+    options = json.loads(args.options_file.read_text()) if args.options_file else {}
+    database, period = Database(args.url, options), _period(args)
+    return {"files": exports.load_database(spark, args.template, database, period, args.into)}
 
 
 def _impute_csv(spark: SparkSession, args: Namespace) -> None:
@@ -195,7 +196,7 @@ _COMMANDS = {
     "unused": (_unused, "warehouse"),
     "export-csv": (_export_csv, "warehouse", "zones", "destination", *_PERIOD),
     "combine": (_combine, "template", "destination", *_PERIOD),
-    "load-database": (_load_database, "template", "url", *_PERIOD, "--database-table", "--options-file"),
+    "load-database": (_load_database, "template", "url", *_PERIOD, "--into", "--options-file"),
     "impute-csv": (_impute_csv, "source", "destination", "--columns", "--layout"),
     "query": (_query, "name", "data_dir", "--output"),
 }

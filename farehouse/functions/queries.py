@@ -1,7 +1,6 @@
 """Ready-made queries that show the column functions at work on every raw row of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farehouse.functions import labels, numbers, times
 from farehouse.operators.dimensions import VENDORS

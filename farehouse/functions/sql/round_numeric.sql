@@ -1,2 +1,3 @@
-SELECT tpep_pickup_datetime, try_cast(COLUMNS('^(fare|tip|total)_amount$')::VARCHAR AS DECIMAL(8, 2))
+SELECT
+    tpep_pickup_datetime, try_cast(COLUMNS('^(fare|tip|total)_amount$')::VARCHAR AS DECIMAL(8, 2))
 FROM raw

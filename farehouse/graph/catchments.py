@@ -38,7 +38,9 @@ def _label_areas(locations: DataFrame) -> DataFrame:
     a number of passes that is logarithmic in the longest chain.
     """
     successor = "coalesce(main_destination_id, location_id)"
-    walks = locations.selectExpr("*", f"{successor} AS ahead", f"least(location_id, {successor}) AS lowest")
+    walks = locations.selectExpr(
+        "*", f"{successor} AS ahead", f"least(location_id, {successor}) AS lowest"
+    )
     while True:
         onward = walks.selectExpr("location_id AS ahead", "ahead AS further", "lowest AS label")
         walks = materialize(

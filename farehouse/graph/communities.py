@@ -110,7 +110,8 @@ def _weigh_moves(edges: DataFrame, members: DataFrame, total: int, unit: str) ->
 
 
 def _apply(sweep: _Sweep, chosen: str) -> DataFrame:
-    moves = sweep.moves.where(f"gain > 0 AND ({chosen})").selectExpr(f"unit AS {sweep.unit}", "target")
+    gainful = sweep.moves.where(f"gain > 0 AND ({chosen})")
+    moves = gainful.selectExpr(f"unit AS {sweep.unit}", "target")
     moved = sweep.members.join(moves, sweep.unit, "left").selectExpr(
         "location", "degree", "coalesce(target, community) AS community"
     )

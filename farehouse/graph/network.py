@@ -17,7 +17,7 @@ def route_counts(trips: DataFrame) -> DataFrame:
 
 
 def two_way_links(trips: DataFrame) -> DataFrame:
-    """Per ``location`` and ``peer`` with trips between them, the trips ``outbound`` and ``inbound``.
+    """Per ``location`` and connected ``peer``, the trips ``outbound`` and ``inbound``.
 
     Every pair is there in both orders, and every location is its own peer, if need be with zeros.
     """

@@ -57,4 +57,5 @@ def _links(trips: DataFrame, min_trips: int) -> DataFrame:
     # The quality rules bound the duration, and with it a route's number of distinct seconds.
     counts = by_route(moves.withColumn("seconds", F.floor(micros / SECOND)), "seconds").count()
     medians = percentiles_of_few_values(counts, _ENDS, "seconds", {"median": 50})
-    return medians.where(f"n >= {min_trips}").selectExpr(*_ENDS, f"median * {_PER_SECOND} + 1 AS cost")
+    observed = medians.where(f"n >= {min_trips}")
+    return observed.selectExpr(*_ENDS, f"median * {_PER_SECOND} + 1 AS cost")

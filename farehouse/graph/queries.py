@@ -29,4 +29,5 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's trips in the last year, beside those that growth alone would give."""
-    return balancing.flow_matrix_balancing(read_valid_trips(spark, data_dir), DEFAULT_PERIOD.last.year)
+    trips = read_valid_trips(spark, data_dir)
+    return balancing.flow_matrix_balancing(trips, DEFAULT_PERIOD.last.year)

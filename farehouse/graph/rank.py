@@ -2,8 +2,9 @@
 
 The scores are, up to a common factor, the solution of ``score = 1 + follow(score)``, where
 ``follow`` moves the damped mass along the trips. Repeating that step takes a hundred shuffles
-where parts of the city rarely mix. So after every few steps the iterates are blended with the weights
-that leave the least residual (reduced rank extrapolation), which takes only their inner products.
+where parts of the city rarely mix. So after every few steps the iterates are blended with the
+weights that leave the least residual (reduced rank extrapolation), which takes only their inner
+products.
 """
 
 import numpy as np
@@ -16,7 +17,12 @@ from farehouse.runtime import materialize
 _STEPS_PER_BLEND = 10
 _NOISE = 1e-14
 _LINK = ("location", "peer", "share_out", "share_in")
-_REVERSED_LINK = ("peer AS location", "location AS peer", "share_in AS share_out", "share_out AS share_in")
+_REVERSED_LINK = (
+    "peer AS location",
+    "location AS peer",
+    "share_in AS share_out",
+    "share_out AS share_in",
+)
 
 
 def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -24,11 +30,13 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     The scores sum to 1, and their errors sum to at most ``tolerance``.
     """
+    leaving_location = "greatest(sum(outbound) OVER (PARTITION BY location), 1)"
+    leaving_peer = "greatest(sum(inbound) OVER (PARTITION BY peer), 1)"
     links = materialize(two_way_links(trips)).selectExpr(
         "location",
         "peer",
-        f"{damping}d * outbound / greatest(sum(outbound) OVER (PARTITION BY location), 1) AS share_out",
-        f"{damping}d * inbound / greatest(sum(inbound) OVER (PARTITION BY peer), 1) AS share_in",
+        f"{damping}d * outbound / {leaving_location} AS share_out",
+        f"{damping}d * inbound / {leaving_peer} AS share_in",
     )
     # A link holds its location's score and residual r0, by which the equation is not yet met.
     links = links.selectExpr("*", "0d AS score", "1d AS r0")

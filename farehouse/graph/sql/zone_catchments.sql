@@ -8,7 +8,9 @@ WITH RECURSIVE locations AS (
             LIMIT 1
         ) AS main_destination_id,
         (SELECT coalesce(sum(trips), 0) FROM routes WHERE pickup_location_id = location_id) AS trips
-    FROM (SELECT DISTINCT unnest([pickup_location_id, dropoff_location_id]) AS location_id FROM routes)
+    FROM (
+        SELECT DISTINCT unnest([pickup_location_id, dropoff_location_id]) AS location_id FROM routes
+    )
 ),
 links(here, there) AS (
     SELECT location_id, main_destination_id FROM locations

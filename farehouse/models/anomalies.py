@@ -1,16 +1,17 @@
 """Scoring how unusual a valid trip is, to surface meter faults and fraud."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.operators.percentiles import percentiles_of_few_values
 from farehouse.runtime import broadcast_if_small
 from farehouse.schemas import ROUTE
 
-# Each signal is a positive ratio, and the columns that make two trips peers in that respect.
+_DISTANCE_BAND = "floor(2 * ln(trip_distance))"
+
+# Each signal is a positive ratio, and the values that make two trips peers in that respect.
 _SIGNALS = {
-    "pace": ("minutes / trip_distance", "floor(2 * ln(trip_distance))"),
-    "fare": ("fare_amount / trip_distance", "nanvl(ratecodeid, NULL), floor(2 * ln(trip_distance))"),
+    "pace": ("minutes / trip_distance", _DISTANCE_BAND),
+    "fare": ("fare_amount / trip_distance", f"nanvl(ratecodeid, NULL), {_DISTANCE_BAND}"),
     "detour": ("trip_distance", ", ".join(ROUTE)),
     "markup": ("total_amount / fare_amount", "payment_id, floor(ln(fare_amount))"),
 }
@@ -18,7 +19,15 @@ _MIN_PEERS = 20
 # Ratios are measured in logarithmic steps of 1%. Peers are taken to vary by at least 5%.
 _STEPS, _MAX_STEP, _MIN_SPREAD = 100, 5000, 5
 _QUARTILES_PER_DEVIATION = 1.349
-_SHOWN = ("vendor_id", "pickup_datetime", *ROUTE, "trip_distance", "minutes", "fare_amount", "total_amount")
+_SHOWN = (
+    "vendor_id",
+    "pickup_datetime",
+    *ROUTE,
+    "trip_distance",
+    "minutes",
+    "fare_amount",
+    "total_amount",
+)
 
 
 def trip_anomaly_scores(trips: DataFrame, threshold: float = 6) -> DataFrame:
@@ -28,23 +37,18 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 6) -> DataFrame:
     barely move: its pace and fare per mile with trips of like length, its distance with its route,
     and its total over its fare with like bills. With too few peers a signal is 0.
     """
-    measured = trips.select(
-        *_SHOWN,
-        *(F.expr(f"{_log_steps(ratio)} AS {name}") for name, (ratio, _) in _SIGNALS.items()),
-        *(F.expr(f"xxhash64('{name}', {by}) AS {name}_peers") for name, (_, by) in _SIGNALS.items()),
-    )
-    cells = ", ".join(f"{name}_peers, {name}" for name in _SIGNALS)
-    values = measured.selectExpr(f"stack({len(_SIGNALS)}, {cells}) AS (peers, value)")
-    quartiles = percentiles_of_few_values(
-        values.groupBy("peers", "value").count(), ["peers"], "value", {"q1": 25, "q2": 50, "q3": 75}
-    )
-    spread = f"greatest((q3 - q1) / {_QUARTILES_PER_DEVIATION}d, {_MIN_SPREAD}) AS spread"
-    norms = broadcast_if_small(quartiles.where(f"n >= {_MIN_PEERS}").selectExpr("peers", "q2", spread))
+    columns = []
+    for name, (ratio, peers) in _SIGNALS.items():
+        steps = f"greatest(-{_MAX_STEP}, least({_MAX_STEP}, rint({_STEPS} * ln({ratio}))))"
+        columns += [f"int({steps}) AS {name}", f"xxhash64('{name}', {peers}) AS {name}_peers"]
+    measured = trips.selectExpr(*_SHOWN, *columns)
+    norms = broadcast_if_small(_norms(measured))
 
+    scores = []
     for name in _SIGNALS:
         norm = norms.toDF(f"{name}_peers", f"{name}_usual", f"{name}_spread")
         measured = measured.join(norm, f"{name}_peers", "left")
-    scores = (f"coalesce(({name} - {name}_usual) / {name}_spread, 0) AS {name}_z" for name in _SIGNALS)
+        scores.append(f"coalesce(({name} - {name}_usual) / {name}_spread, 0) AS {name}_z")
     length = " + ".join(f"pow({name}_z, 2)" for name in _SIGNALS)
     strongest = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _SIGNALS)
     return measured.selectExpr(*_SHOWN, *scores).selectExpr(
@@ -55,5 +59,12 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 6) -> DataFrame:
     )
 
 
-def _log_steps(ratio: str) -> str:
-    return f"int(greatest(-{_MAX_STEP}, least({_MAX_STEP}, rint({_STEPS} * ln({ratio})))))"
+def _norms(measured: DataFrame) -> DataFrame:
+    """The median and spread of each large enough group of peers, for all signals in one pass."""
+    cells = ", ".join(f"{name}_peers, {name}" for name in _SIGNALS)
+    values = measured.selectExpr(f"stack({len(_SIGNALS)}, {cells}) AS (peers, value)")
+    quartiles = percentiles_of_few_values(
+        values.groupBy("peers", "value").count(), ["peers"], "value", {"q1": 25, "q2": 50, "q3": 75}
+    )
+    spread = f"greatest((q3 - q1) / {_QUARTILES_PER_DEVIATION}d, {_MIN_SPREAD}) AS spread"
+    return quartiles.where(f"n >= {_MIN_PEERS}").selectExpr("peers", "q2", spread)

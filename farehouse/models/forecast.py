@@ -58,7 +58,9 @@ def zone_demand_forecast(
 
 def _city_weekdays(history: DataFrame) -> DataFrame:
     """Seven rows at most: a weekday's weighted days and share of trips, and the city's level."""
-    days = history.groupBy("fecha", "weekday", "weight", "recency").agg(F.expr("sum(trips) AS trips"))
+    days = history.groupBy("fecha", "weekday", "weight", "recency").agg(
+        F.expr("sum(trips) AS trips")
+    )
     weekdays = days.groupBy("weekday").agg(
         F.expr("sum(weight) AS exposure"),
         F.expr("sum(weight * trips) AS usual"),

@@ -35,7 +35,8 @@ def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's daily pickups in the last month's first four weeks, forecast and actual."""
-    return forecast.zone_demand_forecast(read_valid_trips(spark, data_dir), DEFAULT_PERIOD.last.start)
+    trips = read_valid_trips(spark, data_dir)
+    return forecast.zone_demand_forecast(trips, DEFAULT_PERIOD.last.start)
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:

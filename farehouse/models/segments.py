@@ -70,7 +70,7 @@ def _starting_centres(points: DataFrame, segments: int) -> list[Centre]:
 def _with_nearest(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the place of the ``nearest`` centre, the first of equals, and its squared ``gap``."""
     gaps = (
-        " + ".join(f"pow({axis} - {value!r}d, 2)" for axis, value in zip(_AXES, centre, strict=True))
+        " + ".join(f"pow({axis} - {at!r}d, 2)" for axis, at in zip(_AXES, centre, strict=True))
         for centre in centres
     )
     return points.selectExpr("*", f"array({', '.join(gaps)}) AS gaps").selectExpr(

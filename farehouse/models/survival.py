@@ -21,7 +21,8 @@ def passenger_survival_model(passengers: DataFrame) -> DataFrame:
 
     The weights are null unless there are both survivors and victims.
     """
-    records = materialize(passengers.selectExpr(*(f"double({x}) AS {x}" for x in FEATURES), "survived"))
+    features = (f"double({name}) AS {name}" for name in FEATURES)
+    records = materialize(passengers.selectExpr(*features, "survived"))
     medians = upper_medians(records, FEATURES)
     # A feature without any value is constant whatever it is filled with, and gets no weight.
     filled = records.fillna({name: medians.get(name, 0) for name in FEATURES})

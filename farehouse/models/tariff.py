@@ -20,11 +20,12 @@ def fare_tariff_fit(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     points = trips.where("ratecodeid = 1").selectExpr(
         "month", "trip_distance AS x", "minutes AS z", "fare_amount AS y"
     )
+    pairs = ("xx", "xz", "zz", "xy", "zy", "yy")
     moments = points.groupBy("month").agg(
         F.expr("count(*) AS trips"),
         F.expr("min(x) < max(x) AND min(z) < max(z) AS varies"),
         *(F.expr(f"avg({a}) AS mean_{a}") for a in "xzy"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xx", "xz", "zz", "xy", "zy", "yy")),
+        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in pairs),
     )
     solvable = f"trips >= {min_trips} AND varies AND xx * zz - xz * xz > {_COLLINEAR} * xx * zz"
     fits = materialize(

@@ -40,7 +40,8 @@ def align_to_schema(frame: DataFrame, target: T.StructType) -> DataFrame:
     columns = []
     for field in target:
         name = quoted(field.name)
-        value = f"cast({name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
+        source = name if field.name in present else "NULL"
+        value = f"cast({source} AS {field.dataType.simpleString()})"
         if isinstance(field.dataType, T.DoubleType | T.FloatType):
             value = f"if(isnan({value}), NULL, {value})"
         columns.append(f"{value} AS {name}")

@@ -17,7 +17,8 @@ def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
     # Year and month as one ordered number: the least of a struct would force a sort.
     file_month = "shiftleft(bigint(_anio), 32) + (_mes + 2147483648)"
     groups = align_to_schema(raw, RAW).groupBy(*TRIP.names)
-    return groups.agg(F.expr(f"min({file_month}) AS file"), F.expr("count(*) AS copies")).selectExpr(
+    records = groups.agg(F.expr(f"min({file_month}) AS file"), F.expr("count(*) AS copies"))
+    return records.selectExpr(
         *TRIP.names,
         "int(shiftright(file, 32)) AS _anio",
         "int((file & 4294967295) - 2147483648) AS _mes",

@@ -39,7 +39,7 @@ def conform_measures(trips: DataFrame) -> DataFrame:
 
 
 def lookup_date_key(trips: DataFrame, dim_fecha: DataFrame, period: Period) -> DataFrame:
-    """Add ``fecha_id`` and the month ``periodo``. Trips on a date outside the dimension drop out."""
+    """Add ``fecha_id`` and the month ``periodo``. Trips on dates outside the dimension drop out."""
     # At most one row per day of the period.
     days = dim_fecha.where(f"fecha >= DATE '{period.start}' AND fecha < DATE '{period.end}'")
     keys = days.select("fecha", "fecha_id", month_label("fecha").alias("periodo"))

@@ -36,7 +36,8 @@ def sort_into_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     is too frequent. The result is materialized because the cuts come from a sample.
     """
     keys = [F.asc_nulls_last(column) for column in order]
-    ranges = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
+    tagged = frame.withColumn("_origin", F.spark_partition_id())
+    ranges = tagged.repartitionByRange(*keys, "_origin")
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return materialize(ranges.drop("_origin").sortWithinPartitions(*keys).withColumns(places))
 

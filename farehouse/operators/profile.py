@@ -46,7 +46,7 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def raw_summary(raw: DataFrame) -> DataFrame:
     """One row: the row count, the span of pickups and the gaps in the four key columns."""
-    gaps = [F.expr(f"sum(int({column} IS NULL)) AS {name}") for name, column in _KEY_COLUMNS.items()]
+    gaps = [F.expr(f"sum(int({key} IS NULL)) AS {name}") for name, key in _KEY_COLUMNS.items()]
     return nans_to_nulls(raw).agg(F.expr("count(*) AS total_filas"), *pickup_span(), *gaps)
 
 

@@ -31,7 +31,8 @@ _FILE_MONTH_NAMES = {"_anio": "anio", "_mes": "mes"}
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with a gap-free serial number, in order of time."""
     order = [PICKUP, DROPOFF, "vendorid", "pulocationid", "dolocationid"]
-    return ordering.assign_surrogate_keys(read_raw_trips(spark, data_dir).select(order), "row_id", order)
+    rows = read_raw_trips(spark, data_dir).select(order)
+    return ordering.assign_surrogate_keys(rows, "row_id", order)
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,9 @@ def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.concat_batches([read_table(spark, data_dir, feed) for feed in FEEDS])
 
 
-def filter_month(spark: SparkSession, data_dir: str, month: Month = DEFAULT_PERIOD.first) -> DataFrame:
+def filter_month(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_PERIOD.first
+) -> DataFrame:
     """The raw rows picked up in one month, from whichever file."""
     return rules.filter_months(_raw_without_nans(spark, data_dir), [month])
 

@@ -20,7 +20,9 @@ def slot_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
     """
     slots = events.groupBy(*keys, time_slot(time, in_micros(gap)).alias("slot"))
     return slots.agg(
-        F.expr(f"min({time}) AS first"), F.expr(f"max({time}) AS last"), F.expr("count(*) AS events")
+        F.expr(f"min({time}) AS first"),
+        F.expr(f"max({time}) AS last"),
+        F.expr("count(*) AS events"),
     ).drop("slot")
 
 

@@ -1,2 +1,3 @@
 SELECT column_name, missing
-FROM (SELECT count(*) - count(COLUMNS(*)) FROM raw) UNPIVOT (missing FOR column_name IN (COLUMNS(*)))
+FROM (SELECT count(*) - count(COLUMNS(*)) FROM raw)
+UNPIVOT (missing FOR column_name IN (COLUMNS(*)))

@@ -18,7 +18,7 @@ from farehouse.period import Month
 from farehouse.plans.dimension_upkeep import read_star, top_up_dates, top_up_dimensions
 from farehouse.plans.ingestion import ingest_raw, stored_raw_trips
 from farehouse.runtime import materialize, side_by_side
-from farehouse.schemas import CLEAN_LAYER
+from farehouse.schemas import CLEAN_LAYER, FILE_MONTH
 from farehouse.sources.tables import Load
 from farehouse.sources.warehouse import Warehouse
 
@@ -82,21 +82,20 @@ def load_fact(
 
     The fact and ``dim_fecha`` are created if absent, and new dates are added without renumbering.
     Each commit records its months as finished, and ``resume`` skips those. Smaller commits lose
-    less work to a crash, but each scans the raw rows again.
+    less work to a crash, but each reads every file month that has a row for it.
     """
     warehouse.fact.create(CLEAN_LAYER["fact_viajes"])
     months = sorted(set(months) & set(options.rules.period))
     finished: Outcomes = warehouse.fact.notes().get("months", {})
-    if not resume:
-        for month in months:
-            finished.pop(str(month), None)
+    repeated = set() if resume else finished.keys() & map(str, months)
+    if repeated:
+        finished = {label: error for label, error in finished.items() if label not in repeated}
         warehouse.fact.publish(notes={"months": finished})
     pending = [month for month in months if str(month) not in finished]
     if not pending:
         return finished
 
-    raw = filter_months(raw, pending)
-    dimensions = _dimensions_for(warehouse, raw, options)
+    dimensions = _dimensions_for(warehouse, filter_months(raw, pending), options)
     step = months_per_commit or len(pending)
     for batch in (pending[start : start + step] for start in range(0, len(pending), step)):
         load, outcomes = _stage_fact(warehouse, raw, dimensions, batch, options)
@@ -143,6 +142,17 @@ def _dimensions_for(warehouse: Warehouse, raw: DataFrame, options: LoadOptions)
     return dimensions | {"dim_fecha": dimensions["dim_fecha"].join(dates, "fecha", "left_semi")}
 
 
+def _rows_picked_up_in(raw: DataFrame, months: Sequence[Month]) -> DataFrame:
+    """The rows of some pickup months, read from only the file months that have any.
+
+    Late rows can be in any file, so finding those takes a scan, but of the pickup column alone.
+    """
+    rows = filter_months(raw, months)
+    files = rows.select(*FILE_MONTH).distinct().collect()
+    tests = (f"_anio = {year} AND _mes = {month}" for year, month in files)
+    return rows.where(" OR ".join(tests) or "false")
+
+
 def _stage_fact(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -151,7 +161,8 @@ def _stage_fact(
     options: LoadOptions,
 ) -> tuple[Load, Outcomes]:
     """Write all months with one job, and keep in the load only those that meet the constraints."""
-    raw = filter_months(raw, months)
+    if set(months) != set(options.rules.period):
+        raw = _rows_picked_up_in(raw, months)
     dates = dimensions["dim_fecha"]
     errors = reports.describe_violations(unstorable_months(raw, dates, options.rules))
     storable = dates.where(~month_label("fecha").isin(list(errors)))

@@ -42,7 +42,7 @@ def top_up_dates(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
 
 
 def top_up_dimensions(warehouse: Warehouse, raw: DataFrame, dates: DataFrame) -> None:
-    """Create any missing clean table, then add the given dates, the rows' locations and all codes."""
+    """Create any missing clean table, then add the dates, the rows' locations and all codes."""
     warehouse.create_layer_tables("clean", CLEAN_LAYER)
     members = code_dimensions(warehouse.spark) | {"dim_location": dim_location(raw)}
 

@@ -39,7 +39,9 @@ def ingest_report(raw: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def append_load_log(warehouse: Warehouse, report: DataFrame, run_at: datetime | None = None) -> None:
+def append_load_log(
+    warehouse: Warehouse, report: DataFrame, run_at: datetime | None = None
+) -> None:
     """Add a run's monthly report to the log, in calendar order, with ids after the greatest."""
     log = warehouse.load_log
     log.create(LOAD_LOG)

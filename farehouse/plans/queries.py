@@ -120,7 +120,8 @@ def adopt_table(spark: SparkSession, data_dir: str) -> DataFrame:
     outside = warehouse.table("public.viajes_taxi_amarillo", schemas.FILE_MONTH)
     outside.overwrite(read_raw_trips(spark, data_dir))
     warehouse.adopt_raw_trips(outside.name)
-    return by_file_month(warehouse.raw_trips.read()).agg(F.expr("count(*) AS filas"), *pickup_span())
+    months = by_file_month(warehouse.raw_trips.read())
+    return months.agg(F.expr("count(*) AS filas"), *pickup_span())
 
 
 def raw_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def raw_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact, apply the re-sent files and refresh it. Returns what that did to each month."""
+    """Load the fact, apply the re-sent files and refresh it. Returns the effect on each month."""
     warehouse = Warehouse.scratch(spark)
     raw = _stored(warehouse.raw_trips, read_raw_trips(spark, data_dir))
     clean_model.load_fact(warehouse, raw, DEFAULT_PERIOD)

@@ -17,12 +17,24 @@ from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.plans.load_log import append_load_log
 from farehouse.runtime import local_frame
 from farehouse.schemas import DIM_LOCATION, INT, PICKUP, WALL_CLOCK, schema
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 
+def held_deliveries(table: Table) -> dict[Month, datetime]:
+    """When the delivery was made that each re-sent file month of a table holds."""
+    noted = table.notes().get("deliveries", [])
+    return {Month(year, month): datetime.fromisoformat(at) for year, month, at in noted}
+
+
+def deliveries_note(held: dict[Month, datetime]) -> dict:
+    """The note from which :func:`held_deliveries` reads."""
+    return {"deliveries": [[*month, at.isoformat()] for month, at in held.items()]}
+
+
 def applied_deliveries(warehouse: Warehouse) -> DataFrame:
     """``anio``, ``mes`` and ``delivered_at`` of the raw months that hold a re-sent file."""
-    rows = [(*month, at) for month, at in _applied(warehouse).items()]
+    rows = [(*month, at) for month, at in held_deliveries(warehouse.raw_trips).items()]
     return local_frame(warehouse.spark, rows, schema(anio=INT, mes=INT, delivered_at=WALL_CLOCK))
 
 
@@ -39,7 +51,7 @@ def replace_raw_months(
     :func:`refresh_fact` to find even if this process goes no further.
     """
     table = warehouse.raw_trips
-    applied = _applied(warehouse)
+    applied = held_deliveries(table)
     # One row per re-sent month.
     newest = newest_deliveries(deliveries)
     due = {
@@ -56,11 +68,8 @@ def replace_raw_months(
     moved = filter_months(table.read(due).union(load.read()), period)
     touched = {f"{day:%Y-%m}" for (day,) in moved.select(month_start(PICKUP)).distinct().collect()}
     applied |= {month: row.delivered_at for month, row in due.items()}
-    notes = {
-        "deliveries": [[*month, at.isoformat()] for month, at in applied.items()],
-        "stale_months": sorted(touched.union(table.notes().get("stale_months", []))),
-    }
-    table.publish(load, replacing=due, notes=notes)
+    stale = sorted(touched.union(table.notes().get("stale_months", [])))
+    table.publish(load, replacing=due, notes=deliveries_note(applied) | {"stale_months": stale})
     report = chosen.selectExpr("_anio AS anio", "_mes AS mes", "filas", "'OK' AS estado")
     append_load_log(warehouse, report, run_at)
     return sorted(due)
@@ -72,13 +81,8 @@ def refresh_fact(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -
     stale = [Month.parse(label) for label in table.notes().get("stale_months", [])]
     reloaded = [month for month in stale if month in options.rules.period]
     warehouse.dim_location.create(DIM_LOCATION)
-    resent_rows = table.read(_applied(warehouse))
+    resent_rows = table.read(held_deliveries(table))
     insert_missing(warehouse.dim_location, dim_location(resent_rows), ["location_id"])
     load_fact(warehouse, stored_raw_trips(warehouse), reloaded, options)
     table.publish(notes={"stale_months": [str(month) for month in stale if month not in reloaded]})
     return reloaded
-
-
-def _applied(warehouse: Warehouse) -> dict[Month, datetime]:
-    noted = warehouse.raw_trips.notes().get("deliveries", [])
-    return {Month(year, month): datetime.fromisoformat(at) for year, month, at in noted}

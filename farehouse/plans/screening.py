@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 
 from farehouse.operators.conform import nans_to_nulls
-from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_valid_trips, rejected_trips
+from farehouse.operators.rules import (
+    DEFAULT_RULES,
+    QualityRules,
+    filter_valid_trips,
+    rejected_trips,
+)
 from farehouse.runtime import side_by_side
 from farehouse.sources.tables import Load
 from farehouse.sources.warehouse import Warehouse

@@ -61,11 +61,9 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, required: str) -> Da
     texts = fields.selectExpr(
         *(f"{_unquoted(f'fields[{place}]')} AS {name}" for place, name in enumerate(names))
     )
-    has_key = F.expr(f"{_typed(quoted(required), schema[required].dataType)} IS NOT NULL")
+    has_key = F.expr(f"{_typed(schema[required])} IS NOT NULL")
     records = texts.where(F.when(has_key, True).otherwise(_refuse_reordered_header(schema.names)))
-    return records.selectExpr(
-        *(f"{_typed(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema)
-    )
+    return records.selectExpr(*map(_typed, schema)).toDF(*schema.names)
 
 
 def _refuse_reordered_header(names: list[str]) -> Column:
@@ -81,7 +79,8 @@ def _unquoted(field: str) -> str:
     return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
 
 
-def _typed(text: str, kind: T.DataType) -> str:
+def _typed(field: T.StructField) -> str:
+    text, kind = quoted(field.name), field.dataType
     if isinstance(kind, T.NumericType):
         pattern = _INTEGER if isinstance(kind, T.IntegralType) else _DECIMAL
         text = f"if({text} RLIKE r'{pattern}', {text}, NULL)"

@@ -1,7 +1,6 @@
 """Data folders, which hold one ``<table>.parquet`` per table and feed the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.operators.rules import valid_trips

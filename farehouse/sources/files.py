@@ -21,7 +21,7 @@ def write_parquet(frame: DataFrame, path: str) -> None:
 
 
 def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at a path, but refuses to replace anything else."""
+    """A writer that replaces earlier Spark output at a path, and refuses anything else."""
     foreign = [
         name
         for name in Folder(frame.sparkSession, path).names()

@@ -11,6 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_list = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
@@ -32,17 +34,12 @@ class Folder:
     def names(self) -> list[str]:
         """What the folder holds: nothing if it is absent, and its own name if it is a file."""
         here = self._hadoop_path(self.path)
-        entries = self._files.listStatus(here) if self._files.exists(here) else []
-        return [entry.getPath().getName() for entry in entries]
+        return self._names(self._files.listStatus(here), 1) if self._files.exists(here) else []
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob, in ascending order."""
-        return [self._name(match, pattern) for match in self._matches(pattern)]
-
-    def find_last(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob."""
-        matches = self._matches(pattern)
-        return self._name(matches[-1], pattern) if matches else None
+        matches = self._files.globStatus(self._at(pattern))
+        return sorted(self._names(matches, pattern.count("/") + 1))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -65,10 +62,9 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._at(pattern)) or []
-
-    @staticmethod
-    def _name(match, pattern: str) -> str:
-        depth = pattern.count("/") + 1
-        return "/".join(match.getPath().toString().split("/")[-depth:])
+    def _names(self, entries, depth: int) -> list[str]:
+        """The last ``depth`` steps of each entry's path, fetched from the JVM as one text."""
+        if not entries:
+            return []
+        paths = self._as_list(self._paths_of(entries)).mkString("\0").split("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in paths]

@@ -170,10 +170,10 @@ class Table:
         return {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": {}}
 
     def _version(self) -> dict:
-        latest = self.root.find_last(f"{self._home}/_versions/*.json")
-        if latest is None:
+        versions = self.root.find(f"{self._home}/_versions/*.json")
+        if not versions:
             return {"number": 0, "schema": None, "partition_by": [], "folders": {}, "notes": {}}
-        return json.loads(self.root.read_text(latest))
+        return json.loads(self.root.read_text(versions[-1]))
 
     def _commit(self, version: dict) -> None:
         number = version["number"] + 1

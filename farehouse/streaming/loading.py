@@ -11,8 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse import schemas
 from farehouse.operators.conform import align_to_schema, conform_trips, with_missing_columns
 from farehouse.operators.duplicates import newest_deliveries, rows_of_deliveries
-from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_valid_trips, rejected_trips
+from farehouse.operators.rules import (
+    DEFAULT_RULES,
+    QualityRules,
+    filter_valid_trips,
+    rejected_trips,
+)
 from farehouse.period import Month
+from farehouse.plans.redelivery import deliveries_note, held_deliveries
 from farehouse.runtime import local_frame, side_by_side
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.batches import (
@@ -67,7 +73,7 @@ def screen_arrivals(
     """Store each arriving row under its pickup month, as either accepted or rejected."""
     rows = align_to_schema(raw, schemas.RAW)
     sides = {ACCEPTED: filter_valid_trips, QUARANTINE: rejected_trips}
-    tables = {name: monthly_table(warehouse, name, side(rows, rules)) for name, side in sides.items()}
+    tables = {name: monthly_table(warehouse, name, sides[name](rows, rules)) for name in sides}
 
     def apply(batch: Batch) -> None:
         # Each table keeps its own receipt, so a stop between the two writes is made good.
@@ -111,27 +117,29 @@ def keep_latest_deliveries(
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        held = table.notes().get("deliveries", {})
+        held = held_deliveries(table)
         newest = newest_deliveries(batch.rows)
         wanted, superseded = [], []
         for delivery in newest.collect():
             month = Month(*delivery[:2])
-            current = datetime.fromisoformat(held.get(str(month), datetime.min.isoformat()))
+            current = held.get(month, datetime.min)
             if delivery.delivered_at >= current:
                 wanted.append(delivery)
             if delivery.delivered_at > current:
                 superseded.append(month)
-                held[str(month)] = delivery.delivered_at.isoformat()
+                held[month] = delivery.delivered_at
         one_per_month = F.broadcast(local_frame(warehouse.spark, wanted, newest.schema))
         rows = rows_of_deliveries(batch.rows, one_per_month)
-        notes = batch.receipt | {"deliveries": held}
+        notes = batch.receipt | deliveries_note(held)
         table.publish(table.stage(rows), replacing=superseded, notes=notes)
 
     rows = align_to_schema(deliveries, schemas.DELIVERY)
     return start_stream(warehouse, "latest_deliveries", rows, apply, every)
 
 
-def track_locations(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_locations(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Add arriving locations to ``dim_location``, and keep there how much and when each is used."""
     table = warehouse.dim_location
     table.create(LOCATION_ACTIVITY)

@@ -33,6 +33,7 @@ BILLING_ENTRIES = "live.billing_entries"
 REVERSAL_ALERTS = "live.reversal_alerts"
 
 _QUARTER_HOUR = 15 * MINUTE
+_SALTS = 16
 _SPAN = ("location_id", "first", "last", "events")
 _SPELL = ("location_id", "first_pickup", "last_pickup", "trips")
 
@@ -108,7 +109,8 @@ def track_busy_spells(
 
     def spells(rows: DataFrame) -> DataFrame:
         pickups = valid_trips(rows, rules).withColumnRenamed("pickup_location_id", "location_id")
-        return link_spans(slot_spans(pickups, keys, "pickup_datetime", gap), keys, gap).toDF(*_SPELL)
+        slots = slot_spans(pickups, keys, "pickup_datetime", gap)
+        return link_spans(slots, keys, gap).toDF(*_SPELL)
 
     table = monthly_table(warehouse, BUSY_SPELLS, spells(_no_rows(raw)))
 
@@ -165,7 +167,7 @@ def _keep_totals(
     keys: Sequence[str],
     every: str | None,
 ) -> StreamingQuery:
-    """Add each batch's ``totals`` to a table. The last key is a time; all other columns are sums."""
+    """Add each batch's ``totals`` to a table. The last key is a time; other columns are sums."""
     time = keys[-1]
     blank = totals(_no_rows(raw))
     sums = [F.expr(f"sum({column}) AS {column}") for column in blank.columns if column not in keys]
@@ -196,16 +198,25 @@ def _months_in_reach(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> l
 
 
 def _new_reversals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The matches of a charge and a refund of which at least one is among the new entries."""
+    """The matches of a charge and a refund of which at least one is among the new entries.
+
+    A trip's charges are dealt over several tasks, and its refunds, which are rare, go to each.
+    """
     entries = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
     charges = entries.where("total_amount > 0").selectExpr(
-        *BILLED_TRIP, "total_amount AS charged", "is_new AS new_charge"
+        *BILLED_TRIP,
+        f"pmod(hash(total_amount), {_SALTS}) AS salt",
+        "total_amount AS charged",
+        "is_new AS new_charge",
     )
     refunds = entries.where("total_amount < 0").selectExpr(
-        *BILLED_TRIP, "-total_amount AS refunded", "is_new AS new_refund"
+        *BILLED_TRIP,
+        f"explode(sequence(0, {_SALTS - 1})) AS salt",
+        "-total_amount AS refunded",
+        "is_new AS new_refund",
     )
     return (
-        charges.join(refunds, list(BILLED_TRIP))
+        charges.join(refunds, [*BILLED_TRIP, "salt"])
         .where("refunded <= charged AND (new_charge OR new_refund)")
         .selectExpr(*BILLED_TRIP, "charged", "refunded", "charged = refunded AS is_full")
     )

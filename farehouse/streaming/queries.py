@@ -33,8 +33,8 @@ def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen arriving rows by the quality rules. Returns both tables' rows per pickup month."""
     warehouse = Warehouse.scratch(spark)
     loading.screen_arrivals(warehouse, _raw(spark, data_dir)).awaitTermination()
-    accepted = warehouse.table(loading.ACCEPTED).read().selectExpr(PICKUP, "true AS ok", "total_amount")
-    rejected = warehouse.table(loading.QUARANTINE).read().selectExpr(PICKUP, "false", "NULL")
+    accepted = _rows(warehouse, loading.ACCEPTED).selectExpr(PICKUP, "true AS ok", "total_amount")
+    rejected = _rows(warehouse, loading.QUARANTINE).selectExpr(PICKUP, "false", "NULL")
     return by_pickup_month(accepted.union(rejected)).agg(
         F.expr("count_if(ok) AS accepted"),
         F.expr("count_if(NOT ok) AS rejected"),

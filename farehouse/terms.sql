@@ -6,7 +6,7 @@ WITH raw AS (
         vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
         nullif(COLUMNS('^(passenger_count|trip_distance|ratecodeid)$')::VARCHAR, 'nan')::DOUBLE,
         store_and_fwd_flag, pulocationid, dolocationid, payment_type,
-        nullif(COLUMNS('amount$|surcharge$|^(extra|mta_tax|airport_fee)$')::VARCHAR, 'nan')::DOUBLE,
+        nullif(COLUMNS('(amount|surcharge|extra|tax|fee)$')::VARCHAR, 'nan')::DOUBLE,
         _anio, _mes
     FROM raw_trips
 ),
@@ -15,7 +15,7 @@ resent AS (
         vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
         nullif(COLUMNS('^(passenger_count|trip_distance|ratecodeid)$')::VARCHAR, 'nan')::DOUBLE,
         store_and_fwd_flag, pulocationid, dolocationid, payment_type,
-        nullif(COLUMNS('amount$|surcharge$|^(extra|mta_tax|airport_fee)$')::VARCHAR, 'nan')::DOUBLE,
+        nullif(COLUMNS('(amount|surcharge|extra|tax|fee)$')::VARCHAR, 'nan')::DOUBLE,
         _anio, _mes, delivered_at
     FROM resent_trips
 ),
@@ -75,7 +75,7 @@ priced AS (
         ),
         coalesce(
             try_cast(
-                COLUMNS('amount$|surcharge$|^(extra|mta_tax|airport_fee)$')::VARCHAR AS DECIMAL(8, 2)
+                COLUMNS('(amount|surcharge|extra|tax|fee)$')::VARCHAR AS DECIMAL(8, 2)
             ),
             0::DECIMAL(8, 2)
         )
@@ -113,7 +113,7 @@ feeds AS (
         vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
         nullif(COLUMNS('^(passenger_count|trip_distance|ratecodeid)$')::VARCHAR, 'nan')::DOUBLE,
         store_and_fwd_flag, pulocationid, dolocationid, payment_type,
-        nullif(COLUMNS('amount$|surcharge$|^(extra|mta_tax|airport_fee|access_fee)$')::VARCHAR, 'nan')::DOUBLE,
+        nullif(COLUMNS('(amount|surcharge|extra|tax|fee)$')::VARCHAR, 'nan')::DOUBLE,
         file_year AS _anio, file_month AS _mes
     FROM (
         FROM feed_a

@@ -70,7 +70,8 @@ def check_clipping(rows: pd.DataFrame, trips: pd.DataFrame) -> None:
         fares, passes = group.to_numpy(), 0
         while passes < 10 and (far := abs(fares - fares.mean()) > 3 * fares.std() + 0.001).any():
             fares, passes = fares[~far], passes + 1
-        expected.append((*route, len(group), len(fares), fares.mean(), min(fares), max(fares), passes))
+        remaining = (len(fares), fares.mean(), fares.min(), fares.max())
+        expected.append((*route, len(group), *remaining, passes))
     np.testing.assert_allclose(rows.sort_values(list(ROUTE)), np.reshape(expected, (-1, 8)), 1e-12)
 
 

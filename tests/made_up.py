@@ -183,8 +183,10 @@ def _feeds(rows: list[dict]) -> dict[str, tuple[list[dict], StructType]]:
     first = {"file_year": INT, "file_month": INT} | schemas.types_of(schemas.TRIP)
     second = first | {"payment_type": INT, "passenger_count": BIGINT, "ratecodeid": BIGINT}
     third = {name: first[name] for name in reversed(first) if name != "airport_fee"}
-    third |= {PICKUP: TEXT, DROPOFF: TEXT, "vendorid": INT, "ratecodeid": BIGINT, "access_fee": DOUBLE}
-    styles = ["{}", "{}", " {}  ", "{:%Y-%m-%dT%H:%M:%S.5}", "{:%Y-%m-%d}", "{}Z", "{}\n", "", "junk"]
+    third |= {PICKUP: TEXT, DROPOFF: TEXT, "vendorid": INT, "ratecodeid": BIGINT}
+    third["access_fee"] = DOUBLE
+    styles = ["{}", "{}", " {}  ", "{:%Y-%m-%dT%H:%M:%S.5}"]
+    styles += ["{:%Y-%m-%d}", "{}Z", "{}\n", "", "junk"]
     styles += ["2024-02-30 10:00:00", "2024-02-03 24:00:00", "2024-02-03 10:00:00.1234567"]
     feeds = {"feed_a": [], "feed_b": [], "feed_c": []}
     for place, row in enumerate(rows):
@@ -250,7 +252,9 @@ def write_awkward_tables(folder: Path, empty: bool = False) -> str:
             ],
         ),
         "file_columns": table(
-            schemas.schema(file_year=INT, file_month=INT, ordinal=INT, column_name=TEXT, column_type=TEXT),
+            schemas.schema(
+                file_year=INT, file_month=INT, ordinal=INT, column_name=TEXT, column_type=TEXT
+            ),
             [
                 (2024, 1, 2, "trip_distance", "string"),
                 (2024, 1, 1, "\tTrip Distance \n", "double"),

@@ -46,7 +46,8 @@ def test_a_strict_rebuild_replaces_the_layer_and_leaves_out_months_with_orphans(
         ("2023-02", 0, 0, 0.0, "ERROR", "fk_vendor broken by 1 of its trips"),
         ("2023-03", 0, 0, 0.0, "SIN DATOS", None),
     ]
-    assert {name: table.schema for name, table in read_star(warehouse).items()} == schemas.CLEAN_LAYER
+    layouts = {name: table.schema for name, table in read_star(warehouse).items()}
+    assert layouts == schemas.CLEAN_LAYER
 
 
 def test_a_killed_fact_load_resumes_and_a_repeat_doubles_nothing(spark, warehouse):
@@ -65,7 +66,8 @@ def test_a_killed_fact_load_resumes_and_a_repeat_doubles_nothing(spark, warehous
 def test_repairing_and_naming_twice_change_nothing_more(spark, warehouse):
     raw = raw_frame(spark, [JANUARY])
     zones = local_frame(spark, [(1, "North", None, "Core")], schemas.ZONE_LOOKUP)
-    warehouse.table("clean.dim_vendor").overwrite(local_frame(spark, [(1, "Own")], schemas.DIM_VENDOR))
+    renamed_by_hand = local_frame(spark, [(1, "Own")], schemas.DIM_VENDOR)
+    warehouse.table("clean.dim_vendor").overwrite(renamed_by_hand)
     repair_clean_model(warehouse, raw)
     upsert_locations(warehouse, raw, zones)
     once = contents(warehouse)
@@ -73,7 +75,7 @@ def test_repairing_and_naming_twice_change_nothing_more(spark, warehouse):
     assert once["dim_location"] == {(1, "North", None), (2, None, None)}
 
     repair_clean_model(warehouse, raw)
-    assert {row.outcome for row in upsert_locations(warehouse, raw, zones).collect()} == {"unchanged"}
+    assert upsert_locations(warehouse, raw, zones).where("outcome != 'unchanged'").isEmpty()
     assert contents(warehouse) == once
 
 

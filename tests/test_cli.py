@@ -20,7 +20,8 @@ def test_from_monthly_files_to_answers(run, tmp_path):
     write_month(tmp_path, 1, 3)
     write_rows(tmp_path / "zones", [{"locationid": 1, "zone": "Docks"}], schemas.ZONE_LOOKUP)
     late = trip("2023-01-20 08:00:00", _mes=2)
-    write_rows(tmp_path / "resent", [late | {"delivered_at": late[schemas.PICKUP]}], schemas.DELIVERY)
+    resent = late | {"delivered_at": late[schemas.PICKUP]}
+    write_rows(tmp_path / "resent", [resent], schemas.DELIVERY)
 
     reports = run("load", warehouse, template_in(tmp_path), *months)
     assert "file not found" in reports and "Creative Mobile Technologies|3 " in reports

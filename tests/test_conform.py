@@ -3,11 +3,12 @@ from datetime import datetime
 from farehouse import Month
 from farehouse.operators import conform
 from farehouse.operators.profile import null_profile
-from farehouse.schemas import BIGINT, DOUBLE, TEXT, schema
+from farehouse.schemas import BIGINT, DOUBLE, PICKUP, TEXT, schema
 
 
 def test_names_are_normalized_and_the_first_of_two_alike_stands(spark):
-    frame = spark.sql("SELECT 1 AS ` Trip Distance `, 2 AS PULocationID, 3 AS trip_distance, 4 AS `A.b`")
+    names = (" Trip Distance ", "PULocationID", "trip_distance", "A.b")
+    frame = spark.sql("SELECT 1, 2, 3, 4").toDF(*names)
     row = conform.normalize_column_names(frame).first()
     assert row.asDict() == {"trip_distance": 1, "pulocationid": 2, "a.b": 4}
 
@@ -21,10 +22,13 @@ def test_alignment_drops_extras_and_gives_null_for_missing_columns_and_nan(spark
 
 
 def test_stacked_files_keep_every_column_and_widen_without_changing_a_value(spark):
-    first = spark.sql("SELECT 1 AS VendorID, 2 AS fee, 3 AS note, DATE '2023-01-05' AS tpep_pickup_datetime")
+    first = spark.sql("SELECT 1, 2, 3, DATE '2023-01-05'").toDF("VendorID", "fee", "note", PICKUP)
     second = spark.sql("SELECT 'n' AS Note, 0.5d AS FEE, 1.5d AS vendorid, true AS new")
     stacked = conform.concat_batches([first, second])
-    assert stacked.collect() == [(1, 2, "3", datetime(2023, 1, 5), None), (1.5, 0.5, "n", None, True)]
+    assert stacked.collect() == [
+        (1, 2, "3", datetime(2023, 1, 5), None),
+        (1.5, 0.5, "n", None, True),
+    ]
     assert conform.first_layout([first.schema, second.schema]).names == stacked.columns[:4]
 
 

@@ -61,7 +61,8 @@ def test_communities_on_symmetric_graphs_do_not_oscillate(check):
 
 def test_clipping_stops_after_ten_passes(check):
     fares = [1.0] * 30 + [1 + 0.002 * 3**power for power in range(12)]
-    result = check(route_fare_clipping, brute_force.check_clipping, [trip(fare_amount=x) for x in fares])
+    rows = [trip(fare_amount=fare) for fare in fares]
+    result = check(route_fare_clipping, brute_force.check_clipping, rows)
     assert (result.rounds.item(), result.kept.item()) == (10, 32)
 
 
@@ -112,7 +113,8 @@ def test_logistic_weights_stay_finite_for_separable_labels_and_constant_features
 def test_planted_faults_get_the_highest_anomaly_scores(spark):
     rng = random.Random(0)
     rows = [trip(seconds=rng.gauss(600, 60), total_amount=rng.uniform(10, 13)) for _ in range(200)]
-    rows += [trip(seconds=9000), trip(fare_amount=90.0, total_amount=95.0), trip(total_amount=400.0)]
+    rows += [trip(seconds=9000), trip(total_amount=400.0)]
+    rows += [trip(fare_amount=90.0, total_amount=95.0)]
     flagged = trip_anomaly_scores(valid_frame(spark, rows)).where("is_anomaly")
     assert sorted(row.main_signal for row in flagged.collect()) == ["fare", "markup", "pace"]
 

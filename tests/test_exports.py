@@ -26,7 +26,8 @@ def database() -> Database:
 
 def test_combined_months_keep_every_column_and_leave_out_bad_files(spark, tmp_path):
     destination = str(tmp_path / "combined")
-    report = exports.combine_months(spark, write_troubled_half_year(tmp_path), destination, HALF_YEAR)
+    template = write_troubled_half_year(tmp_path)
+    report = exports.combine_months(spark, template, destination, HALF_YEAR)
     assert [(row.filas, row.estado) for row in report.collect()] == [
         (0, "ERROR"),
         (3, "OK"),
@@ -37,12 +38,14 @@ def test_combined_months_keep_every_column_and_leave_out_bad_files(spark, tmp_pa
     ]
     combined = spark.read.parquet(destination)
     assert combined.columns == [*schemas.TRIP.names, "access_fee"]
-    assert combined.selectExpr("count(*)", "count(access_fee)", "count(tip_amount)").first() == (5, 2, 0)
+    counts = combined.selectExpr("count(*)", "count(access_fee)", "count(tip_amount)")
+    assert counts.first() == (5, 2, 0)
 
 
 def test_a_database_load_keeps_all_months_and_replaces_the_earlier_table(spark, tmp_path, database):
     database.write_table(spark.range(9), exports.DATABASE_TABLE)
-    exports.load_database(spark, write_troubled_half_year(tmp_path), database, HALF_YEAR, batch_rows=2)
+    template = write_troubled_half_year(tmp_path)
+    exports.load_database(spark, template, database, HALF_YEAR, batch_rows=2)
     stored = database.read_table(spark, exports.DATABASE_TABLE)
     assert stored.schema.simpleString() == schemas.TRIP.simpleString()
     assert sorted(row.trip_distance for row in stored.collect()) == [1.5, 2, 2, 2, 2.5]
@@ -73,9 +76,11 @@ def test_rows_that_a_retried_task_doubled_are_not_kept(spark, database):
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rng = random.Random(0)
-    texts = [None] + ["".join(rng.choices('a,"\\ \t\n\r#ñ😀', k=rng.randrange(5))) for _ in range(3000)]
+    marks = 'a,"\\ \t\n\r#ñ😀'
+    texts = [None] + ["".join(rng.choices(marks, k=rng.randrange(5))) for _ in range(3000)]
     moment = datetime(2023, 3, 12, 2, 30, 0, 1)
-    rows = [(text, moment, rng.choice([0.1 + 0.2, 1e22, INF, None]), rng.choice(texts)) for text in texts]
+    numbers = [0.1 + 0.2, 1e22, INF, None]
+    rows = [(text, moment, rng.choice(numbers), rng.choice(texts)) for text in texts]
     layout = schema(first=TEXT, at=WALL_CLOCK, number=DOUBLE, last=TEXT)
     frame = local_frame(spark, [*rows, (None,) * 4], layout)
     csv_files.write_csv(spark.range(1), str(tmp_path / "out"))
@@ -104,6 +109,10 @@ def test_the_csv_job_fills_gaps_and_skips_lines_that_are_no_records(spark, tmp_p
     lines += ['2,,1,"Roe, C",male,40,1,2,7,,,K', "3,0,2,Roe,male,,0,0,7,9,,K", "4,0,2,Short"]
     (tmp_path / "in.csv").write_text("\n".join(lines))
     filled = exports.impute_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
-    assert sorted(filled.collect()) == [(20, 1.5, 0, 3, 0, 1), (40, 9, 0, 2, 0, 0), (40, 9, 2, 1, 1, 1)]
+    assert sorted(filled.collect()) == [
+        (20, 1.5, 0, 3, 0, 1),
+        (40, 9, 0, 2, 0, 0),
+        (40, 9, 2, 1, 1, 1),
+    ]
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out")), filled)
     assert filled.columns == ["Age", "Fare", "Parch", "Pclass", "SibSp", "Survived"]

@@ -68,7 +68,8 @@ def test_the_last_day_counts_only_with_a_pickup_at_its_first_instant(spark):
 
 
 def test_null_and_unknown_keys_are_orphans(spark):
-    fact = spark.sql("VALUES (1, 1, 1), (NULL, 6, 1), (9, 1, 1)").toDF("fecha_id", "vendor_id", "payment_id")
+    keys = ("fecha_id", "vendor_id", "payment_id")
+    fact = spark.sql("VALUES (1, 1, 1), (NULL, 6, 1), (9, 1, 1)").toDF(*keys)
     star = build_star(raw_frame(spark, [trip()])) | {"fact_viajes": fact}
     assert sorted(reports.orphan_counts(star).collect()) == [
         ("Viajes sin fecha", 2, "ALERTA — 2 huérfanos"),
@@ -80,7 +81,7 @@ def test_null_and_unknown_keys_are_orphans(spark):
 def test_means_are_rounded_once(spark):
     amount = "cast(if(id < 10000, 0.01, 0) AS decimal(8,2))"
     names = ("total_amount", "duracion_minutos", "trip_distance")
-    fact = spark.range(20001).selectExpr("id AS pickup_datetime", *(f"{amount} AS {n}" for n in names))
+    fact = spark.range(20001).selectExpr("id", *[amount] * 3).toDF("pickup_datetime", *names)
     assert reports.fact_metrics(fact).first().tarifa_promedio == 0
 
 

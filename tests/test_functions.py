@@ -71,8 +71,10 @@ def test_calendar_functions(apply):
     days = [datetime(2023, 1, 1), datetime(2024, 2, 29, 23, 59), datetime(2023, 12, 30), None]
     assert apply(times.weekday("x"), WALL_CLOCK, days) == [0, 4, 6, None]
     assert apply(times.is_weekend("x"), WALL_CLOCK, days) == [True, False, True, None]
-    assert apply(times.month_end("x"), WALL_CLOCK, days[1:3]) == [date(2024, 3, 1), date(2024, 1, 1)]
-    assert apply(labels.month_label("x"), WALL_CLOCK, days) == ["2023-01", "2024-02", "2023-12", None]
+    ends = apply(times.month_end("x"), WALL_CLOCK, days[1:3])
+    assert ends == [date(2024, 3, 1), date(2024, 1, 1)]
+    months = apply(labels.month_label("x"), WALL_CLOCK, days)
+    assert months == ["2023-01", "2024-02", "2023-12", None]
 
 
 def test_orphan_status_separates_thousands(apply):

@@ -28,8 +28,11 @@ def test_bad_months_are_reported_and_the_first_readable_file_fixes_the_columns(w
 
     raw = warehouse.raw_trips.read()
     assert raw.schema == schemas.RAW and raw.where("tip_amount IS NOT NULL").isEmpty()
-    drifted = raw.where("_mes = 3").select("trip_distance", schemas.PICKUP, "passenger_count", "extra")
-    assert sorted(drifted.collect()) == [(1.5, datetime(2023, 3, 1, 10), 3, None), (2.5, None, 4, None)]
+    shown = ("trip_distance", schemas.PICKUP, "passenger_count", "extra")
+    assert sorted(raw.where("_mes = 3").select(*shown).collect()) == [
+        (1.5, datetime(2023, 3, 1, 10), 3, None),
+        (2.5, None, 4, None),
+    ]
 
     log = sorted(warehouse.load_log.read().collect())
     assert [(row.id, row.mes) for row in log] == [(n, n) for n in range(1, 7)]

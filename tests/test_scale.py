@@ -1,4 +1,4 @@
-"""What keeps the operators fit for large and skewed data: plan shapes and the paths for big sides."""
+"""What keeps operators fit for large and skewed data: plan shapes, and the paths for big sides."""
 
 import re
 

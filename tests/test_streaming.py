@@ -136,4 +136,5 @@ def test_arriving_files_are_tagged_with_the_month_in_their_name(spark, warehouse
     write_month(landing, 4, 2)
     files = loading.with_month_from_file_name(stream_files(spark, str(landing), schemas.TRIP))
     loading.ingest_arrivals(warehouse, [files]).awaitTermination()
-    assert warehouse.raw_trips.read().select("_anio", "_mes", "vendorid").collect() == [(2023, 4, 1)] * 2
+    stored = warehouse.raw_trips.read().select("_anio", "_mes", "vendorid")
+    assert stored.collect() == [(2023, 4, 1)] * 2

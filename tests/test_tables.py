@@ -79,7 +79,7 @@ def test_the_same_version_cannot_be_published_twice(spark, tmp_path):
     folder.add_text("1.json", "first")
     with pytest.raises(FileExistsError):
         folder.add_text("1.json", "second")
-    assert folder.read_text(folder.find_last("*.json")) == "first"
+    assert list(map(folder.read_text, folder.find("*.json"))) == ["first"]
 
 
 def test_adoption_touches_no_data_and_frees_the_old_name(spark, warehouse):
