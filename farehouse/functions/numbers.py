@@ -68,6 +68,10 @@ def any_too_large(*amounts: str) -> Column:
     return F.expr(" OR ".join(tests))
 
 
-def rounded_mean(decimal: str, places: int) -> Column:
-    """Aggregate: the mean of a decimal, rounded once. ``avg`` would round to six places first."""
-    return F.expr(f"cast(try_divide(sum({decimal}), count({decimal})) AS decimal(8,{places}))")
+def rounded_mean(subtotal: str, count: str, places: int) -> Column:
+    """Aggregate: the mean of a measure from subtotals and their counts, rounded once.
+
+    ``avg``, or a division of wider decimals, would round to a few places first.
+    """
+    total = f"cast(sum({subtotal}) AS decimal(18,2))"
+    return F.expr(f"cast(try_divide({total}, sum({count})) AS decimal(8,{places}))")

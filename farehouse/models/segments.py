@@ -14,8 +14,8 @@ Centre = tuple[float, ...]
 
 _AXES = ("log_distance", "log_minutes", "log_fare")
 _SEGMENTS = schema(segment=INT, **dict.fromkeys(_AXES, DOUBLE), trips=BIGINT)
-# Under the default quality rules, a histogram with cells this wide has at most 320,000 of them.
-_CELL_WIDTH = 0.1
+# A histogram of at most 95 cells per axis, which spans the values that the default rules allow.
+_CELL = "greatest(-24, least(70, floor(10 * {})))"
 
 
 def trip_segments(trips: DataFrame, segments: int = 5, tolerance: float = 0.019) -> DataFrame:
@@ -49,7 +49,7 @@ def trip_segments(trips: DataFrame, segments: int = 5, tolerance: float = 0.019)
 
 def _starting_centres(points: DataFrame, segments: int) -> list[Centre]:
     """K-means of the histogram's cells, begun from equal shares of the trips, short to long."""
-    grid = points.groupBy(*(F.expr(f"floor({axis} / {_CELL_WIDTH}d)") for axis in _AXES))
+    grid = points.groupBy(*(F.expr(_CELL.format(axis)) for axis in _AXES))
     histogram = grid.agg(F.count("*").alias("trips"), *(F.avg(axis).alias(axis) for axis in _AXES))
     table = histogram.toArrow()
     cells = np.column_stack([table[axis].to_numpy() for axis in _AXES])

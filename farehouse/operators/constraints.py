@@ -24,11 +24,13 @@ def count_violations(
     by: Sequence[str],
     foreign_keys: Mapping[str, ForeignKey],
     checks: Mapping[str, Column] | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """``violations`` per group and ``constraint_name``, zeros included, from a single scan.
 
     A null foreign key is a violation, and so is a check that is true. Rows are counted per key
-    value before they meet the dimensions, so neither a hot key nor a big dimension matters.
+    value before they meet the dimensions, so neither a hot key nor a big dimension matters. If
+    rows are already sums, ``weight`` tells how many each stands for.
     """
     checks = checks or {}
     names = [*foreign_keys, *checks]
@@ -41,8 +43,8 @@ def count_violations(
     for place, key in enumerate(foreign_keys.values()):
         members = members.union(key.dimension.selectExpr(str(place), f"bigint({key.key})"))
 
-    cells = frame.select(*by, F.posexplode(F.array(*values)).alias(*cell.names))
-    counts = cells.groupBy(*by, *cell.names).count()
+    cells = frame.select("*", F.posexplode(F.array(*values)).alias(*cell.names))
+    counts = cells.groupBy(*by, *cell.names).agg(F.expr(f"sum({weight}) AS count"))
     if not by:
         nothing = local_frame(frame.sparkSession, [(place, 0) for place in range(len(names))], cell)
         counts = counts.union(nothing.selectExpr("*", "0L"))

@@ -1,5 +1,9 @@
 """From raw rows to the rows of the trip fact."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from farehouse.functions.labels import month_label
 from farehouse.functions.numbers import any_too_large, code, measure, nearest_int, or_zero
 from farehouse.functions.times import duration_minutes
 from farehouse.operators.duplicates import distinct_trips
+from farehouse.operators.profile import pickup_span
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_valid_trips
 from farehouse.period import Period
 from farehouse.schemas import CHARGES, DROPOFF, FACT, MEASURES, PICKUP
@@ -64,7 +69,7 @@ def unstorable_months(
     The checks reach the Parquet scan, which skips the row groups that cannot hold such a trip.
     """
     checks = range_checks()
-    suspects = filter_valid_trips(raw.where(checks["amount_range"] | checks["code_range"]), rules)
+    suspects = filter_valid_trips(raw.where(reduce(or_, checks.values())), rules)
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     return (
         lookup_date_key(suspects, dim_fecha, rules.period)
@@ -79,14 +84,18 @@ def fact_rows(
     dim_fecha: DataFrame,
     rules: QualityRules = DEFAULT_RULES,
     deduplicate: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The valid trips on the given dates in the fact's shape, with ``periodo`` but no id yet."""
+    """The valid trips on the given dates in the fact's shape, with ``periodo`` but no id yet.
+
+    ``keep`` names further columns of the raw rows to pass on.
+    """
     trips = filter_valid_trips(raw, rules)
     if deduplicate:
         trips = distinct_trips(trips)
     conformed = conform_measures(conform_keys(lookup_date_key(trips, dim_fecha, rules.period)))
     named = conformed.withColumnsRenamed({PICKUP: "pickup_datetime", DROPOFF: "dropoff_datetime"})
-    return named.selectExpr("int(fecha_id) AS fecha_id", *FACT.names[2:], "periodo")
+    return named.selectExpr("int(fecha_id) AS fecha_id", *FACT.names[2:], "periodo", *keep)
 
 
 def with_trip_ids(rows: DataFrame) -> DataFrame:
@@ -109,3 +118,28 @@ def fact_viajes(
     failed = F.broadcast(unstorable_months(raw, dim_fecha, rules).select("periodo"))
     storable = dim_fecha.join(failed, month_label("fecha") == F.col("periodo"), "left_anti")
     return with_trip_ids(fact_rows(raw, storable, rules))
+
+
+def summarize_fact(fact: DataFrame, *more: Column) -> DataFrame:
+    """Per day, vendor and payment type: ``viajes``, the span of pickups and three sums.
+
+    Every report on the fact can be had from this, so one pass over the trips serves them all.
+    """
+    summed = ("total_amount", "duracion_minutos", "trip_distance")
+    return fact.groupBy("periodo", "fecha_id", "vendor_id", "payment_id").agg(
+        F.expr("count(*) AS viajes"),
+        *pickup_span("pickup_datetime"),
+        *(F.expr(f"sum({name}) AS {name}") for name in summed),
+        *more,
+    )
+
+
+def summarize_unloaded_fact(
+    raw: DataFrame, dim_fecha: DataFrame, rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """The summary of :func:`fact_viajes` in one pass, by dropping failed months after summing."""
+    flagged = raw.withColumn("overflows", reduce(or_, range_checks().values()))
+    rows = fact_rows(flagged, dim_fecha, rules, keep=["overflows"])
+    days = summarize_fact(rows, F.expr("count_if(overflows) AS overflows"))
+    months = days.withColumn("overflows", F.expr("sum(overflows) OVER (PARTITION BY periodo)"))
+    return months.where("overflows = 0").drop("overflows")

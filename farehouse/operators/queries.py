@@ -78,22 +78,23 @@ def preview_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's time span, trips, mean bill, duration and distance, and revenue."""
-    return reports.fact_metrics(_star(spark, data_dir)["fact_viajes"])
+    raw = read_raw_trips(spark, data_dir)
+    return reports.fact_metrics(fact.summarize_unloaded_fact(raw, dimensions.dim_fecha(raw)))
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose date, vendor or payment type is not in its dimension."""
-    return reports.orphan_counts(_star(spark, data_dir))
+    return reports.orphan_counts(*_summary_and_dimensions(spark, data_dir))
 
 
 def clean_monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per month."""
-    return reports.clean_monthly_distribution(_star(spark, data_dir))
+    return reports.clean_monthly_distribution(*_summary_and_dimensions(spark, data_dir))
 
 
 def vendor_monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean bill for the first twelve pairs of month and vendor."""
-    return reports.vendor_monthly_fares(_star(spark, data_dir))
+    return reports.vendor_monthly_fares(*_summary_and_dimensions(spark, data_dir))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def lookup_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with the names of their vendor, payment type and rate, and their day's kind."""
-    tables = _star(spark, data_dir)
+    tables = star.build_star(read_raw_trips(spark, data_dir))
     names = ("dim_fecha", "dim_vendor", "dim_payment_type", "dim_ratecode")
     return star.star_join(tables["fact_viajes"], *(tables[name] for name in names)).select(
         "pickup_datetime",
@@ -199,7 +200,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each of the six tables of the star."""
-    return profile.table_counts(_star(spark, data_dir))
+    return profile.table_counts(star.build_star(read_raw_trips(spark, data_dir)))
 
 
 def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +208,8 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_trips(spark, data_dir)
     dates = dimensions.dim_fecha(raw)
     errors = reports.describe_violations(fact.unstorable_months(raw, dates))
-    return reports.monthly_retention(raw, fact.fact_rows(raw, dates), DEFAULT_PERIOD, errors)
+    summary = fact.summarize_fact(fact.fact_rows(raw, dates))
+    return reports.monthly_retention(raw, summary, DEFAULT_PERIOD, errors)
 
 
 def order_and_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,5 +242,7 @@ def _raw_without_nans(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.nans_to_nulls(read_raw_trips(spark, data_dir))
 
 
-def _star(spark: SparkSession, data_dir: str) -> star.Star:
-    return star.build_star(read_raw_trips(spark, data_dir))
+def _summary_and_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, star.Star]:
+    raw = read_raw_trips(spark, data_dir)
+    tables = star.build_dimensions(raw, DEFAULT_PERIOD)
+    return fact.summarize_unloaded_fact(raw, tables["dim_fecha"]), tables

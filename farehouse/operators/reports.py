@@ -1,4 +1,7 @@
-"""The reports that close a load of the star schema."""
+"""The reports that close a load of the star schema.
+
+An argument named ``summary`` takes the result of :func:`farehouse.operators.fact.summarize_fact`.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
@@ -9,14 +12,9 @@ from pyspark.sql import functions as F
 from farehouse.functions.labels import month_label, orphan_status
 from farehouse.functions.numbers import rounded_mean
 from farehouse.functions.times import month_start
-from farehouse.operators.constraints import (
-    ForeignKey,
-    count_violations,
-    require_unique_keys,
-)
+from farehouse.operators.constraints import ForeignKey, count_violations, require_unique_keys
 from farehouse.operators.fact import conform_keys, range_checks
 from farehouse.operators.ordering import order_and_limit
-from farehouse.operators.profile import pickup_span
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_months, filter_valid_trips
 from farehouse.operators.star import Star, foreign_keys, star_join
 from farehouse.period import Month
@@ -40,7 +38,7 @@ def describe_violations(violations: DataFrame) -> dict[str, str]:
 
 
 def monthly_retention(
-    raw: DataFrame, fact: DataFrame, months: Iterable[Month], errors: Mapping[str, str | None]
+    raw: DataFrame, summary: DataFrame, months: Iterable[Month], errors: Mapping[str, str | None]
 ) -> DataFrame:
     """Per pickup month, how many raw rows reached the fact.
 
@@ -55,11 +53,11 @@ def monthly_retention(
         schema(periodo=TEXT, detalle=TEXT),
     )
     offered = filter_months(raw, months).groupBy(month_start(PICKUP).alias("month")).count()
-    stored = fact.where(F.col("periodo").isin(labels)).groupBy("periodo").count()
+    stored = summary.where(F.col("periodo").isin(labels))
     entries = (
         outcomes.selectExpr("periodo", "detalle", "0L AS offered", "0L AS stored")
         .union(offered.select(month_label("month"), F.lit(None), "count", F.lit(0)))
-        .union(stored.selectExpr("periodo", "NULL", "0", "count"))
+        .union(stored.selectExpr("periodo", "NULL", "0", "viajes"))
     )
     totals = entries.groupBy("periodo").agg(
         F.expr("if(count(detalle) = 0, sum(offered), 0) AS filas_raw"),
@@ -78,46 +76,40 @@ def monthly_retention(
     )
 
 
-def fact_metrics(fact: DataFrame) -> DataFrame:
+def fact_metrics(summary: DataFrame) -> DataFrame:
     """One row: time span, trips, mean bill, duration and distance, and revenue in whole dollars."""
-    return fact.agg(
-        *pickup_span("pickup_datetime"),
-        F.expr("count(*) AS total_viajes"),
-        rounded_mean("total_amount", 2).alias("tarifa_promedio"),
-        rounded_mean("duracion_minutos", 1).alias("duracion_prom_min"),
-        rounded_mean("trip_distance", 2).alias("distancia_prom"),
+    return summary.agg(
+        F.expr("min(fecha_min) AS fecha_min"),
+        F.expr("max(fecha_max) AS fecha_max"),
+        F.expr("coalesce(sum(viajes), 0) AS total_viajes"),
+        rounded_mean("total_amount", "viajes", 2).alias("tarifa_promedio"),
+        rounded_mean("duracion_minutos", "viajes", 1).alias("duracion_prom_min"),
+        rounded_mean("trip_distance", "viajes", 2).alias("distancia_prom"),
         F.expr("cast(sum(total_amount) AS decimal(20,0)) AS ingreso_total"),
     )
 
 
-def orphan_counts(star: Star) -> DataFrame:
+def orphan_counts(summary: DataFrame, dimensions: Star) -> DataFrame:
     """Fact rows whose date, vendor or payment key is null or missing from its dimension."""
-    keys = foreign_keys(star)
+    keys = foreign_keys(dimensions)
     checks = {line: keys[name] for line, name in _ORPHAN_CHECKS.items()}
-    counts = count_violations(star["fact_viajes"], [], checks).toDF("check_name", "orphans")
+    counts = count_violations(summary, [], checks, weight="viajes").toDF("check_name", "orphans")
     return counts.withColumn("estado", orphan_status("orphans"))
 
 
-def clean_monthly_distribution(star: Star) -> DataFrame:
+def clean_monthly_distribution(summary: DataFrame, dimensions: Star) -> DataFrame:
     """Fact rows per month of the date dimension."""
-    daily = star["fact_viajes"].groupBy("fecha_id").count()
-    months = star_join(daily, star["dim_fecha"]).groupBy("anio", "mes")
-    return months.agg(F.expr("sum(count) AS viajes_clean"))
+    months = star_join(summary, dimensions["dim_fecha"]).groupBy("anio", "mes")
+    return months.agg(F.expr("sum(viajes) AS viajes_clean"))
 
 
-def vendor_monthly_fares(star: Star, rows: int | None = 12) -> DataFrame:
+def vendor_monthly_fares(summary: DataFrame, dimensions: Star, rows: int | None = 12) -> DataFrame:
     """Trips and mean bill per month and vendor, in that order: the first ``rows``, or all."""
-    daily = (
-        star["fact_viajes"]
-        .groupBy("fecha_id", "vendor_id")
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(total_amount) AS billed"))
-    )
     keys = ["anio", "mes", "vendor_nombre"]
-    mean_bill = "cast(cast(sum(billed) AS decimal(18,2)) / sum(trips) AS decimal(8,2))"
-    report = (
-        star_join(daily, star["dim_fecha"], star["dim_vendor"])
-        .groupBy(keys)
-        .agg(F.expr("sum(trips) AS viajes"), F.expr(f"{mean_bill} AS tarifa_prom"))
+    groups = star_join(summary, dimensions["dim_fecha"], dimensions["dim_vendor"]).groupBy(keys)
+    report = groups.agg(
+        F.expr("sum(viajes) AS viajes"),
+        rounded_mean("total_amount", "viajes", 2).alias("tarifa_prom"),
     )
     return order_and_limit(report, keys, rows)
 

@@ -10,7 +10,7 @@ from farehouse.functions.labels import month_label
 from farehouse.operators import reports
 from farehouse.operators.constraints import count_key_violations, count_violations
 from farehouse.operators.dimensions import pickup_dates
-from farehouse.operators.fact import fact_rows, unstorable_months, with_trip_ids
+from farehouse.operators.fact import fact_rows, summarize_fact, unstorable_months, with_trip_ids
 from farehouse.operators.profile import table_counts
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_months
 from farehouse.operators.star import Star, build_dimensions, foreign_keys
@@ -109,15 +109,15 @@ def validate_clean_model(
 ) -> dict[str, DataFrame]:
     """Compute and store the reports on the clean layer. Orphans are reported, never raised."""
     star = read_star(warehouse)
-    fact = star["fact_viajes"]
+    summary = materialize(summarize_fact(star["fact_viajes"]))
     outcomes = warehouse.fact.notes().get("months", {})
     return warehouse.save_reports(
-        retention=lambda: reports.monthly_retention(raw, fact, months, outcomes),
+        retention=lambda: reports.monthly_retention(raw, summary, months, outcomes),
         table_counts=lambda: table_counts(star),
-        fact_metrics=lambda: reports.fact_metrics(fact),
-        orphans=lambda: reports.orphan_counts(star),
-        clean_monthly_distribution=lambda: reports.clean_monthly_distribution(star),
-        vendor_monthly_fares=lambda: reports.vendor_monthly_fares(star),
+        fact_metrics=lambda: reports.fact_metrics(summary),
+        orphans=lambda: reports.orphan_counts(summary, star),
+        clean_monthly_distribution=lambda: reports.clean_monthly_distribution(summary, star),
+        vendor_monthly_fares=lambda: reports.vendor_monthly_fares(summary, star),
     )
 
 

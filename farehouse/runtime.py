@@ -30,6 +30,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

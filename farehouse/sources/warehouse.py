@@ -73,23 +73,31 @@ class Warehouse:
         self.table(name).move_to(self.raw_trips)
 
     def save_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        """Plan and run reports side by side into the ``reports`` layer. Returns them as stored."""
+        """Run short reports side by side, each into one sorted file of the ``reports`` layer."""
 
         def save(name: str) -> DataFrame:
             table = self.table(f"reports.{name}")
-            table.overwrite(reports[name]())
+            report = reports[name]()
+            table.overwrite(report.coalesce(1).sortWithinPartitions(report.columns))
             return table.read()
 
         return dict(zip(reports, side_by_side(self.spark, save, reports), strict=True))
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which tables go by their names, such as ``clean.fact_viajes``."""
-        for table in self.tables():
+        """Run Spark SQL in which tables go by their names, such as ``clean.fact_viajes``.
+
+        The tables that it mentions become views of those names in the session's catalog.
+        """
+        for table in self._ever_published():
             layer, name = table.name.split(".")
-            if name.lower() in query.lower():
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
-                view = f"{quoted(layer)}.{quoted(name)}"
+            if name.lower() not in query.lower():
+                continue
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
+            view = f"{quoted(layer)}.{quoted(name)}"
+            if table.exists():
                 self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_text(table)}")
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
         return self.spark.sql(query)
 
     def unused_folders(self) -> list[str]:

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.labels import month_label
+from farehouse.schemas import DATE, TEXT, schema, types_of
 from farehouse.sources.tables import Load, Table
 from farehouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
 
@@ -53,16 +55,21 @@ def start_stream(
 
 
 def monthly_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:
-    """A table with a frame's columns and the partition column ``periodo``, created if absent."""
+    """A table with a frame's columns and the two of :func:`stage_by_month`, created if absent."""
     table = warehouse.table(name, BY_PICKUP_MONTH)
-    table.create(columns.withColumn("periodo", F.lit(NO_MONTH)).schema)
+    table.create(schema(**types_of(columns.schema), fecha=DATE, periodo=TEXT))
     return table
 
 
 def stage_by_month(table: Table, rows: DataFrame, time: str) -> Load:
-    """Stage rows under the month of one of their times, in files of even size."""
-    labelled = rows.withColumn("periodo", F.coalesce(month_label(time), F.lit(NO_MONTH)))
-    return table.stage(labelled.hint("rebalance", F.col("periodo")))
+    """Stage rows in files of even size, under the month ``periodo`` of one of their times.
+
+    They are ordered by its day ``fecha``, so that a scan for a few days can skip the others.
+    """
+    month = F.coalesce(month_label(time), F.lit(NO_MONTH))
+    labelled = rows.withColumns({"fecha": F.to_date(time), "periodo": month})
+    balanced = labelled.hint("rebalance", F.col("periodo"))
+    return table.stage(balanced.sortWithinPartitions("periodo", "fecha"))
 
 
 def stage_unseen(table: Table, rows: DataFrame, time: str) -> list[Load]:
@@ -71,16 +78,17 @@ def stage_unseen(table: Table, rows: DataFrame, time: str) -> list[Load]:
     known_months = arrived.partitions & table.partitions()
     if not known_months:
         return [arrived]
-    candidates = arrived.only(known_months).read()
-    unseen = candidates.subtract(on_same_days(table.read(known_months), candidates, time))
+    unseen = arrived.only(known_months).read().subtract(stored_on_same_days(table, arrived))
     return [arrived.without(known_months), stage_by_month(table, unseen, time)]
 
 
-def on_same_days(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The stored rows that share a day, or its absence, with any of ``rows``.
-
-    A few late rows then shuffle a few days of the table and not all of their months.
-    """
-    # The calendar bounds the number of days.
-    days = rows.selectExpr(f"date({time}) AS day").distinct()
-    return stored.join(F.broadcast(days), F.expr(f"date({time}) <=> day"), "left_semi")
+def stored_on_same_days(table: Table, *loads: Load) -> DataFrame:
+    """The published rows that share their day, or its absence, with any of the staged ones."""
+    months = table.partitions() & {month for load in loads for month in load.partitions}
+    stored = table.read(months)
+    if not months:
+        return stored
+    staged = reduce(DataFrame.union, (load.only(months).read() for load in loads))
+    days = {day for (day,) in staged.select("fecha").distinct().collect()}
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None})) or "NULL"
+    return stored.where(f"fecha IN ({listed}) OR fecha IS NULL")

@@ -20,10 +20,10 @@ from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.batches import (
     Batch,
     monthly_table,
-    on_same_days,
     stage_by_month,
     stage_unseen,
     start_stream,
+    stored_on_same_days,
 )
 
 HOURLY_FLOW = "live.zone_hourly_flow"
@@ -147,7 +147,7 @@ def raise_reversal_alerts(
         # Alerts are published first: until the entries are, a replay finds the same ones new.
         if batch.is_new_to(alerts):
             new = reduce(DataFrame.union, (load.read() for load in unseen))
-            old = on_same_days(entries.read(unseen[-1].partitions), new, time)
+            old = stored_on_same_days(entries, *unseen)
             load = stage_by_month(alerts, _new_reversals(old, new), time)
             alerts.publish(load, notes=batch.receipt)
         entries.publish(*unseen, notes=batch.receipt)

@@ -47,7 +47,7 @@ def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     sources = [_raw(spark, data_dir), stream_table(spark, data_dir, "resent_trips")]
     loading.store_distinct_trips(warehouse, sources).awaitTermination()
-    days = _rows(warehouse, loading.DISTINCT_TRIPS).groupBy(F.expr(f"date({PICKUP}) AS fecha"))
+    days = warehouse.table(loading.DISTINCT_TRIPS).read().groupBy("fecha")
     return days.agg(F.expr("count(*) AS records"))
 
 
@@ -105,4 +105,4 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.table(name).read().drop("periodo")
+    return warehouse.table(name).read().drop("fecha", "periodo")

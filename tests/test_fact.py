@@ -6,6 +6,7 @@ import pytest
 from farehouse.operators import reports
 from farehouse.operators.constraints import require_unique_keys
 from farehouse.operators.dimensions import dim_fecha
+from farehouse.operators.fact import summarize_fact
 from farehouse.operators.rules import QualityRules, filter_valid_trips, rejected_trips
 from farehouse.operators.star import build_star
 from farehouse.schemas import DROPOFF, PICKUP
@@ -68,10 +69,10 @@ def test_the_last_day_counts_only_with_a_pickup_at_its_first_instant(spark):
 
 
 def test_null_and_unknown_keys_are_orphans(spark):
-    keys = ("fecha_id", "vendor_id", "payment_id")
-    fact = spark.sql("VALUES (1, 1, 1), (NULL, 6, 1), (9, 1, 1)").toDF(*keys)
-    star = build_star(raw_frame(spark, [trip()])) | {"fact_viajes": fact}
-    assert sorted(reports.orphan_counts(star).collect()) == [
+    columns = ("fecha_id", "vendor_id", "payment_id", "viajes")
+    summary = spark.sql("VALUES (1, 1, 1, 5), (NULL, 6, 1, 1), (9, 1, 1, 1)").toDF(*columns)
+    star = build_star(raw_frame(spark, [trip()]))
+    assert sorted(reports.orphan_counts(summary, star).collect()) == [
         ("Viajes sin fecha", 2, "ALERTA — 2 huérfanos"),
         ("Viajes sin payment", 0, "OK"),
         ("Viajes sin vendor", 1, "ALERTA — 1 huérfanos"),
@@ -79,10 +80,9 @@ def test_null_and_unknown_keys_are_orphans(spark):
 
 
 def test_means_are_rounded_once(spark):
-    amount = "cast(if(id < 10000, 0.01, 0) AS decimal(8,2))"
-    names = ("total_amount", "duracion_minutos", "trip_distance")
-    fact = spark.range(20001).selectExpr("id", *[amount] * 3).toDF("pickup_datetime", *names)
-    assert reports.fact_metrics(fact).first().tarifa_promedio == 0
+    raw = raw_frame(spark, [trip(total_amount=0.01)] * 10_000 + [trip(total_amount=0.001)] * 10_001)
+    summary = summarize_fact(build_star(raw)["fact_viajes"])
+    assert reports.fact_metrics(summary).first().tarifa_promedio == 0
 
 
 def test_unsound_dimension_keys_are_named(spark):

@@ -58,7 +58,7 @@ def streamed(spark, awkward_dir, table, tmp_path_factory):
 
     def final_rows(name, stream=None):
         runs[stream or name].result()
-        return warehouse.table(name).read().drop("periodo")
+        return warehouse.table(name).read().drop("fecha", "periodo")
 
     with ThreadPoolExecutor(5) as pool:
         runs = {name: pool.submit(crash_and_restart, name) for name in streams}

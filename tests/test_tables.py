@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from farehouse import Month, Warehouse, schemas
 from farehouse.sources.folders import Folder
@@ -86,7 +87,10 @@ def test_adoption_touches_no_data_and_frees_the_old_name(spark, warehouse):
     rows = raw_frame(spark, [JANUARY, FEBRUARY])
     warehouse.table("public.trips", schemas.FILE_MONTH).overwrite(rows)
     before = data_files(warehouse)
+    assert warehouse.sql("FROM public.trips").count() == 2
     warehouse.adopt_raw_trips("public.trips")
+    with pytest.raises(AnalysisException, match="NOT_FOUND"):
+        warehouse.sql("FROM public.trips")
     assert data_files(warehouse) == before and warehouse.unused_folders() == []
     assert [table.name for table in warehouse.tables()] == ["raw.viajes_taxi_amarillo"]
     assert_same_rows(warehouse.raw_trips.read(), rows)
