@@ -32,6 +32,7 @@ _ARGUMENTS = {
     "source": {"help": "CSV file or folder"},
     "destination": {"help": "folder for the output; earlier output there is replaced"},
     "table": {"help": "a table of the warehouse, as layer.name"},
+    "trips": {"help": "Parquet folder or external table, partitioned by _anio and _mes"},
     "statement": {"help": "Spark SQL"},
     "url": {"help": "JDBC URL of the database"},
     "name": {"help": "a ready-made query; the command 'queries' lists them"},
@@ -120,8 +121,8 @@ def _screen(warehouse: Warehouse, args: Namespace) -> Reports:
 
 
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
-    """Make another table the raw trip table, without copying it."""
-    warehouse.adopt_raw_trips(args.table)
+    """Make already loaded trips the raw table, without copying them."""
+    warehouse.adopt_raw_trips(args.trips)
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -190,7 +191,7 @@ _COMMANDS = {
     "redeliver": (_redeliver, "warehouse", "deliveries", *_FACT_OPTIONS),
     "name-locations": (_name_locations, "warehouse", "zones"),
     "screen": (_screen, "warehouse", *_PERIOD),
-    "adopt": (_adopt, "warehouse", "table"),
+    "adopt": (_adopt, "warehouse", "trips"),
     "compact": (_compact, "warehouse", "table"),
     "sql": (_sql, "warehouse", "statement", "--output"),
     "unused": (_unused, "warehouse"),

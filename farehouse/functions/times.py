@@ -59,6 +59,13 @@ def duration_minutes_sql(start: str, end: str) -> str:
     return f"({_epoch_micros(end)} - {_epoch_micros(start)}) / {MINUTE}"
 
 
+def rounded_minutes(start: str, end: str) -> Column:
+    """:func:`duration_minutes` as decimal(8,2), halves away from zero; null if it is too long."""
+    halves = f"({_epoch_micros(end)} - {_epoch_micros(start)}) div {MINUTE // 200}"
+    hundredths = f"({halves} + if({end} < {start}, -1, 1)) div 2"
+    return F.expr(f"cast(try_cast({hundredths} AS decimal(8,0)) * 0.01 AS decimal(8,2))")
+
+
 def date_parts(time: str) -> dict[str, Column]:
     """Year, month and day of month under their warehouse names."""
     return {

@@ -137,16 +137,18 @@ def merge_locations(stored: DataFrame, raw: DataFrame, zones: DataFrame) -> Data
     """
     unseen = missing_members(stored, dim_location(raw), ["location_id"])
     members = stored.withColumn("is_new", F.lit(False)).unionByName(
-        unseen.withColumn("is_new", F.lit(True))
+        unseen.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     published = zones.selectExpr(
         "locationid AS location_id", "borough AS listed_borough", "zone AS listed_zone"
     )
     borough, zone = "coalesce(listed_borough, borough)", "coalesce(listed_zone, zone)"
-    return members.join(published, "location_id", "left").selectExpr(
-        "location_id",
-        f"{borough} AS borough",
-        f"{zone} AS zone",
+    outcome = (
         f"CASE WHEN is_new THEN 'inserted' WHEN {borough} <=> borough AND {zone} <=> zone"
-        " THEN 'unchanged' ELSE 'updated' END AS outcome",
+        " THEN 'unchanged' ELSE 'updated' END"
+    )
+    return (
+        members.join(published, "location_id", "left")
+        .withColumns({"borough": F.expr(borough), "zone": F.expr(zone), "outcome": F.expr(outcome)})
+        .select(*stored.columns, "outcome")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.labels import month_label
 from farehouse.functions.numbers import any_too_large, code, measure, nearest_int, or_zero
-from farehouse.functions.times import duration_minutes
+from farehouse.functions.times import DAY, rounded_minutes, time_slot
 from farehouse.operators.duplicates import distinct_trips
 from farehouse.operators.profile import pickup_span
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_valid_trips
@@ -36,19 +36,21 @@ def conform_keys(trips: DataFrame) -> DataFrame:
 
 def conform_measures(trips: DataFrame) -> DataFrame:
     """Round distance, amounts and ``duracion_minutos`` to two places. Missing charges are 0."""
-    complete = trips.withColumns(
-        {name: or_zero(name) for name in CHARGES}
-        | {"duracion_minutos": duration_minutes(PICKUP, DROPOFF)}
+    complete = trips.withColumns({name: or_zero(name) for name in CHARGES})
+    return complete.withColumns(
+        {name: measure(name) for name in MEASURES}
+        | {"duracion_minutos": rounded_minutes(PICKUP, DROPOFF)}
     )
-    return complete.withColumns({name: measure(name) for name in (*MEASURES, "duracion_minutos")})
 
 
 def lookup_date_key(trips: DataFrame, dim_fecha: DataFrame, period: Period) -> DataFrame:
     """Add ``fecha_id`` and the month ``periodo``. Trips on dates outside the dimension drop out."""
     # At most one row per day of the period.
     days = dim_fecha.where(f"fecha >= DATE '{period.start}' AND fecha < DATE '{period.end}'")
-    keys = days.select("fecha", "fecha_id", month_label("fecha").alias("periodo"))
-    return trips.join(F.broadcast(keys), F.expr(f"date({PICKUP}) = fecha")).drop("fecha")
+    keys = days.select(
+        F.expr("unix_date(fecha) AS _day"), "fecha_id", month_label("fecha").alias("periodo")
+    )
+    return trips.join(F.broadcast(keys), time_slot(PICKUP, DAY) == F.col("_day")).drop("_day")
 
 
 def range_checks() -> dict[str, Column]:

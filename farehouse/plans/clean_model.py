@@ -50,9 +50,8 @@ def rebuild_clean_model(
 ) -> dict[str, DataFrame]:
     """Replace the five dimensions and the fact, from the raw table or the given raw rows.
 
-    All six are written before any is published, so a run that dies leaves the earlier layer in
-    place. A month that breaks a constraint is left out whole and the others load. Returns the
-    reports of :func:`validate_clean_model`.
+    The earlier layer stays in place until all six are written. A month that breaks a constraint
+    is left out whole and the others load. Returns the reports of :func:`validate_clean_model`.
     """
     raw = stored_raw_trips(warehouse) if raw is None else raw
     period = options.rules.period
@@ -64,6 +63,8 @@ def rebuild_clean_model(
     loads = dict(zip(dimensions, side_by_side(warehouse.spark, stage, dimensions), strict=True))
     staged = {name: load.read() for name, load in loads.items()}
     fact, outcomes = _stage_fact(warehouse, raw, staged, list(period), options)
+    # Dates may be numbered anew, so the old fact must never be seen with the new dimensions.
+    warehouse.fact.create(CLEAN_LAYER["fact_viajes"], replace_existing=True)
     for load in loads.values():
         load.table.publish(load, replacing_all=True)
     warehouse.fact.publish(fact, replacing_all=True, notes={"months": outcomes})

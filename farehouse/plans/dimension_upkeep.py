@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from farehouse.operators.conform import align_to_schema
 from farehouse.operators.dimensions import (
     code_dimensions,
     dim_location,
@@ -28,7 +29,8 @@ def read_star(warehouse: Warehouse) -> Star:
 
 def insert_missing(table: Table, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each incoming key that the table lacks."""
-    table.append(missing_members(table.read(), incoming, keys).select(table.schema().names))
+    stored = table.read()
+    table.append(align_to_schema(missing_members(stored, incoming, keys), stored.schema))
 
 
 def top_up_dates(warehouse: Warehouse, dates: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -105,8 +106,9 @@ def load_raw_table(
     pending = [month for month in period if str(month) not in progress.run_by_month]
     files = scan_monthly_parquet(warehouse.spark, template, pending)
     layout = _source_columns(table) if progress.replaced_table else None
-    for staged in _stage_months(table, files, layout):
-        _publish_month(table, staged, progress)
+    with closing(_stage_months(table, files, layout)) as months:
+        for staged in months:
+            _publish_month(table, staged, progress)
     table.create(schemas.RAW)
     return _log_run(warehouse, progress)
 

@@ -1,5 +1,6 @@
 """Ready-made runs of the batch jobs on the tables of a data folder, each in a scratch warehouse."""
 
+import uuid
 from datetime import datetime
 from functools import reduce
 
@@ -115,11 +116,14 @@ def append_load_log(
 
 
 def adopt_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a trip table from another layer into the raw layer. Returns its months there."""
-    warehouse = Warehouse.scratch(spark)
-    outside = warehouse.table("public.viajes_taxi_amarillo", schemas.FILE_MONTH)
-    outside.overwrite(read_raw_trips(spark, data_dir))
-    warehouse.adopt_raw_trips(outside.name)
+    """Move a trip table from the session's catalog into the raw layer. Returns its months there."""
+    warehouse, database = Warehouse.scratch(spark), f"loaded_{uuid.uuid4().hex}"
+    name = f"{database}.viajes_taxi_amarillo"
+    spark.sql(f"CREATE SCHEMA {database} LOCATION '{scratch_path(spark)}'")
+    writer = read_raw_trips(spark, data_dir).write.partitionBy(*schemas.FILE_MONTH)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark))
+    warehouse.adopt_raw_trips(name)
+    spark.sql(f"DROP SCHEMA {database}")
     months = by_file_month(warehouse.raw_trips.read())
     return months.agg(F.expr("count(*) AS filas"), *pickup_span())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import month_start
-from farehouse.operators.conform import align_to_schema
+from farehouse.operators.conform import conform_trips
 from farehouse.operators.dimensions import dim_location
 from farehouse.operators.duplicates import newest_deliveries, rows_of_deliveries
 from farehouse.operators.rules import filter_months
@@ -14,9 +14,9 @@ from farehouse.period import DEFAULT_PERIOD, Month, Period
 from farehouse.plans.clean_model import DEFAULT_OPTIONS, LoadOptions, load_fact
 from farehouse.plans.dimension_upkeep import insert_missing
 from farehouse.plans.ingestion import stored_raw_trips
-from farehouse.plans.load_log import append_load_log
+from farehouse.plans.load_log import append_load_log, run_time
 from farehouse.runtime import local_frame
-from farehouse.schemas import DIM_LOCATION, INT, PICKUP, WALL_CLOCK, schema
+from farehouse.schemas import BIGINT, DIM_LOCATION, INT, PICKUP, WALL_CLOCK, schema
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
@@ -51,6 +51,7 @@ def replace_raw_months(
     :func:`refresh_fact` to find even if this process goes no further.
     """
     table = warehouse.raw_trips
+    _log_replaced_months(warehouse)
     applied = held_deliveries(table)
     # One row per re-sent month.
     newest = newest_deliveries(deliveries)
@@ -64,14 +65,17 @@ def replace_raw_months(
 
     chosen = local_frame(warehouse.spark, due.values(), newest.schema)
     rows = rows_of_deliveries(deliveries, F.broadcast(chosen))
-    load = table.stage(align_to_schema(rows, table.schema()))
+    load = table.stage(conform_trips(rows, table.schema()))
     moved = filter_months(table.read(due).union(load.read()), period)
     touched = {f"{day:%Y-%m}" for (day,) in moved.select(month_start(PICKUP)).distinct().collect()}
     applied |= {month: row.delivered_at for month, row in due.items()}
-    stale = sorted(touched.union(table.notes().get("stale_months", [])))
-    table.publish(load, replacing=due, notes=deliveries_note(applied) | {"stale_months": stale})
-    report = chosen.selectExpr("_anio AS anio", "_mes AS mes", "filas", "'OK' AS estado")
-    append_load_log(warehouse, report, run_at)
+    sizes = [[*month, row.filas] for month, row in due.items()]
+    follow_up = {
+        "stale_months": sorted(touched.union(table.notes().get("stale_months", []))),
+        "unlogged": {"run_at": run_time(run_at).isoformat(), "months": sizes},
+    }
+    table.publish(load, replacing=due, notes=deliveries_note(applied) | follow_up)
+    _log_replaced_months(warehouse)
     return sorted(due)
 
 
@@ -86,3 +90,13 @@ def refresh_fact(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -
     load_fact(warehouse, stored_raw_trips(warehouse), reloaded, options)
     table.publish(notes={"stale_months": [str(month) for month in stale if month not in reloaded]})
     return reloaded
+
+
+def _log_replaced_months(warehouse: Warehouse) -> None:
+    """Log what this run, or one that died just after publishing, has replaced."""
+    if unlogged := warehouse.raw_trips.notes().get("unlogged"):
+        columns = schema(anio=INT, mes=INT, filas=BIGINT)
+        months = local_frame(warehouse.spark, unlogged["months"], columns)
+        run_at = datetime.fromisoformat(unlogged["run_at"])
+        append_load_log(warehouse, months.selectExpr("*", "'OK' AS estado"), run_at)
+        warehouse.raw_trips.publish(notes={"unlogged": None})

@@ -25,7 +25,11 @@ class Folder:
         return folder
 
     def child(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        """The path of a name in the folder. A full URI stands for itself."""
+        return name if ":/" in name else f"{self.path}/{name}"
+
+    def uri(self, name: str) -> str:
+        return self._files.makeQualified(self._at(name)).toString()
 
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files of a folder."""

@@ -112,11 +112,8 @@ class Table:
         """Write rows without showing them."""
         home = f"{self._home}/{_LOAD}=l{uuid.uuid4().hex}"
         frame.write.partitionBy(self.partition_by).parquet(self.root.child(home))
-        folders = {}
-        for folder in self.root.find(self._pattern(home)):
-            steps = folder.removeprefix(home).split("/")[1:]
-            folders["/".join(step.partition("=")[2] for step in steps)] = folder
-        return Load(self, frame.schema, folders)
+        written = self.root.find(self._pattern(home))
+        return Load(self, frame.schema, {self._partition_of(folder): folder for folder in written})
 
     def publish(
         self,
@@ -157,14 +154,16 @@ class Table:
             rows = self.read(scattered).hint("rebalance", *map(F.col, self.partition_by))
             self.publish(self.stage(rows), replacing=scattered)
 
-    def move_to(self, target: "Table") -> None:
-        """Give the table's folders to a name that is still free. No data file is touched."""
-        mine, theirs = self._version(), target._version()
-        if theirs["schema"] is not None:
-            raise FileExistsError(f"table {target.name} already exists")
-        target._require_layout(mine, self._schema(mine))
-        target._commit(mine | {"number": theirs["number"]})
-        self._commit(mine | {"schema": None, "folders": {}, "notes": {}})
+    def adopt(self, location: str, schema: StructType) -> None:
+        """Create the table from a Parquet dataset with its partition columns, where that lies."""
+        if self.exists():
+            raise FileExistsError(f"table {self.name} already exists")
+        dataset = Folder(self.spark, location)
+        found = dataset.find(self._pattern())
+        if not found and not self.spark.read.schema(schema).parquet(location).isEmpty():
+            raise ValueError(f"{location} is not partitioned by {', '.join(self.partition_by)}")
+        folders = {self._partition_of(folder): dataset.uri(folder) for folder in found}
+        self.publish(Load(self, schema, folders))
 
     def _empty(self, schema: StructType) -> dict:
         return {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": {}}
@@ -191,19 +190,24 @@ class Table:
         if stored != offered:
             raise ValueError(f"{self.name}: layout {offered} does not match {stored}")
 
-    def _pattern(self, load_folder: str) -> str:
-        return "/".join([load_folder, *(f"{column}=*" for column in self.partition_by)])
+    def _pattern(self, *parents: str) -> str:
+        return "/".join([*parents, *(f"{column}=*" for column in self.partition_by)])
+
+    def _partition_of(self, folder: str) -> str:
+        _, *steps = f"/{folder}".rsplit("/", len(self.partition_by))
+        return "/".join(step.partition("=")[2] for step in steps)
 
 
 def _scan(table: Table, folders: Iterable[str], schema: StructType) -> DataFrame:
-    """One scan over any number of loads; a table that was moved has one per home it has had."""
+    """One scan over any number of loads, and another over the folders that were adopted."""
     by_home = defaultdict(list)
     for folder in folders:
-        by_home[folder.partition(f"/{_LOAD}=")[0]].append(table.root.child(folder))
+        load = folder.rsplit("/", len(table.partition_by))[0]
+        by_home[load.partition(f"/{_LOAD}=")[0]].append(table.root.child(folder))
     if not by_home:
         return local_frame(table.spark, [], schema)
     scans = [
         table.spark.read.schema(schema).option("basePath", table.root.child(home)).parquet(*paths)
         for home, paths in by_home.items()
     ]
-    return reduce(DataFrame.union, scans).to(schema.toNullable())
+    return reduce(DataFrame.union, (scan.to(schema.toNullable()) for scan in scans))

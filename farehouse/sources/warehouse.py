@@ -1,5 +1,6 @@
 """A warehouse: layers of tables under one folder."""
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -59,7 +60,8 @@ class Warehouse:
         return self.table("clean.dim_location")
 
     def tables(self) -> list[Table]:
-        return [table for table in self._ever_published() if table.exists()]
+        homes = [found.split("/")[:2] for found in self.root.find("*/*/_versions")]
+        return list(filter(Table.exists, (self.table(".".join(home)) for home in homes)))
 
     def create_layer_tables(
         self, layer: str, schemas: Mapping[str, StructType], replace_existing: bool = False
@@ -68,9 +70,21 @@ class Warehouse:
         for name, schema in schemas.items():
             self.table(f"{layer}.{name}").create(schema, replace_existing)
 
-    def adopt_raw_trips(self, name: str) -> None:
-        """Make a trip table that was loaded under another name the raw table, without a copy."""
-        self.table(name).move_to(self.raw_trips)
+    def adopt_raw_trips(self, source: str) -> None:
+        """Make Parquet trips that are partitioned by file month the raw table, without a copy.
+
+        ``source`` is their folder, or an external table of the session's catalog, whose name then
+        stops resolving.
+        """
+        if "/" in source:
+            self.raw_trips.adopt(source, self.spark.read.parquet(source).schema)
+            return
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [source]).first()[0]
+        table = json.loads(details)
+        if (table["type"], table.get("provider")) != ("EXTERNAL", "parquet"):
+            raise ValueError(f"{source} must be an external Parquet table, whose files outlive it")
+        self.raw_trips.adopt(table["location"], self.spark.table(source).schema)
+        self.spark.sql("DROP TABLE IDENTIFIER(?)", [source])
 
     def save_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Run short reports side by side, each into one sorted file of the ``reports`` layer."""
@@ -88,27 +102,18 @@ class Warehouse:
 
         The tables that it mentions become views of those names in the session's catalog.
         """
-        for table in self._ever_published():
+        for table in self.tables():
             layer, name = table.name.split(".")
-            if name.lower() not in query.lower():
-                continue
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
-            view = f"{quoted(layer)}.{quoted(name)}"
-            if table.exists():
+            if name.lower() in query.lower():
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
+                view = f"{quoted(layer)}.{quoted(name)}"
                 self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_text(table)}")
-            else:
-                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
         return self.spark.sql(query)
 
     def unused_folders(self) -> list[str]:
         """Replaced or never published folders. They may be expired while no job is running."""
-        tables = self._ever_published()
-        written = {folder for table in tables for folder in table.written_folders()}
-        return sorted(written - {folder for table in tables for folder in table.folders()})
-
-    def _ever_published(self) -> list[Table]:
-        homes = [found.split("/")[:2] for found in self.root.find("*/*/_versions")]
-        return [self.table(f"{layer}.{name}") for layer, name in homes]
+        unused = (set(table.written_folders()) - set(table.folders()) for table in self.tables())
+        return sorted(set().union(*unused))
 
 
 def _view_text(table: Table) -> str:

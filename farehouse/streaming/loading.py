@@ -140,7 +140,10 @@ def keep_latest_deliveries(
 def track_locations(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving locations to ``dim_location``, and keep there how much and when each is used."""
+    """Add arriving locations to ``dim_location``, and keep there how much and when each is used.
+
+    Top-ups and upserts keep these columns. After a rebuild of the clean layer they start anew.
+    """
     table = warehouse.dim_location
     table.create(LOCATION_ACTIVITY)
     if table.schema().names != LOCATION_ACTIVITY.names:

@@ -9,7 +9,7 @@ from farehouse.plans.clean_model import LoadOptions, load_fact, rebuild_clean_mo
 from farehouse.plans.dimension_upkeep import read_star, repair_clean_model, upsert_locations
 from farehouse.plans.redelivery import refresh_fact, replace_raw_months
 from farehouse.runtime import local_frame
-from farehouse.sources.warehouse import FACT
+from farehouse.sources.warehouse import FACT, RAW_TRIPS
 from tests.crashes import Crash, CrashingWarehouse
 from tests.made_up import raw_frame, trip
 
@@ -79,11 +79,13 @@ def test_repairing_and_naming_twice_change_nothing_more(spark, warehouse):
     assert contents(warehouse) == once
 
 
-def test_a_delivery_that_is_not_newer_changes_nothing(spark, warehouse):
+def test_a_delivery_is_applied_and_logged_once_and_an_older_one_never(spark, warehouse):
     warehouse.raw_trips.overwrite(raw_frame(spark, [JANUARY, FEBRUARY]))
     january = warehouse.raw_trips.read([Month(2023, 1)]).inputFiles()
-    assert replace_raw_months(warehouse, delivery(spark, 20, [FEBRUARY] * 3)) == [Month(2023, 2)]
-    assert replace_raw_months(warehouse, delivery(spark, 20, [FEBRUARY] * 3)) == []
+    newest = delivery(spark, 20, [FEBRUARY] * 3)
+    with pytest.raises(Crash):
+        replace_raw_months(CrashingWarehouse(warehouse, RAW_TRIPS, 1, after=True), newest)
+    assert replace_raw_months(warehouse, newest) == []
     assert replace_raw_months(warehouse, delivery(spark, 10, [FEBRUARY] * 2)) == []
     assert warehouse.raw_trips.read().count() == 4
     assert warehouse.raw_trips.read([Month(2023, 1)]).inputFiles() == january

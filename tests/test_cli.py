@@ -2,7 +2,9 @@ import pytest
 
 from farehouse import schemas
 from farehouse.cli import main
-from tests.made_up import trip, write_rows
+from farehouse.sources.csv_files import read_csv
+from farehouse.sources.jdbc import Database
+from tests.made_up import raw_frame, trip, write_rows
 from tests.monthly_files import template_in, write_month
 
 
@@ -33,6 +35,32 @@ def test_from_monthly_files_to_answers(run, tmp_path):
     assert "periodo=2023-01" in run("unused", warehouse)
 
 
+def test_from_adopted_trips_to_a_fact_and_an_export(run, spark, tmp_path):
+    warehouse, months = tmp_path / "warehouse", ("--first", "2023-01", "--last", "2023-01")
+    loaded = raw_frame(spark, [trip(), trip(fare_amount=0.0)])
+    loaded.write.partitionBy(*schemas.FILE_MONTH).parquet(str(tmp_path / "loaded"))
+    write_rows(tmp_path / "zones", [{"locationid": 1, "zone": "Docks"}], schemas.ZONE_LOOKUP)
+
+    run("adopt", warehouse, tmp_path / "loaded")
+    assert "|50.0 " in run("load-fact", warehouse, *months, "--resume")
+    assert "|fare " in run("screen", warehouse, *months)
+    run("compact", warehouse, "clean.dim_fecha")
+    run("export-csv", warehouse, tmp_path / "zones", tmp_path / "export", *months)
+    assert read_csv(spark, str(tmp_path / "export")).select("pickup_zone").collect() == [("Docks",)]
+
+
+def test_monthly_files_go_to_a_dataset_and_a_database(run, spark, tmp_path):
+    write_month(tmp_path, 1, 3)
+    template, months = template_in(tmp_path), ("--first", "2023-01", "--last", "2023-01")
+    run("combine", template, tmp_path / "combined", *months)
+    assert spark.read.parquet(str(tmp_path / "combined")).count() == 3
+
+    url, options = "jdbc:derby:memory:from_the_command_line", tmp_path / "options.json"
+    options.write_text('{"create": "true"}')
+    run("load-database", template, url, *months, "--into", "trips", "--options-file", options)
+    assert Database(url).read_table(spark, "trips").count() == 3
+
+
 def test_a_csv_of_any_layout_can_be_filled(run, tmp_path):
     (tmp_path / "in.csv").write_text("id,height\n1,\n2,1.5\n")
     layout = ("--layout", "id int, height double", "--columns", "height")

@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -67,6 +67,13 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(apply):
     assert apply(times.slot_start("x", times.HOUR), BIGINT, slots) == hours
 
 
+def test_durations_round_half_away_from_zero(apply):
+    start = datetime(2023, 3, 12, 2, 30)
+    ends = [start + timedelta(seconds=s) for s in (100, 0.3, 0.299999, -0.3, -0.299999, 0, 6e7)]
+    minutes = apply(times.rounded_minutes(f"TIMESTAMP_NTZ '{start}'", "x"), WALL_CLOCK, ends)
+    assert minutes == [*map(Decimal, ["1.67", "0.01", "0", "-0.01", "0", "0"]), None]
+
+
 def test_calendar_functions(apply):
     days = [datetime(2023, 1, 1), datetime(2024, 2, 29, 23, 59), datetime(2023, 12, 30), None]
     assert apply(times.weekday("x"), WALL_CLOCK, days) == [0, 4, 6, None]

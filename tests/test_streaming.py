@@ -9,6 +9,7 @@ from farehouse import Warehouse, schemas
 from farehouse.operators.conform import concat_batches, nans_to_nulls
 from farehouse.operators.duplicates import distinct_trips, newest_deliveries, rows_of_deliveries
 from farehouse.operators.rules import filter_valid_trips, rejected_trips
+from farehouse.plans.dimension_upkeep import upsert_locations
 from farehouse.sources.datasets import FEED_TO_RAW_NAMES, FEEDS, read_table
 from farehouse.sources.files import stream_files
 from farehouse.sources.warehouse import RAW_TRIPS
@@ -16,7 +17,7 @@ from farehouse.sql_definitions import sql_definition
 from farehouse.streaming import loading, monitors, queries
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.crashes import CrashingWarehouse
-from tests.made_up import trip, write_rows
+from tests.made_up import raw_frame, trip, write_rows
 from tests.monthly_files import write_month
 
 
@@ -113,6 +114,16 @@ def test_a_newer_delivery_displaces_the_held_one_and_an_older_does_not(spark, wa
     assert held == [[10], [20], [20]]
 
 
+def test_batch_upkeep_keeps_the_activity_that_the_stream_tracked(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "in" / "a.parquet", [trip()])
+    arrivals = stream_files(spark, str(tmp_path / "in"), schemas.RAW)
+    loading.track_locations(warehouse, arrivals).awaitTermination()
+    zones = raw_frame(spark, [{"locationid": 1, "zone": "Docks"}], schemas.ZONE_LOOKUP)
+    upsert_locations(warehouse, raw_frame(spark, [trip(dolocationid=3)]), zones)
+    stored = warehouse.dim_location.read().select("location_id", "zone", "pickups")
+    assert sorted(stored.collect()) == [(1, "Docks", 1), (2, None, 0), (3, None, None)]
+
+
 def test_a_late_trip_joins_spells_across_a_month_end_while_running(spark, warehouse, tmp_path):
     def arrive(name, *pickups):
         write_rows(tmp_path / name, [trip(pickup) for pickup in pickups])

@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from farehouse import Month, Warehouse, schemas
 from farehouse.sources.folders import Folder
@@ -15,8 +14,8 @@ def months(table) -> list[int]:
     return sorted(row["_mes"] for row in table.read().collect())
 
 
-def data_files(warehouse) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in Path(warehouse.root.path).rglob("*.parquet")}
+def data_files(folder: Path) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
 def test_staged_rows_show_only_once_published_and_earlier_readers_keep_their_view(spark, warehouse):
@@ -83,23 +82,30 @@ def test_the_same_version_cannot_be_published_twice(spark, tmp_path):
     assert list(map(folder.read_text, folder.find("*.json"))) == ["first"]
 
 
-def test_adoption_touches_no_data_and_frees_the_old_name(spark, warehouse):
-    rows = raw_frame(spark, [JANUARY, FEBRUARY])
-    warehouse.table("public.trips", schemas.FILE_MONTH).overwrite(rows)
-    before = data_files(warehouse)
-    assert warehouse.sql("FROM public.trips").count() == 2
-    warehouse.adopt_raw_trips("public.trips")
-    with pytest.raises(AnalysisException, match="NOT_FOUND"):
-        warehouse.sql("FROM public.trips")
-    assert data_files(warehouse) == before and warehouse.unused_folders() == []
-    assert [table.name for table in warehouse.tables()] == ["raw.viajes_taxi_amarillo"]
+def test_adoption_touches_no_data_and_frees_the_old_name(spark, warehouse, tmp_path):
+    rows, folder = raw_frame(spark, [JANUARY, FEBRUARY]), str(tmp_path / "old trips")
+    rows.write.partitionBy(*schemas.FILE_MONTH).saveAsTable("old_trips", path=folder)
+    before = data_files(tmp_path)
+    warehouse.adopt_raw_trips("old_trips")
+    assert data_files(tmp_path) == before and not spark.catalog.tableExists("old_trips")
     assert_same_rows(warehouse.raw_trips.read(), rows)
 
-    warehouse.raw_trips.append(rows)
-    warehouse.table("public.trips").overwrite(rows)
+    table = warehouse.raw_trips
+    table.publish(table.stage(rows), replacing=[Month(2023, 1)])
     with pytest.raises(FileExistsError, match="already exists"):
-        warehouse.adopt_raw_trips("public.trips")
-    assert months(warehouse.raw_trips) == [1, 1, 2, 2]
+        warehouse.adopt_raw_trips(folder)
+    assert months(table) == [1, 2, 2]
+
+
+def test_managed_and_unpartitioned_tables_are_not_adopted(spark, warehouse, tmp_path):
+    rows = raw_frame(spark, [JANUARY])
+    rows.write.partitionBy(*schemas.FILE_MONTH).saveAsTable("managed_trips")
+    rows.write.parquet(str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="external"):
+        warehouse.adopt_raw_trips("managed_trips")
+    with pytest.raises(ValueError, match="not partitioned"):
+        warehouse.adopt_raw_trips(str(tmp_path / "flat"))
+    assert spark.table("managed_trips").count() == 1 and warehouse.tables() == []
 
 
 def test_sql_sees_the_published_rows_by_table_name(spark, warehouse):
