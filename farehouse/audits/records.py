@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.labels import month_label
 from farehouse.functions.numbers import cents, dollars
+from farehouse.functions.times import in_micros
 from farehouse.operators.spans import link_spans, slot_spans
 from farehouse.schemas import CHARGES, DROPOFF, PICKUP, ROUTE
 
@@ -51,7 +52,19 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
 
 
 def near_duplicate_trips(trips: DataFrame, shift: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """Clusters of valid trips that are alike but for pickup clocks up to ``shift`` apart."""
+    """Clusters of valid trips that are alike but for pickup clocks up to ``shift`` apart.
+
+    Trips are linked within each day, so that a frequent kind of trip is spread over many tasks.
+    Only the chains that come near a midnight then meet those of other days.
+    """
     keys = ["vendor_id", *ROUTE, "trip_distance", "total_amount"]
-    clusters = link_spans(slot_spans(trips, keys, "pickup_datetime", shift), keys, shift)
-    return clusters.where("first < last").toDF(*keys, "first_pickup", "last_pickup", "records")
+    slots = slot_spans(trips, [*keys, "fecha"], "pickup_datetime", shift)
+    reach = f"INTERVAL {in_micros(shift)} MICROSECONDS"
+    near_midnight = F.expr(f"date(first - {reach}) < date(last + {reach})")
+    chains = (
+        link_spans(slots, [*keys, "fecha"], shift)
+        .where(near_midnight | F.expr("first < last"))
+        .withColumn("fecha", F.when(~near_midnight, F.col("fecha")))
+    )
+    clusters = link_spans(chains, [*keys, "fecha"], shift).where("first < last").drop("fecha")
+    return clusters.toDF(*keys, "first_pickup", "last_pickup", "records")

@@ -12,18 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
+from farehouse.operators.conform import conform_trips
 from farehouse.operators.rules import QualityRules
 from farehouse.period import DEFAULT_PERIOD, Month, Period
 from farehouse.plans import clean_model, dimension_upkeep, exports, ingestion, redelivery, screening
 from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.ready_made import ready_made_queries
 from farehouse.runtime import get_session
-from farehouse.sources.files import write_parquet
+from farehouse.sources.files import stream_files, write_parquet
 from farehouse.sources.jdbc import Database
 from farehouse.sources.warehouse import Warehouse
+from farehouse.streaming import loading, monitors
 
 Reports = dict[str, DataFrame]
 
+# Each stream, and what it takes after the warehouse.
+_STREAMS = {
+    "ingest": (loading.ingest_arrivals, "sources"),
+    "screen": (loading.screen_arrivals, "raw", "rules"),
+    "distinct": (loading.store_distinct_trips, "sources"),
+    "locations": (loading.track_locations, "raw"),
+    "hourly-flow": (monitors.track_hourly_flow, "raw", "rules"),
+    "sliding-revenue": (monitors.track_sliding_revenue, "raw", "zones", "rules"),
+    "busy-spells": (monitors.track_busy_spells, "raw", "rules"),
+    "refund-alerts": (monitors.raise_reversal_alerts, "raw"),
+}
 _ARGUMENTS = {
     "warehouse": {"help": "folder or URI of the warehouse"},
     "template": {"help": "a month's file, such as 'in/trips_{year}-{month:02d}.parquet'"},
@@ -33,10 +46,12 @@ _ARGUMENTS = {
     "destination": {"help": "folder for the output; earlier output there is replaced"},
     "table": {"help": "a table of the warehouse, as layer.name"},
     "trips": {"help": "Parquet folder or external table, partitioned by _anio and _mes"},
+    "job": {"choices": list(_STREAMS)},
+    "arrivals": {"help": "folder of Parquet files in one layout, each named for its YYYY-MM"},
     "statement": {"help": "Spark SQL"},
     "url": {"help": "JDBC URL of the database"},
     "name": {"help": "a ready-made query; the command 'queries' lists them"},
-    "data_dir": {"help": "folder with one <table>.parquet per table"},
+    "data_dir": {"help": "a warehouse, or a folder with one <table>.parquet per table"},
     "--first": {"type": Month.parse, "default": DEFAULT_PERIOD.first, "help": "from YYYY-MM"},
     "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "through YYYY-MM"},
     "--resume": {"action": "store_true", "help": "skip the months that the latest load finished"},
@@ -48,6 +63,8 @@ _ARGUMENTS = {
     "--options-file": {"type": Path, "help": "JSON object of JDBC options, such as the password"},
     "--columns": {"nargs": "+", "default": schemas.PASSENGER_NUMBERS, "help": "columns to keep"},
     "--layout": {"help": "the file's columns, such as 'id bigint, age double'; default passengers"},
+    "--every": {"help": "keep running and look this often, such as '5 minutes'"},
+    "--zones": {"help": "Parquet dataset with locationid and borough"},
     "--output": {"help": "save the result here as Parquet instead of showing it"},
 }
 _PERIOD = ("--first", "--last")
@@ -141,6 +158,20 @@ def _unused(warehouse: Warehouse, args: Namespace) -> None:
         print(folder)
 
 
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a table current from the trip files that arrive in a folder."""
+    layout = warehouse.spark.read.parquet(args.arrivals).schema
+    files = loading.with_month_from_file_name(stream_files(warehouse.spark, args.arrivals, layout))
+    raw, rules = conform_trips(files, schemas.RAW), QualityRules(_period(args))
+    start, *needs = _STREAMS[args.job]
+    inputs = {"raw": raw, "sources": [raw], "rules": rules}
+    if "zones" in needs:
+        if not args.zones:
+            raise SystemExit(f"{args.job} needs --zones")
+        inputs["zones"] = warehouse.spark.read.parquet(args.zones)
+    start(warehouse, *(inputs[need] for need in needs), every=args.every).awaitTermination()
+
+
 def _export_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Export the valid trips with their location names."""
     zones, rules = warehouse.spark.read.parquet(args.zones), QualityRules(_period(args))
@@ -195,6 +226,7 @@ _COMMANDS = {
     "compact": (_compact, "warehouse", "table"),
     "sql": (_sql, "warehouse", "statement", "--output"),
     "unused": (_unused, "warehouse"),
+    "stream": (_stream, "warehouse", "job", "arrivals", *_PERIOD, "--every", "--zones"),
     "export-csv": (_export_csv, "warehouse", "zones", "destination", *_PERIOD),
     "combine": (_combine, "template", "destination", *_PERIOD),
     "load-database": (_load_database, "template", "url", *_PERIOD, "--into", "--options-file"),

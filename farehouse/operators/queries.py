@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
+from farehouse.functions.labels import month_label
 from farehouse.operators import (
     conform,
     dimensions,
@@ -15,7 +16,7 @@ from farehouse.operators import (
     rules,
     star,
 )
-from farehouse.period import DEFAULT_PERIOD, Month
+from farehouse.period import DEFAULT_PERIOD
 from farehouse.schemas import DROPOFF, PICKUP
 from farehouse.sources.datasets import (
     FEEDS,
@@ -125,11 +126,10 @@ def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.concat_batches([read_table(spark, data_dir, feed) for feed in FEEDS])
 
 
-def filter_month(
-    spark: SparkSession, data_dir: str, month: Month = DEFAULT_PERIOD.first
-) -> DataFrame:
-    """The raw rows picked up in one month, from whichever file."""
-    return rules.filter_months(_raw_without_nans(spark, data_dir), [month])
+def filter_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows picked up in each month of the period, from whichever file, under that month."""
+    rows = rules.filter_months(_raw_without_nans(spark, data_dir), DEFAULT_PERIOD)
+    return rows.withColumn("periodo", month_label(PICKUP))
 
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:

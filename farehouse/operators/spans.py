@@ -27,17 +27,25 @@ def slot_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
 
 
 def link_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join the spans of a key that overlap or lie at most ``gap`` apart, directly or by a chain."""
-    in_order = Window.partitionBy(*keys).orderBy("first", "last")
-    reach = F.max(epoch_micros("last")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = spans.withColumn("breaks", epoch_micros("first") - reach > in_micros(gap))
-    chains = breaks.withColumn("chain", F.count_if("breaks").over(in_order))
-    return (
-        chains.groupBy(*keys, "chain")
-        .agg(
-            F.expr("min(first) AS first"),
-            F.expr("max(last) AS last"),
-            F.expr("sum(events) AS events"),
-        )
-        .drop("chain")
+    """Join the spans of a key that overlap or lie at most ``gap`` apart, directly or by a chain.
+
+    A chain is read off its last span and that of the chain before. Grouping by a chain number
+    would shuffle a second time whenever a key is a double.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spans.withColumns(
+        {
+            "earliest": F.min("first").over(so_far),
+            "reach": F.max("last").over(so_far),
+            "total": F.sum("events").over(so_far),
+            "next": F.lead("first").over(in_order),
+        }
+    )
+    pause = epoch_micros("next") - epoch_micros("reach")
+    return running.where(F.isnull("next") | (pause > in_micros(gap))).select(
+        *keys,
+        F.coalesce(F.lag("next").over(in_order), "earliest").alias("first"),
+        F.col("reach").alias("last"),
+        (F.col("total") - F.lag("total", default=0).over(in_order)).alias("events"),
     )

@@ -1,5 +1,6 @@
 """The raw layer into the star schema."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from farehouse.schemas import CLEAN_LAYER, FILE_MONTH
 from farehouse.sources.tables import Load
 from farehouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Why each month failed, by its label; None for a month that loaded.
 Outcomes = dict[str, str | None]
 
@@ -154,6 +157,15 @@ def _rows_picked_up_in(raw: DataFrame, months: Sequence[Month]) -> DataFrame:
     return rows.where(" OR ".join(tests) or "false")
 
 
+def _in_even_files(rows: DataFrame) -> DataFrame:
+    """Gather each month's scattered late rows, and let adaptive execution split big months by size.
+
+    The salt also spreads a month of repeated rows, which compress too well to look big.
+    """
+    salted = rows.selectExpr("*", "spark_partition_id() % 4 AS salt")
+    return salted.hint("rebalance", F.col("periodo"), F.col("salt")).drop("salt")
+
+
 def _stage_fact(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -168,11 +180,12 @@ def _stage_fact(
     errors = reports.describe_violations(unstorable_months(raw, dates, options.rules))
     storable = dates.where(~month_label("fecha").isin(list(errors)))
     rows = fact_rows(raw, storable, options.rules, options.deduplicate)
-    # Rebalancing gathers the late rows of a month and splits a big month, for files of even size.
-    load = warehouse.fact.stage(with_trip_ids(rows.hint("rebalance", F.col("periodo"))))
+    load = warehouse.fact.stage(with_trip_ids(_in_even_files(rows)))
     if options.enforce_keys:
         written = load.read()
         orphans = count_violations(written, ["periodo"], foreign_keys(dimensions))
         repeats = count_key_violations(written, "viaje_id", "pk_viaje", ["periodo"])
         errors |= reports.describe_violations(orphans.union(repeats))
+    for month, error in sorted(errors.items()):
+        logger.warning("%s left out of the fact: %s", month, error)
     return load.without(errors), {str(month): errors.get(str(month)) for month in months}

@@ -19,6 +19,7 @@ _EXPORT = _DIALECT | {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:s
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(\d++\.?\d*+|\.\d++) *+\z"
 
@@ -54,36 +55,35 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, required: str) -> Da
     """
     line = quoted(lines.columns[0])
     record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z"
-    # As a generator, the split runs once per line rather than again inside the last filter.
-    split = f"explode(array(regexp_extract_all({line} || ',', r'({_FIELD}),'))) AS fields"
-    fields = lines.where(f"{line} RLIKE r'{record}'").selectExpr(split)
-    names = [quoted(name) for name in schema.names]
-    texts = fields.selectExpr(
-        *(f"{_unquoted(f'fields[{place}]')} AS {name}" for place, name in enumerate(names))
+    # As a generator, the split runs once per line rather than again inside the next filter.
+    split = f"explode(array(regexp_extract_all({line} || ',', r'{_CONTENT}'))) AS fields"
+    values = {
+        field.name: _value(f"get(fields, {place})", field.dataType)
+        for place, field in enumerate(schema)
+    }
+    is_record = F.when(F.expr(f"{values[required]} IS NOT NULL"), True)
+    return (
+        lines.where(f"{line} RLIKE r'{record}'")
+        .selectExpr(split)
+        .where(is_record.otherwise(_refuse_reordered_header(schema.names)))
+        .selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
     )
-    has_key = F.expr(f"{_typed(schema[required])} IS NOT NULL")
-    records = texts.where(F.when(has_key, True).otherwise(_refuse_reordered_header(schema.names)))
-    return records.selectExpr(*map(_typed, schema)).toDF(*schema.names)
 
 
 def _refuse_reordered_header(names: list[str]) -> Column:
     """False for any line, except that it raises on a header under which fields would be misread."""
-    found = F.expr(f"array({', '.join(map(quoted, names))})")
-    reordered = (F.sort_array(found) == F.lit(sorted(names))) & (found != F.lit(names))
+    fields = F.col("fields")
+    reordered = (F.sort_array(fields) == F.lit(sorted(names))) & (fields != F.lit(names))
     complaint = F.raise_error(f"the header must be in the order {','.join(names)}")
     return F.when(reordered, complaint).otherwise(False)
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
-def _typed(field: T.StructField) -> str:
-    text, kind = quoted(field.name), field.dataType
+def _value(content: str, kind: T.DataType) -> str:
     if isinstance(kind, T.NumericType):
         pattern = _INTEGER if isinstance(kind, T.IntegralType) else _DECIMAL
-        text = f"if({text} RLIKE r'{pattern}', {text}, NULL)"
+        text = f"if({content} RLIKE r'{pattern}', {content}, NULL)"
+    else:
+        text = f"""if({content} = '', NULL, replace({content}, '""', '"'))"""
     return f"try_cast({text} AS {kind.simpleString()})"
 
 

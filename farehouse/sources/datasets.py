@@ -1,11 +1,16 @@
-"""Data folders, which hold one ``<table>.parquet`` per table and feed the ready-made queries."""
+"""Data folders, which hold one ``<table>.parquet`` per table and feed the ready-made queries.
 
+A warehouse is a data folder too: its own tables stand in for the files that it does not have.
+"""
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
 from farehouse.operators.rules import valid_trips
 from farehouse.sources.csv_files import parse_csv_lines
 from farehouse.sources.files import stream_files
+from farehouse.sources.warehouse import LOAD_LOG, RAW_TRIPS, Warehouse
 
 # Source files by layout. Each row names its file in file_year and file_month.
 FEEDS = ("feed_a", "feed_b", "feed_c")
@@ -18,12 +23,26 @@ _SCHEMAS = {
     "zone_lookup": schemas.ZONE_LOOKUP,
     "stored_locations": schemas.DIM_LOCATION,
 }
+_IN_A_WAREHOUSE = {
+    "raw_trips": RAW_TRIPS,
+    "load_log": LOAD_LOG,
+    "stored_dates": "clean.dim_fecha",
+    "stored_locations": "clean.dim_location",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder. A known schema saves the job that would infer it."""
     reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or name not in _IN_A_WAREHOUSE:
+            raise
+        table = Warehouse(spark, data_dir).table(_IN_A_WAREHOUSE[name])
+        if not table.exists():
+            raise
+    return table.read().to(_SCHEMAS[name]) if name in _SCHEMAS else table.read()
 
 
 def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

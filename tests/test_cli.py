@@ -61,6 +61,20 @@ def test_monthly_files_go_to_a_dataset_and_a_database(run, spark, tmp_path):
     assert Database(url).read_table(spark, "trips").count() == 3
 
 
+def test_arriving_files_are_streamed_in_and_open_to_ready_made_queries(run, tmp_path):
+    warehouse, arrivals, zones = tmp_path / "warehouse", tmp_path / "in", tmp_path / "zones"
+    arrivals.mkdir()
+    write_month(arrivals, 1, 3)
+    write_rows(zones, [{"locationid": 1, "borough": "North"}], schemas.ZONE_LOOKUP)
+
+    run("stream", warehouse, "ingest", arrivals)
+    assert "|2023-01|1 " in run("query", "top_routes_per_month", warehouse)
+    with pytest.raises(SystemExit, match="needs --zones"):
+        run("stream", warehouse, "sliding-revenue", arrivals)
+    run("stream", warehouse, "sliding-revenue", arrivals, "--zones", zones)
+    assert run("sql", warehouse, "FROM live.borough_sliding_revenue").count("North") == 4
+
+
 def test_a_csv_of_any_layout_can_be_filled(run, tmp_path):
     (tmp_path / "in.csv").write_text("id,height\n1,\n2,1.5\n")
     layout = ("--layout", "id int, height double", "--columns", "height")

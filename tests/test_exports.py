@@ -1,4 +1,6 @@
+import csv
 import random
+import re
 import uuid
 from datetime import datetime
 
@@ -96,6 +98,16 @@ def test_output_never_replaces_other_files(spark, tmp_path, destination):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_fields_are_split_and_unquoted_as_pythons_csv_module_does(spark):
+    rng = random.Random(0)
+    lines = ["1," + "".join(rng.choices('a,"""\\ ', k=rng.randrange(9))) for _ in range(5000)]
+    sound = [line for line in lines if re.fullmatch(r'1(,([^",]*|"([^"]|"")*")){2}', line)]
+    expected = [(1, a or None, b or None) for _, a, b in csv.reader(sound)]
+    frame = local_frame(spark, [[line] for line in lines], schema(line=TEXT))
+    records = csv_files.parse_csv_lines(frame, schema(id=BIGINT, a=TEXT, b=TEXT), "id")
+    assert len(expected) > 100 and records.collect() == expected
+
+
 def test_a_header_in_another_order_is_refused(spark):
     lines = local_frame(spark, [["id,age"], ["1,30"], ["age,id"], ["40,2"]], schema(line=TEXT))
     with pytest.raises(PySparkException, match="must be in the order id,age"):

@@ -15,7 +15,7 @@ from farehouse.operators.dimensions import dim_fecha
 from farehouse.operators.fact import fact_rows, unstorable_months, with_trip_ids
 from farehouse.operators.ordering import assign_surrogate_keys, sort_into_slices
 from farehouse.operators.percentiles import exact_percentiles
-from farehouse.sources.datasets import read_raw_trips
+from farehouse.sources.datasets import read_passengers, read_raw_trips
 from farehouse.sql_definitions import sql_definition
 from tests import brute_force
 from tests.compare import assert_matches_sql, select
@@ -60,7 +60,7 @@ def test_the_overflow_check_reaches_the_scan(spark, sample_dir, plan):
 
 
 @pytest.mark.parametrize(
-    "query", [whole_fact, audits.charge_reconciliation, audits.rule_failure_counts]
+    "query", [whole_fact, read_passengers, audits.charge_reconciliation, audits.rule_failure_counts]
 )
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, query):
     session = spark.newSession()
