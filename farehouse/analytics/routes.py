@@ -54,6 +54,6 @@ def route_duration_percentiles(
     groups = [*ROUTE, "es_finde"]
     counts = trips.withColumn("es_finde", is_weekend("fecha")).groupBy(*groups, "minutes").count()
     names = {f"p{percent}_minutes": percent for percent in percents}
-    return exact_percentiles(counts, groups, "minutes", names, slice_width=2).withColumnRenamed(
-        "n", "trips"
-    )
+    # The quality rules bound the duration, and with it the number of six-second slices.
+    percentiles = exact_percentiles(counts, groups, "minutes", names, slice_width=0.1)
+    return percentiles.withColumnRenamed("n", "trips")

@@ -15,6 +15,7 @@ from farehouse.graph.network import two_way_links
 from farehouse.runtime import materialize
 
 _STEPS_PER_BLEND = 10
+# The relative rounding error allowed for in an inner product.
 _NOISE = 1e-14
 _LINK = ("location", "peer", "share_out", "share_in")
 _REVERSED_LINK = (
@@ -91,7 +92,8 @@ def _best_blend(products: np.ndarray) -> np.ndarray:
 
 def _mean_square(blend: np.ndarray, products: np.ndarray) -> float:
     """A bound on the blended residual's mean square that allows for rounding in the products."""
-    return blend @ products @ blend + _NOISE * (np.abs(blend) @ np.sqrt(products.diagonal())) ** 2
+    rounding = _NOISE * (np.abs(blend) @ np.sqrt(products.diagonal())) ** 2
+    return abs(blend @ products @ blend) + rounding
 
 
 def _blended(links: DataFrame, blend: np.ndarray) -> DataFrame:

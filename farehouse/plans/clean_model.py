@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.functions.labels import month_label
 from farehouse.operators import reports
@@ -20,6 +19,7 @@ from farehouse.plans.dimension_upkeep import read_star, top_up_dates, top_up_dim
 from farehouse.plans.ingestion import ingest_raw, stored_raw_trips
 from farehouse.runtime import materialize, side_by_side
 from farehouse.schemas import CLEAN_LAYER, FILE_MONTH
+from farehouse.sources.files import in_even_files
 from farehouse.sources.tables import Load
 from farehouse.sources.warehouse import Warehouse
 
@@ -157,15 +157,6 @@ def _rows_picked_up_in(raw: DataFrame, months: Sequence[Month]) -> DataFrame:
     return rows.where(" OR ".join(tests) or "false")
 
 
-def _in_even_files(rows: DataFrame) -> DataFrame:
-    """Gather each month's scattered late rows, and let adaptive execution split big months by size.
-
-    The salt also spreads a month of repeated rows, which compress too well to look big.
-    """
-    salted = rows.selectExpr("*", "spark_partition_id() % 4 AS salt")
-    return salted.hint("rebalance", F.col("periodo"), F.col("salt")).drop("salt")
-
-
 def _stage_fact(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -180,7 +171,7 @@ def _stage_fact(
     errors = reports.describe_violations(unstorable_months(raw, dates, options.rules))
     storable = dates.where(~month_label("fecha").isin(list(errors)))
     rows = fact_rows(raw, storable, options.rules, options.deduplicate)
-    load = warehouse.fact.stage(with_trip_ids(_in_even_files(rows)))
+    load = warehouse.fact.stage(with_trip_ids(in_even_files(rows, ["periodo"], salts=4)))
     if options.enforce_keys:
         written = load.read()
         orphans = count_violations(written, ["periodo"], foreign_keys(dimensions))

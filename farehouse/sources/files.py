@@ -1,6 +1,9 @@
 """Plain folders of files, as a stream's source or as a job's output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.sources.folders import Folder
@@ -15,6 +18,16 @@ def stream_files(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def in_even_files(rows: DataFrame, partition_by: Sequence[str], salts: int = 1) -> DataFrame:
+    """Shuffle rows for a partitioned write: scattered ones are gathered, big partitions split.
+
+    Adaptive execution splits by size. Rows that may repeat compress too well to look big, so
+    ``salts`` spreads them further, by their input partition, which a retried task sees again.
+    """
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    return salted.hint("rebalance", *map(F.col, [*partition_by, "_salt"])).drop("_salt")
+
+
 def write_parquet(frame: DataFrame, path: str) -> None:
     """Save rows as one Parquet dataset, in place of earlier output."""
     replacing_writer(frame, path).parquet(path)

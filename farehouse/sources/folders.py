@@ -31,6 +31,10 @@ class Folder:
     def uri(self, name: str) -> str:
         return self._files.makeQualified(self._at(name)).toString()
 
+    def exists(self) -> bool:
+        """Whether anything is at the path, or matches it if it is a glob."""
+        return bool(self._files.globStatus(self._hadoop_path(self.path)))
+
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files of a folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
@@ -38,7 +42,7 @@ class Folder:
     def names(self) -> list[str]:
         """What the folder holds: nothing if it is absent, and its own name if it is a file."""
         here = self._hadoop_path(self.path)
-        return self._names(self._files.listStatus(here), 1) if self._files.exists(here) else []
+        return self._names(self._files.listStatus(here), 1) if self.exists() else []
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob, in ascending order."""

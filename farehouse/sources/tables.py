@@ -20,10 +20,10 @@ from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.runtime import local_frame
+from farehouse.sources.files import in_even_files
 from farehouse.sources.folders import Folder
 
 # A partition is named by its values joined with slashes: "2024-01" or "2024/1". Arguments may
@@ -151,7 +151,7 @@ class Table:
         """Rewrite, into files of even size, the partitions that appends have left in pieces."""
         scattered = [name for name, folders in self._version()["folders"].items() if folders[1:]]
         if scattered:
-            rows = self.read(scattered).hint("rebalance", *map(F.col, self.partition_by))
+            rows = in_even_files(self.read(scattered), self.partition_by)
             self.publish(self.stage(rows), replacing=scattered)
 
     def adopt(self, location: str, schema: StructType) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.labels import month_label
 from farehouse.schemas import DATE, TEXT, schema, types_of
+from farehouse.sources.files import in_even_files
 from farehouse.sources.tables import Load, Table
 from farehouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
 
@@ -61,14 +62,14 @@ def monthly_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:
     return table
 
 
-def stage_by_month(table: Table, rows: DataFrame, time: str) -> Load:
+def stage_by_month(table: Table, rows: DataFrame, time: str, salts: int = 1) -> Load:
     """Stage rows in files of even size, under the month ``periodo`` of one of their times.
 
     They are ordered by its day ``fecha``, so that a scan for a few days can skip the others.
     """
     month = F.coalesce(month_label(time), F.lit(NO_MONTH))
     labelled = rows.withColumns({"fecha": F.to_date(time), "periodo": month})
-    balanced = labelled.hint("rebalance", F.col("periodo"))
+    balanced = in_even_files(labelled, BY_PICKUP_MONTH, salts)
     return table.stage(balanced.sortWithinPartitions("periodo", "fecha"))
 
 

@@ -80,7 +80,8 @@ def screen_arrivals(
         def store(name: str) -> None:
             table = tables[name]
             if batch.is_new_to(table):
-                load = stage_by_month(table, sides[name](batch.rows, rules), schemas.PICKUP)
+                side = sides[name](batch.rows, rules)
+                load = stage_by_month(table, side, schemas.PICKUP, salts=4)
                 table.publish(load, notes=batch.receipt)
 
         list(side_by_side(warehouse.spark, store, tables))
