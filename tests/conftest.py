@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
