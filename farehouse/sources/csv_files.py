@@ -19,6 +19,7 @@ _EXPORT = _DIALECT | {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:s
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+# The next field of a sound line and its comma, capturing what lies inside any quotes.
 _CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(\d++\.?\d*+|\.\d++) *+\z"

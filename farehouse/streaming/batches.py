@@ -23,15 +23,20 @@ class Batch:
 
     rows: DataFrame
     stream: str
+    checkpoint_id: str
     number: int
 
     @property
-    def receipt(self) -> dict[str, int]:
+    def receipt(self) -> dict[str, list]:
         """The note to publish together with this batch's changes to a table."""
-        return {f"stream:{self.stream}": self.number}
+        return {f"stream:{self.stream}": [self.checkpoint_id, self.number]}
 
     def is_new_to(self, table: Table) -> bool:
-        return table.notes().get(f"stream:{self.stream}", -1) < self.number
+        """Whether the table lacks this batch. Numbers from another checkpoint cannot tell."""
+        checkpoint_id, number = table.notes().get(f"stream:{self.stream}", [self.checkpoint_id, -1])
+        if checkpoint_id != self.checkpoint_id:
+            raise RuntimeError(f"stream {self.stream} has lost the checkpoint of {table.name}")
+        return number < self.number
 
 
 def start_stream(
@@ -46,9 +51,14 @@ def start_stream(
     It stops once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     Its position is kept in the warehouse, beside the tables whose receipts refer to it.
     """
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        checkpoint_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(Batch(batch, name, checkpoint_id, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: apply(Batch(batch, name, number)))
+        rows.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.root.child(f"_streams/{name}"))
         .trigger(**trigger)
         .start()

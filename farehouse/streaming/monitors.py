@@ -73,7 +73,10 @@ def track_sliding_revenue(
     rules: QualityRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each pickup borough's trips and revenue in hour-long windows, one per quarter hour."""
+    """Keep each pickup borough's trips and revenue in hour-long windows, one per quarter hour.
+
+    The zone list is read once, when the stream starts.
+    """
     boroughs = broadcast_if_small(zones.selectExpr("locationid AS pickup_location_id", "borough"))
 
     def totals(rows: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ def test_a_strict_rebuild_replaces_the_layer_and_leaves_out_months_with_orphans(
     assert layouts == schemas.CLEAN_LAYER
 
 
+def test_a_killed_rebuild_never_shows_old_trips_under_renumbered_dates(spark, warehouse):
+    load_fact(warehouse, raw_frame(spark, [FEBRUARY]), QUARTER, OPTIONS)
+    doomed = CrashingWarehouse(warehouse, FACT, 1)
+    with pytest.raises(Crash):
+        rebuild_clean_model(doomed, OPTIONS, raw_frame(spark, [JANUARY, FEBRUARY]))
+    assert warehouse.dim_fecha.read().count() == 2 and fact_months(warehouse) == []
+
+
 def test_a_killed_fact_load_resumes_and_a_repeat_doubles_nothing(spark, warehouse):
     raw = raw_frame(spark, [JANUARY, JANUARY, FEBRUARY, MARCH])
     with pytest.raises(Crash):

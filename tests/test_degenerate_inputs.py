@@ -1,6 +1,7 @@
 """Graphs and fits whose shape is hard for an iterative method."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -12,11 +13,13 @@ from farehouse.graph.paths import zone_fastest_paths
 from farehouse.graph.rank import zone_flow_rank
 from farehouse.models import trip_outcomes
 from farehouse.models.anomalies import trip_anomaly_scores
+from farehouse.models.forecast import zone_demand_forecast
 from farehouse.models.segments import trip_segments
 from farehouse.models.survival import fit_ridge_logistic
 from farehouse.models.tariff import fare_tariff_fit
 from tests import brute_force
-from tests.made_up import trip, valid_frame
+from tests.compare import assert_same_rows
+from tests.made_up import crowded_trips, trip, valid_frame
 
 
 def along(*routes: tuple[int, int], **changes) -> list[dict]:
@@ -103,6 +106,25 @@ def test_models_cope_without_training_trips_or_with_one_outcome(spark):
     assert (tip(seen.limit(0)), tip(seen)) == (0.5, 0.25)
 
 
+def test_predictions_do_not_look_at_what_they_predict(spark):
+    rows = crowded_trips(400, seed=3)
+    earlier = [row for row in rows if row["_anio"] == 2023]
+    later = trip("2024-01-10 08:00:00")
+    twin = trip("2024-01-10 08:00:00", seconds=5000, tip_amount=9.0, total_amount=19.0)
+    training, twins = valid_frame(spark, earlier), valid_frame(spark, [later, twin])
+
+    durations = trip_outcomes.predict_duration(trip_outcomes.fit_duration_model(training), twins)
+    tip_model = trip_outcomes.fit_tip_model(trip_outcomes.card_trips(training))
+    assert len({row[-1] for row in durations.collect()}) == 1
+    assert len({row[-1] for row in trip_outcomes.predict_tip(tip_model, twins).collect()}) == 1
+
+    blind, informed = (
+        zone_demand_forecast(trips, date(2024, 1, 1)).drop("actual_trips")
+        for trips in (training, training.union(twins))
+    )
+    assert_same_rows(informed, blind)
+
+
 def test_logistic_weights_stay_finite_for_separable_labels_and_constant_features(spark):
     points = spark.range(2).selectExpr("1000 * id AS x", "5 AS same", "id AS label")
     slope, unused, intercept = fit_ridge_logistic(points, ["x", "same"], "label")

@@ -1,6 +1,7 @@
 """What keeps operators fit for large and skewed data: plan shapes, and the paths for big sides."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -103,6 +104,12 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in runtime.materialize(session.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_one_frequent_value_is_spread_over_slices_and_still_numbered_in_order(as_if_large):
     rows = as_if_large.range(0, 16_000, 1, 32).selectExpr("if(id % 2 = 0, 77, nullif(id, 5)) AS x")
     sizes = sort_into_slices(rows, ["x"]).groupBy("_slice").count()

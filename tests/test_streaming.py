@@ -1,5 +1,6 @@
 """Each stream gets shuffled rows in three batches, dies in the second and is started again."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -114,6 +115,17 @@ def test_a_newer_delivery_displaces_the_held_one_and_an_older_does_not(spark, wa
     assert held == [[10], [20], [20]]
 
 
+def test_a_table_that_was_fed_from_another_checkpoint_stops_the_stream(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "in" / "a.parquet", [trip()])
+    arrivals = [stream_files(spark, str(tmp_path / "in"), schemas.RAW)]
+    loading.ingest_arrivals(warehouse, arrivals).awaitTermination()
+    shutil.copytree(warehouse.root.child("raw"), tmp_path / "copy" / "raw")
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    assert copy.raw_trips.read().count() == 1
+    with pytest.raises(StreamingQueryException, match="lost the checkpoint"):
+        loading.ingest_arrivals(copy, arrivals).awaitTermination()
+
+
 def test_batch_upkeep_keeps_the_activity_that_the_stream_tracked(spark, warehouse, tmp_path):
     write_rows(tmp_path / "in" / "a.parquet", [trip()])
     arrivals = stream_files(spark, str(tmp_path / "in"), schemas.RAW)
