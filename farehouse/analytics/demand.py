@@ -14,6 +14,7 @@ from farehouse.functions.times import (
     time_slot,
     weekday,
 )
+from farehouse.operators.lanes import deal_into_lanes
 from farehouse.runtime import materialize
 
 
@@ -102,11 +103,12 @@ def wait_for_next_pickup(trips: DataFrame, patience: timedelta = timedelta(hours
             pickup_location_id, start_slot - 1, start_slot * {width}, 0, start
         ) AS (location_id, slot, instant, arrivals, pickup)"""
     )
-    instants = events.groupBy("location_id", "slot", "instant").agg(
-        F.expr("sum(arrivals) AS arrivals"), F.expr("min(pickup) AS pickup")
+    lanes = deal_into_lanes(events, ["location_id", "slot"], "instant")
+    instants = lanes.groupBy("location_id", "slot", "lane", "instant").agg(
+        F.expr("sum(if(in_lane, arrivals, 0)) AS arrivals"), F.expr("min(pickup) AS pickup")
     )
     later = (
-        Window.partitionBy("location_id", "slot")
+        Window.partitionBy("location_id", "slot", "lane")
         .orderBy(F.desc("instant"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -8,31 +8,27 @@ with three running sums, and a party takes part only in the levels down to its l
 a single one, for whole parties in a cab of four.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import epoch_micros, in_micros
+from farehouse.functions.times import SECOND, epoch_micros
+from farehouse.operators.lanes import deal_into_lanes
 from farehouse.schemas import ROUTE
 
 # Sizes are compared in units of about 1e-12 seats, so that 1.3 and 2.7 fill exactly four.
 _FRACTION_DIGITS = 20
 _SEAT = 4**_FRACTION_DIGITS
 _WAITS_PER_BLOCK = 24
+_PIECE = (*ROUTE, "block", "lane")
 
 
-def shareable_trips(
-    trips: DataFrame, wait: timedelta = timedelta(minutes=5), seats: int = 4
-) -> DataFrame:
+def shareable_trips(trips: DataFrame, wait_seconds: int = 300, seats: int = 4) -> DataFrame:
     """Per route: its trips, the pairs that could have shared, and the trips in any such pair."""
-    reach, cab = in_micros(wait), seats * _SEAT
-    party = f"greatest(bigint(rint(passenger_count * {_SEAT})), 1) AS party"
-    starts = trips.groupBy(*ROUTE, epoch_micros("pickup_datetime").alias("start"), F.expr(party))
-    counted = _count_partners(_levels(_time_blocks(starts.count(), reach), cab), reach)
+    cab = seats * _SEAT
+    counted = _count_partners(_levels(_starts(trips, wait_seconds), cab), wait_seconds * SECOND)
     partners = (
         counted.where("is_home")
-        .groupBy(*ROUTE, "block", "start", "party", "count")
+        .groupBy(*_PIECE, "start", "party", "count")
         .agg(F.expr(f"sum(fitting) - int(2 * party <= {cab}) AS partners"))
     )
     return partners.groupBy(*ROUTE).agg(
@@ -42,13 +38,22 @@ def shareable_trips(
     )
 
 
-def _time_blocks(starts: DataFrame, reach: int) -> DataFrame:
-    """Spread each route over blocks of time. A row near an edge also visits the next block."""
+def _starts(trips: DataFrame, wait_seconds: int) -> DataFrame:
+    """Trips counted by ``start`` and ``party``, with each route cut into pieces by time.
+
+    A trip is at home in one piece, and visits the others in which it may have a partner.
+    """
+    reach = wait_seconds * SECOND
     width = _WAITS_PER_BLOCK * reach
-    blocks = f"sequence((start - {reach}) div {width}, (start + {reach}) div {width})"
-    visits = starts.selectExpr("*", f"explode({blocks}) AS block")
-    marked = visits.selectExpr("*", f"block = start div {width} AS is_home")
-    return marked.repartition(*ROUTE, "block")
+    visits = trips.withColumn("start", epoch_micros("pickup_datetime")).selectExpr(
+        *ROUTE,
+        "start",
+        f"greatest(bigint(rint(passenger_count * {_SEAT})), 1) AS party",
+        f"explode(sequence((start - {reach}) div {width}, (start + {reach}) div {width})) AS block",
+    )
+    lanes = deal_into_lanes(visits, [*ROUTE, "block"], "start", cycle_seconds=wait_seconds)
+    is_home = F.expr(f"in_lane AND block = start div {width} AS is_home")
+    return lanes.groupBy(*_PIECE, is_home, "start", "party").count().repartition(*_PIECE)
 
 
 def _levels(rows: DataFrame, cab: int) -> DataFrame:
@@ -82,7 +87,7 @@ def _levels(rows: DataFrame, cab: int) -> DataFrame:
 
 def _count_partners(levels: DataFrame, reach: int) -> DataFrame:
     """Add ``fitting``: the nearby trips, the row's own included, that this level proves to fit."""
-    in_time = Window.partitionBy(*ROUTE, "block", "unit", "prefix").orderBy("start")
+    in_time = Window.partitionBy(*_PIECE, "unit", "prefix").orderBy("start")
     until_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
     before_start = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
     fitting = F.lit(0)

@@ -1,0 +1,40 @@
+"""Salting for windows over time.
+
+Counting events per instant bounds a window at one row per second, as long as clocks tick in whole
+seconds. A crowd with finer clocks escapes that bound, so its seconds are dealt over several lanes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.times import SECOND
+from farehouse.runtime import broadcast_if_small
+
+CROWD = 100_000
+_LANES = 30
+
+
+def deal_into_lanes(
+    events: DataFrame, keys: Sequence[str], micros: str, cycle_seconds: int = _LANES
+) -> DataFrame:
+    """Add a ``lane`` to partition by, and whether the row is ``in_lane`` or a stand-in.
+
+    A group without a crowd has one lane. An event of a crowd keeps its exact time in one lane and
+    appears in the others as a stand-in at its whole second, so that aggregating by instant merges
+    the stand-ins before they are shuffled. Events ``cycle_seconds`` apart share a lane.
+    """
+    fractional = events.where(f"{micros} % {SECOND} != 0").groupBy(*keys).count()
+    crowds = broadcast_if_small(fractional.where(f"count > {CROWD}").toDF(*keys, "_crowd"))
+    if crowds.isEmpty():
+        return events.selectExpr("*", "0 AS lane", "true AS in_lane")
+    whole = f"({micros} - pmod({micros}, {SECOND}))"
+    own_lane = f"pmod({whole} div {SECOND}, {cycle_seconds}) % {_LANES}"
+    return (
+        events.join(crowds, list(keys), "left")
+        .selectExpr("*", f"explode(sequence(0, if(_crowd IS NULL, 0, {_LANES - 1}))) AS lane")
+        .selectExpr("*", f"_crowd IS NULL OR lane = {own_lane} AS in_lane")
+        .withColumn(micros, F.expr(f"if(in_lane, {micros}, {whole})"))
+        .drop("_crowd")
+    )

@@ -1,6 +1,8 @@
 """What keeps operators fit for large and skewed data: plan shapes, and the paths for big sides."""
 
+import random
 import re
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,6 +13,7 @@ from farehouse import runtime
 from farehouse.analytics import queries as analytics
 from farehouse.audits import queries as audits
 from farehouse.graph import queries as graph
+from farehouse.operators import lanes
 from farehouse.operators import queries as operators
 from farehouse.operators.dimensions import dim_fecha
 from farehouse.operators.fact import fact_rows, unstorable_months, with_trip_ids
@@ -19,7 +22,8 @@ from farehouse.operators.percentiles import exact_percentiles
 from farehouse.sources.datasets import read_passengers, read_raw_trips
 from farehouse.sql_definitions import sql_definition
 from tests import brute_force
-from tests.compare import assert_matches_sql, select
+from tests.compare import assert_matches_sql, assert_same_rows, select
+from tests.made_up import trip, write_rows
 
 
 @pytest.fixture
@@ -33,9 +37,10 @@ def plan(capsys):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """A session that merges no partitions and finds nothing small enough to broadcast."""
+    """A session that merges no partitions, broadcasts nothing, and sees crowds everywhere."""
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(runtime, "UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(lanes, "CROWD", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -142,6 +147,7 @@ def test_percentiles_are_exact_for_groups_that_span_many_slices(as_if_large, sli
         operators.join_location_roles,
         audits.route_fare_outliers,
         analytics.shareable_trips,
+        analytics.wait_for_next_pickup,
         graph.zone_catchments,
     ],
 )
@@ -149,6 +155,28 @@ def test_results_are_the_same_when_nothing_is_small(as_if_large, awkward_dir, qu
     assert_matches_sql(query(as_if_large, awkward_dir), sql_definition(query), awkward_dir)
 
 
+@pytest.mark.parametrize("query", [analytics.shareable_trips, analytics.wait_for_next_pickup])
+def test_crowds_with_fine_clocks_give_exact_results_in_lanes(as_if_large, tmp_path, query):
+    rng = random.Random(0)
+    rows = []
+    for _ in range(600):
+        # Bursts lie a wait apart, so that fractions of a second decide at the windows' edges.
+        offset = timedelta(seconds=300 * rng.randrange(40) + rng.randrange(16) / 4)
+        ends = {end: rng.choice([1, rng.randrange(40)]) for end in ("pulocationid", "dolocationid")}
+        party = rng.choice([1.0, 2.5, 3.0, 3.0])
+        rows.append(trip(datetime(2023, 5, 1, 22) + offset, passenger_count=party, **ends))
+    write_rows(tmp_path / "raw_trips.parquet", rows)
+    assert_matches_sql(query(as_if_large, str(tmp_path)), sql_definition(query), str(tmp_path))
+
+
+def test_a_crowd_is_dealt_evenly_and_other_groups_are_left_alone(as_if_large):
+    events = as_if_large.range(30_000).selectExpr("id < 3 AS quiet", "id * 1000 + 1 AS micros")
+    dealt = lanes.deal_into_lanes(events, ["quiet"], "micros")
+    sizes = dealt.distinct().groupBy("quiet", "lane").count().groupBy("quiet").max("count")
+    assert dict(sizes.collect()) == {True: 3, False: 1029}
+    assert_same_rows(dealt.where("in_lane").select(events.columns), events)
+
+
 def test_rank_is_the_same_over_many_partitions(as_if_large, awkward_dir):
     scores = graph.zone_flow_rank(as_if_large, awkward_dir).toArrow().to_pandas()
     brute_force.check_rank(scores, select("FROM valid", awkward_dir))
