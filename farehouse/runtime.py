@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from farehouse.sources.folders import Folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-UNSPLIT_BYTES = 1024 * 1024
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -47,7 +46,7 @@ def scratch_path(spark: SparkSession) -> str:
 def _scratch_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     key = (spark.sparkContext.applicationId, shared)
@@ -60,11 +59,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared scratch space and continue from the written table.
 
     This cuts lineage in a way that outlives any executor, and it tells the planner the true size.
-    A result too small to be worth splitting comes back as one partition, which needs no shuffle
-    to be grouped or sorted.
     """
-    stored, size = _write_to_scratch(frame, {})
-    return stored.coalesce(1) if size <= UNSPLIT_BYTES else stored
+    return _write_to_scratch(frame, uuid.uuid4().hex, {})
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -75,15 +71,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     execution splits.
     """
     plain = {"compression": "none", "parquet.enable.dictionary": "false"}
-    stored, size = _write_to_scratch(frame, plain)
+    name = uuid.uuid4().hex
+    stored = _write_to_scratch(frame, name, plain)
+    size = _scratch_folder(frame.sparkSession).size(name)
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
-def _write_to_scratch(frame: DataFrame, options: dict[str, str]) -> tuple[DataFrame, int]:
-    spark = frame.sparkSession
-    scratch, name = _scratch_folder(spark), uuid.uuid4().hex
-    frame.write.options(**options).parquet(scratch.child(name))
-    return spark.read.schema(frame.schema).parquet(scratch.child(name)), scratch.size(name)
+def _write_to_scratch(frame: DataFrame, name: str, options: dict[str, str]) -> DataFrame:
+    path = _scratch_folder(frame.sparkSession).child(name)
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

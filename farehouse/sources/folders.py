@@ -57,11 +57,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once. An existing file is an error."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Make a new file appear with all of its content at once. An existing file is an error."""
         draft, final = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
