@@ -31,6 +31,13 @@ class Folder:
     def uri(self, name: str) -> str:
         return self._files.makeQualified(self._at(name)).toString()
 
+    def encoded_uri(self) -> str:
+        """The folder's own URI with special characters escaped, as tools outside Hadoop need it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def exists(self) -> bool:
         """Whether anything is at the path, or matches it if it is a glob."""
         return bool(self._files.globStatus(self._hadoop_path(self.path)))
