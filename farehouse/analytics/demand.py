@@ -1,5 +1,6 @@
 """When and where cabs are wanted."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import (
     DAY,
     MINUTE,
+    SECOND,
     epoch_micros,
     in_micros,
     slot_start,
-    time_slot,
     weekday,
 )
-from farehouse.operators.lanes import deal_into_lanes
 from farehouse.runtime import materialize
 
+_WHOLE_WINDOW = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def weekday_hour_demand(trips: DataFrame) -> DataFrame:
     """Per pickup location, weekday and hour: trips, trips per day of service, and speed."""
@@ -84,43 +86,67 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
 def wait_for_next_pickup(trips: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per location and hour, how many dropoffs see a later pickup within ``patience``, and when.
 
-    It is an as-of join done as a window. Time is cut into slots of that length, so that a busy
-    location is spread over many tasks; a slot needs only the first pickup of the next.
+    It is an as-of join done as two windows, so that neither a busy location nor a crowded hour
+    lands in one task. The first finds the next pickup within a dropoff's own second. The second
+    runs over the seconds of a slot as long as the patience. Each pickup also leaves an *echo* that
+    much earlier, by which a slot knows the first pickup of the next.
     """
     width = in_micros(patience)
+    tick = math.gcd(width, SECOND)
+    ticks = _waits_within_ticks(trips, width, tick)
+    slot = F.expr(f"tick - pmod(tick, {width})")
+    in_slot = Window.partitionBy("location_id", slot).orderBy(F.desc("tick"))
+    next_pickup = F.coalesce(
+        F.min("first_pickup").over(in_slot.rangeBetween(Window.unboundedPreceding, -1)),
+        F.min("first_echo").over(in_slot.rowsBetween(*_WHOLE_WINDOW)) + width,
+    )
+    # In the tick exactly the patience later, a pickup is in time if its echo came by the dropoff.
+    in_time = f"next < {width} OR (next < {width + tick} AND echoed)"
+    return (
+        ticks.withColumn("next", next_pickup - F.col("tick"))
+        .where("arrivals > 0")
+        .withColumn("wait", F.expr(f"CASE WHEN served THEN 0 WHEN {in_time} THEN next END"))
+        .groupBy("location_id", F.hour(slot_start("tick", 1)).alias("dropoff_hour"))
+        .agg(
+            F.expr("sum(arrivals) AS arrivals"),
+            F.expr("sum(if(wait IS NULL, 0, arrivals)) AS followed"),
+            F.expr(f"sum(double(arrivals) * wait + offsets) / {MINUTE} AS minutes"),
+        )
+        .selectExpr("* EXCEPT (minutes)", "try_divide(minutes, followed) AS mean_wait_minutes")
+    )
+
+
+def _waits_within_ticks(trips: DataFrame, width: int, tick: int) -> DataFrame:
+    """Dropoffs per location and ``tick``, by whether a pickup in it ``served`` or ``echoed`` them.
+
+    ``offsets`` sums their waits if they are served, and else their times before the tick's start,
+    which are negative. Each row also has the first pickup and the first echo among its instants.
+    """
     timed = trips.withColumns(
-        {
-            "start": epoch_micros("pickup_datetime"),
-            "start_slot": time_slot("pickup_datetime", width),
-            "stop": epoch_micros("dropoff_datetime"),
-            "stop_slot": time_slot("dropoff_datetime", width),
-        }
+        {"start": epoch_micros("pickup_datetime"), "stop": epoch_micros("dropoff_datetime")}
     )
     events = timed.selectExpr(
         f"""stack(3,
-            dropoff_location_id, stop_slot, stop, 1, bigint(NULL),
-            pickup_location_id, start_slot, start, 0, start,
-            pickup_location_id, start_slot - 1, start_slot * {width}, 0, start
-        ) AS (location_id, slot, instant, arrivals, pickup)"""
+            dropoff_location_id, stop, 'dropoff',
+            pickup_location_id, start, 'pickup',
+            pickup_location_id, start - {width}, 'echo'
+        ) AS (location_id, instant, kind)"""
     )
-    lanes = deal_into_lanes(events, ["location_id", "slot"], "instant")
-    instants = lanes.groupBy("location_id", "slot", "lane", "instant").agg(
-        F.expr("sum(if(in_lane, arrivals, 0)) AS arrivals"), F.expr("min(pickup) AS pickup")
+    instants = events.groupBy("location_id", "instant").agg(
+        F.expr("count_if(kind = 'dropoff') AS arrivals"),
+        F.expr("if(any(kind = 'pickup'), instant, NULL) AS pickup"),
+        F.expr("if(any(kind = 'echo'), instant, NULL) AS echo"),
     )
-    later = (
-        Window.partitionBy("location_id", "slot", "lane")
-        .orderBy(F.desc("instant"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    in_tick = Window.partitionBy("location_id", "tick").orderBy(F.desc("instant"))
+    seen = instants.withColumn("tick", F.expr(f"instant - pmod(instant, {tick})")).withColumns(
+        {
+            "next": F.min("pickup").over(in_tick.rowsBetween(Window.unboundedPreceding, -1)),
+            "echoed": F.min("echo").over(in_tick.rowsBetween(*_WHOLE_WINDOW)) <= F.col("instant"),
+        }
     )
-    waits = instants.withColumn("wait", F.min("pickup").over(later) - F.col("instant"))
-    followed = f"if(wait <= {width}, arrivals, 0)"
-    mean_wait = f"try_divide(sum({followed} * (wait / {MINUTE})), sum({followed}))"
-    return (
-        waits.where("arrivals > 0")
-        .groupBy("location_id", F.hour(slot_start("instant", 1)).alias("dropoff_hour"))
-        .agg(
-            F.expr("sum(arrivals) AS arrivals"),
-            F.expr(f"sum({followed}) AS followed"),
-            F.expr(f"{mean_wait} AS mean_wait_minutes"),
-        )
+    return seen.groupBy("location_id", "tick", F.expr("next IS NOT NULL AS served"), "echoed").agg(
+        F.expr("sum(arrivals) AS arrivals"),
+        F.expr("sum(arrivals * (coalesce(next, tick) - instant)) AS offsets"),
+        F.expr("min(pickup) AS first_pickup"),
+        F.expr("min(echo) AS first_echo"),
     )

@@ -1,70 +1,129 @@
 """How many trips could have shared a cab, counted without ever forming a pair.
 
 A trip's partners are the trips of its route that start near it in time and whose party fits in its
-free seats. Nearness is the difference of two running sums. Fitting would be one such sum per party
-size if sizes were whole, but meters also record fractions. So sizes are written in base 4, and "at
-most the free seats" is split by the first digit that decides it. Each digit position is a level
-with three running sums, and a party takes part only in the levels down to its last non-zero digit:
-a single one, for whole parties in a cab of four.
+free seats. Nearness is the difference of two running sums, taken in two steps so that no window
+holds more than a few seconds' instants or a few hours' seconds. The first step settles the trips
+that start within seconds exactly a wait apart, where fractions decide. The second counts the rest
+from sums per second.
+
+Fitting would be one running sum per party size if sizes were whole, but meters also record
+fractions. So sizes are written in base 4, and "at most the free seats" is split by the first digit
+that decides it. Each digit position is a level with three running sums, and a party takes part only
+in the levels where it has digits.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import SECOND, epoch_micros
-from farehouse.operators.lanes import deal_into_lanes
+from farehouse.functions.times import SECOND, epoch_micros, time_slot
 from farehouse.schemas import ROUTE
 
-# Sizes are compared in units of about 1e-12 seats, so that 1.3 and 2.7 fill exactly four.
-_FRACTION_DIGITS = 20
-_SEAT = 4**_FRACTION_DIGITS
+# Every double from 1 up is a whole number of these parts of a seat.
+_SEAT = 2**52
 _WAITS_PER_BLOCK = 24
-_PIECE = (*ROUTE, "block", "lane")
 
 
 def shareable_trips(trips: DataFrame, wait_seconds: int = 300, seats: int = 4) -> DataFrame:
-    """Per route: its trips, the pairs that could have shared, and the trips in any such pair."""
-    cab = seats * _SEAT
-    counted = _count_partners(_levels(_starts(trips, wait_seconds), cab), wait_seconds * SECOND)
-    partners = (
-        counted.where("is_home")
-        .groupBy(*_PIECE, "start", "party", "count")
-        .agg(F.expr(f"sum(fitting) - int(2 * party <= {cab}) AS partners"))
-    )
-    return partners.groupBy(*ROUTE).agg(
+    """Per route: its trips, the pairs that could have shared, and the trips in any such pair.
+
+    Two parties fit if the sum of their unrounded sizes, as a double, is at most ``seats``.
+    """
+    if wait_seconds < 1 or not 1 <= seats < 256:
+        raise ValueError("the wait must be a second or more, and a cab has 1 to 255 seats")
+    cells = _across_seconds(_within_seconds(trips, wait_seconds, seats), wait_seconds, seats)
+    others = f"(fitting - int(2 * party <= {_cab(seats)}))"
+    return cells.groupBy(*ROUTE).agg(
         F.expr("sum(count) AS trips"),
-        F.expr("sum(cast(count AS decimal(18,0)) * partners) div 2 AS pairs"),
-        F.expr("sum(if(partners > 0, count, 0)) AS shareable"),
+        F.expr(f"sum(edge_partners + cast(count AS decimal(18,0)) * {others}) div 2 AS pairs"),
+        F.expr(f"sum(if({others} > 0, count, paired_at_edge)) AS shareable"),
+    )
+
+
+def _within_seconds(trips: DataFrame, wait: int, seats: int) -> DataFrame:
+    """Trips per second, ``party`` and whether they start ``mid`` second, with their edge partners.
+
+    Only two starts that both have a fraction need their fractions compared, so only those visit
+    the seconds a wait before and after their own.
+    """
+    cell = [*ROUTE, "second", "mid"]
+    party = f"bigint(least(passenger_count, {seats + 1}) * {_SEAT})"
+    visits = (
+        trips.select(
+            *ROUTE,
+            time_slot("pickup_datetime", SECOND).alias("second"),
+            F.pmod(epoch_micros("pickup_datetime"), F.lit(SECOND)).alias("fraction"),
+            F.expr(f"greatest({party}, {_cab(seats) % _SEAT + 1}) AS party"),
+        )
+        .selectExpr("*", "explode(if(fraction = 0, array(0), array(-1, 0, 1))) AS side")
+        .withColumns({"second": F.expr(f"second - side * {wait}"), "mid": F.expr("fraction > 0")})
+        .groupBy(*cell, "side", F.expr(f"side * {SECOND} + fraction AS position"), "party")
+        .count()
+        .withColumn("offered", F.expr("if(side = 0, 0, count)"))
+    )
+    return (
+        _with_fitting(visits, cell, SECOND, seats)
+        .where("side = 0")
+        .groupBy(*cell, "party")
+        .agg(
+            F.expr("sum(count) AS count"),
+            F.expr("sum(cast(count AS decimal(18,0)) * fitting) AS edge_partners"),
+            F.expr("sum(if(fitting > 0, count, 0)) AS paired_at_edge"),
+        )
     )
 
 
-def _starts(trips: DataFrame, wait_seconds: int) -> DataFrame:
-    """Trips counted by ``start`` and ``party``, with each route cut into pieces by time.
+def _across_seconds(cells: DataFrame, wait: int, seats: int) -> DataFrame:
+    """Add to each cell the ``fitting`` trips that are within the wait whatever the fractions.
 
-    A trip is at home in one piece, and visits the others in which it may have a partner.
+    A route is cut into blocks of time, and a cell visits those in which it may have a partner. Mid
+    second cells get a made-up fraction that rises with time. Two that are a wait apart thus fall
+    just out of reach, as they must, having been compared already.
     """
-    reach = wait_seconds * SECOND
-    width = _WAITS_PER_BLOCK * reach
-    visits = trips.withColumn("start", epoch_micros("pickup_datetime")).selectExpr(
-        *ROUTE,
-        "start",
-        f"greatest(bigint(rint(passenger_count * {_SEAT})), 1) AS party",
-        f"explode(sequence((start - {reach}) div {width}, (start + {reach}) div {width})) AS block",
+    width = _WAITS_PER_BLOCK * wait
+    parts = width + 2 * wait + 1
+    first, last = (f"(second + {d} - pmod(second + {d}, {width})) div {width}" for d in (-wait, wait))
+    visits = (
+        cells.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .withColumn("second", F.expr(f"second - block * {width}"))
+        .withColumn("position", F.expr(f"second * {parts} + if(mid, second + {wait + 1}, 0)"))
+        .withColumn("offered", F.col("count"))
     )
-    lanes = deal_into_lanes(visits, [*ROUTE, "block"], "start", cycle_seconds=wait_seconds)
-    is_home = F.expr(f"in_lane AND block = start div {width} AS is_home")
-    return lanes.groupBy(*_PIECE, is_home, "start", "party").count().repartition(*_PIECE)
+    counted = _with_fitting(visits, [*ROUTE, "block"], wait * parts, seats)
+    return counted.where(f"second BETWEEN 0 AND {width - 1}")
+
+
+def _cab(seats: int) -> int:
+    """The largest sum of two parties that still rounds to ``seats`` as a double, in parts."""
+    return seats * _SEAT + int(math.ulp(seats) / 2 * _SEAT)
 
 
-def _levels(rows: DataFrame, cab: int) -> DataFrame:
+def _with_fitting(rows: DataFrame, piece: Sequence[str], reach: int, seats: int) -> DataFrame:
+    """Add ``fitting``: the trips ``offered`` within reach of a row's ``position`` that fit with it."""
+    in_time = Window.partitionBy(*piece, "unit", "prefix").orderBy("position")
+    until_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
+    before_start = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    fitting = F.lit(0)
+    for digit in (1, 2, 3):
+        fits = F.expr(f"sum(if(needs BETWEEN 1 AND {digit}, offered, 0))")
+        nearby = fits.over(until_end) - F.zeroifnull(fits.over(before_start))
+        fitting = F.when(F.expr(f"free = {digit}"), nearby).otherwise(fitting)
+    levels = _levels(rows.repartition(*piece), seats).withColumn("fitting", fitting)
+    return levels.groupBy(rows.columns).agg(F.expr("sum(fitting) AS fitting"))
+
+
+def _levels(rows: DataFrame, seats: int) -> DataFrame:
     """One row per level (``unit``) and higher digits (``prefix``) of the party or its free seats.
 
     Among rows that agree in both, a party fits if its digit ``needs`` is at most ``free``.
     """
-    units = [4**digit for digit in range(cab.bit_length()) if 4**digit < cab]
+    cab = _cab(seats)
+    units = [4**digit for digit in range(cab.bit_length()) if 4**digit < seats * _SEAT]
+    of_whole_parties = [unit for unit in units if not cab % _SEAT < unit < min(_SEAT, units[-1])]
     every, whole = (
-        f"array({', '.join(f'{unit}L' for unit in chosen)})"
-        for chosen in (units, units[_FRACTION_DIGITS:] or units[-1:])
+        f"array({', '.join(f'{unit}L' for unit in chosen)})" for chosen in (units, of_whole_parties)
     )
     return (
         rows.selectExpr(
@@ -72,7 +131,6 @@ def _levels(rows: DataFrame, cab: int) -> DataFrame:
             f"greatest({cab} - party, 0) AS room",
             f"explode(if(party % {_SEAT} = 0, {whole}, {every})) AS unit",
         )
-        .where(f"unit >= {min(_SEAT, units[-1])} OR party % (4 * unit) != 0")
         .selectExpr("*", "party div (4 * unit) AS own", "room div (4 * unit) AS other")
         .selectExpr("*", "explode(if(own = other, array(own), array(own, other))) AS prefix")
         .selectExpr(
@@ -82,17 +140,5 @@ def _levels(rows: DataFrame, cab: int) -> DataFrame:
             "if(prefix = own, (party % (4 * unit) + unit - 1) div unit, 0) AS needs",
             "if(prefix = other, room % (4 * unit) div unit, 0) AS free",
         )
+        .where(f"unit = {units[-1]} OR needs > 0 OR free > 0")
     )
-
-
-def _count_partners(levels: DataFrame, reach: int) -> DataFrame:
-    """Add ``fitting``: the nearby trips, the row's own included, that this level proves to fit."""
-    in_time = Window.partitionBy(*_PIECE, "unit", "prefix").orderBy("start")
-    until_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
-    before_start = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
-    fitting = F.lit(0)
-    for digit in (1, 2, 3):
-        fits = F.expr(f"sum(if(needs BETWEEN 1 AND {digit}, count, 0))")
-        nearby = fits.over(until_end) - F.zeroifnull(fits.over(before_start))
-        fitting = F.when(F.expr(f"free = {digit}"), nearby).otherwise(fitting)
-    return levels.withColumn("fitting", fitting)

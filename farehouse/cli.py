@@ -6,6 +6,8 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,19 @@ from farehouse import schemas
 from farehouse.operators.conform import conform_trips
 from farehouse.operators.rules import QualityRules
 from farehouse.period import DEFAULT_PERIOD, Month, Period
-from farehouse.plans import clean_model, dimension_upkeep, exports, ingestion, redelivery, screening
+from farehouse.plans import (
+    clean_model,
+    compaction,
+    dimension_upkeep,
+    exports,
+    ingestion,
+    publishing,
+    reconciliation,
+    redelivery,
+    screening,
+)
 from farehouse.plans.ingestion import stored_raw_trips
+from farehouse.plans.load_options import DEFAULT_OPTIONS, LoadOptions, stored_options
 from farehouse.ready_made import ready_made_queries
 from farehouse.runtime import get_session
 from farehouse.sources.files import stream_files, write_parquet
@@ -43,6 +56,8 @@ _ARGUMENTS = {
     "deliveries": {"help": "Parquet dataset of raw rows with delivered_at"},
     "zones": {"help": "Parquet dataset with locationid, borough and zone"},
     "source": {"help": "CSV file or folder"},
+    "sources": {"nargs": "+", "help": "CSV files or folders, each with a header"},
+    "editions": {"help": "Parquet dataset with entry_id, edition_date, locationid, borough, zone"},
     "destination": {"help": "folder for the output; earlier output there is replaced"},
     "table": {"help": "a table of the warehouse, as layer.name"},
     "trips": {"help": "Parquet folder or external table, partitioned by _anio and _mes"},
@@ -52,32 +67,44 @@ _ARGUMENTS = {
     "url": {"help": "JDBC URL of the database"},
     "name": {"help": "a ready-made query; the command 'queries' lists them"},
     "data_dir": {"help": "a warehouse, or a folder with one <table>.parquet per table"},
-    "--first": {"type": Month.parse, "default": DEFAULT_PERIOD.first, "help": "from YYYY-MM"},
-    "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "through YYYY-MM"},
+    "--first": {"type": Month.parse, "help": f"from YYYY-MM; the fact's, or {DEFAULT_PERIOD.first}"},
+    "--last": {"type": Month.parse, "help": f"to YYYY-MM; the fact's, or {DEFAULT_PERIOD.last}"},
     "--resume": {"action": "store_true", "help": "skip the months that the latest load finished"},
     "--months-per-commit": {"type": int, "help": "publish after this many months; default all"},
     "--enforce-keys": {"action": "store_true", "help": "fail a month that has an unlisted code"},
     "--deduplicate": {"action": "store_true", "help": "load identical records once"},
-    "--include-last-day": {"action": "store_true", "help": "always load the period's last day"},
+    "--include-last-day": {"action": "store_true", "help": "have no cut-off"},
+    "--cut-off": {"type": datetime.fromisoformat, "help": "its day needs a pickup by then to load"},
+    "--target-mb": {"type": int, "default": 128, "help": "the size of a merged file in MiB"},
+    "--keep-versions": {"type": int, "default": 1, "help": "versions that may still have readers"},
     "--into": {"default": exports.DATABASE_TABLE, "help": "the table to replace"},
     "--options-file": {"type": Path, "help": "JSON object of JDBC options, such as the password"},
     "--columns": {"nargs": "+", "default": schemas.PASSENGER_NUMBERS, "help": "columns to keep"},
-    "--layout": {"help": "the file's columns, such as 'id bigint, age double'; default passengers"},
+    "--layout": {"help": "key and column types, such as 'id bigint, age double'; default passengers"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "--zones": {"help": "Parquet dataset with locationid and borough"},
     "--output": {"help": "save the result here as Parquet instead of showing it"},
 }
 _PERIOD = ("--first", "--last")
-_FACT_OPTIONS = (*_PERIOD, "--enforce-keys", "--deduplicate", "--include-last-day")
+_FACT_OPTIONS = (*_PERIOD, "--enforce-keys", "--deduplicate", "--include-last-day", "--cut-off")
 
 
-def _period(args: Namespace) -> Period:
-    return Period(args.first, args.last)
+def _period(args: Namespace, default: Period = DEFAULT_PERIOD) -> Period:
+    return Period(args.first or default.first, args.last or default.last)
 
 
-def _options(args: Namespace) -> clean_model.LoadOptions:
-    return clean_model.LoadOptions(
-        QualityRules(_period(args)), args.enforce_keys, args.deduplicate, args.include_last_day
+def _fact_months(warehouse: Warehouse, args: Namespace) -> Period:
+    return _period(args, stored_options(warehouse).rules.period)
+
+
+def _options(args: Namespace, base: LoadOptions | None = None) -> LoadOptions:
+    """The options of a stored fact, or of a new one over the given months, with any flags set."""
+    base = base or DEFAULT_OPTIONS.over(_period(args))
+    return replace(
+        base,
+        enforce_keys=args.enforce_keys or base.enforce_keys,
+        deduplicate=args.deduplicate or base.deduplicate,
+        cut_off=None if args.include_last_day else args.cut_off or base.cut_off,
     )
 
 
@@ -97,30 +124,43 @@ def _clean(warehouse: Warehouse, args: Namespace) -> Reports:
 
 
 def _load_fact(warehouse: Warehouse, args: Namespace) -> Reports:
-    """Load the fact in steps that can be resumed, keeping the dimensions' keys."""
-    raw, period = stored_raw_trips(warehouse), _period(args)
-    dimension_upkeep.repair_clean_model(warehouse, raw, period)
-    options = _options(args)
-    clean_model.load_fact(warehouse, raw, period, options, args.resume, args.months_per_commit)
-    return clean_model.validate_clean_model(warehouse, raw, period)
+    """Load or reload months of the fact the way it was built, keeping the dimensions' keys."""
+    raw, months = stored_raw_trips(warehouse), _fact_months(warehouse, args)
+    options = _options(args, stored_options(warehouse))
+    clean_model.load_fact(warehouse, raw, months, options, args.resume, args.months_per_commit)
+    return clean_model.validate_clean_model(warehouse, raw, months)
 
 
 def _validate(warehouse: Warehouse, args: Namespace) -> Reports:
-    """Report on the star schema as it is."""
-    return clean_model.validate_clean_model(warehouse, stored_raw_trips(warehouse), _period(args))
+    """Complete the code and location dimensions, then report on the star schema."""
+    raw, months = stored_raw_trips(warehouse), _fact_months(warehouse, args)
+    return clean_model.validate_clean_model(warehouse, raw, months)
+
+
+def _reconcile(warehouse: Warehouse, args: Namespace) -> Reports:
+    """Find the trips that the fact lacks or has too many of, given the raw layer."""
+    return reconciliation.reconcile_fact(warehouse, _fact_months(warehouse, args))
 
 
 def _repair(warehouse: Warehouse, args: Namespace) -> Reports:
-    """Create the clean layer's missing tables and add missing dimension members."""
-    raw = stored_raw_trips(warehouse)
-    return {"table_counts": dimension_upkeep.repair_clean_model(warehouse, raw, _period(args))}
+    """Finish a killed rebuild, create missing clean tables and add missing dimension members."""
+    raw, months = stored_raw_trips(warehouse), _fact_months(warehouse, args)
+    cut_off = stored_options(warehouse).cut_off
+    return {"table_counts": dimension_upkeep.repair_clean_model(warehouse, raw, months, cut_off)}
 
 
 def _redeliver(warehouse: Warehouse, args: Namespace) -> None:
-    """Apply re-sent files and reload the fact months that they touch."""
+    """Apply re-sent files and reload the fact months that they touch, the way it was built."""
     deliveries = warehouse.spark.read.parquet(args.deliveries)
-    print("replaced:", *redelivery.replace_raw_months(warehouse, deliveries, _period(args)))
-    print("reloaded:", *redelivery.refresh_fact(warehouse, _options(args)))
+    print("replaced:", *redelivery.replace_raw_months(warehouse, deliveries))
+    print("reloaded:", *redelivery.refresh_fact(warehouse))
+
+
+def _add_editions(warehouse: Warehouse, args: Namespace) -> Reports:
+    """Take dated editions of the zone list into the history of the locations' names."""
+    editions = warehouse.spark.read.parquet(args.editions)
+    versions = dimension_upkeep.add_zone_editions(warehouse, editions)
+    return {"new versions": versions.groupBy("valid_from").count().orderBy("valid_from")}
 
 
 def _name_locations(warehouse: Warehouse, args: Namespace) -> Reports:
@@ -142,9 +182,20 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.adopt_raw_trips(args.trips)
 
 
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
+def _compact(warehouse: Warehouse, args: Namespace) -> Reports:
     """Merge the small files that appends or a stream have left in a table."""
-    warehouse.table(args.table).compact()
+    return {"files": compaction.compact(warehouse, args.table, args.target_mb * 1024 * 1024)}
+
+
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep plain Parquet copies of the raw table and the star, now and after every later load."""
+    for table in publishing.publish_tables(warehouse):
+        print(table.name, publishing.published_folder(table))
+
+
+def _expire(warehouse: Warehouse, args: Namespace) -> None:
+    """Take replaced and abandoned loads out of the tables' folders."""
+    warehouse.expire(args.keep_versions)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> Reports:
@@ -192,8 +243,16 @@ def _load_database(spark: SparkSession, args: Namespace) -> Reports:
 
 def _impute_csv(spark: SparkSession, args: Namespace) -> None:
     """Keep numeric columns of a CSV and fill their gaps with the median."""
-    layout = StructType.fromDDL(args.layout) if args.layout else schemas.PASSENGER
-    exports.impute_csv(spark, args.source, args.destination, args.columns, layout)
+    exports.impute_csv(spark, args.source, args.destination, args.columns, _layout(args))
+
+
+def _combine_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write the same columns of several CSV sources as one, finding each by its header."""
+    exports.combine_csv(spark, args.sources, args.destination, args.columns, _layout(args))
+
+
+def _layout(args: Namespace) -> StructType:
+    return StructType.fromDDL(args.layout) if args.layout else schemas.PASSENGER
 
 
 def _query(spark: SparkSession, args: Namespace) -> Reports:
@@ -219,11 +278,15 @@ _COMMANDS = {
     "load-fact": (_load_fact, "warehouse", *_FACT_OPTIONS, "--resume", "--months-per-commit"),
     "validate": (_validate, "warehouse", *_PERIOD),
     "repair": (_repair, "warehouse", *_PERIOD),
-    "redeliver": (_redeliver, "warehouse", "deliveries", *_FACT_OPTIONS),
+    "redeliver": (_redeliver, "warehouse", "deliveries"),
+    "reconcile": (_reconcile, "warehouse", *_PERIOD),
+    "add-editions": (_add_editions, "warehouse", "editions"),
     "name-locations": (_name_locations, "warehouse", "zones"),
     "screen": (_screen, "warehouse", *_PERIOD),
     "adopt": (_adopt, "warehouse", "trips"),
-    "compact": (_compact, "warehouse", "table"),
+    "compact": (_compact, "warehouse", "table", "--target-mb"),
+    "publish": (_publish, "warehouse"),
+    "expire": (_expire, "warehouse", "--keep-versions"),
     "sql": (_sql, "warehouse", "statement", "--output"),
     "unused": (_unused, "warehouse"),
     "stream": (_stream, "warehouse", "job", "arrivals", *_PERIOD, "--every", "--zones"),
@@ -231,8 +294,11 @@ _COMMANDS = {
     "combine": (_combine, "template", "destination", *_PERIOD),
     "load-database": (_load_database, "template", "url", *_PERIOD, "--into", "--options-file"),
     "impute-csv": (_impute_csv, "source", "destination", "--columns", "--layout"),
+    "combine-csv": (_combine_csv, "sources", "destination", "--columns", "--layout"),
     "query": (_query, "name", "data_dir", "--output"),
 }
+# The commands on a warehouse after which its published copies cannot be out of date.
+_LEAVE_COPIES_CURRENT = ("publish", "reconcile", "screen", "sql", "unused", "export-csv")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -259,6 +325,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("farehouse").setLevel(logging.INFO)
     spark = spark or get_session()
     subject = Warehouse(spark, args.warehouse) if "warehouse" in args else spark
-    for title, report in (args.run(subject, args) or {}).items():
+    reports = args.run(subject, args) or {}
+    may_have_loaded = "warehouse" in args and args.command not in _LEAVE_COPIES_CURRENT
+    if may_have_loaded and publishing.is_published(subject):
+        publishing.publish_tables(subject)
+    for title, report in reports.items():
         print(title)
         report.show(args.rows, truncate=False)

@@ -27,11 +27,16 @@ def code(number: str) -> Column:
     return nearest_int(f"coalesce(nanvl({number}, 0d), 0d)")
 
 
-def measure(amount: str) -> Column:
-    """A double as decimal(8,2), halves away from zero; null if it is missing or too large.
+def round_numeric(number: str, scale: int) -> Column:
+    """A number as decimal(38, scale), halves away from zero; null if no such decimal holds it.
 
     It rounds the number as written, so 1.005 gives 1.01 although its double lies just below.
     """
+    return F.expr(f"try_cast({number} AS decimal(38,{scale}))")
+
+
+def measure(amount: str) -> Column:
+    """:func:`round_numeric` to the fact's decimal(8,2); null if it is missing or too large."""
     return F.expr(f"try_cast({amount} AS decimal(8,2))")
 
 

@@ -41,7 +41,7 @@ def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's fare, tip and total to the cent, halves away from zero."""
     names = ("fare_amount", "tip_amount", "total_amount")
-    return _per_pickup(spark, data_dir, **{name: numbers.measure(name) for name in names})
+    return _per_pickup(spark, data_dir, **{name: numbers.round_numeric(name, 2) for name in names})
 
 
 def null_conditionals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_BYTES = 1 << 18
 _WHITE_SPACE = re.compile(rb"\s")
@@ -36,6 +37,19 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return parent
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of exactly ``rows`` but for the last, however they were batched."""
+    held, count = [], 0
+    for batch in batches:
+        while count + len(batch) >= rows:
+            yield pa.concat_batches([*held, batch[: rows - count]])
+            batch, held, count = batch[rows - count :], [], 0
+        held.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(held)
+
+
 def word_aligned_slices(text: bytes) -> Iterator[bytes]:
     """A whole text in slices of about ``SLICE_BYTES`` that are cut at ASCII white space."""
     start = 0

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import lowest_connected, scramble
+from farehouse.llm.arrays import in_blocks, lowest_connected, scramble
 from farehouse.llm.workers import map_batches
 from farehouse.runtime import materialize
 
@@ -66,17 +66,10 @@ def _ties(nodes: DataFrame) -> DataFrame:
 
 
 def _contract(block_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = LINKS.empty_table()
-    for batch in batches:
-        held = pa.concat_tables([held, pa.table(batch.columns, schema=LINKS)])
-        while held.num_rows >= block_links:
-            yield _stars(held[:block_links])
-            held = held[block_links:]
-    if held.num_rows:
-        yield _stars(held)
+    return map(_stars, in_blocks(batches, block_links))
 
 
-def _stars(block: pa.Table) -> pa.RecordBatch:
+def _stars(block: pa.RecordBatch) -> pa.RecordBatch:
     node, other, label = (column.to_numpy() for column in block.columns)
     ends = np.concatenate([node, other])
     ranks, first, places = np.unique(scramble(ends), return_index=True, return_inverse=True)

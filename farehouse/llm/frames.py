@@ -1,6 +1,8 @@
 """DataFrame helpers that the operators share."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,5 +42,8 @@ def join_skewed(
     if lookup.count() <= BROADCAST_KEYS:
         return rows.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(materialize(lookup.orderBy(F.desc(size)).limit(BROADCAST_KEYS)))
-    others = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
-    return rows.join(hot, keys).union(others)
+    # Null keys match nothing, but a shuffle would still gather them in one task.
+    unkeyed = reduce(or_, map(F.isnull, keys))
+    in_place = rows.join(hot, keys, how).where(unkeyed | F.isnotnull(size))
+    shuffled = rows.where(~unkeyed).join(hot, keys, "left_anti").join(lookup, keys, how)
+    return in_place.unionByName(shuffled)

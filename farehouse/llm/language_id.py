@@ -116,13 +116,14 @@ def fit_language_model(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.6, *, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, *, text_col: str = "text"
 ) -> DataFrame:
     """Every input row with ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
-    Only the text is read, all of it. A document is rejected if its score is below ``min_score``;
-    it still shows the likeliest language, the first by name in a tie. A text that is null or has
-    no letter is ``und`` with score 0, and so is every text if the model knows no language.
+    Only the text is read, all of it. A document is rejected if its score is below ``min_score``,
+    as happens to unknown languages and even mixtures. It still shows the likeliest language, the
+    first by name in a tie. A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if the model knows no language. Repeated rows get the same result.
     """
     # The model's size is set by its training settings, whatever the size of the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -244,5 +245,7 @@ def _subwords(letters: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return powers / powers.sum(axis=-1, keepdims=True)
+    """Probabilities that leave room for "none of these languages", whose logit is always zero."""
+    top = logits.max(axis=-1, keepdims=True, initial=0)
+    powers = np.exp(logits - top)
+    return powers / (powers.sum(axis=-1, keepdims=True) + np.exp(-top))

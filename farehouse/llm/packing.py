@@ -17,12 +17,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.arrays import in_blocks
 from farehouse.llm.differencing import fit_windows
 from farehouse.llm.frames import text_or_empty
 from farehouse.llm.tokens import highest_id, shared_encoder
 from farehouse.llm.workers import map_batches, map_groups
 
 _POOL_BYTES = 8 * 1024 * 1024
+_PIECES_AT_ONCE = 10_000
 _POOLED = pa.schema(
     dict.fromkeys(["pool", "id", "start", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
 )
@@ -119,9 +121,9 @@ class _Packer:
         return key % self.pools
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pack one pool. Should it ever exceed an Arrow batch, each batch is packed in turn."""
+        """Pack one pool. One that is far above the usual size is packed a block at a time."""
         sequences = 0
-        for batch in batches:
+        for batch in in_blocks(batches, _PIECES_AT_ONCE):
             ids = [np.frombuffer(piece, self.dtype) for piece in batch["ids"].to_pylist()]
             placed = []
             for window in self._windows([len(piece) for piece in ids]):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.llm.embedding_dedup import embedding_components
 from farehouse.llm.exact_dedup import exact_duplicate_groups
 from farehouse.llm.language_id import fit_language_model, identify_languages
 from farehouse.llm.line_dedup import remove_repeated_chunks
@@ -38,6 +39,11 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "text", F.size("pii_spans").alias("n_replaced"), "pii_spans")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the lowest id that they lead to."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), 0.98, label_col="label")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")

@@ -8,8 +8,8 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -53,11 +53,17 @@ def map_batches(frame: DataFrame, function: Callable, schema: pa.Schema) -> Data
 
 
 def map_groups(
-    frame: DataFrame, keys: list[str], order: list[str], function: Callable, schema: pa.Schema
+    frame: DataFrame,
+    keys: list[str],
+    order: list[str],
+    function: Callable,
+    schema: pa.Schema,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Like ``map_batches``, but with one call for the rows of each key, streamed in ``order``.
 
-    The keys are numbers and not null. A group is never held whole unless ``function`` gathers it.
+    Keys must not be null. A group is never held whole unless ``function`` gathers it. Give the
+    number of ``tasks`` where the size of the rows says little about the work that they stand for.
     """
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,14 +71,13 @@ def map_groups(
         for _, group in groupby(runs, lambda run: [run[key][0] for key in keys]):
             yield from function(group)
 
-    grouped = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_batches(grouped, each_group, schema)
+    dealt = frame.repartition(tasks, *keys) if tasks else frame.repartition(*keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
 def _runs(batch: pa.RecordBatch, keys: list[str]) -> list[pa.RecordBatch]:
-    values = np.column_stack([batch[key].to_numpy() for key in keys])
-    changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-    return [batch[start:end] for start, end in pairwise([0, *changes, len(batch)]) if end > start]
+    ends = {end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+    return [batch[start:end] for start, end in pairwise([0, *sorted(ends)])]
 
 
 def map_texts(

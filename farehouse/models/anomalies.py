@@ -1,28 +1,35 @@
-"""Scoring how unusual a valid trip is, to surface meter faults and fraud."""
+"""Scoring how unusual each raw trip is, to surface meter faults and fraud."""
 
 from pyspark.sql import DataFrame
 
+from farehouse.functions.times import duration_minutes_sql
+from farehouse.operators.conform import nans_to_nulls
 from farehouse.operators.percentiles import percentiles_of_few_values
+from farehouse.operators.rules import DEFAULT_RULES, QualityRules
 from farehouse.runtime import broadcast_if_small
-from farehouse.schemas import ROUTE
+from farehouse.schemas import DROPOFF, PICKUP
 
 _DISTANCE_BAND = "floor(2 * ln(trip_distance))"
 
-# Each signal is a positive ratio, and the values that make two trips peers in that respect.
+# Each signal is a ratio of two positive values. Then come the values that make two trips broad
+# peers in that respect, and those that make broad peers close ones.
 _SIGNALS = {
-    "pace": ("minutes / trip_distance", _DISTANCE_BAND),
-    "fare": ("fare_amount / trip_distance", f"nanvl(ratecodeid, NULL), {_DISTANCE_BAND}"),
-    "detour": ("trip_distance", ", ".join(ROUTE)),
-    "markup": ("total_amount / fare_amount", "payment_id, floor(ln(fare_amount))"),
+    "pace": ("minutes", "trip_distance", "floor(ln(trip_distance))", _DISTANCE_BAND),
+    "fare": ("fare_amount", "trip_distance", _DISTANCE_BAND, "ratecodeid"),
+    "detour": ("trip_distance", "1", "pulocationid", "dolocationid"),
+    "markup": ("total_amount", "fare_amount", "floor(ln(fare_amount))", "payment_type"),
 }
-_MIN_PEERS = 20
+_CIRCLES = ("all", "broad", "close")
+# This many peers have as much say about what is usual as the wider circle around them.
+_EVEN_SAY = 12
 # Ratios are measured in logarithmic steps of 1%. Peers are taken to vary by at least 5%.
-_STEPS, _MAX_STEP, _MIN_SPREAD = 100, 5000, 5
+_STEPS, _MIN_SPREAD = 100, 5
 _QUARTILES_PER_DEVIATION = 1.349
 _SHOWN = (
-    "vendor_id",
-    "pickup_datetime",
-    *ROUTE,
+    "coalesce(vendorid, 0) AS vendor_id",
+    f"{PICKUP} AS pickup_datetime",
+    "pulocationid AS pickup_location_id",
+    "dolocationid AS dropoff_location_id",
     "trip_distance",
     "minutes",
     "fare_amount",
@@ -30,28 +37,44 @@ _SHOWN = (
 )
 
 
-def trip_anomaly_scores(trips: DataFrame, threshold: float = 6) -> DataFrame:
-    """Every trip with a robust z-score per signal, their combined length, and the main signal.
+def trip_anomaly_scores(
+    raw: DataFrame, threshold: float = 6, rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every raw row with a robust z-score per signal, their combined length, and the main signal.
 
     A signal compares the trip with the median and quartiles of its peers, which faulty trips
     barely move: its pace and fare per mile with trips of like length, its distance with its route,
-    and its total over its fare with like bills. With too few peers a signal is 0.
+    and its total over its fare with like bills. The fewer close peers there are, the more their
+    figures give way to those of a wider circle, so even a trip without any is judged.
+
+    A signal is null if one of its values is missing, infinite or not positive. ``unscored`` then
+    names those values, and the score rests on the other signals. ``is_valid`` tells whether the
+    row passes the quality rules; the valid anomalies are the ones that the rules miss.
     """
-    columns = []
-    for name, (ratio, peers) in _SIGNALS.items():
-        steps = f"greatest(-{_MAX_STEP}, least({_MAX_STEP}, rint({_STEPS} * ln({ratio}))))"
-        columns += [f"int({steps}) AS {name}", f"xxhash64('{name}', {peers}) AS {name}_peers"]
-    measured = trips.selectExpr(*_SHOWN, *columns)
-    norms = broadcast_if_small(_norms(measured))
-
-    scores = []
-    for name in _SIGNALS:
-        norm = norms.toDF(f"{name}_peers", f"{name}_usual", f"{name}_spread")
-        measured = measured.join(norm, f"{name}_peers", "left")
-        scores.append(f"coalesce(({name} - {name}_usual) / {name}_spread, 0) AS {name}_z")
-    length = " + ".join(f"pow({name}_z, 2)" for name in _SIGNALS)
-    strongest = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _SIGNALS)
-    return measured.selectExpr(*_SHOWN, *scores).selectExpr(
+    values = sorted({value for signal in _SIGNALS.values() for value in signal[:2]} - {"1"})
+    faults = ", ".join(f"if({_usable(value)}, NULL, '{value}')" for value in values)
+    timed = nans_to_nulls(raw).selectExpr("*", f"{duration_minutes_sql(PICKUP, DROPOFF)} AS minutes")
+    described = [
+        *_SHOWN,
+        f"({rules.all_tests()}) IS TRUE AS is_valid",
+        f"nullif(concat_ws(',', {faults}), '') AS unscored",
+    ]
+    measured = timed.selectExpr(*described, *(part for name in _SIGNALS for part in _measure(name)))
+    shown, norms = measured.columns[: len(described)], broadcast_if_small(_norms(measured))
+
+    for group in (f"{name}_{circle}" for name in _SIGNALS for circle in _CIRCLES):
+        norm = norms.toDF(group, f"{group}_say", f"{group}_usual", f"{group}_spread")
+        measured = measured.join(norm, group, "left")
+    scores = (
+        f"({name} - {_blend(name, 'usual')}) / {_blend(name, 'spread')} AS {name}_z"
+        for name in _SIGNALS
+    )
+    length = " + ".join(f"coalesce(pow({name}_z, 2), 0)" for name in _SIGNALS)
+    strongest = ", ".join(
+        f"if({name}_z IS NULL, NULL, struct(abs({name}_z) AS size, '{name}' AS name))"
+        for name in _SIGNALS
+    )
+    return measured.selectExpr(*shown, *scores).selectExpr(
         "*",
         f"sqrt({length}) AS anomaly_score",
         f"greatest({strongest}).name AS main_signal",
@@ -59,12 +82,34 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 6) -> DataFrame:
     )
 
 
+def _usable(value: str) -> str:
+    return f"{value} > 0 AND {value} < double('inf')"
+
+
+def _measure(name: str) -> list[str]:
+    """A signal's value in steps, and the key of each of its circles of peers."""
+    over, under, *likeness = _SIGNALS[name]
+    steps = f"int(rint({_STEPS} * (ln({over}) - ln({under}))))"
+    keys = (", ".join([f"'{name} {circle}'", *likeness[:n]]) for n, circle in enumerate(_CIRCLES))
+    return [
+        f"if({_usable(over)} AND {_usable(under)}, {steps}, NULL) AS {name}",
+        *(f"xxhash64({key}) AS {name}_{circle}" for key, circle in zip(keys, _CIRCLES)),
+    ]
+
+
+def _blend(name: str, figure: str) -> str:
+    """A figure of all trips, drawn towards that of each closer circle by that circle's say."""
+    blended = f"{name}_{_CIRCLES[0]}_{figure}"
+    for group in (f"{name}_{circle}" for circle in _CIRCLES[1:]):
+        blended = f"({group}_say * {group}_{figure} + (1 - {group}_say) * {blended})"
+    return blended
+
+
 def _norms(measured: DataFrame) -> DataFrame:
-    """The median and spread of each large enough group of peers, for all signals in one pass."""
-    cells = ", ".join(f"{name}_peers, {name}" for name in _SIGNALS)
-    values = measured.selectExpr(f"stack({len(_SIGNALS)}, {cells}) AS (peers, value)")
-    quartiles = percentiles_of_few_values(
-        values.groupBy("peers", "value").count(), ["peers"], "value", {"q1": 25, "q2": 50, "q3": 75}
-    )
+    """The say, median and spread of every circle of peers, for all signals in one pass."""
+    cells = [f"{name}_{circle}, {name}" for name in _SIGNALS for circle in _CIRCLES]
+    values = measured.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (peers, value)")
+    counts = values.dropna().groupBy("peers", "value").count()
+    quartiles = percentiles_of_few_values(counts, ["peers"], "value", {"q1": 25, "q2": 50, "q3": 75})
     spread = f"greatest((q3 - q1) / {_QUARTILES_PER_DEVIATION}d, {_MIN_SPREAD}) AS spread"
-    return quartiles.where(f"n >= {_MIN_PEERS}").selectExpr("peers", "q2", spread)
+    return quartiles.selectExpr("peers", f"1 / (1 + pow({_EVEN_SAY} / n, 2)) AS say", "q2", spread)

@@ -1,6 +1,7 @@
 """The five dimensions of the star, and the ways to extend them without disturbing their keys."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from farehouse.functions.times import date_parts, is_weekend, weekday
 from farehouse.operators.conform import align_to_schema
 from farehouse.operators.ordering import number_calendar_rows
 from farehouse.operators.rules import filter_period
-from farehouse.period import DEFAULT_PERIOD, Period
+from farehouse.period import DEFAULT_CUT_OFF, DEFAULT_PERIOD, Period
 from farehouse.runtime import local_frame
 
 # The names of the listed codes, from 0 up. Code 0 also stands for a missing code.
@@ -96,10 +97,10 @@ def dim_location(raw: DataFrame) -> DataFrame:
 
 
 def pickup_dates(
-    raw: DataFrame, period: Period = DEFAULT_PERIOD, include_last_day: bool = False
+    raw: DataFrame, period: Period = DEFAULT_PERIOD, cut_off: datetime | None = DEFAULT_CUT_OFF
 ) -> DataFrame:
-    """The dates on which a raw row, valid or not, was picked up before the period's cut-off."""
-    in_period = filter_period(raw, period, include_last_day=include_last_day)
+    """The period's dates on which a raw row, valid or not, was picked up and not cut off."""
+    in_period = filter_period(raw, period, cut_off=cut_off)
     return in_period.selectExpr(f"date({schemas.PICKUP}) AS fecha").distinct()
 
 
@@ -111,10 +112,10 @@ def describe_dates(keys: DataFrame) -> DataFrame:
 
 
 def dim_fecha(
-    raw: DataFrame, period: Period = DEFAULT_PERIOD, include_last_day: bool = False
+    raw: DataFrame, period: Period = DEFAULT_PERIOD, cut_off: datetime | None = DEFAULT_CUT_OFF
 ) -> DataFrame:
     """The :func:`pickup_dates`, numbered from 1 in date order. Days without a trip are absent."""
-    keys = number_calendar_rows(pickup_dates(raw, period, include_last_day), "fecha_id")
+    keys = number_calendar_rows(pickup_dates(raw, period, cut_off), "fecha_id")
     return align_to_schema(describe_dates(keys), schemas.DIM_FECHA)
 
 

@@ -16,8 +16,10 @@ from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_valid_
 from farehouse.period import Period
 from farehouse.schemas import CHARGES, DROPOFF, FACT, MEASURES, PICKUP
 
-# Trip ids keep this many consecutive months apart, which is 85 years.
-_MONTHS_IN_ID = 1024
+# A trip id's 63 bits hold 16 million write tasks, 536 million rows a task and 85 years of months.
+_TASK_BITS, _ROW_BITS, _MONTH_BITS = 24, 29, 10
+# Spark's own row ids have the task above this many bits.
+_SPARK_ROW_BITS = 33
 
 
 def conform_keys(trips: DataFrame) -> DataFrame:
@@ -72,10 +74,26 @@ def unstorable_months(
     """
     checks = range_checks()
     suspects = filter_valid_trips(raw.where(reduce(or_, checks.values())), rules)
+    return _violations(lookup_date_key(suspects, dim_fecha, rules.period), checks)
+
+
+def overflowed_months(fact: DataFrame) -> DataFrame:
+    """:func:`unstorable_months` from staged fact rows, in which what did not fit is null.
+
+    Parquet counts its nulls, so sound row groups are skipped and the raw rows are not read again.
+    """
+    codes = ("vendor_id", "payment_id", "ratecode_id")
+    checks = {
+        "amount_range": reduce(or_, map(F.isnull, MEASURES)),
+        "code_range": reduce(or_, map(F.isnull, codes)),
+    }
+    return _violations(fact.where(reduce(or_, checks.values())), checks)
+
+
+def _violations(trips: DataFrame, checks: dict[str, Column]) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     return (
-        lookup_date_key(suspects, dim_fecha, rules.period)
-        .select("periodo", F.explode(broken).alias("constraint_name"))
+        trips.select("periodo", F.explode(broken).alias("constraint_name"))
         .groupBy("periodo", "constraint_name")
         .agg(F.expr("count(*) AS violations"))
     )
@@ -106,10 +124,17 @@ def with_trip_ids(rows: DataFrame) -> DataFrame:
     Its high part is unique within one write and its low part is the pickup month. A month is
     always written whole, so ids stay unique across runs and reloading one month moves no other.
     """
-    month = f"pmod(12 * year(pickup_datetime) + month(pickup_datetime), {_MONTHS_IN_ID})"
-    return rows.selectExpr(
-        f"monotonically_increasing_id() * {_MONTHS_IN_ID} + {month} AS viaje_id", "*"
-    )
+    numbered = rows.selectExpr("monotonically_increasing_id() AS viaje_id", "*")
+    return numbered.withColumn("viaje_id", trip_id("viaje_id", "pickup_datetime"))
+
+
+def trip_id(row_id: str, pickup: str) -> Column:
+    """The task and row of one of Spark's row ids, packed with a month. It raises beyond its bits."""
+    task, row = f"shiftright({row_id}, {_SPARK_ROW_BITS})", f"{row_id} % {2**_SPARK_ROW_BITS}"
+    month = f"pmod(12 * year({pickup}) + month({pickup}), {2**_MONTH_BITS})"
+    packed = f"shiftleft(shiftleft({task}, {_ROW_BITS}) + {row}, {_MONTH_BITS}) + {month}"
+    fits = f"{task} < {2**_TASK_BITS} AND {row} < {2**_ROW_BITS}"
+    return F.expr(f"if({fits}, {packed}, raise_error('too many tasks or rows for a trip id'))")
 
 
 def fact_viajes(

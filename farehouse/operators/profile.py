@@ -44,10 +44,36 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("tabla", "filas")
 
 
-def raw_summary(raw: DataFrame) -> DataFrame:
-    """One row: the row count, the span of pickups and the gaps in the four key columns."""
+def census(raw: DataFrame) -> DataFrame:
+    """All that the dimensions and the retention report need to know of raw rows, from one scan.
+
+    It has a row for each pickup date, with its first pickup and its number of rows ``filas``, and
+    a row for each location in either role. The columns keep their raw names, so the dimensions can
+    be built from it exactly as from the rows themselves.
+    """
+    keys = ["fecha", "pulocationid", "dolocationid"]
+    dated = raw.withColumn("fecha", F.to_date(PICKUP))
+    return dated.groupingSets([[key] for key in keys], *keys).agg(
+        F.expr(f"if(grouping(fecha) = 0, min({PICKUP}), NULL) AS {PICKUP}"),
+        F.expr("count(*) AS filas"),
+    )
+
+
+def raw_summary(raw: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
+    """In all or per group: the rows, the span of pickups and the gaps in the four key columns."""
     gaps = [F.expr(f"sum(int({key} IS NULL)) AS {name}") for name, key in _KEY_COLUMNS.items()]
-    return nans_to_nulls(raw).agg(F.expr("count(*) AS total_filas"), *pickup_span(), *gaps)
+    groups = nans_to_nulls(raw).groupBy(*by)
+    return groups.agg(F.expr("count(*) AS total_filas"), *pickup_span(), *gaps)
+
+
+def overall_summary(summaries: DataFrame) -> DataFrame:
+    """The :func:`raw_summary` of all rows, from those of their groups."""
+    return summaries.selectExpr(
+        "coalesce(sum(total_filas), 0) AS total_filas",
+        "min(fecha_min) AS fecha_min",
+        "max(fecha_max) AS fecha_max",
+        *(f"sum({name}) AS {name}" for name in _KEY_COLUMNS),
+    )
 
 
 def key_null_counts(raw: DataFrame) -> DataFrame:

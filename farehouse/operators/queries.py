@@ -209,7 +209,7 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = dimensions.dim_fecha(raw)
     errors = reports.describe_violations(fact.unstorable_months(raw, dates))
     summary = fact.summarize_fact(fact.fact_rows(raw, dates))
-    return reports.monthly_retention(raw, summary, DEFAULT_PERIOD, errors)
+    return reports.monthly_retention(profile.census(raw), summary, DEFAULT_PERIOD, errors)
 
 
 def order_and_limit(spark: SparkSession, data_dir: str) -> DataFrame:

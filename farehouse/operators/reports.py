@@ -38,9 +38,9 @@ def describe_violations(violations: DataFrame) -> dict[str, str]:
 
 
 def monthly_retention(
-    raw: DataFrame, summary: DataFrame, months: Iterable[Month], errors: Mapping[str, str | None]
+    census: DataFrame, summary: DataFrame, months: Iterable[Month], errors: Mapping[str, str | None]
 ) -> DataFrame:
-    """Per pickup month, how many raw rows reached the fact.
+    """Per pickup month, how many of the raw rows that a census counted reached the fact.
 
     ``estado`` is ``OK``, ``SIN DATOS`` for a month without raw rows, or ``ERROR`` for one whose
     label has a text in ``errors``. The last two show zeros.
@@ -52,11 +52,11 @@ def monthly_retention(
         [(label, errors.get(label)) for label in labels],
         schema(periodo=TEXT, detalle=TEXT),
     )
-    offered = filter_months(raw, months).groupBy(month_start(PICKUP).alias("month")).count()
+    offered = filter_months(census, months)
     stored = summary.where(F.col("periodo").isin(labels))
     entries = (
         outcomes.selectExpr("periodo", "detalle", "0L AS offered", "0L AS stored")
-        .union(offered.select(month_label("month"), F.lit(None), "count", F.lit(0)))
+        .union(offered.select(month_label(PICKUP), F.lit(None), "filas", F.lit(0)))
         .union(stored.selectExpr("periodo", "NULL", "0", "viajes"))
     )
     totals = entries.groupBy("periodo").agg(

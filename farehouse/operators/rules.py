@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from farehouse.functions.times import duration_minutes_sql
-from farehouse.period import DEFAULT_PERIOD, Month, Period
+from farehouse.period import DEFAULT_CUT_OFF, DEFAULT_PERIOD, Month, Period
 from farehouse.schemas import DROPOFF, PICKUP
 
 _MINUTES = duration_minutes_sql(PICKUP, DROPOFF)
@@ -65,17 +65,14 @@ def filter_months(frame: DataFrame, months: Iterable[Month], time: str = PICKUP)
 
 
 def filter_period(
-    frame: DataFrame, period: Period, time: str = PICKUP, include_last_day: bool = False
+    frame: DataFrame, period: Period, time: str = PICKUP, cut_off: datetime | None = DEFAULT_CUT_OFF
 ) -> DataFrame:
-    """The rows from the period's start through the midnight that *begins* its last day.
-
-    That is the warehouse's established cut-off. ``include_last_day`` takes the whole day instead.
-    """
-    if include_last_day:
-        return filter_months(frame, period, time)
-    return frame.where(
-        f"{time} >= TIMESTAMP_NTZ '{period.start}' AND {time} <= TIMESTAMP_NTZ '{period.last_day}'"
-    )
+    """The rows of the period's whole months, less those after ``cut_off`` on that same day."""
+    rows = filter_months(frame, period, time)
+    if cut_off is None:
+        return rows
+    next_day = cut_off.date() + timedelta(days=1)
+    return rows.where(f"{time} <= TIMESTAMP_NTZ '{cut_off}' OR {time} >= TIMESTAMP_NTZ '{next_day}'")
 
 
 def filter_valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

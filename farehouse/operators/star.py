@@ -1,6 +1,7 @@
 """The star schema as a whole, and joins across it."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from farehouse.operators.constraints import ForeignKey
 from farehouse.operators.dimensions import code_dimensions, dim_fecha, dim_location
 from farehouse.operators.fact import fact_viajes
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules
-from farehouse.period import Period
+from farehouse.period import DEFAULT_CUT_OFF, Period
 from farehouse.runtime import broadcast_if_small
 
 # The tables of the clean layer by name, stored or computed on the fly.
@@ -16,12 +17,12 @@ Star = Mapping[str, DataFrame]
 
 
 def build_dimensions(
-    raw: DataFrame, period: Period, include_last_day: bool = False
+    raw: DataFrame, period: Period, cut_off: datetime | None = DEFAULT_CUT_OFF
 ) -> dict[str, DataFrame]:
     """All five dimensions by table name."""
     return code_dimensions(raw.sparkSession) | {
         "dim_location": dim_location(raw),
-        "dim_fecha": dim_fecha(raw, period, include_last_day),
+        "dim_fecha": dim_fecha(raw, period, cut_off),
     }
 
 

@@ -1,6 +1,6 @@
 """Calendar months, the unit in which trips are delivered, loaded and replaced."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -67,5 +67,12 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    def extended_to(self, months: Iterable[Month]) -> "Period":
+        """The shortest period that holds this one and the given months."""
+        ends = [self.first, self.last, *months]
+        return Period(min(ends), max(ends))
+
 
 DEFAULT_PERIOD = Period(Month(2023, 1), Month(2024, 12))
+# The warehouse's established cut-off. It concerns this one day, whichever months are loaded.
+DEFAULT_CUT_OFF = datetime(2024, 12, 31)

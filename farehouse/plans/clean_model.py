@@ -1,24 +1,27 @@
-"""The raw layer into the star schema."""
+"""The raw layer into the star schema.
+
+A rebuild reads the raw rows three times: three columns for the census, from which the dimensions
+and the retention report come, and then the rows that came on time and those that came late.
+"""
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farehouse.functions.labels import month_label
 from farehouse.operators import reports
 from farehouse.operators.constraints import count_key_violations, count_violations
 from farehouse.operators.dimensions import pickup_dates
-from farehouse.operators.fact import fact_rows, summarize_fact, unstorable_months, with_trip_ids
-from farehouse.operators.profile import table_counts
-from farehouse.operators.rules import DEFAULT_RULES, QualityRules, filter_months
+from farehouse.operators.fact import fact_rows, overflowed_months, summarize_fact, with_trip_ids
+from farehouse.operators.profile import census, table_counts
+from farehouse.operators.rules import filter_months
 from farehouse.operators.star import Star, build_dimensions, foreign_keys
 from farehouse.period import Month
-from farehouse.plans.dimension_upkeep import read_star, top_up_dates, top_up_dimensions
+from farehouse.plans.dimension_upkeep import read_star, top_up_dimensions
 from farehouse.plans.ingestion import ingest_raw, stored_raw_trips
+from farehouse.plans.load_options import DEFAULT_OPTIONS, LoadOptions, options_for_load
 from farehouse.runtime import materialize, side_by_side
-from farehouse.schemas import CLEAN_LAYER, FILE_MONTH
+from farehouse.schemas import FILE_MONTH, PICKUP
 from farehouse.sources.files import in_even_files
 from farehouse.sources.tables import Load
 from farehouse.sources.warehouse import Warehouse
@@ -28,24 +31,7 @@ logger = logging.getLogger(__name__)
 # Why each month failed, by its label; None for a month that loaded.
 Outcomes = dict[str, str | None]
 
-
-@dataclass(frozen=True)
-class LoadOptions:
-    """How to load the fact.
-
-    rules: the months to load and the limits on a valid trip.
-    enforce_keys: fail a month that has an unlisted code, instead of loading it with orphans.
-    deduplicate: load identical records once.
-    include_last_day: load the period's last day even if no trip starts at its first instant.
-    """
-
-    rules: QualityRules = DEFAULT_RULES
-    enforce_keys: bool = False
-    deduplicate: bool = False
-    include_last_day: bool = False
-
-
-DEFAULT_OPTIONS = LoadOptions()
+_ON_TIME = f"year({PICKUP}) <=> _anio AND month({PICKUP}) <=> _mes"
 
 
 def rebuild_clean_model(
@@ -53,48 +39,48 @@ def rebuild_clean_model(
 ) -> dict[str, DataFrame]:
     """Replace the five dimensions and the fact, from the raw table or the given raw rows.
 
-    The earlier layer stays in place until all six are written. A month that breaks a constraint
-    is left out whole and the others load. Returns the reports of :func:`validate_clean_model`.
+    The earlier layer stays in place until all six are written. If the job dies after that, the
+    next job on the clean layer puts them in place. A month that breaks a constraint is left out
+    whole and the others load. Returns the reports of :func:`validate_clean_model`.
     """
     raw = stored_raw_trips(warehouse) if raw is None else raw
-    period = options.rules.period
-    dimensions = build_dimensions(raw, period, options.include_last_day)
+    period, seen = options.rules.period, materialize(census(raw))
+    dimensions = build_dimensions(seen, period, options.cut_off)
 
     def stage(name: str) -> Load:
         return warehouse.table(f"clean.{name}").stage(dimensions[name])
 
-    loads = dict(zip(dimensions, side_by_side(warehouse.spark, stage, dimensions), strict=True))
-    staged = {name: load.read() for name, load in loads.items()}
+    loads = list(side_by_side(warehouse.spark, stage, dimensions))
+    staged = {name: load.read() for name, load in zip(dimensions, loads, strict=True)}
     fact, outcomes = _stage_fact(warehouse, raw, staged, list(period), options)
-    # Dates may be numbered anew, so the old fact must never be seen with the new dimensions.
-    warehouse.fact.create(CLEAN_LAYER["fact_viajes"], replace_existing=True)
-    for load in loads.values():
-        load.table.publish(load, replacing_all=True)
-    warehouse.fact.publish(fact, replacing_all=True, notes={"months": outcomes})
-    return validate_clean_model(warehouse, raw, period)
+    warehouse.replace_star(loads, fact, options.note | {"months": outcomes})
+    return _report(warehouse, seen, period)
 
 
 def load_fact(
     warehouse: Warehouse,
     raw: DataFrame,
     months: Iterable[Month],
-    options: LoadOptions = DEFAULT_OPTIONS,
+    options: LoadOptions | None = None,
     resume: bool = False,
     months_per_commit: int | None = None,
 ) -> Outcomes:
-    """Load pickup months into the fact, in place of their earlier rows; other months stay.
+    """Load whole pickup months into the fact, in place of their earlier rows; other months stay.
 
-    The fact and ``dim_fecha`` are created if absent, and new dates are added without renumbering.
-    Each commit records its months as finished, and ``resume`` skips those. Smaller commits lose
-    less work to a crash, but each reads every file month that has a row for it.
+    They are loaded the way the fact was built; see :func:`options_for_load`. Absent tables are
+    created, and new dates and locations are added without renumbering. Each commit records its
+    months as finished, and ``resume`` skips those. Smaller commits lose less work to a crash, but
+    each reads every file month that has a row for it.
     """
-    warehouse.fact.create(CLEAN_LAYER["fact_viajes"])
-    months = sorted(set(months) & set(options.rules.period))
+    warehouse.finish_rebuild()
+    months = sorted(set(months))
+    options = options_for_load(warehouse, options, replacing=() if resume else months)
+    options = options.over(options.rules.period.extended_to(months))
     finished: Outcomes = warehouse.fact.notes().get("months", {})
     repeated = set() if resume else finished.keys() & map(str, months)
     if repeated:
         finished = {label: error for label, error in finished.items() if label not in repeated}
-        warehouse.fact.publish(notes={"months": finished})
+        warehouse.fact.publish(notes=options.note | {"months": finished})
     pending = [month for month in months if str(month) not in finished]
     if not pending:
         return finished
@@ -104,19 +90,50 @@ def load_fact(
     for batch in (pending[start : start + step] for start in range(0, len(pending), step)):
         load, outcomes = _stage_fact(warehouse, raw, dimensions, batch, options)
         finished |= outcomes
-        warehouse.fact.publish(load, replacing=outcomes, notes={"months": finished})
+        warehouse.fact.publish(load, replacing=outcomes, notes=options.note | {"months": finished})
     return finished
 
 
 def validate_clean_model(
     warehouse: Warehouse, raw: DataFrame, months: Iterable[Month]
 ) -> dict[str, DataFrame]:
-    """Compute and store the reports on the clean layer. Orphans are reported, never raised."""
+    """Complete the code and location dimensions, then compute and store the clean layer's reports.
+
+    The fact, the dates and existing members stay as they are. Orphans are reported, never raised.
+    """
+    seen = materialize(census(raw))
+    top_up_dimensions(warehouse, seen)
+    return _report(warehouse, seen, months)
+
+
+def load_warehouse(
+    warehouse: Warehouse, template: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> dict[str, DataFrame]:
+    """Monthly files to the raw layer and, once that has finished, on to the star schema."""
+    raw_reports = ingest_raw(warehouse, template, options.rules.period)
+    return raw_reports | rebuild_clean_model(warehouse, options)
+
+
+def rows_to_store(raw: DataFrame, dim_fecha: DataFrame, options: LoadOptions) -> DataFrame:
+    """The fact's rows with their ids, laid out for a write by pickup month.
+
+    Raw rows already lie together by file month, so those picked up in it are written where they are
+    read. Only the late ones, of which every file has a few for many months, are gathered.
+    """
+    if options.deduplicate:
+        scattered = fact_rows(raw, dim_fecha, options.rules, deduplicate=True)
+        return with_trip_ids(in_even_files(scattered, ["periodo"]))
+    on_time = fact_rows(raw.where(_ON_TIME), dim_fecha, options.rules)
+    late = fact_rows(raw.where(f"NOT ({_ON_TIME})"), dim_fecha, options.rules)
+    return with_trip_ids(on_time.union(in_even_files(late, ["periodo"])))
+
+
+def _report(warehouse: Warehouse, seen: DataFrame, months: Iterable[Month]) -> dict[str, DataFrame]:
     star = read_star(warehouse)
     summary = materialize(summarize_fact(star["fact_viajes"]))
     outcomes = warehouse.fact.notes().get("months", {})
     return warehouse.save_reports(
-        retention=lambda: reports.monthly_retention(raw, summary, months, outcomes),
+        retention=lambda: reports.monthly_retention(seen, summary, months, outcomes),
         table_counts=lambda: table_counts(star),
         fact_metrics=lambda: reports.fact_metrics(summary),
         orphans=lambda: reports.orphan_counts(summary, star),
@@ -125,24 +142,14 @@ def validate_clean_model(
     )
 
 
-def load_warehouse(
-    warehouse: Warehouse, template: str, options: LoadOptions = DEFAULT_OPTIONS
-) -> dict[str, DataFrame]:
-    """Monthly files to the raw layer and, once that has finished, on to the star schema."""
-    raw_reports = ingest_raw(warehouse, template, options.rules.period)
-    return raw_reports | rebuild_clean_model(warehouse, options)
-
-
 def _dimensions_for(warehouse: Warehouse, raw: DataFrame, options: LoadOptions) -> Star:
-    """Top up the stored dimensions that a load of these rows consults, and return them."""
-    dates = materialize(pickup_dates(raw, options.rules.period, options.include_last_day))
-    if options.enforce_keys:
-        top_up_dimensions(warehouse, raw, dates)
-        dimensions = dict(read_star(warehouse))
-    else:
-        dimensions = {"dim_fecha": top_up_dates(warehouse, dates)}
+    """Top up the stored dimensions for a load of these rows, and return them."""
+    seen = materialize(census(raw))
+    dates = pickup_dates(seen, options.rules.period, options.cut_off)
+    top_up_dimensions(warehouse, seen, dates)
+    dimensions = dict(read_star(warehouse))
     # The dimension keeps every date it ever had, but trips load only on the dates that the raw
-    # rows give now. This matters for the period's last day, and makes a reload equal a rebuild.
+    # rows give now. This matters for the day of the cut-off, and makes a reload equal a rebuild.
     return dimensions | {"dim_fecha": dimensions["dim_fecha"].join(dates, "fecha", "left_semi")}
 
 
@@ -167,16 +174,14 @@ def _stage_fact(
     """Write all months with one job, and keep in the load only those that meet the constraints."""
     if set(months) != set(options.rules.period):
         raw = _rows_picked_up_in(raw, months)
-    dates = dimensions["dim_fecha"]
-    errors = reports.describe_violations(unstorable_months(raw, dates, options.rules))
-    storable = dates.where(~month_label("fecha").isin(list(errors)))
-    rows = fact_rows(raw, storable, options.rules, options.deduplicate)
-    load = warehouse.fact.stage(with_trip_ids(in_even_files(rows, ["periodo"], salts=4)))
+    load = warehouse.fact.stage(rows_to_store(raw, dimensions["dim_fecha"], options))
+    errors = reports.describe_violations(overflowed_months(load.read()))
     if options.enforce_keys:
-        written = load.read()
+        written = load.without(errors).read()
         orphans = count_violations(written, ["periodo"], foreign_keys(dimensions))
         repeats = count_key_violations(written, "viaje_id", "pk_viaje", ["periodo"])
         errors |= reports.describe_violations(orphans.union(repeats))
     for month, error in sorted(errors.items()):
         logger.warning("%s left out of the fact: %s", month, error)
+    load.only(errors).discard()
     return load.without(errors), {str(month): errors.get(str(month)) for month in months}

@@ -1,6 +1,7 @@
 """Keeping stored dimensions complete. Existing keys never change, and a rerun changes nothing."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +14,18 @@ from farehouse.operators.dimensions import (
     missing_members,
     pickup_dates,
 )
-from farehouse.operators.profile import table_counts
+from farehouse.operators.history import ENTRY, location_versions, standing_entries
+from farehouse.operators.profile import census, table_counts
 from farehouse.operators.star import Star
-from farehouse.period import DEFAULT_PERIOD, Period
+from farehouse.period import DEFAULT_CUT_OFF, DEFAULT_PERIOD, Period
 from farehouse.runtime import materialize, side_by_side
 from farehouse.schemas import CLEAN_LAYER, DIM_FECHA, DIM_LOCATION
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
+ZONE_EDITIONS = "raw.zone_editions"
+LOCATION_HISTORY = "clean.dim_location_history"
+
 
 def read_star(warehouse: Warehouse) -> Star:
     """The six stored tables of the clean layer."""
@@ -28,7 +33,8 @@ def read_star(warehouse: Warehouse) -> Star:
 
 
 def insert_missing(table: Table, incoming: DataFrame, keys: Sequence[str]) -> None:
-    """Append one row for each incoming key that the table lacks."""
+    """Append one row for each incoming key that the table lacks. An absent table is created."""
+    table.create(incoming.schema)
     stored = table.read()
     table.append(align_to_schema(missing_members(stored, incoming, keys), stored.schema))
 
@@ -43,33 +49,53 @@ def top_up_dates(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
     return stored.selectExpr("*", "false AS is_new").union(added.read().selectExpr("*", "true"))
 
 
-def top_up_dimensions(warehouse: Warehouse, raw: DataFrame, dates: DataFrame) -> None:
-    """Create any missing clean table, then add the dates, the rows' locations and all codes."""
-    warehouse.create_layer_tables("clean", CLEAN_LAYER)
+def top_up_dimensions(warehouse: Warehouse, raw: DataFrame, dates: DataFrame | None = None) -> None:
+    """Create any missing clean table, then add all codes, the rows' locations and any dates."""
+    warehouse.finish_rebuild()
     members = code_dimensions(warehouse.spark) | {"dim_location": dim_location(raw)}
 
     def top_up(name: str) -> None:
-        if name == "dim_fecha":
+        table = warehouse.table(f"clean.{name}")
+        if name in members:
+            insert_missing(table, members[name], members[name].columns[:1])
+        elif name == "dim_fecha" and dates is not None:
             top_up_dates(warehouse, dates)
         else:
-            key = members[name].columns[:1]
-            insert_missing(warehouse.table(f"clean.{name}"), members[name], key)
+            table.create(CLEAN_LAYER[name])
 
-    list(side_by_side(warehouse.spark, top_up, ["dim_fecha", *members]))
+    list(side_by_side(warehouse.spark, top_up, CLEAN_LAYER))
 
 
 def repair_clean_model(
-    warehouse: Warehouse, raw: DataFrame, period: Period = DEFAULT_PERIOD
+    warehouse: Warehouse,
+    raw: DataFrame,
+    period: Period = DEFAULT_PERIOD,
+    cut_off: datetime | None = DEFAULT_CUT_OFF,
 ) -> DataFrame:
     """Complete a half-built clean layer, short of loading the fact, and count its six tables."""
-    top_up_dimensions(warehouse, raw, pickup_dates(raw, period))
+    seen = materialize(census(raw))
+    top_up_dimensions(warehouse, seen, pickup_dates(seen, period, cut_off))
     return table_counts(read_star(warehouse))
 
 
 def upsert_locations(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Merge new ids and published names into ``dim_location``. Returns each row's ``outcome``."""
+    warehouse.finish_rebuild()
     table = warehouse.dim_location
     table.create(DIM_LOCATION)
     merged = materialize(merge_locations(table.read(), raw, zones))
     table.overwrite(merged.drop("outcome"))
     return merged
+
+
+def add_zone_editions(warehouse: Warehouse, editions: DataFrame) -> DataFrame:
+    """Take editions of the zone list into the history of the locations' names. Returns it.
+
+    A late edition can split or join any stored version, so all editions are kept and the versions
+    are derived from them anew. Repeated and late editions thus give the same as one run over all.
+    """
+    kept, entries = warehouse.table(ZONE_EDITIONS), editions.select(*ENTRY)
+    kept.overwrite(standing_entries(entries.union(kept.read()) if kept.exists() else entries))
+    history = warehouse.table(LOCATION_HISTORY)
+    history.overwrite(location_versions(kept.read()))
+    return history.read()

@@ -1,25 +1,28 @@
 """Monthly source files into the raw layer."""
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
+from farehouse.functions.times import month_start
 from farehouse.operators.conform import (
     add_audit_columns,
     conform_trips,
     first_layout,
     with_missing_columns,
 )
-from farehouse.operators.profile import by_file_month, raw_monthly_distribution, raw_summary
+from farehouse.operators.profile import by_file_month, by_pickup_month, overall_summary, raw_summary
 from farehouse.period import DEFAULT_PERIOD, Month, Period
 from farehouse.plans.load_log import append_load_log, run_time
-from farehouse.runtime import local_frame, side_by_side
+from farehouse.runtime import local_frame, materialize, side_by_side
 from farehouse.sources.monthly import SPARK_ERRORS, MonthlyFile, describe, scan_monthly_parquet
 from farehouse.sources.tables import Load, Table
 from farehouse.sources.warehouse import Warehouse
@@ -45,6 +48,8 @@ class _Progress:
     run_by_month: dict[str, int] = field(default_factory=dict)
     error_by_month: dict[str, str] = field(default_factory=dict)
     replaced_table: bool = False
+    # Marks the folders that the run stages. It is noted before any of them is written.
+    tag: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     @property
     def note(self) -> dict:
@@ -75,11 +80,15 @@ def ingest_raw(
     Returns the reports ``ingestion``, ``raw_summary`` and ``raw_monthly_distribution``. In the
     first, ``validado`` says that the profile ran; whether a month is sound is in ``estado``.
     """
-    outcomes = load_raw_table(warehouse, template, period, resume, run_at)
-    raw = stored_raw_trips(warehouse)
+    progress = _load_months(warehouse, template, period, resume, run_at)
+    # One pass over the table serves the log and both reports.
+    groups = [*schemas.FILE_MONTH, month_start(schemas.PICKUP).alias("month")]
+    parts = materialize(raw_summary(stored_raw_trips(warehouse), groups))
+    rows = F.expr("sum(total_filas) AS viajes")
+    outcomes = _close_run(warehouse, progress, by_file_month(parts).agg(rows))
     profile = warehouse.save_reports(
-        raw_summary=lambda: raw_summary(raw),
-        raw_monthly_distribution=lambda: raw_monthly_distribution(raw),
+        raw_summary=lambda: overall_summary(parts),
+        raw_monthly_distribution=lambda: by_pickup_month(parts, "month").agg(rows),
     )
     estado = "if(detalle IS NULL, 'OK', 'ERROR') AS estado"
     report = outcomes.selectExpr("anio", "mes", "filas", estado, "detalle", "true AS validado")
@@ -97,20 +106,27 @@ def load_raw_table(
 
     The first readable file fixes the columns. A month appears whole or not at all, and one that
     fails does not stop the others. The old table stays until a month with rows is ready to take
-    its place. With ``resume``, the months that the latest load finished are left alone.
+    its place. With ``resume``, the months that the latest load finished are left alone. What a
+    failed month or a killed run left half written is discarded.
 
     Returns each month's stored rows, any error in ``detalle``, and the run that dealt with it.
     """
+    return _close_run(warehouse, _load_months(warehouse, template, period, resume, run_at))
+
+
+def _load_months(
+    warehouse: Warehouse, template: str, period: Period, resume: bool, run_at: datetime | None
+) -> _Progress:
     table = warehouse.raw_trips
     progress = _begin_run(warehouse, resume, run_time(run_at))
     pending = [month for month in period if str(month) not in progress.run_by_month]
     files = scan_monthly_parquet(warehouse.spark, template, pending)
     layout = _source_columns(table) if progress.replaced_table else None
-    with closing(_stage_months(table, files, layout)) as months:
+    with closing(_stage_months(table, progress.tag, files, layout)) as months:
         for staged in months:
             _publish_month(table, staged, progress)
     table.create(schemas.RAW)
-    return _log_run(warehouse, progress)
+    return progress
 
 
 def _begin_run(warehouse: Warehouse, resume: bool, run_at: datetime) -> _Progress:
@@ -118,7 +134,7 @@ def _begin_run(warehouse: Warehouse, resume: bool, run_at: datetime) -> _Progres
     if noted := warehouse.raw_trips.notes().get("load"):
         earlier = _Progress(**noted)
         if not earlier.logged:
-            _log_run(warehouse, earlier)
+            _close_run(warehouse, earlier)
         if resume:
             progress.run_number = earlier.run_number + 1
             progress.replaced_table = earlier.replaced_table
@@ -133,26 +149,28 @@ def _source_columns(table: Table) -> StructType:
 
 
 def _stage_months(
-    table: Table, files: list[MonthlyFile], layout: StructType | None
+    table: Table, tag: str, files: list[MonthlyFile], layout: StructType | None
 ) -> Iterator[_StagedMonth]:
     """Write the files: one at a time until one has proved readable, then the rest side by side."""
     waiting = list(files)
     while waiting and layout is None:
         opened = [file.rows.schema for file in waiting if file.error is None]
         candidate = first_layout(opened) if opened else None
-        staged = _stage_month(table, waiting.pop(0), candidate)
+        staged = _stage_month(table, tag, candidate, waiting.pop(0))
         if staged.error is None:
             layout = candidate
         yield staged
-    yield from side_by_side(table.spark, lambda file: _stage_month(table, file, layout), waiting)
+    yield from side_by_side(table.spark, partial(_stage_month, table, tag, layout), waiting)
 
 
-def _stage_month(table: Table, file: MonthlyFile, layout: StructType | None) -> _StagedMonth:
+def _stage_month(
+    table: Table, tag: str, layout: StructType | None, file: MonthlyFile
+) -> _StagedMonth:
     if file.error:
         return _StagedMonth(file.month, error=file.error)
     try:
         rows = add_audit_columns(conform_trips(file.rows, layout), file.month)
-        return _StagedMonth(file.month, table.stage(rows))
+        return _StagedMonth(file.month, table.stage(rows, tag))
     except SPARK_ERRORS as error:
         return _StagedMonth(file.month, error=describe(error))
 
@@ -172,10 +190,18 @@ def _publish_month(table: Table, staged: _StagedMonth, progress: _Progress) -> N
         table.publish(staged.load, replacing_all=True, notes=progress.note | {"deliveries": []})
 
 
-def _log_run(warehouse: Warehouse, progress: _Progress) -> DataFrame:
-    """Log the latest run's months and return the whole load's. The next run logs a killed one."""
+def _close_run(
+    warehouse: Warehouse, progress: _Progress, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Discard a run's leftovers, log its months and return the whole load's.
+
+    A killed run is closed by the next. ``sizes`` are the rows per file month, if already counted.
+    """
     table = warehouse.raw_trips
-    counts = by_file_month(table.read()).count().collect() if progress.replaced_table else []
+    table.discard(progress.tag)
+    counts = []
+    if progress.replaced_table:
+        counts = (by_file_month(table.read()).count() if sizes is None else sizes).collect()
     stored = {str(Month(year, month)): rows for year, month, rows in counts}
     rows = [
         (*Month.parse(month), stored.get(month, 0), progress.error_by_month.get(month), run)

@@ -1,5 +1,6 @@
 """Ready-made runs of the batch jobs on the tables of a data folder, each in a scratch warehouse."""
 
+import threading
 import uuid
 from datetime import datetime
 from functools import reduce
@@ -9,16 +10,34 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.numbers import sum_of_amounts
-from farehouse.operators import dimensions
-from farehouse.operators.profile import by_file_month, pickup_span
+from farehouse.operators import dimensions, fact, history
+from farehouse.operators.profile import by_file_month, by_pickup_month, pickup_span
 from farehouse.period import DEFAULT_PERIOD
-from farehouse.plans import clean_model, dimension_upkeep, exports, load_log, redelivery, screening
-from farehouse.plans.clean_model import LoadOptions
+from farehouse.plans import (
+    clean_model,
+    dimension_upkeep,
+    exports,
+    load_log,
+    publishing,
+    reconciliation,
+    redelivery,
+    screening,
+)
+from farehouse.plans.load_options import LoadOptions
 from farehouse.runtime import local_frame, scratch_path, side_by_side
-from farehouse.sources.datasets import FEED_TO_RAW_NAMES, FEEDS, read_raw_trips, read_table
+from farehouse.sources.datasets import (
+    FEED_TO_RAW_NAMES,
+    FEEDS,
+    read_raw_trips,
+    read_table,
+    read_valid_trips,
+)
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
+# All scratch warehouses publish under the same names in the application's one catalog.
+_catalog_names = threading.Lock()
+
 
 def clean_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the star schema. Returns each month's retention."""
@@ -32,7 +51,7 @@ def clean_model_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_model_deduplicated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema without repeats and with the last day. Returns the retention."""
-    return _retention(spark, data_dir, LoadOptions(deduplicate=True, include_last_day=True))
+    return _retention(spark, data_dir, LoadOptions(deduplicate=True, cut_off=None))
 
 
 def fact_viajes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +160,7 @@ def raw_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact, apply the re-sent files and refresh it. Returns the effect on each month."""
-    warehouse = Warehouse.scratch(spark)
-    raw = _stored(warehouse.raw_trips, read_raw_trips(spark, data_dir))
-    clean_model.load_fact(warehouse, raw, DEFAULT_PERIOD)
+    warehouse = _loaded_warehouse(spark, data_dir)
     before = warehouse.fact.read()
     redelivery.replace_raw_months(warehouse, read_table(spark, data_dir, "resent_trips"))
     reloaded = redelivery.refresh_fact(warehouse)
@@ -169,6 +186,54 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_clean_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate a layer that has only the fact, its dates and some locations. Returns the counts."""
+    warehouse, raw = Warehouse.scratch(spark), read_raw_trips(spark, data_dir)
+    dates = _stored(warehouse.dim_fecha, dimensions.dim_fecha(raw))
+    warehouse.fact.overwrite(fact.fact_viajes(raw, dates))
+    _store_locations(warehouse, data_dir)
+    reports = clean_model.validate_clean_model(warehouse, raw, DEFAULT_PERIOD)
+    orphans = reports["orphans"].select("check_name", "orphans")
+    return reports["table_counts"].union(orphans).toDF("check_name", "filas")
+
+
+def fact_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit a fact whose raw table has since had files sent again. Returns each month's tally."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    redelivery.replace_raw_months(warehouse, read_table(spark, data_dir, "resent_trips"))
+    return reconciliation.reconcile_fact(warehouse, DEFAULT_PERIOD)["reconciliation"]
+
+
+def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, load the re-sent files and publish again. Returns what outside readers count."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    with _catalog_names:
+        publishing.publish_tables(warehouse)
+    redelivery.replace_raw_months(warehouse, read_table(spark, data_dir, "resent_trips"))
+    redelivery.refresh_fact(warehouse)
+    warehouse.expire()
+
+    def counts(table: Table, pickup: str) -> DataFrame:
+        by_name = spark.table(table.name).selectExpr(pickup, "true AS by_name")
+        as_files = spark.read.parquet(publishing.published_folder(table))
+        months = by_pickup_month(by_name.union(as_files.selectExpr(pickup, "false")), pickup).agg(
+            F.expr("count_if(by_name) AS filas_sql"), F.expr("count_if(NOT by_name) AS filas_files")
+        )
+        return months.select(F.lit(table.name).alias("tabla"), "*")
+
+    with _catalog_names:
+        publishing.publish_tables(warehouse)
+        raw_counts = counts(warehouse.raw_trips, schemas.PICKUP)
+        return raw_counts.union(counts(warehouse.fact, "pickup_datetime"))
+
+
+def dim_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of the locations' names. Returns them with the trips of their days."""
+    editions = read_table(spark, data_dir, "zone_editions")
+    versions = dimension_upkeep.add_zone_editions(Warehouse.scratch(spark), editions)
+    return history.trips_per_version(read_valid_trips(spark, data_dir), versions)
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows by the quality rules. Returns the rejected ones with their reasons."""
     rejected = screening.screen_trips(Warehouse.scratch(spark), read_raw_trips(spark, data_dir))
@@ -198,6 +263,13 @@ def _retention(spark: SparkSession, data_dir: str, options: LoadOptions) -> Data
     return clean_model.rebuild_clean_model(Warehouse.scratch(spark), options, raw)["retention"]
 
 
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    raw = _stored(warehouse.raw_trips, read_raw_trips(spark, data_dir))
+    clean_model.load_fact(warehouse, raw, DEFAULT_PERIOD)
+    return warehouse
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     table.overwrite(rows)
     return table.read()

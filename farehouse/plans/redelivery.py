@@ -10,13 +10,14 @@ from farehouse.operators.conform import conform_trips
 from farehouse.operators.dimensions import dim_location
 from farehouse.operators.duplicates import newest_deliveries, rows_of_deliveries
 from farehouse.operators.rules import filter_months
-from farehouse.period import DEFAULT_PERIOD, Month, Period
-from farehouse.plans.clean_model import DEFAULT_OPTIONS, LoadOptions, load_fact
+from farehouse.period import Month
+from farehouse.plans.clean_model import load_fact
 from farehouse.plans.dimension_upkeep import insert_missing
 from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.plans.load_log import append_load_log, run_time
+from farehouse.plans.load_options import LoadOptions, options_for_load, stored_options
 from farehouse.runtime import local_frame
-from farehouse.schemas import BIGINT, DIM_LOCATION, INT, PICKUP, WALL_CLOCK, schema
+from farehouse.schemas import BIGINT, INT, PICKUP, WALL_CLOCK, schema
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
@@ -39,15 +40,12 @@ def applied_deliveries(warehouse: Warehouse) -> DataFrame:
 
 
 def replace_raw_months(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    period: Period = DEFAULT_PERIOD,
-    run_at: datetime | None = None,
+    warehouse: Warehouse, deliveries: DataFrame, run_at: datetime | None = None
 ) -> list[Month]:
     """Let each file month's newest delivery replace or add that month. Returns those months.
 
     The table remembers which delivery a month holds, so one that is not newer changes nothing,
-    whenever it comes. It also notes the period's pickup months that gain or lose a row, for
+    whenever it comes. It also notes the fact's pickup months that gain or lose a row, for
     :func:`refresh_fact` to find even if this process goes no further.
     """
     table = warehouse.raw_trips
@@ -66,6 +64,7 @@ def replace_raw_months(
     chosen = local_frame(warehouse.spark, due.values(), newest.schema)
     rows = rows_of_deliveries(deliveries, F.broadcast(chosen))
     load = table.stage(conform_trips(rows, table.schema()))
+    period = stored_options(warehouse).rules.period
     moved = filter_months(table.read(due).union(load.read()), period)
     touched = {f"{day:%Y-%m}" for (day,) in moved.select(month_start(PICKUP)).distinct().collect()}
     applied |= {month: row.delivered_at for month, row in due.items()}
@@ -79,12 +78,15 @@ def replace_raw_months(
     return sorted(due)
 
 
-def refresh_fact(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> list[Month]:
-    """Reload the fact months that re-sent files have touched, and only those. Returns them."""
-    table = warehouse.raw_trips
+def refresh_fact(warehouse: Warehouse, options: LoadOptions | None = None) -> list[Month]:
+    """Reload the fact months that re-sent files have touched, and only those. Returns them.
+
+    They are loaded the way the fact was built. Other ``options`` are refused.
+    """
+    warehouse.finish_rebuild()
+    table, options = warehouse.raw_trips, options_for_load(warehouse, options)
     stale = [Month.parse(label) for label in table.notes().get("stale_months", [])]
     reloaded = [month for month in stale if month in options.rules.period]
-    warehouse.dim_location.create(DIM_LOCATION)
     resent_rows = table.read(held_deliveries(table))
     insert_missing(warehouse.dim_location, dim_location(resent_rows), ["location_id"])
     load_fact(warehouse, stored_raw_trips(warehouse), reloaded, options)

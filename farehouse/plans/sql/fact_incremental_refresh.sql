@@ -1,34 +1,11 @@
-WITH replaced AS (
-    FROM raw ANTI JOIN resent USING (_anio, _mes) UNION ALL BY NAME FROM newest_resent
-),
-moved AS (
+WITH moved AS (
     SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS periodo
     FROM (FROM raw SEMI JOIN resent USING (_anio, _mes) UNION ALL BY NAME FROM newest_resent)
 ),
 rebuilt AS (
-    SELECT
-        strftime(tpep_pickup_datetime, '%Y-%m') AS periodo,
-        count(*) AS trips,
-        sum(try_cast(total_amount::VARCHAR AS DECIMAL(8, 2))) AS billed
-    FROM replaced
-    WHERE epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) BETWEEN 6e7 AND 1.8e10
-        AND trip_distance BETWEEN 0.1 AND 200
-        AND fare_amount BETWEEN 1 AND 1000
-        AND passenger_count BETWEEN 1 AND 8
-        AND total_amount > 0
-        AND pulocationid IS NOT NULL
-        AND dolocationid IS NOT NULL
-        AND tpep_pickup_datetime::DATE IN (
-            SELECT tpep_pickup_datetime::DATE FROM replaced
-            WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2024-12-31'
-        )
+    SELECT periodo, count(*) AS trips, sum(total_amount::VARCHAR::DECIMAL(8, 2)) AS billed
+    FROM rebuilt_fact
     GROUP BY ALL
-    HAVING max(greatest(
-            abs(extra), abs(mta_tax), abs(tip_amount), abs(tolls_amount), abs(airport_fee),
-            abs(improvement_surcharge), abs(congestion_surcharge), abs(total_amount)
-        )) < 999999.995
-        AND max(greatest(vendorid, payment_type, ratecodeid, 0)) < 2147483647.5
-        AND min(least(vendorid, payment_type, ratecodeid, 0)) >= -2147483648.5
 )
 SELECT
     periodo,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farehouse.functions.labels import quoted
+from farehouse.runtime import broadcast_if_small
 from farehouse.sources.files import replacing_writer
 
 _DIALECT = {
@@ -21,6 +22,7 @@ _EXPORT = _DIALECT | {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:s
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 # The next field of a sound line and its comma, capturing what lies inside any quotes.
 _CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(\d++\.?\d*+|\.\d++) *+\z"
 
@@ -33,20 +35,49 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_records(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
-    required: str,
+    columns: T.StructType,
+    key: T.StructField | None = None,
     line_separator: str | None = None,
 ) -> DataFrame:
-    """The sound records of untidy CSV files, one per line, with fields in the schema's order.
+    """Some columns of the sound records of untidy CSV files, found by each file's own header.
 
-    See :func:`parse_csv_lines` for what counts as a record. Files split at any line, so a single
-    large one is still read in parallel.
+    The header is a file's first line that is not blank. Order, case, padding and further columns
+    do not matter. This call raises, and names the column, if a header lacks one or has it twice.
+
+    A record is a line with as many fields as its header, and with a value for the numeric ``key``
+    if the header has that. See :func:`parse_csv_lines` for the values. A header may recur, but
+    reading fails if it does so in another order. Files split at any line, so a single large one is
+    still read in parallel.
     """
-    return parse_csv_lines(spark.read.text(path, lineSep=line_separator), schema, required)
+    lines = spark.read.text(path, lineSep=line_separator).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
+    )
+    wanted = [*columns, *([key] if key else [])]
+    headers = broadcast_if_small(_headers(lines, [field.name for field in wanted]))
+    _require_columns(headers, columns.names, path)
+    values = [_value(f"get(fields, places[{n}])", each.dataType) for n, each in enumerate(wanted)]
+    has_key, is_keyed = ("false", "false")
+    if key:
+        has_key, is_keyed = f"{values[-1]} IS NOT NULL", f"places[{len(columns)}] >= 0"
+    names = _as_names("fields")
+    complaint = "'every header in ' || file || ' must be in the order ' || array_join(header, ',')"
+    is_record = f"""CASE
+        WHEN size(fields) != size(header) THEN false
+        WHEN {has_key} THEN true
+        WHEN {names} = header THEN false
+        WHEN sort_array({names}) = sort_array(header) THEN raise_error({complaint})
+        ELSE NOT {is_keyed}
+    END"""
+    return (
+        _with_fields(lines, "line")
+        .join(headers, "file")
+        .where(is_record)
+        .selectExpr(*(f"{value} AS {quoted(name)}" for name, value in zip(columns.names, values)))
+    )
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType, required: str) -> DataFrame:
-    """Turn a frame of one text column into typed records.
+    """Turn a frame of one text column, whose fields are in the schema's order, into typed records.
 
     A record has exactly the schema's number of fields, each free of quotes or wholly quoted, and
     a value in the numeric column ``required``. That skips headers wherever they recur, and the
@@ -54,29 +85,60 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, required: str) -> Da
     fields, and numbers that are not written plainly, are null. A header that has the schema's
     names in another order is an error.
     """
-    line = quoted(lines.columns[0])
-    record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z"
-    # As a generator, the split runs once per line rather than again inside the next filter.
-    split = f"explode(array(regexp_extract_all({line} || ',', r'{_CONTENT}'))) AS fields"
     values = {
         field.name: _value(f"get(fields, {place})", field.dataType)
         for place, field in enumerate(schema)
     }
-    is_record = F.when(F.expr(f"{values[required]} IS NOT NULL"), True)
+    names, header = F.expr(_as_names("fields")), [name.lower() for name in schema.names]
+    reordered = (F.sort_array(names) == F.lit(sorted(header))) & (names != F.lit(header))
+    is_record = (
+        F.when(F.size("fields") != len(schema), False)
+        .when(F.expr(f"{values[required]} IS NOT NULL"), True)
+        .when(reordered, F.raise_error(f"the header must be in the order {','.join(schema.names)}"))
+    )
     return (
-        lines.where(f"{line} RLIKE r'{record}'")
-        .selectExpr(split)
-        .where(is_record.otherwise(_refuse_reordered_header(schema.names)))
+        _with_fields(lines.toDF("line"), "line")
+        .where(is_record)
         .selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
     )
 
 
-def _refuse_reordered_header(names: list[str]) -> Column:
-    """False for any line, except that it raises on a header under which fields would be misread."""
-    fields = F.col("fields")
-    reordered = (F.sort_array(fields) == F.lit(sorted(names))) & (fields != F.lit(names))
-    complaint = F.raise_error(f"the header must be in the order {','.join(names)}")
-    return F.when(reordered, complaint).otherwise(False)
+def _with_fields(lines: DataFrame, line: str) -> DataFrame:
+    """The well-quoted lines, with their ``fields``."""
+    # As a generator, the split runs once per line rather than again inside the next filter.
+    split = f"explode(array({_split(line)})) AS fields"
+    return lines.where(f"{line} RLIKE r'{_LINE}'").selectExpr("*", split)
+
+
+def _split(line: str) -> str:
+    return f"regexp_extract_all({line} || ',', r'{_CONTENT}')"
+
+
+def _as_names(fields: str) -> str:
+    return f"transform({fields}, field -> lower(trim(field)))"
+
+
+def _headers(lines: DataFrame, wanted: list[str]) -> DataFrame:
+    """Each file's ``header``, and the ``places`` in it of the wanted names, -1 where absent."""
+    numbered = lines.where("block = 0 AND trim(line) != ''").selectExpr(
+        "file", "struct(monotonically_increasing_id() AS number, line) AS numbered"
+    )
+    first = numbered.groupBy("file").agg(F.expr("min(numbered).line AS line"))
+    names = (name.strip().lower() for name in wanted)
+    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
+    headers = first.selectExpr("file", f"{_as_names(_split('line'))} AS header")
+    return headers.withColumn("places", places)
+
+
+def _require_columns(headers: DataFrame, names: list[str], path: str) -> None:
+    def fault(name: str) -> Column:
+        times = F.size("header") - F.size(F.array_remove("header", name.strip().lower()))
+        what = F.when(times == 0, " lacks").when(times > 1, " repeats")
+        return F.concat(F.lit("the header of "), "file", what, F.lit(f" the column {name}"))
+
+    files, complaint = headers.agg(F.count("*"), F.min(F.coalesce(*map(fault, names)))).first()
+    if complaint or not files:
+        raise ValueError(complaint or f"there is no CSV header in {path}")
 
 
 def _value(content: str, kind: T.DataType) -> str:

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from farehouse.sources.folders import Folder
 
+_PARTITIONS_GATHERED = 32
+
 
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000
@@ -18,13 +20,13 @@ def stream_files(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def in_even_files(rows: DataFrame, partition_by: Sequence[str], salts: int = 1) -> DataFrame:
-    """Shuffle rows for a partitioned write: scattered ones are gathered, big partitions split.
+def in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle scattered rows together for a partitioned write.
 
-    Adaptive execution splits by size. Rows that may repeat compress too well to look big, so
-    ``salts`` spreads them further, by their input partition, which a retried task sees again.
+    A shuffle key gathers from a fixed number of input partitions, which a retried task sees again.
+    No key therefore grows with the data, even if one month has all of it.
     """
-    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    salted = rows.selectExpr("*", f"spark_partition_id() div {_PARTITIONS_GATHERED} AS _salt")
     return salted.hint("rebalance", *map(F.col, [*partition_by, "_salt"])).drop("_salt")
 
 

@@ -4,6 +4,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Where a folder keeps what earlier runs made and nothing uses any more.
+RETIRED = "_retired"
+
+_THIS_RUN = uuid.uuid4().hex[:16]
+
+
+def new_name() -> str:
+    """A name that nothing has yet, by which this process knows what it has made itself."""
+    return _THIS_RUN + uuid.uuid4().hex[:16]
+
 
 class Folder:
     """A folder, seen through the session's Hadoop settings. Names are relative to it."""
@@ -56,6 +66,10 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return sorted(self._names(matches, pattern.count("/") + 1))
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a glob."""
+        return [entry.getLen() for entry in self._files.globStatus(self._at(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -77,6 +91,24 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(self.child(name))
 
+    def move(self, name: str, to: str) -> None:
+        """Give a file or folder another name, which must be free."""
+        target = self._at(to)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise OSError(f"could not move {self.child(name)} to {self.child(to)}")
+
+    def retire(self, name: str, made_as: str | None = None) -> None:
+        """Take a file or folder out of use.
+
+        It is deleted only if this process made it, which a :func:`new_name` within its name, or
+        the one it was ``made_as``, proves. Anything else is kept, under ``RETIRED``.
+        """
+        if _THIS_RUN in (name if made_as is None else made_as):
+            self._files.delete(self._at(name), True)
+        else:
+            self.move(name, f"{RETIRED}/{name}.{uuid.uuid4().hex[:8]}")
+
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 

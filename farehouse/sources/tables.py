@@ -8,12 +8,11 @@ JSON version that lists the folders to read::
     clean/fact_viajes/_versions/0000000007.json
 
 A version also carries notes, such as the months a load has finished or the last batch a stream
-has applied, which thus become durable in the same step as the rows. Nothing is ever deleted, so
-running readers keep working. A table takes one writer at a time.
+has applied, which thus become durable in the same step as the rows. Replaced rows stay until
+:meth:`Table.expire`, so running readers keep working. A table takes one writer at a time.
 """
 
 import json
-import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -23,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.runtime import local_frame
-from farehouse.sources.files import in_even_files
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import Folder, new_name
 
 # A partition is named by its values joined with slashes: "2024-01" or "2024/1". Arguments may
 # also be tuples of values. A table without partition columns has the single partition "".
@@ -37,6 +35,11 @@ def _names(partitions: Iterable[Partition]) -> set[str]:
     return {each if isinstance(each, str) else "/".join(map(str, each)) for each in partitions}
 
 
+def _folders_of(version: dict, partitions: Iterable[Partition] | None = None) -> list[str]:
+    wanted = version["folders"] if partitions is None else sorted(_names(partitions))
+    return [folder for name in wanted for folder in version["folders"].get(name, [])]
+
+
 @dataclass(frozen=True)
 class Load:
     """Staged rows, which readers of the table do not see yet."""
@@ -59,6 +62,11 @@ class Load:
     def read(self) -> DataFrame:
         return _scan(self.table, self.folders.values(), self.schema)
 
+    def discard(self) -> None:
+        """Delete these rows instead of publishing them."""
+        for folder in self.folders.values():
+            self.table.root.retire(folder)
+
 
 class Table:
     """The table ``layer.name`` under a root folder. It need not exist yet.
@@ -91,10 +99,9 @@ class Table:
     def partitions(self) -> set[str]:
         return set(self._version()["folders"])
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for tools that read them directly."""
-        published = self._version()["folders"].values()
-        return [self.root.child(folder) for folders in published for folder in folders]
+    def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        """The Parquet folders that make up the table, or some of its partitions, now."""
+        return [self.root.child(folder) for folder in _folders_of(self._version(), partitions)]
 
     def written_folders(self) -> list[str]:
         """All folders ever staged under this name, published or not."""
@@ -104,13 +111,11 @@ class Table:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later changes do not show."""
         version = self._version()
-        wanted = version["folders"] if partitions is None else sorted(_names(partitions))
-        folders = [folder for name in wanted for folder in version["folders"].get(name, [])]
-        return _scan(self, folders, self._schema(version))
+        return _scan(self, _folders_of(version, partitions), self._schema(version))
 
-    def stage(self, frame: DataFrame) -> Load:
-        """Write rows without showing them."""
-        home = f"{self._home}/{_LOAD}=l{uuid.uuid4().hex}"
+    def stage(self, frame: DataFrame, tag: str = "") -> Load:
+        """Write rows without showing them. ``tag`` begins the name of their folder."""
+        home = f"{self._home}/{_LOAD}=l{tag}{new_name()}"
         frame.write.partitionBy(self.partition_by).parquet(self.root.child(home))
         written = self.root.find(self._pattern(home))
         return Load(self, frame.schema, {self._partition_of(folder): folder for folder in written})
@@ -147,12 +152,22 @@ class Table:
     def append(self, frame: DataFrame, notes: dict | None = None) -> None:
         self.publish(self.stage(frame), notes=notes)
 
-    def compact(self) -> None:
-        """Rewrite, into files of even size, the partitions that appends have left in pieces."""
-        scattered = [name for name, folders in self._version()["folders"].items() if folders[1:]]
-        if scattered:
-            rows = in_even_files(self.read(scattered), self.partition_by)
-            self.publish(self.stage(rows), replacing=scattered)
+    def expire(self, keep_versions: int = 1) -> None:
+        """Retire all but the newest versions, and every staged folder that those do not list.
+
+        With one version left, the table's own folder reads correctly as plain Parquet. Readers of
+        older versions must have finished. Adopted folders are never touched.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version cannot be expired")
+        files = self._version_files()
+        self._retire_unlisted(map(self._read_version, files[-keep_versions:]), tag="")
+        for file in files[:-keep_versions]:
+            self.root.retire(file, self._read_version(file).get("name", ""))
+
+    def discard(self, tag: str) -> None:
+        """Retire what was staged under a tag, in whole or in part, and is not published."""
+        self._retire_unlisted([self._version()], tag)
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Create the table from a Parquet dataset with its partition columns, where that lies."""
@@ -168,17 +183,31 @@ class Table:
     def _empty(self, schema: StructType) -> dict:
         return {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": {}}
 
+    def _version_files(self) -> list[str]:
+        return self.root.find(f"{self._home}/_versions/*.json")
+
+    def _read_version(self, file: str) -> dict:
+        return json.loads(self.root.read_text(file))
+
     def _version(self) -> dict:
-        versions = self.root.find(f"{self._home}/_versions/*.json")
-        if not versions:
-            return {"number": 0, "schema": None, "partition_by": [], "folders": {}, "notes": {}}
-        return json.loads(self.root.read_text(versions[-1]))
+        if files := self._version_files():
+            return self._read_version(files[-1])
+        return {"number": 0, "schema": None, "partition_by": [], "folders": {}, "notes": {}}
 
     def _commit(self, version: dict) -> None:
         number = version["number"] + 1
-        text = json.dumps(version | {"number": number})
+        text = json.dumps(version | {"number": number, "name": new_name()})
         self.root.add_text(f"{self._home}/_versions/{number:010d}.json", text)
 
+    def _retire_unlisted(self, versions: Iterable[dict], tag: str) -> None:
+        listed = {folder for version in versions for folder in _folders_of(version)}
+        loads = f"{self._home}/{_LOAD}=l{tag}*"
+        in_use = {"/".join(folder.split("/")[: loads.count("/") + 1]) for folder in listed}
+        for load in set(self.root.find(loads)) - in_use:
+            self.root.retire(load)
+        for folder in set(self.root.find(self._pattern(loads))) - listed - in_use:
+            self.root.retire(folder)
+
     def _schema(self, version: dict) -> StructType:
         if version["schema"] is None:
             raise LookupError(f"there is no table {self.name} in {self.root.path}")

@@ -11,17 +11,23 @@ from pyspark.sql.types import StructType
 from farehouse.functions.labels import quoted
 from farehouse.runtime import scratch_path, side_by_side
 from farehouse.schemas import FILE_MONTH
-from farehouse.sources.folders import Folder
-from farehouse.sources.tables import Table
+from farehouse.sources.folders import RETIRED, Folder
+from farehouse.sources.tables import Load, Table
 
 RAW_TRIPS = "raw.viajes_taxi_amarillo"
 LOAD_LOG = "raw.log_carga"
 FACT = "clean.fact_viajes"
 BY_PICKUP_MONTH = ("periodo",)
+PUBLISHED = "published"
 
 _PARTITION_COLUMNS = {RAW_TRIPS: FILE_MONTH, FACT: BY_PICKUP_MONTH}
 
 
+def published_name(table: Table) -> str:
+    """Where within its warehouse a table's plain copy lies, if it has one."""
+    return f"{PUBLISHED}/{table.name.replace('.', '/')}"
+
+
 class Warehouse:
     """The tables under ``location``, which may be any path or URI that Spark can write to."""
 
@@ -86,6 +92,24 @@ class Warehouse:
         self.raw_trips.adopt(table["location"], self.spark.table(source).schema)
         self.spark.sql("DROP TABLE IDENTIFIER(?)", [source])
 
+    def replace_star(self, dimensions: Sequence[Load], fact: Load, notes: dict) -> None:
+        """Put staged dimensions and a staged fact in place of the stored ones.
+
+        Keys may be numbered anew, so the old fact must never be seen with the new dimensions. It
+        is emptied first, in the same step that records all the loads for :meth:`finish_rebuild`.
+        """
+        loads = [*dimensions, fact]
+        staged = [[load.table.name, load.schema.jsonValue(), load.folders] for load in loads]
+        self.fact.publish(replacing=self.fact.partitions(), notes=notes | {"rebuild": staged})
+        self.finish_rebuild()
+
+    def finish_rebuild(self) -> None:
+        """Publish the star that a rebuild has recorded, if it died before it had done so itself."""
+        for name, schema, folders in self.fact.notes().get("rebuild") or []:
+            table = self.table(name)
+            load = Load(table, StructType.fromJson(schema), folders)
+            table.publish(load, replacing_all=True, notes={"rebuild": None} if name == FACT else {})
+
     def save_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Run short reports side by side, each into one sorted file of the ``reports`` layer."""
 
@@ -100,36 +124,56 @@ class Warehouse:
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which tables go by their names, such as ``clean.fact_viajes``.
 
-        The tables that it mentions become views of those names in the session's catalog.
+        The tables that it mentions become views of those names in the session's catalog. The view
+        of a published table is then pointed back at its copy, which follows later loads.
         """
+        mentioned = [
+            table for table in self.tables() if table.name.partition(".")[2].lower() in query.lower()
+        ]
+        for table in mentioned:
+            self._define_view(table, _current_loads(table))
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.define_views_of_copies(mentioned)
+
+    def define_views_of_copies(self, tables: Sequence[Table]) -> None:
+        """Let the names of those tables that are published stand for their plain copies."""
+        for table in tables:
+            if self.root.find(copy := published_name(table)):
+                self._define_view(table, [f"parquet.{quoted(self.root.uri(copy))}"])
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """:meth:`Table.expire` for every table. No job may be writing meanwhile."""
+        self.finish_rebuild()
         for table in self.tables():
-            layer, name = table.name.split(".")
-            if name.lower() in query.lower():
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
-                view = f"{quoted(layer)}.{quoted(name)}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_text(table)}")
-        return self.spark.sql(query)
+            table.expire(keep_versions)
 
     def unused_folders(self) -> list[str]:
-        """Replaced or never published folders. They may be expired while no job is running."""
+        """Replaced, never published or retired folders. They may go while no job is running."""
+        pending = self.fact.notes().get("rebuild") or []
+        needed = {self.root.child(path) for *_, folders in pending for path in folders.values()}
         unused = (set(table.written_folders()) - set(table.folders()) for table in self.tables())
-        return sorted(set().union(*unused))
+        return sorted(set(map(self.root.child, self.root.find(RETIRED))).union(*unused) - needed)
+
+    def _define_view(self, table: Table, sources: Sequence[str]) -> None:
+        """Give a table's name in the catalog to its typed columns, read from some FROM clauses."""
+        layer, name = map(quoted, table.name.split("."))
+        columns = [(quoted(field.name), field.dataType.simpleString()) for field in table.schema()]
+        typed = ", ".join(f"cast({column} AS {kind}) AS {column}" for column, kind in columns)
+        nothing = f"(SELECT {', '.join(f'NULL AS {column}' for column, _ in columns)}) WHERE false"
+        text = " UNION ALL ".join(f"SELECT {typed} FROM {each}" for each in sources or [nothing])
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {text}")
 
 
-def _view_text(table: Table) -> str:
-    """A query over the table's published folders, in which partition filters still prune."""
-    columns = [(quoted(field.name), field.dataType.simpleString()) for field in table.schema()]
-    depth = len(table.partition_by)
+def _current_loads(table: Table) -> list[str]:
+    """A FROM clause for each load with rows in the table, in which partition filters still prune."""
     tests_by_load = defaultdict(list)
     for folder in table.folders():
-        load, *steps = folder.rsplit("/", depth)
+        load, *steps = folder.rsplit("/", len(table.partition_by))
         tests = ["string({}) = '{}'".format(*step.split("=")) for step in steps]
         tests_by_load[load].append(" AND ".join(tests) or "true")
-    if not tests_by_load:
-        nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns)
-        return f"SELECT {nulls} WHERE false"
-    typed = ", ".join(f"cast({name} AS {kind}) AS {name}" for name, kind in columns)
-    return " UNION ALL ".join(
-        f"SELECT {typed} FROM parquet.{quoted(load)} WHERE {' OR '.join(tests)}"
-        for load, tests in tests_by_load.items()
-    )
+    return [
+        f"parquet.{quoted(load)} WHERE {' OR '.join(tests)}" for load, tests in tests_by_load.items()
+    ]

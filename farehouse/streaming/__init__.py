@@ -3,6 +3,6 @@
 Trips arrive weeks or months late and must still count, so no watermark could ever release state,
 and a state store would just be a second, ever-growing copy of the output. The output table is
 therefore the state: each batch is reduced with a pre-aggregating batch plan and merged into only
-the months that it touches. Each function starts a query and returns it; see
+the days that it touches. Each function starts a query and returns it; see
 :func:`farehouse.streaming.batches.start_stream` for when it stops.
 """

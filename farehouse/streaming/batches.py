@@ -1,6 +1,6 @@
 """Applying each batch of a stream to warehouse tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.functions.labels import month_label
 from farehouse.schemas import DATE, TEXT, schema, types_of
 from farehouse.sources.files import in_even_files
-from farehouse.sources.tables import Load, Table
+from farehouse.sources.tables import Load, Partition, Table
 from farehouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
 
 NO_MONTH = "none"
+# A reader of a streamed table has this many batches to finish before replaced files may go.
+KEPT_VERSIONS = 10
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,22 @@ class Batch:
     checkpoint_id: str
     number: int
 
-    @property
-    def receipt(self) -> dict[str, list]:
-        """The note to publish together with this batch's changes to a table."""
-        return {f"stream:{self.stream}": [self.checkpoint_id, self.number]}
+    def publish(
+        self,
+        table: Table,
+        *loads: Load,
+        replacing: Iterable[Partition] = (),
+        notes: dict | None = None,
+    ) -> None:
+        """Publish this batch's changes to a table together with a receipt for them.
+
+        Old versions are expired now and then, so neither the table's size on disk nor the cost of
+        finding its newest version grows with the number of batches.
+        """
+        receipt = {f"stream:{self.stream}": [self.checkpoint_id, self.number]}
+        table.publish(*loads, replacing=replacing, notes=receipt | (notes or {}))
+        if (self.number + 1) % KEPT_VERSIONS == 0:
+            table.expire(KEPT_VERSIONS)
 
     def is_new_to(self, table: Table) -> bool:
         """Whether the table lacks this batch. Numbers from another checkpoint cannot tell."""
@@ -65,6 +79,19 @@ def start_stream(
     )
 
 
+def daily_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:
+    """A table with a frame's columns, partitioned by the day ``fecha``, created if absent."""
+    table = warehouse.table(name, ["fecha"])
+    table.create(schema(**types_of(columns.schema), fecha=DATE))
+    return table
+
+
+def stage_by_day(table: Table, totals: DataFrame, time: str) -> Load:
+    """Stage totals as one file for each day. Locations and the clock bound a day's rows."""
+    tasks = totals.sparkSession.sparkContext.defaultParallelism
+    return table.stage(totals.withColumn("fecha", F.to_date(time)).repartition(tasks, "fecha"))
+
+
 def monthly_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:
     """A table with a frame's columns and the two of :func:`stage_by_month`, created if absent."""
     table = warehouse.table(name, BY_PICKUP_MONTH)
@@ -72,14 +99,14 @@ def monthly_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:
     return table
 
 
-def stage_by_month(table: Table, rows: DataFrame, time: str, salts: int = 1) -> Load:
+def stage_by_month(table: Table, rows: DataFrame, time: str) -> Load:
     """Stage rows in files of even size, under the month ``periodo`` of one of their times.
 
     They are ordered by its day ``fecha``, so that a scan for a few days can skip the others.
     """
     month = F.coalesce(month_label(time), F.lit(NO_MONTH))
     labelled = rows.withColumns({"fecha": F.to_date(time), "periodo": month})
-    balanced = in_even_files(labelled, BY_PICKUP_MONTH, salts)
+    balanced = in_even_files(labelled, BY_PICKUP_MONTH)
     return table.stage(balanced.sortWithinPartitions("periodo", "fecha"))
 
 
@@ -100,6 +127,6 @@ def stored_on_same_days(table: Table, *loads: Load) -> DataFrame:
     if not months:
         return stored
     staged = reduce(DataFrame.union, (load.only(months).read() for load in loads))
-    days = {day for (day,) in staged.select("fecha").distinct().collect()}
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None})) or "NULL"
-    return stored.where(f"fecha IN ({listed}) OR fecha IS NULL")
+    # At most one row for each day of the calendar.
+    days = F.broadcast(staged.selectExpr("fecha AS day").distinct())
+    return stored.join(days, F.expr("fecha <=> day"), "left_semi")

@@ -59,7 +59,7 @@ def ingest_arrivals(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
-            table.append(batch.rows, batch.receipt)
+            batch.publish(table, table.stage(batch.rows))
 
     return start_stream(warehouse, "raw_ingestion", rows, apply, every)
 
@@ -81,8 +81,7 @@ def screen_arrivals(
             table = tables[name]
             if batch.is_new_to(table):
                 side = sides[name](batch.rows, rules)
-                load = stage_by_month(table, side, schemas.PICKUP, salts=4)
-                table.publish(load, notes=batch.receipt)
+                batch.publish(table, stage_by_month(table, side, schemas.PICKUP))
 
         list(side_by_side(warehouse.spark, store, tables))
 
@@ -98,8 +97,7 @@ def store_distinct_trips(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
-            unseen = stage_unseen(table, batch.rows.distinct(), schemas.PICKUP)
-            table.publish(*unseen, notes=batch.receipt)
+            batch.publish(table, *stage_unseen(table, batch.rows.distinct(), schemas.PICKUP))
 
     return start_stream(warehouse, "distinct_trips", rows, apply, every)
 
@@ -131,8 +129,7 @@ def keep_latest_deliveries(
                 held[month] = delivery.delivered_at
         one_per_month = F.broadcast(local_frame(warehouse.spark, wanted, newest.schema))
         rows = rows_of_deliveries(batch.rows, one_per_month)
-        notes = batch.receipt | deliveries_note(held)
-        table.publish(table.stage(rows), replacing=superseded, notes=notes)
+        batch.publish(table, table.stage(rows), replacing=superseded, notes=deliveries_note(held))
 
     rows = align_to_schema(deliveries, schemas.DELIVERY)
     return start_stream(warehouse, "latest_deliveries", rows, apply, every)
@@ -145,6 +142,7 @@ def track_locations(
 
     Top-ups and upserts keep these columns. After a rebuild of the clean layer they start anew.
     """
+    warehouse.finish_rebuild()
     table = warehouse.dim_location
     table.create(LOCATION_ACTIVITY)
     if table.schema().names != LOCATION_ACTIVITY.names:
@@ -177,6 +175,6 @@ def track_locations(
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
         )
-        table.overwrite(merged, batch.receipt)
+        batch.publish(table, table.stage(merged), replacing=table.partitions())
 
     return start_stream(warehouse, "locations", raw, apply, every)

@@ -11,15 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.analytics.revenue import UNKNOWN_BOROUGH
 from farehouse.audits.records import BILLED_TRIP, billing_entries
 from farehouse.functions.numbers import cents, dollars
-from farehouse.functions.times import HOUR, MINUTE, in_micros, slot_start, time_slot
+from farehouse.functions.times import HOUR, MINUTE, epoch_micros, in_micros, slot_start, time_slot
 from farehouse.operators.conform import align_to_schema
 from farehouse.operators.rules import DEFAULT_RULES, QualityRules, valid_trips
 from farehouse.operators.spans import link_spans, slot_spans
-from farehouse.runtime import broadcast_if_small, local_frame
+from farehouse.runtime import broadcast_if_small, local_frame, materialize
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.batches import (
     Batch,
+    daily_table,
     monthly_table,
+    stage_by_day,
     stage_by_month,
     stage_unseen,
     start_stream,
@@ -37,6 +39,9 @@ _SALTS = 16
 _SPAN = ("location_id", "first", "last", "events")
 _SPELL = ("location_id", "first_pickup", "last_pickup", "trips")
 
+# For each day of the period, the first and last microsecond of the spells that begin on it.
+Extents = dict[str, list[int]]
+
 
 def track_hourly_flow(
     warehouse: Warehouse,
@@ -106,7 +111,9 @@ def track_busy_spells(
 ) -> StreamingQuery:
     """Keep each location's runs of valid pickups that are at most ``gap`` apart.
 
-    A late trip may join two stored spells, which then give way to one.
+    A late trip may join two stored spells, which then give way to one. Spells are stored under the
+    day on which they begin, and the table notes how far each day's spells extend, so a batch reads
+    and rewrites only the days that it reaches.
     """
     keys = ["location_id"]
 
@@ -115,17 +122,21 @@ def track_busy_spells(
         slots = slot_spans(pickups, keys, "pickup_datetime", gap)
         return link_spans(slots, keys, gap).toDF(*_SPELL)
 
-    table = monthly_table(warehouse, BUSY_SPELLS, spells(_no_rows(raw)))
+    table = daily_table(warehouse, BUSY_SPELLS, spells(_no_rows(raw)))
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        load = stage_by_month(table, spells(batch.rows), "first_pickup")
-        touched = _months_in_reach(table.read(), load.read(), gap) if table.partitions() else []
+        arrived, extents = materialize(spells(batch.rows)), table.notes().get("extents", {})
+        changed = _extents(arrived)
+        touched = _days_in_reach(extents, changed, in_micros(gap))
         if touched:
-            spans = table.read(touched).union(load.read()).select(*_SPELL).toDF(*_SPAN)
-            load = stage_by_month(table, link_spans(spans, keys, gap).toDF(*_SPELL), "first_pickup")
-        table.publish(load, replacing=touched, notes=batch.receipt)
+            spans = table.read(touched).select(*_SPELL).union(arrived).toDF(*_SPAN)
+            arrived = materialize(link_spans(spans, keys, gap).toDF(*_SPELL))
+            changed = _extents(arrived)
+        extents = {day: extents[day] for day in extents.keys() - touched} | changed
+        load = stage_by_day(table, arrived, "first_pickup")
+        batch.publish(table, load, replacing=touched, notes={"extents": extents})
 
     return start_stream(warehouse, BUSY_SPELLS, raw, apply, every)
 
@@ -151,9 +162,8 @@ def raise_reversal_alerts(
         if batch.is_new_to(alerts):
             new = reduce(DataFrame.union, (load.read() for load in unseen))
             old = stored_on_same_days(entries, *unseen)
-            load = stage_by_month(alerts, _new_reversals(old, new), time)
-            alerts.publish(load, notes=batch.receipt)
-        entries.publish(*unseen, notes=batch.receipt)
+            batch.publish(alerts, stage_by_month(alerts, _new_reversals(old, new), time))
+        batch.publish(entries, *unseen)
 
     return start_stream(warehouse, REVERSAL_ALERTS, raw, apply, every)
 
@@ -174,30 +184,33 @@ def _keep_totals(
     time = keys[-1]
     blank = totals(_no_rows(raw))
     sums = [F.expr(f"sum({column}) AS {column}") for column in blank.columns if column not in keys]
-    table = monthly_table(warehouse, name, blank)
+    table = daily_table(warehouse, name, blank)
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        arrived = stage_by_month(table, totals(batch.rows), time)
-        known = arrived.partitions & table.partitions()
-        loads = [arrived.without(known)]
-        if known:
-            merged = table.read(known).union(arrived.only(known).read()).groupBy(*keys).agg(*sums)
-            loads.append(stage_by_month(table, align_to_schema(merged, blank.schema), time))
-        table.publish(*loads, replacing=known, notes=batch.receipt)
+        arrived = materialize(totals(batch.rows))
+        # Totals come from valid trips, so there is about one row for each day of the period.
+        days = [day for (day,) in arrived.selectExpr(f"string(date({time}))").distinct().collect()]
+        merged = table.read(days).drop("fecha").union(arrived).groupBy(*keys).agg(*sums)
+        load = stage_by_day(table, align_to_schema(merged, blank.schema), time)
+        batch.publish(table, load, replacing=days)
 
     return start_stream(warehouse, name, raw, apply, every)
 
 
-def _months_in_reach(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> list[str]:
-    """The partitions with a stored spell that runs in, or up to, a month of an arrived spell."""
-    slack = f"INTERVAL {in_micros(gap)} MICROSECONDS"
-    months = "explode(sequence(trunc(date({}), 'month'), date({}), INTERVAL 1 MONTH)) AS month"
-    reached = arrived.selectExpr(months.format(f"first_pickup - {slack}", f"last_pickup + {slack}"))
-    covered = stored.selectExpr("periodo", months.format("first_pickup", "last_pickup"))
-    touched = covered.distinct().join(reached.distinct(), "month", "left_semi")
-    return sorted({row.periodo for row in touched.collect()})
+def _extents(spells: DataFrame) -> Extents:
+    days = spells.groupBy(F.expr("string(date(first_pickup))"))
+    ends = days.agg(F.min(epoch_micros("first_pickup")), F.max(epoch_micros("last_pickup")))
+    return {day: [first, last] for day, first, last in ends.collect()}
+
+
+def _days_in_reach(stored: Extents, arrived: Extents, gap: int) -> set[str]:
+    return {
+        day
+        for day, (first, last) in stored.items()
+        if any(start - gap <= last and first <= end + gap for start, end in arrived.values())
+    }
 
 
 def _new_reversals(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -103,6 +103,32 @@ fact AS (
     FROM priced JOIN calendar USING (fecha)
     QUALIFY NOT bool_or(amount_overflows OR code_overflows) OVER (PARTITION BY periodo)
 ),
+-- The raw rows once the newest deliveries have replaced their months, and a fact built from those.
+redelivered AS (
+    FROM raw ANTI JOIN resent USING (_anio, _mes) UNION ALL BY NAME FROM newest_resent
+),
+rebuilt_fact AS (
+    SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS periodo
+    FROM redelivered
+    WHERE epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) BETWEEN 6e7 AND 1.8e10
+        AND trip_distance BETWEEN 0.1 AND 200
+        AND fare_amount BETWEEN 1 AND 1000
+        AND passenger_count BETWEEN 1 AND 8
+        AND total_amount > 0
+        AND pulocationid IS NOT NULL
+        AND dolocationid IS NOT NULL
+        AND tpep_pickup_datetime::DATE IN (
+            SELECT tpep_pickup_datetime::DATE FROM redelivered
+            WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2024-12-31'
+        )
+    WINDOW whole_month AS (PARTITION BY periodo)
+    QUALIFY max(greatest(
+            abs(extra), abs(mta_tax), abs(tip_amount), abs(tolls_amount), abs(airport_fee),
+            abs(improvement_surcharge), abs(congestion_surcharge), abs(total_amount)
+        )) OVER whole_month < 999999.995
+        AND max(greatest(vendorid, payment_type, ratecodeid, 0)) OVER whole_month < 2147483647.5
+        AND min(least(vendorid, payment_type, ratecodeid, 0)) OVER whole_month >= -2147483648.5
+),
 months AS (
     SELECT year(start)::INT AS anio, month(start)::INT AS mes, strftime(start, '%Y-%m') AS periodo
     FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS starts(start)
@@ -142,6 +168,7 @@ file_sizes AS (
 ),
 passenger_fields AS (
     SELECT
+        line_id,
         [
             nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
