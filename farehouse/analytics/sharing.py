@@ -84,7 +84,8 @@ def _across_seconds(cells: DataFrame, wait: int, seats: int) -> DataFrame:
     """
     width = _WAITS_PER_BLOCK * wait
     parts = width + 2 * wait + 1
-    first, last = (f"(second + {d} - pmod(second + {d}, {width})) div {width}" for d in (-wait, wait))
+    ends = (f"second - {wait}", f"second + {wait}")
+    first, last = (f"({end} - pmod({end}, {width})) div {width}" for end in ends)
     visits = (
         cells.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
         .withColumn("second", F.expr(f"second - block * {width}"))
@@ -101,7 +102,7 @@ def _cab(seats: int) -> int:
 
 
 def _with_fitting(rows: DataFrame, piece: Sequence[str], reach: int, seats: int) -> DataFrame:
-    """Add ``fitting``: the trips ``offered`` within reach of a row's ``position`` that fit with it."""
+    """Add ``fitting``: the trips ``offered`` in reach of a row's ``position`` that fit it."""
     in_time = Window.partitionBy(*piece, "unit", "prefix").orderBy("position")
     until_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
     before_start = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)

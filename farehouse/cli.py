@@ -32,6 +32,7 @@ from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.plans.load_options import DEFAULT_OPTIONS, LoadOptions, stored_options
 from farehouse.ready_made import ready_made_queries
 from farehouse.runtime import get_session
+from farehouse.sources.csv_files import read_csv
 from farehouse.sources.files import stream_files, write_parquet
 from farehouse.sources.jdbc import Database
 from farehouse.sources.warehouse import Warehouse
@@ -67,8 +68,8 @@ _ARGUMENTS = {
     "url": {"help": "JDBC URL of the database"},
     "name": {"help": "a ready-made query; the command 'queries' lists them"},
     "data_dir": {"help": "a warehouse, or a folder with one <table>.parquet per table"},
-    "--first": {"type": Month.parse, "help": f"from YYYY-MM; the fact's, or {DEFAULT_PERIOD.first}"},
-    "--last": {"type": Month.parse, "help": f"to YYYY-MM; the fact's, or {DEFAULT_PERIOD.last}"},
+    "--first": {"type": Month.parse, "help": f"YYYY-MM; the fact's, or {DEFAULT_PERIOD.first}"},
+    "--last": {"type": Month.parse, "help": f"YYYY-MM; the fact's, or {DEFAULT_PERIOD.last}"},
     "--resume": {"action": "store_true", "help": "skip the months that the latest load finished"},
     "--months-per-commit": {"type": int, "help": "publish after this many months; default all"},
     "--enforce-keys": {"action": "store_true", "help": "fail a month that has an unlisted code"},
@@ -80,7 +81,7 @@ _ARGUMENTS = {
     "--into": {"default": exports.DATABASE_TABLE, "help": "the table to replace"},
     "--options-file": {"type": Path, "help": "JSON object of JDBC options, such as the password"},
     "--columns": {"nargs": "+", "default": schemas.PASSENGER_NUMBERS, "help": "columns to keep"},
-    "--layout": {"help": "key and column types, such as 'id bigint, age double'; default passengers"},
+    "--layout": {"help": "key and column types, as in 'id bigint, age double'; default passengers"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "--zones": {"help": "Parquet dataset with locationid and borough"},
     "--output": {"help": "save the result here as Parquet instead of showing it"},
@@ -251,6 +252,13 @@ def _combine_csv(spark: SparkSession, args: Namespace) -> None:
     exports.combine_csv(spark, args.sources, args.destination, args.columns, _layout(args))
 
 
+def _convert_csv(spark: SparkSession, args: Namespace) -> None:
+    """Save well-formed CSV files as a Parquet dataset, with types inferred from their values."""
+    rows = read_csv(spark, args.source)
+    write_parquet(rows, args.destination)
+    print(rows.schema.toDDL())
+
+
 def _layout(args: Namespace) -> StructType:
     return StructType.fromDDL(args.layout) if args.layout else schemas.PASSENGER
 
@@ -295,6 +303,7 @@ _COMMANDS = {
     "load-database": (_load_database, "template", "url", *_PERIOD, "--into", "--options-file"),
     "impute-csv": (_impute_csv, "source", "destination", "--columns", "--layout"),
     "combine-csv": (_combine_csv, "sources", "destination", "--columns", "--layout"),
+    "convert-csv": (_convert_csv, "source", "destination"),
     "query": (_query, "name", "data_dir", "--output"),
 }
 # The commands on a warehouse after which its published copies cannot be out of date.

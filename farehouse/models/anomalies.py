@@ -24,6 +24,7 @@ _CIRCLES = ("all", "broad", "close")
 _EVEN_SAY = 12
 # Ratios are measured in logarithmic steps of 1%. Peers are taken to vary by at least 5%.
 _STEPS, _MIN_SPREAD = 100, 5
+_QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 _QUARTILES_PER_DEVIATION = 1.349
 _SHOWN = (
     "coalesce(vendorid, 0) AS vendor_id",
@@ -53,7 +54,8 @@ def trip_anomaly_scores(
     """
     values = sorted({value for signal in _SIGNALS.values() for value in signal[:2]} - {"1"})
     faults = ", ".join(f"if({_usable(value)}, NULL, '{value}')" for value in values)
-    timed = nans_to_nulls(raw).selectExpr("*", f"{duration_minutes_sql(PICKUP, DROPOFF)} AS minutes")
+    minutes = duration_minutes_sql(PICKUP, DROPOFF)
+    timed = nans_to_nulls(raw).selectExpr("*", f"{minutes} AS minutes")
     described = [
         *_SHOWN,
         f"({rules.all_tests()}) IS TRUE AS is_valid",
@@ -110,6 +112,6 @@ def _norms(measured: DataFrame) -> DataFrame:
     cells = [f"{name}_{circle}, {name}" for name in _SIGNALS for circle in _CIRCLES]
     values = measured.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (peers, value)")
     counts = values.dropna().groupBy("peers", "value").count()
-    quartiles = percentiles_of_few_values(counts, ["peers"], "value", {"q1": 25, "q2": 50, "q3": 75})
+    quartiles = percentiles_of_few_values(counts, ["peers"], "value", _QUARTILES)
     spread = f"greatest((q3 - q1) / {_QUARTILES_PER_DEVIATION}d, {_MIN_SPREAD}) AS spread"
     return quartiles.selectExpr("peers", f"1 / (1 + pow({_EVEN_SAY} / n, 2)) AS say", "q2", spread)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.models import anomalies, forecast, segments, survival, tariff, trip_outcomes
 from farehouse.period import DEFAULT_PERIOD
 from farehouse.schemas import ROUTE
-from farehouse.sources.datasets import read_passengers, read_valid_trips
+from farehouse.sources.datasets import read_passengers, read_raw_trips, read_valid_trips
 
 LAST_QUARTER = date(2024, 10, 1)
 
@@ -45,8 +45,8 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid trip with how unusual it is among its peers, and in what respect."""
-    return anomalies.trip_anomaly_scores(read_valid_trips(spark, data_dir))
+    """Every raw row with how unusual it is among its peers, and in what respect."""
+    return anomalies.trip_anomaly_scores(read_raw_trips(spark, data_dir))
 
 
 def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:

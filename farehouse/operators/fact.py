@@ -129,7 +129,7 @@ def with_trip_ids(rows: DataFrame) -> DataFrame:
 
 
 def trip_id(row_id: str, pickup: str) -> Column:
-    """The task and row of one of Spark's row ids, packed with a month. It raises beyond its bits."""
+    """The task and row of one of Spark's row ids, packed with a month. Overflow is an error."""
     task, row = f"shiftright({row_id}, {_SPARK_ROW_BITS})", f"{row_id} % {2**_SPARK_ROW_BITS}"
     month = f"pmod(12 * year({pickup}) + month({pickup}), {2**_MONTH_BITS})"
     packed = f"shiftleft(shiftleft({task}, {_ROW_BITS}) + {row}, {_MONTH_BITS}) + {month}"

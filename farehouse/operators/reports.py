@@ -48,7 +48,7 @@ def monthly_retention(
     months = list(months)
     labels = [str(month) for month in months]
     outcomes = local_frame(
-        raw.sparkSession,
+        census.sparkSession,
         [(label, errors.get(label)) for label in labels],
         schema(periodo=TEXT, detalle=TEXT),
     )

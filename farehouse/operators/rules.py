@@ -71,8 +71,8 @@ def filter_period(
     rows = filter_months(frame, period, time)
     if cut_off is None:
         return rows
-    next_day = cut_off.date() + timedelta(days=1)
-    return rows.where(f"{time} <= TIMESTAMP_NTZ '{cut_off}' OR {time} >= TIMESTAMP_NTZ '{next_day}'")
+    day_end = cut_off.date() + timedelta(days=1)
+    return rows.where(f"{time} <= TIMESTAMP_NTZ '{cut_off}' OR {time} >= TIMESTAMP_NTZ '{day_end}'")
 
 
 def filter_valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

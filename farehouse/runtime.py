@@ -66,15 +66,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize one side of a join, and broadcast it only if its measured size allows.
 
+    A larger frame comes back without a hint, for a shuffle join whose hot keys adaptive execution
+    splits.
+    """
+    stored, is_small = materialize_and_measure(frame)
+    return F.broadcast(stored) if is_small else stored
+
+
+def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a frame, and tell whether it is small enough to broadcast.
+
     It is written without compression or dictionaries, so that the files are about as big as the
-    rows. A larger frame comes back without a hint, for a shuffle join whose hot keys adaptive
-    execution splits.
+    rows.
     """
     plain = {"compression": "none", "parquet.enable.dictionary": "false"}
     name = uuid.uuid4().hex
     stored = _write_to_scratch(frame, name, plain)
-    size = _scratch_folder(frame.sparkSession).size(name)
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return stored, _scratch_folder(frame.sparkSession).size(name) <= BROADCAST_BYTES
 
 
 def _write_to_scratch(frame: DataFrame, name: str, options: dict[str, str]) -> DataFrame:

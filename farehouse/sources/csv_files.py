@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from farehouse.functions.labels import quoted
 from farehouse.runtime import broadcast_if_small
-from farehouse.sources.files import replacing_writer
+from farehouse.sources.files import replacing_output
 
 _DIALECT = {
     "header": True,
@@ -28,8 +28,11 @@ _DECIMAL = r"\A *+[+-]?(\d++\.?\d*+|\.\d++) *+\z"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Well-formed CSV files, with names from the header and types inferred from the values."""
-    return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
+    """Well-formed CSV files, with names from the header and types inferred from the values.
+
+    Reading fails if the files' headers differ; :func:`read_csv_records` is for such files.
+    """
+    return spark.read.options(**_DIALECT, inferSchema=True, enforceSchema=False).csv(path)
 
 
 def read_csv_records(
@@ -152,7 +155,8 @@ def _value(content: str, kind: T.DataType) -> str:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Save rows as CSV files, in place of earlier output. Null is nothing, empty text is ``""``."""
-    replacing_writer(frame, path).options(**_EXPORT).csv(path)
+    with replacing_output(frame.sparkSession, path) as draft:
+        frame.write.options(**_EXPORT).csv(draft)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

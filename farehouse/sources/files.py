@@ -1,14 +1,17 @@
 """Plain folders of files, as a stream's source or as a job's output."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import RETIRED, Folder, new_name
 
 _PARTITIONS_GATHERED = 32
+# How the names in a folder of earlier output begin.
+_OUTPUT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", RETIRED)
 
 
 def stream_files(
@@ -32,16 +35,30 @@ def in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def write_parquet(frame: DataFrame, path: str) -> None:
     """Save rows as one Parquet dataset, in place of earlier output."""
-    replacing_writer(frame, path).parquet(path)
+    with replacing_output(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft)
 
 
-def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at a path, and refuses anything else."""
-    foreign = [
-        name
-        for name in Folder(frame.sparkSession, path).names()
-        if not name.startswith(("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary"))
-    ]
-    if foreign:
+@contextmanager
+def replacing_output(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which then takes the place of any Spark output at ``path``.
+
+    A failed write leaves the earlier output as it is. After a good one it is kept in the subfolder
+    ``_retired``, which readers skip. A path that holds anything but Spark output is refused.
+    """
+    output = Folder(spark, path)
+    earlier = output.names()
+    if foreign := [name for name in earlier if not name.startswith(_OUTPUT_NAMES)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
-    return frame.write.mode("overwrite")
+    here = output.uri("")
+    draft = f"{here}.{new_name()}.draft"
+    try:
+        yield draft
+    except Exception:
+        output.retire(draft)
+        raise
+    if RETIRED in earlier:
+        output.move(RETIRED, f"{draft}/{RETIRED}")
+    if output.exists():
+        output.move(here, f"{draft}/{RETIRED}/{new_name()}")
+    output.move(draft, here)

@@ -127,9 +127,8 @@ class Warehouse:
         The tables that it mentions become views of those names in the session's catalog. The view
         of a published table is then pointed back at its copy, which follows later loads.
         """
-        mentioned = [
-            table for table in self.tables() if table.name.partition(".")[2].lower() in query.lower()
-        ]
+        text = query.lower()
+        mentioned = [each for each in self.tables() if each.name.partition(".")[2].lower() in text]
         for table in mentioned:
             self._define_view(table, _current_loads(table))
         try:
@@ -168,12 +167,13 @@ class Warehouse:
 
 
 def _current_loads(table: Table) -> list[str]:
-    """A FROM clause for each load with rows in the table, in which partition filters still prune."""
+    """A FROM clause for each load with rows in the table, in which partition filters prune."""
     tests_by_load = defaultdict(list)
     for folder in table.folders():
         load, *steps = folder.rsplit("/", len(table.partition_by))
         tests = ["string({}) = '{}'".format(*step.split("=")) for step in steps]
         tests_by_load[load].append(" AND ".join(tests) or "true")
     return [
-        f"parquet.{quoted(load)} WHERE {' OR '.join(tests)}" for load, tests in tests_by_load.items()
+        f"parquet.{quoted(load)} WHERE {' OR '.join(tests)}"
+        for load, tests in tests_by_load.items()
     ]

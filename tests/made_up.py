@@ -16,6 +16,9 @@ from farehouse.operators.rules import valid_trips
 from farehouse.schemas import BIGINT, DATE, DOUBLE, DROPOFF, INT, PICKUP, TEXT
 
 NAN, INF = math.nan, math.inf
+ZONE_EDITION = schemas.schema(
+    entry_id=BIGINT, edition_date=DATE, locationid=BIGINT, borough=TEXT, zone=TEXT
+)
 
 
 def trip(at: str | datetime = "2023-01-10 08:00:00", seconds: float = 600, **changes) -> dict:
@@ -215,6 +218,17 @@ def _passenger_lines() -> list[str | None]:
     return lines
 
 
+def awkward_editions() -> list[tuple]:
+    """Zone lists in which locations come, go, change their names and are entered twice."""
+    rng = random.Random(3)
+    days = [date(2023, 2, 1), date(2023, 3, 12), date(2023, 3, 13), date(2024, 1, 1)]
+    days += [date(2024, 3, 1), date(2024, 12, 31), date(2025, 1, 1)]
+    names = [("North", "Docks")] * 5 + [("north", "Docks"), (None, ""), (None, None), (None, None)]
+    listed = [(day, place) for day in days for place in rng.choices([1, 2, 3, 4, 5, 500], k=10)]
+    rng.shuffle(listed)
+    return [(3 * number, *entry, *rng.choice(names)) for number, entry in enumerate(listed)]
+
+
 def write_awkward_tables(folder: Path, empty: bool = False) -> str:
     """A data folder of awkward tables, each in three files, or of the same tables without rows."""
 
@@ -232,6 +246,7 @@ def write_awkward_tables(folder: Path, empty: bool = False) -> str:
             [(n + 1, boroughs[n % 6], name, "Core") for n, name in enumerate(_ZONE_NAMES)]
             + [(500, "Unused", "Unused", "Outer")],
         ),
+        "zone_editions": table(ZONE_EDITION, awkward_editions()),
         "stored_locations": table(
             schemas.DIM_LOCATION,
             [(1, "North", "Kept"), (2, None, None), (4, "Kept", 'a "b", c'), (600, "", None)],

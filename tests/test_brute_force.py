@@ -177,17 +177,20 @@ def test_forecast_beats_repeating_the_last_week(rows, trips):
 
 @on_all_data
 @of(models.trip_anomaly_scores)
-def test_every_trip_gets_a_finite_anomaly_score(rows, trips):
-    assert len(rows) == len(trips)
+def test_every_raw_row_gets_a_finite_anomaly_score(rows, trips, data_dir):
+    assert len(rows) == len(select("SELECT 1 FROM raw_trips", data_dir))
+    assert rows.is_valid.sum() == len(trips)
     assert rows.anomaly_score.between(0, np.inf, inclusive="left").all()
+    assert rows.unscored.notna().equals(rows.filter(like="_z").isna().any(axis=1))
 
 
 @on_sample
 @of(models.trip_anomaly_scores)
 def test_few_trips_are_anomalies_and_absurd_bills_are_among_them(rows):
-    absurd = rows[rows.total_amount >= 1e6]
+    valid = rows[rows.is_valid]
+    absurd = valid[valid.total_amount >= 1e6]
     assert len(absurd) and absurd.is_anomaly.all() and (absurd.main_signal == "markup").all()
-    assert rows.is_anomaly.mean() < 0.02
+    assert valid.is_anomaly.mean() < 0.02 and valid.detour_z.notna().all()
 
 
 @on_all_data

@@ -4,9 +4,13 @@ from datetime import datetime
 import pytest
 
 from farehouse import Month, Period, schemas
+from farehouse.operators.constraints import count_violations
 from farehouse.operators.rules import QualityRules
-from farehouse.plans.clean_model import LoadOptions, load_fact, rebuild_clean_model
+from farehouse.operators.star import build_star, foreign_keys
+from farehouse.plans.clean_model import load_fact, rebuild_clean_model, validate_clean_model
 from farehouse.plans.dimension_upkeep import read_star, repair_clean_model, upsert_locations
+from farehouse.plans.load_options import LoadOptions, stored_options
+from farehouse.plans.reconciliation import reconcile_fact
 from farehouse.plans.redelivery import refresh_fact, replace_raw_months
 from farehouse.runtime import local_frame
 from farehouse.sources.warehouse import FACT, RAW_TRIPS
@@ -50,13 +54,45 @@ def test_a_strict_rebuild_replaces_the_layer_and_leaves_out_months_with_orphans(
     assert layouts == schemas.CLEAN_LAYER
 
 
-def test_a_killed_rebuild_never_shows_old_trips_under_renumbered_dates(spark, warehouse):
+@pytest.mark.parametrize("last_published", ["clean.dim_fecha", FACT])
+def test_a_killed_rebuild_is_finished_without_loading_again(spark, warehouse, last_published):
     load_fact(warehouse, raw_frame(spark, [FEBRUARY]), QUARTER, OPTIONS)
-    doomed = CrashingWarehouse(warehouse, FACT, 1)
+    doomed = CrashingWarehouse(warehouse, last_published, 1, after=last_published != FACT)
     with pytest.raises(Crash):
         rebuild_clean_model(doomed, OPTIONS, raw_frame(spark, [JANUARY, FEBRUARY]))
+    # The old trip must never show under the renumbered dates.
     assert warehouse.dim_fecha.read().count() == 2 and fact_months(warehouse) == []
 
+    repair_clean_model(warehouse, raw_frame(spark, []))
+    dated = warehouse.fact.read().join(warehouse.dim_fecha.read(), "fecha_id")
+    assert sorted((row.periodo, row.mes) for row in dated.collect()) == [
+        ("2023-01", 1),
+        ("2023-02", 2),
+    ]
+
+
+def test_no_range_of_months_loses_its_last_day_but_the_cut_off_holds(spark, warehouse):
+    month_ends = ("2023-03-31", "2024-12-31", "2025-01-31")
+    raw = raw_frame(spark, [trip(f"{day} 18:00:00") for day in month_ends])
+    rebuild_clean_model(warehouse, OPTIONS, raw)
+    assert fact_months(warehouse) == [3]
+    load_fact(warehouse, raw, [Month(2023, 3), Month(2024, 12), Month(2025, 1)])
+    assert fact_months(warehouse) == [1, 3]
+    assert stored_options(warehouse).rules.period == Period.parse("2023-01", "2025-01")
+
+
+def test_validation_completes_the_dimensions_and_only_reports_orphans(spark, warehouse):
+    raw = raw_frame(spark, [JANUARY | {"vendorid": 6}, FEBRUARY])
+    star = build_star(raw)
+    warehouse.fact.overwrite(star["fact_viajes"])
+    warehouse.dim_fecha.overwrite(star["dim_fecha"].where("mes = 1"))
+    untouched = warehouse.fact.folders() + warehouse.dim_fecha.folders()
+
+    reports = validate_clean_model(warehouse, raw, QUARTER)
+    assert sorted(row.filas for row in reports["table_counts"].collect()) == [1, 2, 2, 3, 7, 7]
+    assert [row.orphans for row in reports["orphans"].collect()] == [1, 0, 1]
+    assert warehouse.fact.folders() + warehouse.dim_fecha.folders() == untouched
+
 
 def test_a_killed_fact_load_resumes_and_a_repeat_doubles_nothing(spark, warehouse):
     raw = raw_frame(spark, [JANUARY, JANUARY, FEBRUARY, MARCH])
@@ -108,7 +144,7 @@ def test_a_refresh_reloads_just_the_months_that_old_or_new_rows_reach(spark, war
     dates = set(warehouse.dim_fecha.read().collect())
 
     resent = [MARCH, trip("2023-03-02 08:00:00", dolocationid=50)]
-    replace_raw_months(warehouse, delivery(spark, 1, resent), QUARTER)
+    replace_raw_months(warehouse, delivery(spark, 1, resent))
     assert refresh_fact(warehouse, OPTIONS) == [Month(2023, 2), Month(2023, 3)]
     assert fact_months(warehouse) == [1, 3, 3]
     assert warehouse.fact.read(["2023-01"]).inputFiles() == january
@@ -116,3 +152,32 @@ def test_a_refresh_reloads_just_the_months_that_old_or_new_rows_reach(spark, war
     assert (added.fecha_id, added.dia) == (4, 2)
     assert 50 in {row.location_id for row in warehouse.dim_location.read().collect()}
     assert refresh_fact(warehouse, OPTIONS) == []
+
+
+def test_a_refresh_keeps_to_how_the_fact_was_built_and_leaves_no_orphan(spark, warehouse):
+    options = replace(OPTIONS, deduplicate=True, cut_off=None)
+    warehouse.raw_trips.overwrite(raw_frame(spark, [JANUARY | {"pulocationid": 70}, MARCH, MARCH]))
+    load_fact(warehouse, warehouse.raw_trips.read(), QUARTER, options)
+    assert stored_options(warehouse) == options
+
+    replace_raw_months(warehouse, delivery(spark, 1, [trip("2023-03-31 09:00:00")] * 3))
+    with pytest.raises(ValueError, match="was built with"):
+        refresh_fact(warehouse, OPTIONS)
+    assert refresh_fact(warehouse) == [Month(2023, 3)] and fact_months(warehouse) == [1, 3]
+    keys = foreign_keys(read_star(warehouse))
+    violations = count_violations(warehouse.fact.read(), ["periodo"], keys).collect()
+    assert {row.violations for row in violations} == {0}
+
+
+def test_an_audit_delivers_the_lost_and_the_outdated_trips_and_changes_nothing(spark, warehouse):
+    warehouse.raw_trips.overwrite(raw_frame(spark, [JANUARY, MARCH, MARCH, MARCH]))
+    load_fact(warehouse, warehouse.raw_trips.read(), QUARTER, OPTIONS)
+    replace_raw_months(warehouse, delivery(spark, 1, [MARCH, MARCH | {"tip_amount": 4.0}]))
+    before = warehouse.fact.folders() + warehouse.raw_trips.folders()
+
+    audit = reconcile_fact(warehouse, QUARTER)
+    tallies = audit["reconciliation"].drop("periodo")
+    assert tallies.collect() == [(1, 0, 0), (0, 0, 0), (1, 1, 2)]
+    differences = audit["differences"].select("tip_amount", "missing", "surplus")
+    assert sorted(differences.collect()) == [(0, 0, 2), (4, 1, 0)]
+    assert warehouse.fact.folders() + warehouse.raw_trips.folders() == before

@@ -1,9 +1,11 @@
 import pytest
 
-from farehouse import schemas
+from farehouse import Warehouse, schemas
 from farehouse.cli import main
 from farehouse.sources.csv_files import read_csv
+from farehouse.sources.datasets import read_raw_trips
 from farehouse.sources.jdbc import Database
+from tests.compare import assert_same_rows, select
 from tests.made_up import raw_frame, trip, write_rows
 from tests.monthly_files import template_in, write_month
 
@@ -17,7 +19,7 @@ def run(spark, capsys):
     return output
 
 
-def test_from_monthly_files_to_answers(run, tmp_path):
+def test_from_monthly_files_to_answers(run, spark, tmp_path):
     warehouse, months = tmp_path / "warehouse", ("--first", "2023-01", "--last", "2023-02")
     write_month(tmp_path, 1, 3)
     write_rows(tmp_path / "zones", [{"locationid": 1, "zone": "Docks"}], schemas.ZONE_LOOKUP)
@@ -27,12 +29,28 @@ def test_from_monthly_files_to_answers(run, tmp_path):
 
     reports = run("load", warehouse, template_in(tmp_path), *months)
     assert "file not found" in reports and "Creative Mobile Technologies|3 " in reports
-    assert run("redeliver", warehouse, tmp_path / "resent", *months).endswith("reloaded: 2023-01\n")
+    published = dict(line.split() for line in run("publish", warehouse).splitlines())
+    assert run("redeliver", warehouse, tmp_path / "resent").endswith("reloaded: 2023-01\n")
     run("name-locations", warehouse, tmp_path / "zones")
     question = """SELECT zone || ':' || count(*) FROM clean.fact_viajes
         JOIN clean.dim_location ON location_id = pickup_location_id GROUP BY zone"""
     assert "Docks:4" in run("sql", warehouse, question)
+    assert spark.read.parquet(published["clean.fact_viajes"]).count() == 4
+    assert "|2023-01|4      |0      |0      |" in run("reconcile", warehouse)
     assert "periodo=2023-01" in run("unused", warehouse)
+    run("expire", warehouse)
+    assert run("unused", warehouse) == ""
+
+
+def test_reloading_one_month_leaves_the_fact_as_it_was(run, spark, sample_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.raw_trips.overwrite(read_raw_trips(spark, sample_dir))
+    run("clean", tmp_path, "--first", "2023-01", "--last", "2023-03")
+    before = warehouse.fact.read().drop("viaje_id")
+    march = select("FROM valid WHERE periodo = '2023-03'", sample_dir)
+    assert before.where("periodo = '2023-03'").count() == len(march)
+    run("load-fact", tmp_path, "--first", "2023-02", "--last", "2023-02")
+    assert_same_rows(warehouse.fact.read().drop("viaje_id"), before)
 
 
 def test_from_adopted_trips_to_a_fact_and_an_export(run, spark, tmp_path):
@@ -83,6 +101,16 @@ def test_a_csv_of_any_layout_can_be_filled(run, tmp_path):
     assert written.read_text() == "height\n1.5\n1.5\n"
 
 
+def test_csv_sources_are_combined_and_converted_with_inferred_types(run, spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,height\nOak,21.5\n")
+    (tmp_path / "b.csv").write_text('HEIGHT,age,Name\n3,9,"Yew, old"\n')
+    sources, both = sorted(tmp_path.glob("*.csv")), tmp_path / "both"
+    run("combine-csv", *sources, both, "--columns", "name", "height")
+    assert "height DOUBLE" in run("convert-csv", both, tmp_path / "typed")
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    assert sorted(typed.collect()) == [(0, "Oak", 21.5), (1, "Yew, old", 3)]
+
+
 def test_ready_made_queries_are_listed_and_run(run, spark, sample_dir, tmp_path):
     assert "row_count: The number of raw rows." in run("queries")
     run("query", "vendor_monthly_fares", sample_dir, "--output", tmp_path / "out")

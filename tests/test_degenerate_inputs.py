@@ -19,7 +19,7 @@ from farehouse.models.survival import fit_ridge_logistic
 from farehouse.models.tariff import fare_tariff_fit
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.made_up import crowded_trips, trip, valid_frame
+from tests.made_up import crowded_trips, raw_frame, trip, valid_frame
 
 
 def along(*routes: tuple[int, int], **changes) -> list[dict]:
@@ -137,10 +137,24 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     rows = [trip(seconds=rng.gauss(600, 60), total_amount=rng.uniform(10, 13)) for _ in range(200)]
     rows += [trip(seconds=9000), trip(total_amount=400.0)]
     rows += [trip(fare_amount=90.0, total_amount=95.0)]
-    flagged = trip_anomaly_scores(valid_frame(spark, rows)).where("is_anomaly")
+    flagged = trip_anomaly_scores(raw_frame(spark, rows)).where("is_anomaly")
     assert sorted(row.main_signal for row in flagged.collect()) == ["fare", "markup", "pace"]
 
 
+@pytest.mark.parametrize("others", [5, 18])
+def test_a_fault_is_found_in_a_trip_without_any_close_peer(spark, others):
+    alone = trip(fare_amount=999.0, total_amount=999.0, ratecodeid=5.0, pulocationid=9)
+    flagged = trip_anomaly_scores(raw_frame(spark, [trip()] * others + [alone])).where("is_anomaly")
+    assert flagged.select("fare_amount", "main_signal").collect() == [(999, "fare")]
+
+
+def test_parties_that_exceed_the_cab_by_the_least_amount_do_not_share(spark):
+    rows = along((1, 2), (3, 4), (3, 4), passenger_count=2.0)
+    rows += along((1, 2), passenger_count=2.0000000000001)
+    found = shareable_trips(valid_frame(spark, rows))
+    assert sorted(found.collect()) == [(1, 2, 2, 0, 0), (3, 4, 2, 1, 2)]
+
+
 @pytest.mark.parametrize("seats", [2, 6])
 def test_sharing_with_other_cabs_and_arbitrary_party_sizes(spark, seats):
     rng = random.Random(seats)

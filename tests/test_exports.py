@@ -2,10 +2,13 @@ import csv
 import random
 import re
 import uuid
+from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from farehouse import Period, schemas
 from farehouse.operators.conform import nans_to_nulls
@@ -13,9 +16,12 @@ from farehouse.plans import exports
 from farehouse.runtime import local_frame
 from farehouse.schemas import BIGINT, DOUBLE, TEXT, WALL_CLOCK, schema
 from farehouse.sources import csv_files
+from farehouse.sources.files import write_parquet
+from farehouse.sources.folders import RETIRED
 from farehouse.sources.jdbc import Database
+from farehouse.sources.monthly import SPARK_ERRORS
 from tests.compare import assert_same_rows
-from tests.made_up import INF, NAN, raw_frame, trip
+from tests.made_up import INF, NAN, crowded_trips, raw_frame, trip
 from tests.monthly_files import write_troubled_half_year
 
 HALF_YEAR = Period.parse("2023-01", "2023-06")
@@ -64,16 +70,38 @@ def test_a_table_comes_back_whole_however_it_is_split(spark, database):
     assert sorted(database.read_query(spark, query).collect()) == [(1, 1), (3, 11)]
 
 
-def test_rows_that_a_retried_task_doubled_are_not_kept(spark, database):
-    writes = []
+def test_one_far_off_value_does_not_put_all_rows_on_one_connection(spark, database):
+    database.write_table(spark.range(300).union(spark.range(10**15, 10**15 + 1)), "numbers")
+    rows = database.read_table(spark, "numbers", '"id"')
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 301 and max(sizes) <= 160
+
+
+def test_the_database_itself_gives_the_same_summary(spark, database):
+    odd = [trip(**{schemas.PICKUP: None}), trip("2031-05-01 00:00:00", payment_type=None)]
+    odd += [trip("2023-03-12 02:30:00", trip_distance=NAN, payment_type=9)]
+    database.write_table(nans_to_nulls(raw_frame(spark, crowded_trips(300, 0) + odd)), "trips")
+    summary = """SELECT CAST("tpep_pickup_datetime" AS DATE) AS fecha, "payment_type",
+        COUNT(*) AS trips, MAX("trip_distance") AS distance_max, MAX("total_amount") AS total_max
+        FROM {trips} GROUP BY CAST("tpep_pickup_datetime" AS DATE), "payment_type"
+    """
+    rows = database.read_table(spark, "trips", '"_mes"')
+    ours = spark.sql(summary.replace('"', ""), trips=rows).collect()
+    theirs = database.read_query(spark, summary.format(trips="trips")).collect()
+    assert len(ours) > 10 and Counter(ours) == Counter(theirs)
+
+
+def test_only_the_part_that_a_retried_task_doubled_is_copied_again(spark, database):
+    sent = []
 
     class Doubling(Database):
         def write_table(self, frame, table, mode="append", batch_rows=10):
-            writes.append(mode)
-            super().write_table(frame.union(frame) if len(writes) == 1 else frame, table, mode)
+            sent.append(frame.count())
+            super().write_table(frame.union(frame) if sent[-2:] == [3, 4] else frame, table, mode)
 
-    Doubling(database.url).replace_table(spark.range(4), "numbers", 4)
-    assert (len(writes), database.read_table(spark, "numbers").count()) == (2, 4)
+    Doubling(database.url).replace_table("numbers", [(spark.range(n), n) for n in (3, 4, 5)])
+    assert list(filter(None, sent)) == [3, 4, 4, 5]
+    assert database.read_table(spark, "numbers").count() == 12
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -98,6 +126,20 @@ def test_output_never_replaces_other_files(spark, tmp_path, destination):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_earlier_output_survives_a_failed_write_and_is_set_aside_by_a_good_one(spark, tmp_path):
+    out = tmp_path / "the output"
+    write_parquet(spark.range(1), str(out))
+    with pytest.raises(SPARK_ERRORS):
+        write_parquet(spark.range(2).selectExpr("1 / id AS id"), str(out))
+    for rows in (1, 2):
+        earlier = spark.read.parquet(str(out))
+        assert earlier.count() == rows
+        write_parquet(earlier.union(spark.range(1)), str(out))
+    kept = [pq.read_table(folder).num_rows for folder in (out / RETIRED).iterdir()]
+    assert (pq.read_table(out).num_rows, sorted(kept)) == (3, [1, 2])
+    assert list(tmp_path.iterdir()) == [out]
+
+
 def test_fields_are_split_and_unquoted_as_pythons_csv_module_does(spark):
     rng = random.Random(0)
     lines = ["1," + "".join(rng.choices('a,"""\\ ', k=rng.randrange(9))) for _ in range(5000)]
@@ -128,3 +170,25 @@ def test_the_csv_job_fills_gaps_and_skips_lines_that_are_no_records(spark, tmp_p
     ]
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out")), filled)
     assert filled.columns == ["Age", "Fare", "Parch", "Pclass", "SibSp", "Survived"]
+
+
+def test_the_csv_job_goes_by_each_files_header_and_refuses_a_missing_column(spark, tmp_path):
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    (source / "reordered.csv").write_text("fare, age ,passengerid\n7.25,22,1\n")
+    (source / "wider.csv").write_text('\nDeck,PassengerId,"AGE",Fare\nC,2,,8.5\nD,3,30,9\n')
+    expected = [(22, 7.25), (30, 8.5), (30, 9)]
+    filled = exports.impute_csv(spark, str(source), out, ["Age", "Fare"])
+    assert sorted(filled.collect()) == expected
+
+    (source / "narrower.csv").write_text("PassengerId,Age\n4,50\n")
+    with pytest.raises(ValueError, match="narrower.csv lacks the column Fare"):
+        exports.impute_csv(spark, str(source), out, ["Age", "Fare"])
+    assert sorted(csv_files.read_csv(spark, out).collect()) == expected
+
+
+def test_types_are_not_inferred_across_files_with_different_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("age,fare\n22,7.25\n")
+    (tmp_path / "b.csv").write_text("fare,age\n7.25,22\n")
+    with pytest.raises(SPARK_ERRORS):
+        csv_files.read_csv(spark, str(tmp_path)).collect()

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from farehouse import Period
 from farehouse.operators import reports
 from farehouse.operators.constraints import require_unique_keys
 from farehouse.operators.dimensions import dim_fecha
@@ -58,14 +59,17 @@ def test_a_trip_is_conformed_to_the_fact(spark):
     assert amounts == tuple(map(Decimal, ["1.01", "0", "-0.01", "40.01"]))
 
 
-def test_the_last_day_counts_only_with_a_pickup_at_its_first_instant(spark):
+def test_only_the_cut_off_day_needs_a_pickup_at_its_first_instant(spark):
     def dates(*pickups, **options):
         raw = raw_frame(spark, [trip(pickup) for pickup in pickups])
         return [row.fecha for row in dim_fecha(raw, **options).collect()]
 
     assert dates("2024-12-31 00:00:00.000001") == []
     assert dates("2024-12-31 00:00:00") == [date(2024, 12, 31)]
-    assert dates("2024-12-31 10:00:00", include_last_day=True) == [date(2024, 12, 31)]
+    assert dates("2024-12-31 10:00:00", cut_off=None) == [date(2024, 12, 31)]
+    month_ends = [f"{day} 10:00:00" for day in ("2024-11-30", "2024-12-31", "2025-01-31")]
+    winter = Period.parse("2024-11", "2025-01")
+    assert dates(*month_ends, period=winter) == [date(2024, 11, 30), date(2025, 1, 31)]
 
 
 def test_null_and_unknown_keys_are_orphans(spark):

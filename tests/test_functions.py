@@ -37,6 +37,14 @@ def test_amounts_that_cannot_be_stored(apply):
     assert apply(numbers.any_too_large("x"), DOUBLE, values) == [False, *[True] * 5, False, None]
 
 
+def test_numbers_round_to_any_scale_and_may_exceed_a_million(apply):
+    values = [1234567.895, -0.05, 2.5, NAN, None]
+    expected = {0: "1234568 0 3", 1: "1234567.9 -0.1 2.5", 2: "1234567.90 -0.05 2.50"}
+    for scale, rounded in expected.items():
+        found = apply(numbers.round_numeric("x", scale), DOUBLE, values)
+        assert found == [*map(Decimal, rounded.split()), None, None]
+
+
 def test_codes_round_to_even_and_default_to_zero(apply):
     values = [1.5, 2.5, -0.5, 99.0, 2147483647.5, INF, NAN, None]
     assert apply(numbers.code("x"), DOUBLE, values) == [2, 2, 0, 99, None, None, 0, 0]

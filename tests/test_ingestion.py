@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -60,12 +61,18 @@ def test_a_killed_load_resumes_without_touching_finished_months(warehouse, tmp_p
         load_raw_table(CrashingWarehouse(warehouse, RAW_TRIPS, 2), template_in(tmp_path), QUARTER)
     assert stored_months(warehouse) == [2, 2]
     finished = set(warehouse.raw_trips.folders())
+    # The unpublished month is cut short on purpose, as if its writer had died.
+    (unfinished,) = warehouse.unused_folders()
+    for file in Path(unfinished).glob("*.parquet"):
+        file.write_bytes(file.read_bytes()[:100])
 
     write_month(tmp_path, 1, 1)
     outcomes = load_raw_table(warehouse, template_in(tmp_path), QUARTER, resume=True)
     assert [(row.filas, row.run_number) for row in outcomes.collect()] == [(1, 2), (2, 1), (3, 2)]
     assert stored_months(warehouse) == [1, 2, 2, 3, 3, 3]
     assert finished < set(warehouse.raw_trips.folders())
+    plain = warehouse.spark.read.parquet(warehouse.root.child(RAW_TRIPS.replace(".", "/")))
+    assert plain.count() == 6 and warehouse.unused_folders() == []
     log = sorted(warehouse.load_log.read().collect())
     assert [(row.mes, row.filas) for row in log] == [(1, 0), (2, 2), (1, 1), (3, 3)]
     assert len({row.ejecutado_en for row in log}) == 2

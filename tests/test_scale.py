@@ -3,27 +3,32 @@
 import random
 import re
 from datetime import datetime, timedelta
+from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import runtime
 from farehouse.analytics import queries as analytics
 from farehouse.audits import queries as audits
 from farehouse.graph import queries as graph
-from farehouse.operators import lanes
 from farehouse.operators import queries as operators
 from farehouse.operators.dimensions import dim_fecha
-from farehouse.operators.fact import fact_rows, unstorable_months, with_trip_ids
+from farehouse.operators.fact import fact_rows, trip_id, unstorable_months, with_trip_ids
 from farehouse.operators.ordering import assign_surrogate_keys, sort_into_slices
 from farehouse.operators.percentiles import exact_percentiles
+from farehouse.plans.clean_model import rebuild_clean_model, rows_to_store
+from farehouse.plans.load_options import DEFAULT_OPTIONS
 from farehouse.sources.datasets import read_passengers, read_raw_trips
+from farehouse.sources.files import in_even_files
 from farehouse.sql_definitions import sql_definition
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_same_rows, select
-from tests.made_up import trip, write_rows
+from tests.compare import assert_matches_sql, select
+from tests.made_up import raw_frame, trip, write_rows
 
 
 @pytest.fixture
@@ -37,10 +42,8 @@ def plan(capsys):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """A session that merges no partitions, broadcasts nothing, and sees crowds everywhere."""
+    """A session that merges no partitions and broadcasts nothing."""
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(runtime, "UNSPLIT_BYTES", 0)
-    monkeypatch.setattr(lanes, "CROWD", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -59,6 +62,50 @@ def test_fact_rows_need_no_shuffle_and_filter_in_the_scan(spark, sample_dir, pla
     assert "store_and_fwd_flag" not in text
 
 
+def test_only_late_rows_leave_the_task_that_read_them(spark):
+    files = (raw_frame(spark, [trip(vendorid=n), trip(vendorid=9, _mes=2)]) for n in range(3))
+    raw = reduce(DataFrame.union, (runtime.materialize(rows.coalesce(1)) for rows in files))
+    rows = rows_to_store(raw, runtime.materialize(dim_fecha(raw)), DEFAULT_OPTIONS)
+    tasks = rows.select("vendor_id", F.spark_partition_id()).collect()
+    assert sorted(tasks) == [(0, 0), (1, 1), (2, 2), (9, 3), (9, 3), (9, 3)]
+
+
+def test_a_month_that_has_every_row_is_still_written_by_many_tasks(as_if_large):
+    rows = as_if_large.range(0, 256, 1, 256).selectExpr("id", "'2023-01' AS periodo")
+    tasks = in_even_files(rows, ["periodo"]).select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) > 3
+
+
+def test_trip_ids_are_unique_and_positive_at_millions_of_write_tasks(spark):
+    def ids(tasks: str):
+        return (
+            spark.sql(f"SELECT explode(array({tasks})) AS task")
+            .selectExpr("task", "explode(array(0, 1, 500000000)) AS row")
+            .selectExpr("shiftleft(bigint(task), 33) + row AS id", "explode(sequence(0, 23)) AS n")
+            .selectExpr("id", "add_months(DATE '2023-01-01', n) AS pickup")
+            .select(trip_id("id", "pickup"))
+            .collect()
+        )
+
+    found = ids("0, 1, 1048576, 4000000")
+    assert len(set(found)) == 4 * 3 * 24 and min(found) >= (0,)
+    with pytest.raises(PySparkException, match="too many tasks"):
+        ids("20000000")
+
+
+def test_a_rebuild_reads_the_raw_rows_three_times(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = raw_frame(spark, [trip()] * 10)
+    rebuild_clean_model(warehouse, raw=raw.mapInArrow(counted, raw.schema))
+    assert rows_read.value == 30
+
+
 def test_the_overflow_check_reaches_the_scan(spark, sample_dir, plan):
     raw = read_raw_trips(spark, sample_dir)
     text = plan(unstorable_months(raw, dim_fecha(raw)))
@@ -81,15 +128,30 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample_dir
     [
         analytics.route_duration_percentiles,
         analytics.approx_heavy_routes,
+        analytics.shareable_trips,
+        analytics.wait_for_next_pickup,
         audits.fare_distribution_drift,
     ],
 )
-def test_counts_that_are_used_twice_are_computed_once(spark, sample_dir, plan, query):
+def test_the_trips_are_scanned_once(spark, sample_dir, plan, query):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     assert len(re.findall(r"\(\d+\) Scan parquet", plan(query(session, sample_dir)))) == 1
 
 
+@pytest.mark.parametrize("query", [analytics.shareable_trips, analytics.wait_for_next_pickup])
+def test_crowds_need_no_job_of_their_own_to_be_found(spark, sample_dir, query):
+    spark.sparkContext.setJobGroup(query.__name__, "")
+    query(spark, sample_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__) == []
+
+
+def test_a_materialized_frame_stays_split_however_well_it_compresses(spark):
+    rows = runtime.materialize(spark.range(0, 400_000, 1, 4).selectExpr("0 AS same"))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_preview_is_cut_before_the_shuffle(spark, sample_dir, plan):
     assert "5, Partial" in plan(operators.preview_monthly_files(spark, sample_dir))
 
@@ -156,7 +218,7 @@ def test_results_are_the_same_when_nothing_is_small(as_if_large, awkward_dir, qu
 
 
 @pytest.mark.parametrize("query", [analytics.shareable_trips, analytics.wait_for_next_pickup])
-def test_crowds_with_fine_clocks_give_exact_results_in_lanes(as_if_large, tmp_path, query):
+def test_crowds_with_fine_clocks_give_exact_results(as_if_large, tmp_path, query):
     rng = random.Random(0)
     rows = []
     for _ in range(600):
@@ -169,14 +231,6 @@ def test_crowds_with_fine_clocks_give_exact_results_in_lanes(as_if_large, tmp_pa
     assert_matches_sql(query(as_if_large, str(tmp_path)), sql_definition(query), str(tmp_path))
 
 
-def test_a_crowd_is_dealt_evenly_and_other_groups_are_left_alone(as_if_large):
-    events = as_if_large.range(30_000).selectExpr("id < 3 AS quiet", "id * 1000 + 1 AS micros")
-    dealt = lanes.deal_into_lanes(events, ["quiet"], "micros")
-    sizes = dealt.distinct().groupBy("quiet", "lane").count().groupBy("quiet").max("count")
-    assert dict(sizes.collect()) == {True: 3, False: 1029}
-    assert_same_rows(dealt.where("in_lane").select(events.columns), events)
-
-
 def test_rank_is_the_same_over_many_partitions(as_if_large, awkward_dir):
     scores = graph.zone_flow_rank(as_if_large, awkward_dir).toArrow().to_pandas()
     brute_force.check_rank(scores, select("FROM valid", awkward_dir))

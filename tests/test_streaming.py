@@ -1,6 +1,7 @@
 """Each stream gets shuffled rows in three batches, dies in the second and is started again."""
 
 import shutil
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,7 +16,7 @@ from farehouse.sources.datasets import FEED_TO_RAW_NAMES, FEEDS, read_table
 from farehouse.sources.files import stream_files
 from farehouse.sources.warehouse import RAW_TRIPS
 from farehouse.sql_definitions import sql_definition
-from farehouse.streaming import loading, monitors, queries
+from farehouse.streaming import batches, loading, monitors, queries
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.crashes import CrashingWarehouse
 from tests.made_up import raw_frame, trip, write_rows
@@ -153,6 +154,32 @@ def test_a_late_trip_joins_spells_across_a_month_end_while_running(spark, wareho
         stream.stop()
 
 
+@pytest.mark.parametrize(
+    ("name", "start"),
+    [
+        (monitors.HOURLY_FLOW, monitors.track_hourly_flow),
+        (monitors.BUSY_SPELLS, monitors.track_busy_spells),
+    ],
+)
+def test_a_small_batch_rewrites_only_its_day_and_history_does_not_pile_up(
+    spark, warehouse, tmp_path, monkeypatch, name, start
+):
+    def arrive(*files):
+        for rows in files:
+            write_rows(tmp_path / "in" / f"{uuid.uuid4().hex}.parquet", rows)
+        arrivals = stream_files(spark, str(tmp_path / "in"), schemas.RAW, files_per_batch=1)
+        start(warehouse, arrivals).awaitTermination()
+        return set(table.folders())
+
+    monkeypatch.setattr(batches, "KEPT_VERSIONS", 2)
+    table = warehouse.table(name)
+    before = arrive([trip(f"2023-01-{day} 08:00:00") for day in range(10, 20)])
+    after = arrive(*([trip(f"2023-01-12 08:0{minute}:00")] for minute in range(7)))
+    assert [folder[-10:] for folder in before ^ after] == ["2023-01-12"] * 2
+    assert len(table.written_folders()) == len(after) + 1
+    assert len(warehouse.root.find("live/*/_versions/*.json")) == 2
+
+
 def test_arriving_files_are_tagged_with_the_month_in_their_name(spark, warehouse, tmp_path):
     landing = tmp_path / "since_2020-01"
     landing.mkdir()

@@ -1,10 +1,14 @@
+import math
 from pathlib import Path
 
 import pytest
 
 from farehouse import Month, Warehouse, schemas
+from farehouse.plans.compaction import compact
+from farehouse.sources import folders
 from farehouse.sources.folders import Folder
 from tests.compare import assert_same_rows
+from tests.crashes import Crash, CrashingWarehouse
 from tests.made_up import raw_frame, trip
 
 JANUARY, FEBRUARY = trip("2023-01-05 10:00:00"), trip("2023-02-05 10:00:00")
@@ -43,11 +47,56 @@ def test_compaction_rewrites_only_scattered_months_and_keeps_the_notes(spark, wa
     table = warehouse.raw_trips
     table.append(raw_frame(spark, [JANUARY, FEBRUARY]))
     table.append(raw_frame(spark, [FEBRUARY]), {"batch": 1})
-    january = table.read([Month(2023, 1)]).inputFiles()
-    table.compact()
+    january, running_reader = table.read([Month(2023, 1)]).inputFiles(), table.read()
+    assert [row[:3] for row in compact(warehouse).collect()] == [("2023/1", 1, 1), ("2023/2", 2, 1)]
     assert (months(table), table.notes()) == ([1, 2, 2], {"batch": 1})
     assert table.read([Month(2023, 1)]).inputFiles() == january
     assert len(table.read([Month(2023, 2)]).inputFiles()) == 1
+    assert_same_rows(running_reader, table.read())
+
+
+def test_a_killed_compaction_goes_on_to_the_target_size_and_then_rests(spark, warehouse):
+    table, target = warehouse.raw_trips, 30_000
+    rows = [row | {"fare_amount": n / 7} for n in range(120) for row in (JANUARY, FEBRUARY)]
+    table.append(raw_frame(spark, rows).repartition(12))
+    with pytest.raises(Crash):
+        compact(CrashingWarehouse(warehouse, table.name, 2), target_bytes=target)
+    assert_same_rows(table.read(), raw_frame(spark, rows))
+
+    _, february = compact(warehouse, target_bytes=target).collect()
+    assert 1 < february.files_after == math.ceil(february.bytes_before / target)
+    merged = table.folders()
+    compact(warehouse, target_bytes=target)
+    assert table.folders() == merged
+    assert_same_rows(table.read(), raw_frame(spark, rows))
+
+
+def test_after_expiry_the_tables_folder_reads_as_plain_parquet(spark, warehouse):
+    table, home = warehouse.raw_trips, warehouse.root.child("raw/viajes_taxi_amarillo")
+    table.overwrite(raw_frame(spark, [JANUARY, FEBRUARY]))
+    earlier = table.read()
+    table.publish(table.stage(raw_frame(spark, [FEBRUARY] * 2)), replacing=[Month(2023, 2)])
+    table.stage(raw_frame(spark, [JANUARY]))
+    table.expire(keep_versions=2)
+    assert earlier.count() == 2
+    table.expire()
+    assert spark.read.parquet(home).count() == 3 and months(table) == [1, 2, 2]
+    assert warehouse.unused_folders() == []
+
+
+def test_expiry_deletes_nothing_that_was_adopted_or_made_by_another_run(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    rows, table = raw_frame(spark, [JANUARY]), warehouse.raw_trips
+    rows.write.partitionBy(*schemas.FILE_MONTH).parquet(str(tmp_path / "adopted"))
+    warehouse.adopt_raw_trips(str(tmp_path / "adopted"))
+    table.overwrite(rows)
+    monkeypatch.setattr(folders, "_THIS_RUN", "anotherrun")
+    table.overwrite(rows)
+    table.expire()
+    assert len(data_files(tmp_path / "adopted")) == 1 and len(data_files(tmp_path)) == 3
+    assert warehouse.unused_folders() == [warehouse.root.child(folders.RETIRED)]
+    assert table.written_folders() == table.folders()
 
 
 def test_rows_of_another_shape_are_refused(spark, warehouse):
