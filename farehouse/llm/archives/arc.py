@@ -60,4 +60,5 @@ def _parse_header(line: str, version: bytes | None) -> ArcRecord | None:
         captured_at = datetime.fromisoformat(f"{stamp[:8]}T{stamp[8:14]}").replace(tzinfo=UTC)
     except ValueError:
         return None
-    return ArcRecord(fields["url"], fields["ip"], captured_at, fields["type"], int(fields["length"]))
+    url, ip_address, content_type, length = fields.group("url", "ip", "type", "length")
+    return ArcRecord(url, ip_address, captured_at, content_type, int(length))

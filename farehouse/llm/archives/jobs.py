@@ -111,13 +111,15 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     referred = records.where(F.isnotnull("refers_to")).groupBy("refers_to").count()
     candidates = records.select(F.col("record_id").alias("refers_to"), F.struct(*columns))
-    originals = materialize(
+    count = spare_name(records, "count")
+    originals = (
         candidates.toDF("refers_to", "original")
         .join(referred, "refers_to")
         .dropDuplicates(["refers_to"])
-        .withColumnRenamed("count", count := spare_name(records, "count"))
+        .withColumnRenamed("count", count)
     )
-    return join_skewed(records.drop("original"), originals, ["refers_to"], count, "left").drop(count)
+    resolved = join_skewed(records.drop("original"), originals, ["refers_to"], count, "left")
+    return resolved.drop(count)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -165,7 +167,7 @@ def _converted_records(file: str) -> Iterator[WarcRecord | Damage]:
 def _revisits(index: DataFrame) -> DataFrame:
     """The place of each response that is not the preferred one of its payload, and that one."""
     preferred = F.max(F.struct("rank", "file", "ordinal", *_REFERENCE)).alias("original")
-    originals = materialize(
+    originals = (
         index.groupBy("payload_digest")
         .agg(preferred, F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

@@ -64,7 +64,7 @@ def embedding_components(
 
     degrees = found.groupBy(F.col("node").alias("point")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.where("node != other")).toDF("point", "label")
-    linked = materialize(
+    linked = (
         points.join(degrees.join(components, "point"), "point", "left")
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
@@ -82,11 +82,13 @@ def embedding_components(
 def _keyed_rows(
     vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None
 ) -> DataFrame:
-    """Rows with the ``root`` of their trees, and a 128-bit ``key`` of their value if it can link."""
+    """Rows with the ``root`` of their trees, and a 128-bit ``key`` of any value that can link."""
     label = F.col(label_col) if label_col else F.lit(0)
-    rows = vectors.select(F.col(id_col).cast("long"), vector_col, label).toDF("id", "vector", "label")
+    columns = {"id": F.col(id_col).cast("long"), "vector": F.col(vector_col), "label": label}
+    rows = vectors.select(*columns.values()).toDF(*columns)
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    usable = F.isnotnull("id") & F.isnotnull("label") & finite & F.exists("vector", lambda x: x != 0)
+    has_direction = finite & F.exists("vector", lambda x: x != 0)
+    usable = F.isnotnull("id") & F.isnotnull("label") & has_direction
     halves = (F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low"))
     return rows.withColumns(
         {"key": F.when(usable, F.struct(*halves)), "root": F.xxhash64("label", F.size("vector"))}
@@ -94,8 +96,8 @@ def _keyed_rows(
 
 
 def _tiles(points: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
-    """Points by tile. A leaf is cut into slices, and a tile compares slice ``low`` with ``high``."""
-    sizes = materialize(members.groupBy("node").count().where(F.col("count") > 1))
+    """Points by tile. A leaf is cut into slices; a tile compares slice ``low`` with ``high``."""
+    sizes = members.groupBy("node").count().where(F.col("count") > 1)
     # A point is in a bounded number of leaves: 2 ** max_spills for each tree.
     leaves = (
         join_skewed(members, sizes, ["node"], "count")

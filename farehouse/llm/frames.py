@@ -7,9 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.runtime import materialize
+from farehouse.runtime import broadcast_if_small, materialize_and_measure
 
-BROADCAST_KEYS = 50_000
+HOT_KEYS = 50_000
 
 
 def text_or_empty(name: str) -> Column:
@@ -32,16 +32,18 @@ def spare_name(frame: DataFrame, name: str) -> str:
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: list[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join to a lookup of narrow rows, where one key may hold most of ``rows``.
+    """An inner or left join to a lookup, where one key may hold most of ``rows``.
 
-    The lookup has one row per key, and its column ``size`` says how common the key is. Its
-    ``BROADCAST_KEYS`` commonest keys are broadcast, so their rows never move. Any further keys
-    are shuffled, and none of them can be more than one part in ``BROADCAST_KEYS`` of the total.
-    The lookup is read several times and should be materialized.
+    The lookup has one row per key, and its column ``size`` says how common the key is. It is
+    materialized, and broadcast if its measured bytes allow. Otherwise that is done with just the
+    keys above one part in ``HOT_KEYS`` of the total, whose rows thus never move, and only the rows
+    of rarer keys are shuffled.
     """
-    if lookup.count() <= BROADCAST_KEYS:
+    lookup, is_small = materialize_and_measure(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(materialize(lookup.orderBy(F.desc(size)).limit(BROADCAST_KEYS)))
+    total = lookup.agg(F.sum(size)).first()[0] or 0
+    hot = broadcast_if_small(lookup.where(F.col(size) > total / HOT_KEYS))
     # Null keys match nothing, but a shuffle would still gather them in one task.
     unkeyed = reduce(or_, map(F.isnull, keys))
     in_place = rows.join(hot, keys, how).where(unkeyed | F.isnotnull(size))

@@ -147,7 +147,8 @@ def _sample(
         F.col(text_col).cast("string").alias("text"),
         F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), text_col), 1).alias("draw"),
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = materialize(labelled.groupBy("language").agg(F.approx_count_distinct("draw").alias("n")))
+    distinct_texts = F.approx_count_distinct("draw").alias("n")
+    sizes = materialize(labelled.groupBy("language").agg(distinct_texts))
     quota = training.sample_rows / max(sizes.count(), 1)
     # A text's expected rank within its language, which takes no sort of the language to find.
     rank = F.col("draw") / 2.0**63 * F.col("n")
@@ -199,7 +200,8 @@ def _calibrate(
     """
     present = [language for language, texts in enumerate(examples) if texts]
     truth = random.choice(present, _CALIBRATION_SNIPPETS)
-    logits, counts = map(np.array, zip(*(model.logits(_snippet(examples[i], random)) for i in truth)))
+    snippets = (_snippet(examples[language], random) for language in truth)
+    logits, counts = map(np.array, zip(*map(model.logits, snippets)))
     doubt = 1 / (len(truth) + 2)
     targets = np.full(logits.shape, doubt / len(examples))
     targets[np.arange(len(truth)), truth] += 1 - doubt

@@ -94,7 +94,7 @@ def remove_repeated_chunks(
     texts = docs.select(doc.alias("doc"), F.col(text_col).cast("string").alias("text"))
     as_bytes = texts.withColumn("text", F.col("text").cast("binary"))
     chunks = materialize(map_batches(as_bytes, partial(_chunks, chunker), _CHUNKS))
-    repeated = materialize(chunks.groupBy("hash").count().where(F.col("count") > 1))
+    repeated = chunks.groupBy("hash").count().where(F.col("count") > 1)
     suspects = broadcast_if_small(
         join_skewed(chunks, repeated, ["hash"], "count")
         .groupBy("doc")

@@ -60,7 +60,7 @@ def simhash_components(
     )
     shards = _shards(distinct, max_distance, shard_size)
     links = map_batches(shards, partial(_search_shards, max_distance), LINKS)
-    shared = materialize(
+    shared = (
         distinct.join(connected_components(links).toDF("bits", "label"), "bits", "left")
         .where(F.col("label").isNotNull() | (F.col("copies") > 1))
         .select("bits", "copies", F.least("label", "first_id").alias("lowest"))
@@ -127,7 +127,7 @@ def _shards(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFram
     )
     key = F.col("bits").bitwiseAND(F.col("mask"))
     entries = distinct.withColumn("mask", F.explode(_masks(layouts))).withColumn("key", key)
-    sizes = materialize(entries.groupBy("mask", "key").count().where(F.col("count") > 1))
+    sizes = entries.groupBy("mask", "key").count().where(F.col("count") > 1)
     masks = F.when(F.col("count") > shard_size, finer[F.col("mask")]).otherwise(F.array("mask"))
     return (
         join_skewed(entries, sizes, ["mask", "key"], "count")

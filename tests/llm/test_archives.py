@@ -23,8 +23,9 @@ TRICKY = b"\r\n\r\nWARC/1.1\r\n\nhttp://x.example/ 192.0.2.1 19990101000000 text
 def arc(version: int, *captures: tuple[str, int, bytes]) -> list[bytes]:
     more = " 200 d41d8cd9 - 1234 old.arc" if version == 2 else ""
     described = [("filedesc://old.arc", 1996, b"%d 0 Test\nURL ...\n" % version), *captures]
+    header = "{} 192.0.2.7 {}1104142103 text/html; a=b{} {}\n"
     return [
-        f"{url} 192.0.2.7 {year}1104142103 text/html; a=b{more} {len(block)}\n".encode() + block + b"\n"
+        header.format(url, year, more, len(block)).encode() + block + b"\n"
         for url, year, block in described
     ]
 
@@ -82,7 +83,8 @@ def test_a_folder_is_converted_with_each_payload_stored_once(spark, tmp_path):
     first += [("http://empty.example/", 1998, HEAD)] * 2
     second = [("http://early.example/", 1997, b"HTTP/1.0 200 OK\n\n" + TRICKY)]
     second += [("http://large.example/", 1998, HEAD + large)] * 2
-    (source / "a b.arc").write_bytes(b"junk\n".join(arc(1, *first[:1])) + b"".join(arc(1, *first)[2:]))
+    description, *captures = arc(1, *first)
+    (source / "a b.arc").write_bytes(b"".join([description, b"junk\n", *captures]))
     (source / "c.arc.gz").write_bytes(b"".join(map(gzip.compress, arc(2, *second))))
 
     manifest = convert_arc_to_warc(spark, str(source), str(destination), min_revisit_bytes=1)

@@ -55,7 +55,8 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, template):
         expected[conv_id].append((who, text))
 
     table = with_clashing_columns(frame(spark, rows, COLUMNS), "part turns segments unnumbered")
-    found = read_back(format_conversations(table, template, turns_per_part=None), template).collect()
+    formatted = format_conversations(table, template, turns_per_part=None)
+    found = read_back(formatted, template).collect()
     assert {row.conv_id: row.turns for row in found} == expected
     for row in found:
         assert row.loss == "".join(text for who, text in row.turns if who == "assistant")

@@ -3,7 +3,9 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from farehouse import runtime
 from farehouse.llm import frames
 from farehouse.llm.arrays import in_blocks
 from farehouse.llm.components import connected_components
@@ -20,18 +22,31 @@ def test_chains_hubs_and_random_links_over_many_levels(spark):
     rng.shuffle(links)
     table = frame(spark, [(a, b, min(a, b)) for a, b in links], "node long, other long, label long")
     found = connected_components(table, block_links=60).collect()
-    assert sorted(found) == sorted(components({end for link in links for end in link}, links).items())
+    nodes = {end for link in links for end in link}
+    assert sorted(found) == sorted(components(nodes, links).items())
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_plain_join(spark, monkeypatch, how):
-    monkeypatch.setattr(frames, "BROADCAST_KEYS", 2)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "HOT_KEYS", 4)
     rows = spark.range(90).selectExpr("id", "if(id % 3 = 0, 1, nullif(id % 11, 4)) AS key")
     lookup = rows.where("key != 7").groupBy("key").count()
     joined = frames.join_skewed(rows, lookup, ["key"], "count", how)
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
 
 
+def test_the_rows_of_a_hot_key_stay_spread_when_the_lookup_is_large(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(frames, "HOT_KEYS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 9000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = frames.join_skewed(rows, rows.groupBy("key").count(), ["key"], "count")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert list(Counter(task for key, task in placed if key == 0).values()) == [500] * 6
+
+
 def test_blocks_do_not_depend_on_the_batches():
     batches = (pa.record_batch({"n": list(range(*ends))}) for ends in [(0, 1), (1, 9), (9, 11)])
     blocks = [block["n"].to_pylist() for block in in_blocks(batches, 4)]

@@ -33,7 +33,7 @@ def test_links_and_components_match_brute_force_with_pairs_copies_and_a_cloud(sp
     lowest = components(range(len(vectors)), zip(*np.nonzero(linked)))
 
     table = frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), COLUMNS)
-    found = embedding_components(table, forest=Forest(leaf_size=40), label_col="label", tile_size=90)
+    found = embedding_components(table, 0.98, Forest(leaf_size=40), label_col="label", tile_size=90)
     expected = [(n, linked[n].sum() - 1, lowest[n], lowest[n] == n) for n in range(len(vectors))]
     assert sorted(found.collect()) == expected
 

@@ -17,7 +17,8 @@ COLUMNS = "text string, lang string"
 def labelled(spark):
     rng = random.Random(0)
     rows = [(prose(rng, 60, language), language) for language in [*SYLLABLES, "ka", "ka"] * 60]
-    return frame(spark, rows + rows[:1] * 150 + [(None, "xx"), ("123", "yy"), ("ka", None)], COLUMNS)
+    rows += rows[:1] * 150 + [(None, "xx"), ("123", "yy"), ("ka", None)]
+    return frame(spark, rows, COLUMNS)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,8 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 
 
 def test_the_sample_is_bounded_and_shared_among_the_languages(labelled):
-    sample = language_id._sample(labelled, Training(sample_rows=90, excerpt_chars=50), "text", "lang")
+    training = Training(sample_rows=90, excerpt_chars=50)
+    sample = language_id._sample(labelled, training, "text", "lang")
     assert len(sample) <= 90 and all(len(excerpt) == 50 for _, excerpt in sample)
     assert all([language for language, _ in sample].count(each) >= 15 for each in SYLLABLES)
 

@@ -62,7 +62,7 @@ def test_colliding_hashes_remove_nothing_and_no_side_need_be_small(spark, texts,
             return len(lines)
 
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(frames, "BROADCAST_KEYS", 2)
+    monkeypatch.setattr(frames, "HOT_KEYS", 4)
     found = remove_repeated_chunks(frame(spark, enumerate(texts)), Colliding())
     assert [row.text for row in sorted(found.collect())] == one_after_another(texts)
 

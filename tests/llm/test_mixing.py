@@ -42,7 +42,8 @@ def test_sources_reach_their_weights_and_unlisted_ones_go(docs):
     mixed = mix_sources(docs, {"books": 3, None: 1, "absent": 5}, epochs=2)
     assert sizes(mixed) == pytest.approx({"books": 210_000, None: 70_000}, rel=0.04)
     copies = mixed.where("source IS NULL").groupBy("doc_id").count()
-    assert copies.agg(F.avg("count"), F.variance("count")).first() == pytest.approx((7, 7), rel=0.15)
+    moments = copies.agg(F.avg("count"), F.variance("count")).first()
+    assert moments == pytest.approx((7, 7), rel=0.15)
     assert python_steps(mixed) == []
 
 

@@ -84,7 +84,8 @@ def test_the_sample_documents_are_packed_whole_with_little_padding(spark, sample
 def test_sequences_do_not_depend_on_partitions_or_batches(spark):
     def pack(session, partitions):
         docs = frame(session, rows).repartition(partitions)
-        return sorted(pack_documents(docs, tokenizer_file(VOCABULARY), 1, 128, pool_docs=40).collect())
+        pieces = pack_documents(docs, tokenizer_file(VOCABULARY), 1, 128, pool_docs=40)
+        return sorted(pieces.collect())
 
     rng, other = random.Random(1), spark.newSession()
     other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
