@@ -1,7 +1,15 @@
-"""A warehouse whose process seems to die at a chosen moment."""
+"""A warehouse whose process seems to die at a chosen moment, and executors that seem lost."""
+
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from farehouse import Warehouse
 
+LOSSES = 30
+
 
 class Crash(Exception):
     pass
@@ -28,3 +36,27 @@ class CrashingWarehouse(Warehouse):
         if name == self._doomed:
             table.publish = crashing
         return table
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, partitions: int) -> Iterator[SparkSession]:
+    """A session in which all shuffle output vanishes again and again."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_outputs():
+        for _ in range(LOSSES):
+            if finished.wait(0.4):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    try:
+        yield session
+    finally:
+        finished.set()
+        thread.join()

@@ -1,36 +1,18 @@
 """Jobs that depend on row order, while shuffle output keeps vanishing as with a lost executor."""
 
-import threading
-
 import pytest
 
 from farehouse.operators.queries import assign_surrogate_keys
 from farehouse.plans.queries import fact_viajes
 from farehouse.sql_definitions import sql_definition
 from tests.compare import assert_matches_sql, select
-
-LOSSES = 30
+from tests.crashes import losing_shuffle_output
 
 
 @pytest.fixture
 def unreliable(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "48")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_outputs():
-        for _ in range(LOSSES):
-            if finished.wait(0.4):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    yield session
-    finished.set()
-    thread.join()
+    with losing_shuffle_output(spark, partitions=48) as session:
+        yield session
 
 
 def test_serial_numbers_stay_gap_free(unreliable, awkward_dir):
