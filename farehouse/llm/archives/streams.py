@@ -3,12 +3,14 @@
 import gzip
 import io
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO, TypeVar
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
@@ -69,4 +71,5 @@ def gzip_member(content: bytes, level: int) -> bytes:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    """Hadoop has schemes of its own for S3, and leaves letters beyond ASCII unescaped."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))
