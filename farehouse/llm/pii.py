@@ -55,9 +55,9 @@ def pseudonymize(
 class Pseudonymizer:
     """Rewrites single texts. Of overlapping values, the valid one first in ``FORMATS`` wins."""
 
-    # No value spans lines, and none has more than this many characters around a digit or at sign.
+    # No value has more than this many characters around a digit or at sign.
     _REACH = 256
-    _NEIGHBOURHOOD = re.compile(rf"[0-9@](?:[^0-9@\n]{{0,{2 * _REACH}}}+[0-9@])*+")
+    _NEIGHBOURHOOD = re.compile(rf"[0-9@](?:[^0-9@]{{0,{2 * _REACH}}}+[0-9@])*+")
 
     def __init__(self, key: bytes, kinds: Collection[str] = KINDS):
         if not key:

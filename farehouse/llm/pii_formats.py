@@ -42,8 +42,10 @@ class Cipher:
 def _email(cipher: Cipher, match: re.Match) -> str:
     """The top-level domain stays, and addresses at one host still share a host."""
     user, host, top = (part.lower() for part in match.groups())
-    new_user = cipher.characters(f"user at {host}.{top}", user)
-    return _respell(match[0], _bare(new_user + cipher.characters("host", host) + top))
+    new_host = cipher.characters("host", host)
+    # Each host permutes its users in its own way, under a name that both directions can work out.
+    new_user = cipher.characters(" ".join(["user", *sorted([host, new_host]), top]), user)
+    return _respell(match[0], _bare(new_user + new_host + top))
 
 
 def _iban(cipher: Cipher, match: re.Match) -> str | None:
