@@ -25,8 +25,8 @@ _BASE, _MODULUS = 1_000_000_007, 2**61 - 1
 _CHUNKS = pa.schema(
     {
         "doc": pa.struct({"id": pa.int64(), "text_hash": pa.int64()}),
-        "first_line": pa.int32(),
-        "n_lines": pa.int32(),
+        "start": pa.int32(),
+        "end": pa.int32(),
         "hash": pa.int64(),
     }
 )
@@ -84,7 +84,8 @@ def remove_repeated_chunks(
 
     A chunk stays in the document with the lowest id, at its first place there. Lines end at line
     feeds. ``removed_chunks`` lists what went, as ``first_line`` (from 0) and ``n_lines`` of the
-    original, and ``removed_lines`` is their sum. A single repeated line is never removed.
+    original, and ``removed_lines`` is their sum. Repeated lines that share their chunk with a new
+    line stay, as happens to single lines and at the ends of a repeated passage.
 
     Null, empty and one-line texts are unchanged, and a text that is removed whole becomes empty.
     Rows equal in id and text are one document and get the same result. A null id ranks lowest,
@@ -98,7 +99,7 @@ def remove_repeated_chunks(
     suspects = broadcast_if_small(
         join_skewed(chunks, repeated, ["hash"], "count")
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("first_line", "n_lines")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
 
     key, spans = spare_name(docs, "doc"), spare_name(docs, "spans")
@@ -119,7 +120,7 @@ def _chunks(chunker: LineChunker, batches: Iterator[pa.RecordBatch]) -> Iterator
         for row, text in enumerate(batch["text"]):
             lines = (text.as_py() or b"").split(b"\n")
             for start, end in chunker.spans(lines):
-                found.append((row, start, end - start, chunker.digest(lines[start:end])))
+                found.append((row, start, end, chunker.digest(lines[start:end])))
         if found:
             rows, *columns = map(list, zip(*found))
             yield pa.record_batch([batch["doc"].take(rows), *columns], schema=_CHUNKS)
@@ -134,7 +135,7 @@ def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
     def quotes(lines: Column) -> Column:
         def quote(span: Column) -> Column:
-            chunk = F.slice(lines, span["first_line"] + 1, span["n_lines"])
+            chunk = F.slice(lines, span["start"] + 1, span["end"] - span["start"])
             return F.struct(span.alias("span"), F.array_join(chunk, "\n").alias("content"))
 
         return F.transform("spans", quote)
@@ -147,10 +148,17 @@ def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy(F.col("first.doc").alias("doc"))
         .agg(F.collect_list("first.span").alias("originals"))
     )
-    repeats = F.array_except("spans", F.coalesce("originals", F.array()))
+    # Spark subtracts arrays of numbers in linear time, but arrays of structs in quadratic time.
+    starts, ends = (
+        F.sort_array(F.array_except(f"spans.{side}", F.coalesce(f"originals.{side}", F.array())))
+        for side in ("start", "end")
+    )
+    repeats = F.zip_with(
+        starts, ends, lambda a, b: F.struct(a.alias("first_line"), (b - a).alias("n_lines"))
+    )
     return (
         suspects.join(originals, "doc", "left")
-        .select("doc", F.sort_array(repeats).alias("spans"))
+        .select("doc", repeats.alias("spans"))
         .where(F.size("spans") > 0)
     )
 

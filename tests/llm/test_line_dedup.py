@@ -6,6 +6,8 @@ import pytest
 from farehouse import runtime
 from farehouse.llm import frames
 from farehouse.llm.line_dedup import LineChunker, remove_repeated_chunks
+from farehouse.llm.queries import line_deduplicated_documents
+from farehouse.sources.datasets import read_table
 from tests.llm.made_up import frame, prose, with_clashing_columns
 
 
@@ -56,6 +58,12 @@ def test_the_result_is_that_of_reading_the_documents_in_order(spark, texts):
     assert sum(row.removed_lines for row in rows) > 1000
 
 
+def test_the_sample_documents_lose_the_chunks_that_came_before(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
+    rows = sorted(line_deduplicated_documents(spark, sample_dir).collect())
+    assert [row.text for row in rows] == one_after_another([doc.text for doc in docs])
+
+
 def test_colliding_hashes_remove_nothing_and_no_side_need_be_small(spark, texts, monkeypatch):
     class Colliding(LineChunker):
         def digest(self, lines):
