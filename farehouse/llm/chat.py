@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.frames import computed_once, text_or_empty
 
+TURNS_PER_PART = 4096
+
 _CONTROL_STRING = re.compile(r"\[[\w/|]+\]|<[\w/|]+>")
 
 
@@ -66,7 +68,9 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = 4096
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
@@ -77,11 +81,12 @@ def format_conversations(
     A new part starts every ``turns_per_part`` turn numbers, which spreads an endless conversation
     over many tasks and loses nothing. With None, each conversation is one row and must fit in one.
 
-    A null text or role counts as empty. Null turns come last in part 0, and tied turns go by role
-    and text. Repeated rows are all kept. Rows with a null ``conv_id`` form one conversation.
+    A null text or role counts as empty. Negative turns come first in part 0 and null ones last,
+    and tied turns go by role and text. Repeated rows are all kept, and texts of any length are kept
+    whole. Rows with a null ``conv_id`` form one conversation.
     """
     number = F.col("turn")
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(None)
+    part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part) if turns_per_part else F.lit(0)
     turn = F.struct(
         number.isNull().alias("unnumbered"),
         number,
@@ -90,7 +95,7 @@ def format_conversations(
     )
     segments = computed_once(F.sort_array("turns"), lambda ordered: _segments(ordered, template))
     return (
-        turns.groupBy("conv_id", F.coalesce(part, F.lit(0)).cast("long").alias("part"))
+        turns.groupBy("conv_id", part.cast("long").alias("part"))
         .agg(F.collect_list(turn).alias("turns"))
         .select("conv_id", "part", segments.alias("segments"))
         .select("conv_id", "part", F.array_join("segments.text", "").alias("text"), "segments")
