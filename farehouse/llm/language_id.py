@@ -13,12 +13,13 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.llm.frames import join_skewed, spare_name
 from farehouse.llm.workers import map_texts
-from farehouse.runtime import materialize
+from farehouse.runtime import local_frame, materialize
 
 UNDETERMINED = "und"
 
@@ -30,6 +31,10 @@ _SNIPPET_LETTERS = (6, 400)
 _CALIBRATION_SNIPPETS = 3000
 _CALIBRATION_EVERY = 5
 _PREDICTION = pa.struct({"language": pa.string(), "score": pa.float64()})
+_STORED = (
+    "languages array<string>, embeddings binary, output array<array<float>>,"
+    " sharpness double, half_evidence double"
+)
 
 # For each language, the letters of its sampled documents.
 Examples = Sequence[Sequence[np.ndarray]]
@@ -67,6 +72,17 @@ class LanguageModel:
     sharpness: float = 1.0
     half_evidence: float = 0.0
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored like any table."""
+        matrices = {"embeddings": self.embeddings.tobytes(), "output": self.output.tolist()}
+        return local_frame(spark, [(vars(self) | matrices).values()], StructType.fromDDL(_STORED))
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> "LanguageModel":
+        languages, embeddings, output, *calibration = stored.first()
+        rows = np.frombuffer(embeddings, np.float32).reshape(-1, len(output))
+        return cls(tuple(languages), rows, np.array(output, np.float32), *calibration)
+
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language of a whole text, and the probability that it is right."""
         letters = _letters(text)

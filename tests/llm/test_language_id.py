@@ -5,8 +5,14 @@ import numpy as np
 import pytest
 
 from farehouse.llm import language_id
-from farehouse.llm.language_id import Training, fit_language_model, identify_languages
+from farehouse.llm.language_id import (
+    LanguageModel,
+    Training,
+    fit_language_model,
+    identify_languages,
+)
 from farehouse.llm.queries import document_languages
+from farehouse.runtime import materialize
 from farehouse.sources.datasets import read_table
 from tests.llm.made_up import SYLLABLES, frame, prose, with_clashing_columns
 
@@ -49,6 +55,11 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
+def test_a_stored_model_predicts_the_same(spark, model):
+    restored = LanguageModel.from_frame(materialize(model.to_frame(spark)))
+    assert restored.predict("kamo grum") == model.predict("kamo grum")
+
+
 def test_the_sample_is_bounded_and_shared_among_the_languages(labelled):
     training = Training(sample_rows=90, excerpt_chars=50)
     sample = language_id._sample(labelled, training, "text", "lang")
