@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm.mixing import mix_sources, poisson_quantile
+from farehouse.llm.queries import mixed_documents
+from farehouse.sources.datasets import read_table
 from tests.llm.made_up import frame, python_steps, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, source string"
@@ -56,6 +58,16 @@ def test_the_order_is_global_and_depends_on_the_seed_alone(docs):
     assert mix_sources(docs.repartition(5)).collect() == rows != mix_sources(docs, seed=1).collect()
 
 
+def test_the_sample_documents_are_repeated_unchanged_at_their_sources_rates(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    size = dict(docs.groupBy("source").agg(F.sum(F.octet_length("text") + 1)).collect())
+    scale = sum(size.values()) / sum(map(math.sqrt, size.values()))
+    rows = mixed_documents(spark, sample_dir).collect()
+    assert {row[: len(docs.columns)] for row in rows} <= set(docs.collect())
+    rates = [scale / math.sqrt(size[row.source]) for row in rows]
+    assert [row.repetition_rate for row in rows] == pytest.approx(rates)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "a"), (2, "", "a"), (None, "x", None), (3, "y" * 300_000, "b")]
     rows += [(4, "twice", "b")] * 2

@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farehouse.llm import arrays, simhash
+from farehouse.llm.queries import near_duplicate_documents
 from farehouse.llm.simhash import drop_near_duplicates, fingerprint, simhash_components
+from farehouse.sources.datasets import read_table
 from tests.llm import brute_force
 from tests.llm.made_up import frame, prose, with_clashing_columns
 
@@ -62,6 +64,14 @@ def test_no_link_is_missed_even_when_shards_are_split(spark, distance, shard_siz
     assert sorted(found.collect()) == expected
 
 
+def test_the_sample_documents_match_brute_force(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").collect()
+    prints = {doc.doc_id: brute_force.simhash(doc.text) for doc in docs}
+    lowest = brute_force.hamming_components(prints, 2)
+    found = near_duplicate_documents(spark, sample_dir).drop("kept").collect()
+    assert sorted(found) == [(i, f"{prints[i]:016x}", lowest[i]) for i in sorted(prints)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(random.Random(2), 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One  two"), (5, "one two"), (5, "one two")]
