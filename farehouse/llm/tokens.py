@@ -64,7 +64,7 @@ class Encoder:
 class WordwiseEncoder(Encoder):
     """The same ids, several times faster, for a vocabulary that treats every word on its own.
 
-    Only words that are not among the first ``_REMEMBERED_WORDS`` seen reach the tokenizer.
+    Only words that are not among the ``_REMEMBERED_WORDS`` most recently seen reach the tokenizer.
     """
 
     def __init__(self, definition: str, dtype: str):
@@ -78,12 +78,22 @@ class WordwiseEncoder(Encoder):
             yield from self._encode_block(texts[start:end]).to_pylist()
 
     def _encode_block(self, texts: pa.StringArray) -> pa.BinaryArray:
-        words, known = pc.ascii_split_whitespace(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.values.cast(pa.binary())]).dictionary_encode()
-        ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
-        self._words, self._word_ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices[known:]))
-        return pc.binary_join(by_text, b"")
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.values.cast(pa.binary()).dictionary_encode()
+        ids = self._recall_or_encode(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _recall_or_encode(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        # The remembered words probe a hash table of the block's, which is the smaller of the two.
+        places = pc.index_in(self._words, distinct)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), recalled)
+        found = [self._word_ids.filter(places.is_valid()), self._encode_words(distinct.take(new))]
+        ids = pa.concat_arrays(found).take(np.argsort(np.append(recalled, new)))
+        older = pc.indices_nonzero(places.is_null())[: max(_REMEMBERED_WORDS - len(distinct), 0)]
+        self._words = pa.concat_arrays([distinct, self._words.take(older)])
+        self._word_ids = pa.concat_arrays([ids, self._word_ids.take(older)])
+        return ids
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """Encode many words per call, with a special token after each to tell them apart."""

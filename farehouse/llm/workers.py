@@ -48,8 +48,15 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> No
 
 def map_batches(frame: DataFrame, function: Callable, schema: pa.Schema) -> DataFrame:
     """Pass each partition, as Arrow batches, through a generator of batches of ``schema``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # A worker process outlives its task, and would keep the task's peak memory for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, from_arrow_schema(schema))
+    return frame.mapInArrow(run, from_arrow_schema(schema))
 
 
 def map_groups(
