@@ -1,31 +1,20 @@
 """Near-duplicate vectors by cosine, found within the leaves of a random-projection forest.
 
-Identical vectors are first merged into one weighted point. A leaf is compared in tiles of bounded
-size, so even one that holds a third of the points is spread over the cluster and compared in full.
-Pairs never leave their task: it returns each point's number of links, and one link per point to
-carry the connections. A pair that meets in several leaves counts in the lowest of them.
+Identical vectors are first merged into one weighted point. The forest puts each point into several
+leaves, the leaves are searched for verified links, and those are united into components.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import lowest_connected
-from farehouse.llm.components import LINKS, connected_components
+from farehouse.llm.components import connected_components
 from farehouse.llm.frames import join_skewed
-from farehouse.llm.projection_forest import Forest, as_matrix
-from farehouse.llm.workers import map_groups
+from farehouse.llm.leaf_search import LeafSearch
+from farehouse.llm.projection_forest import Forest
 from farehouse.runtime import materialize
 
-_LEAVES_AT_ONCE = 1024
-_FOUND = LINKS.append(pa.field("n_links", pa.int64()))
-
 
 def embedding_components(
     vectors: DataFrame,
@@ -42,7 +31,8 @@ def embedding_components(
     Two rows are linked if they share a leaf and their cosine, in double precision, is at least
     ``min_cosine``. No link is false; the forest decides how many are missed. ``n_links`` counts the
     other rows linked directly, and the lowest id that links lead to names the component and is
-    kept. With ``label_col``, only rows with equal labels are compared.
+    kept. With ``label_col``, only rows with equal labels are compared. A task compares about
+    ``tile_size`` vectors with as many others at a time.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths are not compared. Identical
@@ -58,9 +48,8 @@ def embedding_components(
         .toDF("key", "root", "vector", "first_id", "copies")
         .withColumn("point", F.monotonically_increasing_id())
     )
-    tiles = _tiles(points, forest.leaves(points, math.sqrt(2 - 2 * min_cosine)), tile_size)
-    compare = partial(_compare_tile, min_cosine)
-    found = materialize(map_groups(tiles, ["node", "low", "high"], [], compare, _FOUND))
+    members = forest.leaves(points, math.sqrt(2 - 2 * min_cosine))
+    found = materialize(LeafSearch(min_cosine, tile_size).links(points, members))
 
     degrees = found.groupBy(F.col("node").alias("point")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.where("node != other")).toDF("point", "label")
@@ -93,67 +82,3 @@ def _keyed_rows(
     return rows.withColumns(
         {"key": F.when(usable, F.struct(*halves)), "root": F.xxhash64("label", F.size("vector"))}
     )
-
-
-def _tiles(points: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
-    """Points by tile. A leaf is cut into slices; a tile compares slice ``low`` with ``high``."""
-    sizes = members.groupBy("node").count().where(F.col("count") > 1)
-    # A point is in a bounded number of leaves: 2 ** max_spills for each tree.
-    leaves = (
-        join_skewed(members, sizes, ["node"], "count")
-        .groupBy("point")
-        .agg(F.collect_list(F.struct("node", "count")).alias("leaves"))
-    )
-    slices = F.ceil(F.col("count") / tile_size)
-    return (
-        points.join(leaves, "point")
-        .select("point", "first_id", "copies", "vector", "leaves", F.inline("leaves"))
-        .withColumns({"leaves": F.col("leaves.node"), "slice": F.pmod(F.xxhash64("point"), slices)})
-        .withColumn("against", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns({"low": F.least("slice", "against"), "high": F.greatest("slice", "against")})
-        .drop("count", "against")
-    )
-
-
-def _compare_tile(
-    min_cosine: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tile = pa.concat_batches(list(batches))
-    leaf, low, high = (tile[name][0].as_py() for name in ("node", "low", "high"))
-    point, first_id, copies, slices = (
-        tile[name].to_numpy() for name in ("point", "first_id", "copies", "slice")
-    )
-    left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    vectors = as_matrix(tile["vector"])
-    norms = np.linalg.norm(vectors, axis=1)
-    linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-    if low == high:
-        linked = np.triu(linked, 1)
-    if not linked.any():
-        return
-
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[rows], right[columns], linked[np.ix_(rows, columns)]
-    linked &= ~_share_lower_leaf(tile["leaves"].take(left), tile["leaves"].take(right), leaf)
-    n_links = np.zeros(len(tile), np.int64)
-    n_links[left] += linked @ copies[right]
-    n_links[right] += copies[left] @ linked
-    one, other = np.nonzero(linked)
-    root = lowest_connected(len(tile), left[one], right[other])
-    found = [point, point[root], np.minimum(first_id, first_id[root]), n_links]
-    yield pa.record_batch(found, schema=_FOUND).filter(n_links > 0)
-
-
-def _share_lower_leaf(left: pa.ListArray, right: pa.ListArray, leaf: int) -> np.ndarray:
-    """For each pair of a left and a right point, whether both are in a leaf with a lower id."""
-    leaves = pa.concat_arrays([left, right])
-    ids, holder = leaves.flatten().to_numpy(), pc.list_parent_indices(leaves).to_numpy()
-    lower, column = np.unique(ids[ids < leaf], return_inverse=True)
-    holder, shared = holder[ids < leaf], np.zeros((len(left), len(right)), bool)
-    for start in range(0, len(lower), _LEAVES_AT_ONCE):
-        width = min(_LEAVES_AT_ONCE, len(lower) - start)
-        chosen = (column >= start) & (column < start + width)
-        member = np.zeros((len(leaves), width), np.float32)
-        member[holder[chosen], column[chosen] - start] = 1
-        shared |= member[: len(left)] @ member[len(left) :].T > 0
-    return shared

@@ -7,21 +7,20 @@ task can take any vector down any tree. Only the sizes of nodes have to be count
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import scramble
 from farehouse.llm.frames import join_skewed
+from farehouse.llm.vectors import as_unit_matrix, blocks_of_one_length, random_directions
 from farehouse.llm.workers import map_batches
 from farehouse.runtime import materialize
 
 _DIRECTIONS = 2048
-_NUMBERS_AT_ONCE = 1 << 20
 _MEMBERS = pa.schema(dict.fromkeys(["point", "node", "depth", "spills"], pa.int64()))
 
 
@@ -50,40 +49,29 @@ class Forest:
         Points share leaves only if they share a root, and then their vectors are of one length.
         ``radius`` is the distance between unit vectors that should seldom be parted.
         """
-        zero = F.lit(0).cast("long")
-        members = points.select("point", "root", zero, zero).toDF(*_MEMBERS.names)
-        for _ in range(self.passes):
+        members = points.selectExpr("point", "root node", "0L depth", "0L spills", "vector")
+        for passes_done in range(self.passes):
             sizes = members.where(F.col("depth") < self.max_depth).groupBy("node").count()
             crowded = materialize(sizes.where(F.col("count") > self.leaf_size))
             if crowded.isEmpty():
                 break
             sized = join_skewed(members, crowded, ["node"], "count", "left")
-            settled = sized.where(F.col("count").isNull()).select(*_MEMBERS.names)
-            split = self._split(sized.where(F.col("count").isNotNull()), points, radius)
-            members = materialize(settled.union(split))
+            settled, waiting = sized.where("count IS NULL"), sized.where("count IS NOT NULL")
+            if passes_done:
+                waiting = waiting.join(points.select("point", "vector"), "point")
+            else:
+                tops = (F.xxhash64("node", F.lit(tree)) for tree in range(self.trees))
+                waiting = waiting.withColumn("node", F.explode(F.array(*tops)))
+            split = map_batches(waiting, partial(self._split, self.spill * radius), _MEMBERS)
+            members = materialize(settled.select(*_MEMBERS.names).union(split))
         return members.select("point", "node")
 
-    def _split(self, members: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-        tops = F.array(*(F.xxhash64("node", F.lit(tree)) for tree in range(self.trees)))
-        nodes = F.when(F.col("depth") == 0, tops).otherwise(F.array("node"))
-        located = members.join(points.select("point", "vector"), "point")
-        descend = partial(self._descend_batches, self.spill * radius)
-        return map_batches(located.withColumn("node", F.explode(nodes)), descend, _MEMBERS)
-
-    def _descend_batches(
-        self, margin: float, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"])
-            for length in lengths.unique().to_pylist():
-                alike, step = batch.filter(pc.equal(lengths, length)), _NUMBERS_AT_ONCE // length + 1
-                for start in range(0, len(alike), step):
-                    yield self._descend(alike[start : start + step], margin)
+    def _split(self, margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (self._descend(block, margin) for block in blocks_of_one_length(batches))
 
     def _descend(self, members: pa.RecordBatch, margin: float) -> pa.RecordBatch:
-        vectors = as_matrix(members["vector"])
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        directions = _directions(self.seed, vectors.shape[1])
+        vectors = as_unit_matrix(members["vector"])
+        directions = random_directions(self.seed, _DIRECTIONS, vectors.shape[1])
         point, node, depth, spills = (members[name].to_numpy() for name in _MEMBERS.names)
         levels = np.ceil(np.log2(members["count"].to_numpy() / self.leaf_size)) + 1
         goal = np.minimum(depth + levels, self.max_depth)
@@ -101,15 +89,3 @@ class Forest:
             paths = paths[:, ~arrived]
         row, *place = np.hstack(ended)
         return pa.record_batch([point[row], *place], schema=_MEMBERS)
-
-
-def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
-
-
-@lru_cache(maxsize=2)
-def _directions(seed: int, dimensions: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((_DIRECTIONS, dimensions))

@@ -2,9 +2,16 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from farehouse import runtime
+from farehouse.llm import frames
 from farehouse.llm.embedding_dedup import embedding_components
+from farehouse.llm.leaf_search import LeafSearch
 from farehouse.llm.projection_forest import Forest
+from farehouse.llm.queries import near_duplicate_embeddings
+from farehouse.sources.datasets import read_table
+from tests.crashes import losing_shuffle_output
 from tests.llm.brute_force import components
 from tests.llm.made_up import frame, with_clashing_columns
 
@@ -22,22 +29,58 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_and_components_match_brute_force_with_pairs_copies_and_a_cloud(spark):
-    rng = np.random.default_rng(0)
-    singles = unit(rng.standard_normal((400, 24)))
-    pairs = turned(rng, singles[:300], rng.uniform(0.97, 0.999, 300))
-    cloud = turned(rng, np.tile(singles[0], (350, 1)), rng.uniform(0.985, 0.999, 350))
-    vectors = np.vstack([singles, pairs, cloud, cloud[:30], np.tile(singles[1], (40, 1))])
-    vectors, labels = rng.permutation(vectors), rng.choice(2, len(vectors), p=[0.85, 0.15])
+def assert_matches_brute_force(spark, vectors: np.ndarray, labels: np.ndarray) -> None:
     linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
     lowest = components(range(len(vectors)), zip(*np.nonzero(linked)))
-
     table = frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), COLUMNS)
     found = embedding_components(table, 0.98, Forest(leaf_size=40), label_col="label", tile_size=90)
     expected = [(n, linked[n].sum() - 1, lowest[n], lowest[n] == n) for n in range(len(vectors))]
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, 0])
+def test_pairs_copies_and_a_cloud_match_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(frames, "HOT_KEYS", 20)
+    rng = np.random.default_rng(0)
+    singles = unit(rng.standard_normal((400, 24)))
+    pairs = turned(rng, singles[:300], rng.uniform(0.97, 0.999, 300))
+    cloud = turned(rng, np.tile(singles[0], (350, 1)), rng.uniform(0.985, 0.999, 350))
+    vectors = np.vstack([singles, pairs, cloud, cloud[:30], np.tile(singles[1], (40, 1))])
+    vectors, labels = rng.permutation(vectors), rng.choice(2, len(vectors), p=[0.85, 0.15])
+    assert_matches_brute_force(spark, vectors, labels)
+
+
+def test_a_tight_cloud_and_lone_vectors_are_hardly_sent_to_any_tile(spark, monkeypatch):
+    rng, tiled, cut_into_tiles = np.random.default_rng(2), [], LeafSearch._tiles
+
+    def counted(search, placed):
+        tiles = cut_into_tiles(search, placed)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(LeafSearch, "_tiles", counted)
+    singles = unit(rng.standard_normal((600, 64)))
+    cloud = turned(rng, np.tile(singles[0], (600, 1)), rng.uniform(0.997, 1, 600))
+    assert_matches_brute_force(spark, np.vstack([singles, cloud]), np.repeat([0, 1], 600))
+    # Only splinters of the cloud in small leaves are left. Full tiling would take over 40,000.
+    assert tiled[0] < 600
+
+
+def test_the_ready_made_query_finds_planted_near_copies_among_the_sample_vectors(
+    spark, sample_dir, tmp_path
+):
+    rng, sample = np.random.default_rng(3), read_table(spark, sample_dir, "embeddings").collect()
+    originals = unit(np.array([row.embedding for row in sample]))
+    count = len(originals)
+    vectors = np.vstack([originals, turned(rng, originals, np.full(count, 0.9801))])
+    table = frame(spark, [(*row, 7) for row in enumerate(vectors.tolist())], COLUMNS)
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    with losing_shuffle_output(spark, partitions=8) as unreliable:
+        found = near_duplicate_embeddings(unreliable, str(tmp_path)).collect()
+    assert sorted(found) == [(n, 1, n % count, n < count) for n in range(2 * count)]
+
+
 def test_deep_trees_have_small_leaves_and_keep_pairs_at_the_threshold_together(spark):
     rng = np.random.default_rng(1)
     first = unit(rng.standard_normal((1500, 32)))
