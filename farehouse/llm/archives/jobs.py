@@ -81,9 +81,10 @@ def convert_arc_to_warc(
     That is an expression over the columns of ``read_arc``; by default the earliest capture stays.
     Null ranks lowest, and of tied or repeated records the last by file and place stays.
 
-    Only digests are shuffled. Payloads go from file to file, and damaged stretches are left out
-    and counted. ``destination`` must be new or empty. Returns one row per file: ``source``,
-    ``archive``, and its ``records``, ``revisits``, ``damaged`` stretches and ``bytes``.
+    Only digests are shuffled. Payloads of any length go whole from file to file, and damaged
+    stretches are left out and counted. ``destination`` must be new or empty. Returns one row per
+    file, so none for an empty folder: ``source``, ``archive``, and its ``records``, ``revisits``,
+    ``damaged`` stretches and ``bytes``.
     """
     folder = Folder(spark, destination)
     if folder.names():

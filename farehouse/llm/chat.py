@@ -83,7 +83,8 @@ def format_conversations(
 
     A null text or role counts as empty. Negative turns come first in part 0 and null ones last,
     and tied turns go by role and text. Repeated rows are all kept, and texts of any length are kept
-    whole. Rows with a null ``conv_id`` form one conversation.
+    whole. Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and an
+    empty table gives no rows.
     """
     number = F.col("turn")
     part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part) if turns_per_part else F.lit(0)

@@ -36,7 +36,8 @@ def embedding_components(
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths are not compared. Identical
-    vectors always link, and so do repeated rows.
+    vectors always link, and so do repeated rows. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")

@@ -31,7 +31,8 @@ def exact_duplicate_groups(
 
     Texts are equal if they are identical after ``normalize``, which by default changes nothing.
     The largest id of a group stays. A null text counts as empty, and a null id ranks lowest.
-    Repeated rows each count towards the group's size and get the same result.
+    Repeated rows each count towards the group's size and get the same result. Texts of any length
+    are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     digests = materialize(_digests(docs, normalize, id_col, text_col))
     heavy = F.broadcast(_heavy_hitters(digests, counters))

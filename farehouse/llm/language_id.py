@@ -139,7 +139,8 @@ def identify_languages(
     Only the text is read, all of it. A document is rejected if its score is below ``min_score``,
     as happens to unknown languages and even mixtures. It still shows the likeliest language, the
     first by name in a tie. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model knows no language. Repeated rows get the same result.
+    every text if the model knows no language. Repeated rows get the same result. Other columns pass
+    through unless they bear a result's name, and an empty table gives no rows.
     """
     # The model's size is set by its training settings, whatever the size of the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -89,7 +89,8 @@ def remove_repeated_chunks(
 
     Null, empty and one-line texts are unchanged, and a text that is removed whole becomes empty.
     Rows equal in id and text are one document and get the same result. A null id ranks lowest,
-    and different texts under one id rank by their hashes.
+    and different texts under one id rank by their hashes. Texts of any length are read whole. Other
+    columns pass through unless they bear a result's name, and an empty table gives no rows.
     """
     doc = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(doc.alias("doc"), F.col(text_col).cast("string").alias("text"))

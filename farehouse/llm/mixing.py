@@ -40,7 +40,8 @@ def mix_sources(
     in the global order of that key. All of this depends on the rows and the seed alone.
 
     The null source is a source, under the weight of ``None``. The draw is seeded by the id, or by
-    the text where the id is null, so repeated rows are each repeated equally often.
+    the text where the id is null, so repeated rows are each repeated equally often. No text is cut,
+    however long. A column that bears a result's name is replaced, and an empty table gives no rows.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in [epochs, *(weights or {}).values()]):
         raise ValueError("temperature must be positive; epochs and weights finite and not negative")

@@ -53,7 +53,8 @@ def pack_documents(
     ``pool_docs`` documents are balanced against each other, fewer if they are long.
 
     A null or empty text is ``end_id`` alone. Repeated rows are each packed, and a null id stays
-    null. Unless rows repeat, the result does not depend on their order or partitioning.
+    null. Unless rows repeat, the result does not depend on their order or partitioning: pieces of
+    equal length go by id and start. Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or pool_docs < 1:
         raise ValueError("capacity and pool_docs must be positive")

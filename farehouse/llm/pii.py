@@ -34,7 +34,8 @@ def pseudonymize(
     (from 0) and ``length`` in code points of the new text. Everything else is left byte for byte.
 
     A null text stays null; like an empty one it has no spans. Rows are treated one by one, so
-    repeated rows give repeated results, and texts of any length are read whole.
+    repeated rows give repeated results, and texts of any length are read whole. Other columns pass
+    through, but for an earlier ``pii_spans``, and an empty table gives no rows.
     """
     pseudonymizer = Pseudonymizer(key, kinds)
 

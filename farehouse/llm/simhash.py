@@ -46,7 +46,8 @@ def simhash_components(
     An index shard of more than ``shard_size`` fingerprints is split by further bytes.
 
     Null and wordless texts have fingerprint zero and link like any other. Repeated rows each get
-    the same result. A row with a null id links with nothing, has no component and is kept.
+    the same result. A row with a null id links with nothing, has no component and is kept. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < _BYTES:
         raise ValueError("shingle_words must be positive and max_distance from 0 to 7")
@@ -92,7 +93,7 @@ def drop_near_duplicates(
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits set in over half of a text's shingle hashes, as a signed 64-bit number.
+    """The bits set in over half of a text's shingle hashes, as a signed number. A tie gives 0.
 
     Words are parted by ASCII white space and lower-cased from A to Z. A text that is shorter than
     one shingle is its own shingle.
