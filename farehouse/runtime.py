@@ -1,10 +1,10 @@
 """The session, shared scratch space and other helpers that every job needs."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import Folder, new_name
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 CONCURRENT_JOBS = 8
@@ -22,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _scratch_folders: dict[tuple[str, str], Folder] = {}
+_scratch_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,7 +41,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path that all executors can reach and that lasts as long as the application."""
-    return _scratch_folder(spark).child(uuid.uuid4().hex)
+    return _scratch_folder(spark).child(new_name())
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
@@ -60,7 +61,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that outlives any executor, and it tells the planner the true size.
     """
-    return _write_to_scratch(frame, uuid.uuid4().hex, {})
+    return _write_to_scratch(frame, {})
+
+
+def release(frame: DataFrame) -> None:
+    """Delete the scratch table of a materialized frame that is done with. Others have none."""
+    if name := _scratch_names.pop(frame, None):
+        _scratch_folder(frame.sparkSession).retire(name)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -80,15 +87,18 @@ def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, bool]:
     rows.
     """
     plain = {"compression": "none", "parquet.enable.dictionary": "false"}
-    name = uuid.uuid4().hex
-    stored = _write_to_scratch(frame, name, plain)
-    return stored, _scratch_folder(frame.sparkSession).size(name) <= BROADCAST_BYTES
+    stored = _write_to_scratch(frame, plain)
+    size = _scratch_folder(frame.sparkSession).size(_scratch_names[stored])
+    return stored, size <= BROADCAST_BYTES
 
 
-def _write_to_scratch(frame: DataFrame, name: str, options: dict[str, str]) -> DataFrame:
-    path = _scratch_folder(frame.sparkSession).child(name)
+def _write_to_scratch(frame: DataFrame, options: dict[str, str]) -> DataFrame:
+    spark, name = frame.sparkSession, new_name()
+    path = _scratch_folder(spark).child(name)
     frame.write.options(**options).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _scratch_names[stored] = name
+    return stored
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

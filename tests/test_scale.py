@@ -4,7 +4,9 @@ import random
 import re
 from datetime import datetime, timedelta
 from functools import reduce
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -171,6 +173,16 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in runtime.materialize(session.range(3)).inputFiles())
 
 
+def test_releasing_a_frame_deletes_its_scratch_table_and_never_its_source(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+    stored = runtime.materialize(source)
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (source, stored)]
+    for frame in (source, stored, stored):
+        runtime.release(frame)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
