@@ -2,9 +2,11 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of the documents table. ``run`` writes each stage's result to
-shared storage and reads it back, so a lost executor never repeats an earlier stage.
+shared storage and reads it back, so a lost executor never repeats an earlier stage. It deletes that
+result once the next is written.
 
-Other input columns are ignored, and an empty table gives an empty result at every stage.
+Every stage reads texts of any length whole, ignores further input columns whatever their names,
+and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from farehouse.llm.mixing import mix_sources
 from farehouse.llm.packing import pack_documents
 from farehouse.llm.simhash import drop_near_duplicates
 from farehouse.llm.tokens import tokenizer_file
-from farehouse.runtime import materialize
+from farehouse.runtime import materialize, release
 from farehouse.sources.datasets import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -27,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that the model rejects.
 
     Null, empty and letterless texts go. A missing label does not count against a document, and
-    labels stay as they are. Without any label nothing is learned, and every document goes.
+    labels stay as they are. Without any label nothing is learned, and every document goes. Repeated
+    rows stay or go together.
     """
     predicted = identify_languages(docs, fit_language_model(docs))
     return predicted.where(~F.col("rejected")).select(DOCUMENT_COLUMNS)
@@ -62,6 +65,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Draw one shuffled epoch in which a source's share follows the square root of its size.
 
     The copies of a document keep its id. Null sources form one source, and null texts take part.
+    Repeated rows are each drawn equally often.
     """
     return mix_sources(docs).select(DOCUMENT_COLUMNS)
 
@@ -69,7 +73,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, copies too, and place its pieces with their ids in training sequences.
 
-    A null or empty text is the end-of-document id alone.
+    A null or empty text is the end-of-document id alone, and a null id stays null.
     """
     vocabulary = tokenizer_file(queries.VOCABULARY)
     return pack_documents(docs, vocabulary, queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
@@ -88,5 +92,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a data folder through all stages. Returns the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
