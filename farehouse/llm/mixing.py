@@ -13,6 +13,7 @@ Weights = Mapping[str | None, float]
 
 _PARTITION_BYTES = 32 * 1024 * 1024
 _MAX_PARTITIONS = 200_000
+_COPIES_AT_ONCE = 10_000
 # Counts further than this many standard deviations from the mean are too rare for a double.
 _DEVIATIONS = 9
 
@@ -56,11 +57,15 @@ def mix_sources(
     identity = F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), text))
     seeded = docs.withColumns({key: source, draw: identity})
     uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
-    numbers = F.when(F.col(copies) > 0, F.sequence(F.lit(0), F.col(copies) - 1))
+    # Copies are numbered a block at a time, so that no row holds all those of a tiny source.
+    last = F.col(copies) - 1
+    blocks = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE)))
+    numbers = F.sequence("copy", F.least(F.col("copy") + _COPIES_AT_ONCE - 1, last))
     repeated = (
         join_skewed(seeded, rates.toDF(key, size, rate), [key], size)
         .withColumn(copies, poisson_quantile(uniform, F.col(rate)))
         .withColumn("repetition_rate", F.col(rate))
+        .withColumn("copy", F.explode(blocks))
         .withColumn("copy", F.explode(numbers))
         .withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64(draw, "copy"), 2))
         .drop(key, size, rate, draw, copies)

@@ -68,6 +68,13 @@ def test_the_sample_documents_are_repeated_unchanged_at_their_sources_rates(spar
     assert [row.repetition_rate for row in rows] == pytest.approx(rates)
 
 
+def test_a_source_of_one_document_can_fill_half_of_the_result(spark, docs):
+    with_tiny = docs.unionByName(frame(spark, [(-1, "x", "tiny")], COLUMNS))
+    mixed = mix_sources(with_tiny, {"tiny": 1, "web": 1}).where("source = 'tiny'")
+    copies = sorted(copy for (copy,) in mixed.select("copy").collect())
+    assert copies == list(range(len(copies))) and len(copies) == pytest.approx(35_000, rel=0.03)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "a"), (2, "", "a"), (None, "x", None), (3, "y" * 300_000, "b")]
     rows += [(4, "twice", "b")] * 2
