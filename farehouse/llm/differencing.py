@@ -8,6 +8,8 @@ from collections.abc import Sequence
 # that hold anything, the lightest on top; the rest of its windows are empty.
 Window = tuple[int, list[int]]
 
+_EVENING_PASSES = 6
+
 
 def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The positions of the items, dealt into near-equal windows that hold at most ``capacity``.
@@ -21,7 +23,8 @@ def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     while waiting:
         items, waiting = waiting, []
         sizes = [lengths[item] for item in items]
-        for load, places in partition(sizes, math.ceil(sum(sizes) / capacity)):
+        windows = partition(sizes, math.ceil(sum(sizes) / capacity))
+        for load, places in _evened_out(windows, sizes):
             window = [items[place] for place in places]
             if load <= capacity:
                 fitted.append(window)
@@ -48,6 +51,25 @@ def partition(lengths: Sequence[int], count: int) -> list[Window]:
     return partials[0][-1] if partials else []
 
 
+def _evened_out(windows: list[Window], lengths: Sequence[int]) -> list[Window]:
+    """Difference the items of a heavy and a light window again, wherever that brings them closer.
+
+    With two or three items to a window, the first partition's loads differ by several percent.
+    """
+    half = len(windows) // 2
+    for shift in range(_EVENING_PASSES):
+        windows = sorted(windows)
+        for light in range(half):
+            heavy = -1 - (light + shift) % half
+            items = windows[light][1] + windows[heavy][1]
+            pair = partition([lengths[item] for item in items], 2)
+            if max(load for load, _ in pair) < windows[heavy][0]:
+                windows[light], windows[heavy] = (
+                    (load, [items[place] for place in places]) for load, places in pair
+                )
+    return windows
+
+
 def _merge_into(windows: list[Window], others: list[Window], count: int) -> int:
     """Pair the heaviest of the others with the lightest windows; return the largest new load."""
     empty = min(count - len(windows), len(others))

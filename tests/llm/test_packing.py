@@ -78,7 +78,7 @@ def test_the_sample_documents_are_packed_whole_with_little_padding(spark, sample
     pieces = packed_documents(spark, sample_dir).collect()
     assert sorted(piece[:5] for piece in pieces) == sorted(expected)
     lengths = sequence_lengths(pieces)
-    assert max(lengths) <= 2048 and np.mean(lengths) > 0.98 * 2048
+    assert max(lengths) <= 2048 and np.mean(lengths) > 0.99 * 2048
 
 
 def test_sequences_do_not_depend_on_partitions_or_batches(spark):
