@@ -18,10 +18,13 @@ from farehouse.llm.arrays import scramble
 from farehouse.llm.frames import join_skewed
 from farehouse.llm.vectors import as_unit_matrix, blocks_of_one_length, random_directions
 from farehouse.llm.workers import map_batches
-from farehouse.runtime import materialize
+from farehouse.runtime import broadcast_if_small, materialize
 
 _DIRECTIONS = 2048
-_MEMBERS = pa.schema(dict.fromkeys(["point", "node", "depth", "spills"], pa.int64()))
+# A node that a whole pass has left with more than this share of its vectors is not split again.
+_STUCK = 0.95
+# ``before`` is the size of the node from which the latest pass took a point.
+_MEMBERS = pa.schema(dict.fromkeys(["point", "before", "node", "depth", "spills"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -30,15 +33,16 @@ class Forest:
 
     A vector goes both ways where its projection is within ``spill`` times the search radius of the
     boundary, at most ``max_spills`` times on a path. Each of up to ``passes`` passes counts the
-    nodes and takes those above ``leaf_size`` down as many levels as their size calls for. A tight
-    cloud of vectors cannot be split; it stays one large leaf, at ``max_depth`` at the latest.
+    nodes and takes those above ``leaf_size`` down as many levels as their size calls for. Vectors
+    that all lean one way split unevenly and need the later passes. A tight cloud cannot be split;
+    it stays one large leaf. No path is longer than ``max_depth``.
     """
 
     trees: int = 10
     leaf_size: int = 256
     spill: float = 0.25
     max_spills: int = 2
-    passes: int = 2
+    passes: int = 4
     max_depth: int = 32
     seed: int = 0
 
@@ -49,16 +53,23 @@ class Forest:
         Points share leaves only if they share a root, and then their vectors are of one length.
         ``radius`` is the distance between unit vectors that should seldom be parted.
         """
-        members = points.selectExpr("point", "root node", "0L depth", "0L spills", "vector")
+        at_the_root = ("bigint(NULL) AS before", "root AS node", "0L AS depth", "0L AS spills")
+        members = points.selectExpr("point", *at_the_root, "vector")
         for passes_done in range(self.passes):
-            sizes = members.where(F.col("depth") < self.max_depth).groupBy("node").count()
-            crowded = materialize(sizes.where(F.col("count") > self.leaf_size))
+            crowded = materialize(
+                members.where(F.col("depth") < self.max_depth)
+                .groupBy("node", "before")
+                .count()
+                .where(f"count > {self.leaf_size} AND (count > {_STUCK} * before) IS NOT TRUE")
+                .drop("before")
+            )
             if crowded.isEmpty():
                 break
             sized = join_skewed(members, crowded, ["node"], "count", "left")
             settled, waiting = sized.where("count IS NULL"), sized.where("count IS NOT NULL")
             if passes_done:
-                waiting = waiting.join(points.select("point", "vector"), "point")
+                vectors = points.select("point", "vector")
+                waiting = broadcast_if_small(waiting).join(vectors, "point")
             else:
                 tops = (F.xxhash64("node", F.lit(tree)) for tree in range(self.trees))
                 waiting = waiting.withColumn("node", F.explode(F.array(*tops)))
@@ -72,8 +83,9 @@ class Forest:
     def _descend(self, members: pa.RecordBatch, margin: float) -> pa.RecordBatch:
         vectors = as_unit_matrix(members["vector"])
         directions = random_directions(self.seed, _DIRECTIONS, vectors.shape[1])
-        point, node, depth, spills = (members[name].to_numpy() for name in _MEMBERS.names)
-        levels = np.ceil(np.log2(members["count"].to_numpy() / self.leaf_size)) + 1
+        numbers = ("point", "count", "node", "depth", "spills")
+        point, count, node, depth, spills = (members[name].to_numpy() for name in numbers)
+        levels = np.ceil(np.log2(count / self.leaf_size)) + 1
         goal = np.minimum(depth + levels, self.max_depth)
 
         paths, ended = np.stack([np.arange(len(point)), node, depth, spills]), []
@@ -88,4 +100,4 @@ class Forest:
             ended.append(paths[:, arrived])
             paths = paths[:, ~arrived]
         row, *place = np.hstack(ended)
-        return pa.record_batch([point[row], *place], schema=_MEMBERS)
+        return pa.record_batch([point[row], count[row], *place], schema=_MEMBERS)

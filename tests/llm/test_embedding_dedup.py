@@ -92,6 +92,13 @@ def test_deep_trees_have_small_leaves_and_keep_pairs_at_the_threshold_together(s
     assert np.mean([bool(leaves[n] & leaves[n + 1500]) for n in range(1500)]) > 0.995
 
 
+def test_vectors_that_all_lean_one_way_still_end_in_small_leaves(spark):
+    vectors = unit(np.random.default_rng(4).standard_normal((4000, 32)) + 1.5)
+    points = frame(spark, enumerate(vectors.tolist()), "point long, vector array<double>")
+    members = Forest(leaf_size=16).leaves(points.selectExpr("*", "0L AS root"), 0.2).toPandas()
+    assert members.groupby("node").point.transform("size").mean() < 16
+
+
 def test_odd_rows_and_clashing_columns(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
