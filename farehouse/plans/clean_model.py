@@ -5,6 +5,7 @@ and the retention report come, and then the rows that came on time and those tha
 """
 
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -70,9 +71,12 @@ def load_fact(
     They are loaded the way the fact was built; see :func:`options_for_load`. Absent tables are
     created, and new dates and locations are added without renumbering. Each commit records its
     months as finished, and ``resume`` skips those. Smaller commits lose less work to a crash, but
-    each reads every file month that has a row for it.
+    each reads every file month that has a row for it. What a killed load left half written is
+    discarded.
     """
     warehouse.finish_rebuild()
+    if killed := warehouse.fact.notes().get("staging"):
+        warehouse.fact.discard(killed)
     months = sorted(set(months))
     options = options_for_load(warehouse, options, replacing=() if resume else months)
     options = options.over(options.rules.period.extended_to(months))
@@ -86,11 +90,14 @@ def load_fact(
         return finished
 
     dimensions = _dimensions_for(warehouse, filter_months(raw, pending), options)
-    step = months_per_commit or len(pending)
-    for batch in (pending[start : start + step] for start in range(0, len(pending), step)):
-        load, outcomes = _stage_fact(warehouse, raw, dimensions, batch, options)
+    step, tag = months_per_commit or len(pending), uuid.uuid4().hex[:12]
+    warehouse.fact.publish(notes={"staging": tag})
+    while pending:
+        batch, pending = pending[:step], pending[step:]
+        load, outcomes = _stage_fact(warehouse, raw, dimensions, batch, options, tag)
         finished |= outcomes
-        warehouse.fact.publish(load, replacing=outcomes, notes=options.note | {"months": finished})
+        progress = {"months": finished, "staging": tag if pending else None}
+        warehouse.fact.publish(load, replacing=outcomes, notes=options.note | progress)
     return finished
 
 
@@ -170,11 +177,12 @@ def _stage_fact(
     dimensions: Star,
     months: Sequence[Month],
     options: LoadOptions,
+    tag: str = "",
 ) -> tuple[Load, Outcomes]:
     """Write all months with one job, and keep in the load only those that meet the constraints."""
     if set(months) != set(options.rules.period):
         raw = _rows_picked_up_in(raw, months)
-    load = warehouse.fact.stage(rows_to_store(raw, dimensions["dim_fecha"], options))
+    load = warehouse.fact.stage(rows_to_store(raw, dimensions["dim_fecha"], options), tag)
     errors = reports.describe_violations(overflowed_months(load.read()))
     if options.enforce_keys:
         written = load.without(errors).read()
