@@ -1,16 +1,21 @@
 """Removing runs of lines that repeat anywhere in a corpus, by content-defined chunking.
 
-A hash rolls over the hashes of a text's lines, and a chunk ends wherever it is lower than at the
-lines around. A boundary thus depends on a few nearby lines only, and a passage is cut in the same
-places whatever precedes it. Chunks are counted by their hashes. Only those that seem repeated are
-read again and compared byte by byte.
+A hash rolls over the hashes of a text's lines, and a chunk ends wherever it divides evenly by the
+mean chunk length. A boundary thus depends on a few lines only, and a passage is cut in the same
+places whatever precedes it.
+
+Those boundaries alone would leave a passage's first and last lines in chunks with new ones, and
+miss a short passage altogether. The rolling hashes are therefore counted over the corpus, and a
+chunk also ends wherever its copies part or meet. Only the chunks that seem repeated are read again
+and compared byte by byte.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -18,59 +23,73 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.frames import computed_once, join_skewed, spare_name
 from farehouse.llm.workers import map_batches
-from farehouse.runtime import broadcast_if_small, materialize
+from farehouse.runtime import broadcast_if_small, materialize, release
 
-# The rolling hash is a polynomial in this base, modulo a Mersenne prime.
-_BASE, _MODULUS = 1_000_000_007, 2**61 - 1
-_CHUNKS = pa.schema(
+BOUNDARY = 0
+
+# The rolling hash is a polynomial in this base, modulo 2 ** 64.
+_BASE = 1_000_000_007
+_WINDOWS = pa.schema(
     {
         "doc": pa.struct({"id": pa.int64(), "text_hash": pa.int64()}),
         "start": pa.int32(),
         "end": pa.int32(),
         "hash": pa.int64(),
+        "follower": pa.int32(),
     }
 )
 
 
+class Windows(NamedTuple):
+    """The places of a rolling hash, as parallel arrays.
+
+    A window lies in the text numbered ``row``, from line ``start`` up to line ``end``. Its
+    ``follower`` is a short hash of the next window, or ``BOUNDARY`` where a chunk ends.
+    """
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hash: np.ndarray
+    follower: np.ndarray
+
+
 @dataclass(frozen=True)
 class LineChunker:
-    """Cuts lines into chunks of ``min_lines`` or more, about ``2 * min_lines - 1`` on average.
+    """Rolls a hash over windows of ``min_lines`` and ends a chunk about every ``mean_lines``.
 
-    The rolling hash covers ``window`` lines. Blank lines do not count and never begin or end a
-    chunk.
+    A chunk is made of whole windows, so it shares ``min_lines - 1`` lines with the next. Blank
+    lines do not count and never begin or end a chunk.
     """
 
     min_lines: int = 2
-    window: int = 2
+    mean_lines: int = 8
 
     def __post_init__(self):
-        if self.min_lines < 2 or self.window < 1:
-            raise ValueError("min_lines must be at least 2 and window at least 1")
-
-    def spans(self, lines: list[bytes]) -> list[tuple[int, int]]:
-        """The number of each chunk's first line, and of the line after its last."""
-        filled = [number for number, line in enumerate(lines) if line.strip()]
-        if len(filled) < self.min_lines:
-            return []
-        rolled = self._roll([xxhash.xxh3_64_intdigest(lines[number]) for number in filled])
+        if self.min_lines < 2 or self.mean_lines < 1:
+            raise ValueError("min_lines must be at least 2 and mean_lines at least 1")
+
+    def line_hash(self, line: bytes) -> int:
+        """Chunks are compared by their bytes in the end, so a collision never costs a line."""
+        return xxhash.xxh3_64_intdigest(line) >> 1
+
+    def roll(self, texts: Iterable[bytes]) -> Windows:
+        """All windows of the texts, in order, with the boundaries that their content defines."""
+        filled = (
+            (row, number, self.line_hash(line))
+            for row, text in enumerate(texts)
+            for number, line in enumerate(text.split(b"\n"))
+            if line.strip()
+        )
+        row, number, line_hash = np.fromiter(filled, (np.int64, 3)).T
         reach = self.min_lines - 1
-        cuts = [
-            at + 1
-            for at in range(reach, len(filled) - self.min_lines)
-            if min(rolled[at - reach : at]) > rolled[at] <= min(rolled[at + 1 : at + 1 + reach])
-        ]
-        return [(filled[a], filled[b - 1] + 1) for a, b in pairwise([0, *cuts, len(filled)])]
-
-    def digest(self, lines: list[bytes]) -> int:
-        """The hash by which chunks are counted. A collision costs a comparison, never a line."""
-        return xxhash.xxh3_64_intdigest(b"\n".join(lines)) >> 1
-
-    def _roll(self, hashes: list[int]) -> list[int]:
-        rolled, value, oldest = [], 0, pow(_BASE, self.window, _MODULUS)
-        for entering, leaving in zip(hashes, [0] * self.window + hashes):
-            value = (value * _BASE + entering - leaving * oldest) % _MODULUS
-            rolled.append(value)
-        return rolled
+        first = np.flatnonzero(row[:-reach] == row[reach:])
+        rolled = line_hash[first]
+        for step in range(1, self.min_lines):
+            rolled = rolled * _BASE + line_hash[first + step]
+        ends_chunk = (rolled % self.mean_lines == 0) | (np.roll(first, -1) != first + 1)
+        follower = np.where(ends_chunk, BOUNDARY, np.roll(rolled, -1) >> 32 | 1)
+        return Windows(row[first], number[first], number[first + reach] + 1, rolled, follower)
 
 
 def remove_repeated_chunks(
@@ -82,10 +101,11 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every input row, with each multi-line chunk removed from its text that occurred before.
 
-    A chunk stays in the document with the lowest id, at its first place there. Lines end at line
-    feeds. ``removed_chunks`` lists what went, as ``first_line`` (from 0) and ``n_lines`` of the
-    original, and ``removed_lines`` is their sum. Repeated lines that share their chunk with a new
-    line stay, as happens to single lines and at the ends of a repeated passage.
+    A chunk stays in the document with the lowest id, at its first place there. Any later copy of
+    ``chunker.min_lines`` or more lines goes whole, with the blank lines inside it, while a line
+    that repeats on its own stays. Lines end at line feeds. ``removed_chunks`` lists the runs that
+    went, as ``first_line`` (from 0) and ``n_lines`` of the original, and ``removed_lines`` is their
+    sum.
 
     Null, empty and one-line texts are unchanged, and a text that is removed whole becomes empty.
     Rows equal in id and text are one document and get the same result. A null id ranks lowest,
@@ -95,13 +115,9 @@ def remove_repeated_chunks(
     doc = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(doc.alias("doc"), F.col(text_col).cast("string").alias("text"))
     as_bytes = texts.withColumn("text", F.col("text").cast("binary"))
-    chunks = materialize(map_batches(as_bytes, partial(_chunks, chunker), _CHUNKS))
-    repeated = chunks.groupBy("hash").count().where(F.col("count") > 1)
-    suspects = broadcast_if_small(
-        join_skewed(chunks, repeated, ["hash"], "count")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+    windows = materialize(map_batches(as_bytes, partial(_windows, chunker), _WINDOWS))
+    suspects = broadcast_if_small(_suspected_chunks(windows))
+    release(windows)
 
     key, spans = spare_name(docs, "doc"), spare_name(docs, "spans")
     removals = broadcast_if_small(_confirmed_repeats(texts, suspects).toDF(key, spans))
@@ -115,20 +131,39 @@ def remove_repeated_chunks(
     return marked.withColumns(results).drop(key, spans)
 
 
-def _chunks(chunker: LineChunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(chunker: LineChunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for row, text in enumerate(batch["text"]):
-            lines = (text.as_py() or b"").split(b"\n")
-            for start, end in chunker.spans(lines):
-                found.append((row, start, end, chunker.digest(lines[start:end])))
-        if found:
-            rows, *columns = map(list, zip(*found))
-            yield pa.record_batch([batch["doc"].take(rows), *columns], schema=_CHUNKS)
+        rows, *columns = chunker.roll(text.as_py() or b"" for text in batch["text"])
+        yield pa.record_batch([batch["doc"].take(rows), *columns], schema=_WINDOWS)
+
+
+def _suspected_chunks(windows: DataFrame) -> DataFrame:
+    """Each document with the ``spans`` of its chunks whose hashes occur more than once.
+
+    A chunk goes on from one window to the next only if all copies of either have the other there.
+    Every copy of a passage is thus cut alike.
+    """
+    one_follower = (F.min("follower") == F.max("follower")) & (F.min("follower") != BOUNDARY)
+    repeated = (
+        windows.groupBy("hash")
+        .agg(F.count("*").alias("copies"), one_follower.alias("goes_on"))
+        .where(F.col("copies") > 1)
+    )
+
+    def same_chunk(before: Column, after: Column) -> Column:
+        return before["goes_on"] & (before["copies"] == after["copies"])
+
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "copies", "goes_on")))
+    return (
+        join_skewed(windows, repeated, ["hash"], "copies")
+        .groupBy("doc")
+        .agg(in_order.alias("windows"))
+        .select("doc", _joined(F.col("windows"), same_chunk).alias("spans"))
+    )
 
 
 def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each document's suspected spans, less those that are the first with their very bytes.
+    """Each document's runs of suspected chunks, less those that are the first with their bytes.
 
     Grouping by the bytes is the comparison. It combines on the map side, so a passage that every
     document holds is shuffled once per task.
@@ -137,10 +172,15 @@ def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     def quotes(lines: Column) -> Column:
         def quote(span: Column) -> Column:
             chunk = F.slice(lines, span["start"] + 1, span["end"] - span["start"])
-            return F.struct(span.alias("span"), F.array_join(chunk, "\n").alias("content"))
+            filled = F.filter(chunk, lambda line: line.rlike(r"\S"))
+            return F.struct(span.alias("span"), F.array_join(filled, "\n").alias("content"))
 
         return F.transform("spans", quote)
 
+    def as_run(span: Column) -> Column:
+        length = span["end"] - span["start"]
+        return F.struct(span["start"].alias("first_line"), length.alias("n_lines"))
+
     originals = (
         texts.join(suspects, "doc")
         .select("doc", F.inline(computed_once(F.split("text", "\n"), quotes)))
@@ -151,19 +191,32 @@ def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     )
     # Spark subtracts arrays of numbers in linear time, but arrays of structs in quadratic time.
     starts, ends = (
-        F.sort_array(F.array_except(f"spans.{side}", F.coalesce(f"originals.{side}", F.array())))
+        F.array_except(f"spans.{side}", F.coalesce(f"originals.{side}", F.array())).alias(side)
         for side in ("start", "end")
     )
-    repeats = F.zip_with(
-        starts, ends, lambda a, b: F.struct(a.alias("first_line"), (b - a).alias("n_lines"))
-    )
+    runs = _joined(F.arrays_zip(starts, ends), lambda one, other: one["end"] >= other["start"])
     return (
         suspects.join(originals, "doc", "left")
-        .select("doc", repeats.alias("spans"))
-        .where(F.size("spans") > 0)
+        .where(F.size("spans") > F.zeroifnull(F.array_size("originals")))
+        .select("doc", F.transform(runs, as_run).alias("spans"))
     )
 
 
+def _joined(spans: Column, belong_together: Callable[[Column, Column], Column]) -> Column:
+    """Ordered spans of ``start`` and ``end``, with the neighbours that belong together made one."""
+
+    def join(ordered: Column) -> Column:
+        def breaks_before(place: Column) -> Column:
+            together = belong_together(F.get(ordered, place - 1), F.get(ordered, place))
+            return ~together.eqNullSafe(True)
+
+        firsts = F.filter(ordered, lambda _, place: breaks_before(place))
+        lasts = F.filter(ordered, lambda _, place: breaks_before(place + 1))
+        return F.arrays_zip(firsts["start"].alias("start"), lasts["end"].alias("end"))
+
+    return computed_once(spans, join)
+
+
 def _without(text: Column, spans: Column) -> Column:
     """A text less the lines of the spans, which are in order and do not overlap."""
 

@@ -1,32 +1,44 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from farehouse import runtime
 from farehouse.llm import frames
-from farehouse.llm.line_dedup import LineChunker, remove_repeated_chunks
+from farehouse.llm.line_dedup import BOUNDARY, LineChunker, remove_repeated_chunks
 from farehouse.llm.queries import line_deduplicated_documents
 from farehouse.sources.datasets import read_table
 from tests.llm.made_up import frame, prose, with_clashing_columns
 
+CHUNKERS = [LineChunker(), LineChunker(min_lines=4, mean_lines=3)]
+
 
 def lines(rng: random.Random, count: int) -> list[str]:
     return [prose(rng, 6, "él") for _ in range(count)]
 
 
-def one_after_another(texts: list[str]) -> list[str]:
+def one_after_another(texts: list[str], min_lines: int = 2) -> list[str]:
+    """The texts without any run of lines that came before, found without hashes or chunks."""
     seen, results = set(), []
     for text in texts:
         parts, gone = text.encode().split(b"\n"), set()
-        for start, end in LineChunker().spans(parts):
-            if (chunk := tuple(parts[start:end])) in seen:
-                gone.update(range(start, end))
-            seen.add(chunk)
+        filled = [n for n, line in enumerate(parts) if line.strip()]
+        for numbers in zip(*(filled[step:] for step in range(min_lines))):
+            if (run := tuple(parts[n] for n in numbers)) in seen:
+                gone.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(run)
         results.append(b"\n".join(x for n, x in enumerate(parts) if n not in gone).decode())
     return results
 
 
+def chunks(chunker: LineChunker, parts: list[str]) -> list[tuple[int, int]]:
+    windows = chunker.roll(["\n".join(parts).encode()])
+    last = windows.follower == BOUNDARY
+    return list(zip(windows.start[np.roll(last, 1)], windows.end[last], strict=True))
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
     rng = random.Random(0)
@@ -39,18 +51,45 @@ def texts() -> list[str]:
     ]
 
 
-@pytest.mark.parametrize("chunker", [LineChunker(), LineChunker(min_lines=4, window=3)])
-def test_boundaries_resist_shifts_and_chunks_tile_the_text(chunker):
+@pytest.mark.parametrize("chunker", CHUNKERS)
+def test_boundaries_resist_shifts_and_chunks_cover_the_text(chunker):
     rng = random.Random(1)
-    passage = [line.encode() for line in lines(rng, 200)]
-    inner = {(a, b) for a, b in chunker.spans(passage) if a >= 8}
+    passage = lines(rng, 200)
+    inner = set(chunks(chunker, passage)[1:])
+    assert 100 < len(inner) * chunker.mean_lines < 300
     for shift in range(1, 9):
-        spans = chunker.spans([line.encode() for line in lines(rng, shift)] + passage)
+        spans = chunks(chunker, lines(rng, shift) + passage)
         assert inner <= {(a - shift, b - shift) for a, b in spans}
-        assert [n for span in spans for n in range(*span)] == list(range(200 + shift))
+        assert (spans[0][0], spans[-1][1]) == (0, 200 + shift)
+        assert {end - start for (_, end), (start, _) in pairwise(spans)} == {chunker.min_lines - 1}
         assert min(b - a for a, b in spans) >= chunker.min_lines
 
 
+def test_a_passage_of_any_length_goes_whole_wherever_it_stands(spark):
+    rng, texts, expected = random.Random(2), [], []
+    for size in range(2, 20):
+        passage = lines(rng, size)
+        for place in range(5):
+            own = lines(rng, 4)
+            texts.append("\n".join(own[:place] + passage + own[place:]))
+            cut = "\n".join(own), size, [(place, size)]
+            expected.append(cut if place else (texts[-1], 0, []))
+    found = remove_repeated_chunks(frame(spark, enumerate(texts)))
+    assert [row[1:] for row in sorted(found.collect())] == expected
+
+
+@pytest.mark.parametrize("chunker", CHUNKERS)
+def test_overlapping_excerpts_and_lines_that_go_round_in_circles(spark, chunker):
+    rng = random.Random(3)
+    source = lines(rng, 300)
+    excerpts = [source[rng.randrange(300) :][: rng.randrange(25)] for _ in range(60)]
+    circles = [lines(rng, period) * turns for period in (1, 2, 5) for turns in (2, 3, 11)]
+    texts = [rng.choice(["\n", "\n \n"]).join(parts) for parts in excerpts + circles]
+    found = remove_repeated_chunks(frame(spark, enumerate(texts)), chunker)
+    expected = one_after_another(texts, chunker.min_lines)
+    assert [row.text for row in sorted(found.collect())] == expected
+
+
 def test_the_result_is_that_of_reading_the_documents_in_order(spark, texts):
     found = remove_repeated_chunks(frame(spark, enumerate(texts)).repartition(4))
     rows = sorted(found.collect())
@@ -66,8 +105,8 @@ def test_the_sample_documents_lose_the_chunks_that_came_before(spark, sample_dir
 
 def test_colliding_hashes_remove_nothing_and_no_side_need_be_small(spark, texts, monkeypatch):
     class Colliding(LineChunker):
-        def digest(self, lines):
-            return len(lines)
+        def line_hash(self, line):
+            return len(line) % 2
 
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(frames, "HOT_KEYS", 4)

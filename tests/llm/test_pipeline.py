@@ -57,7 +57,7 @@ def test_clean_documents_pass_the_filters_unchanged(stages):
 
 def test_a_repeated_passage_is_cut_from_its_later_document(stages):
     (row,) = (row for row in stages["line_dedup"] if row.doc_id == 211)
-    assert 4 <= len(row.text.split("\n")) < 12 and row.n_chars == len(row.text)
+    assert len(row.text.split("\n")) == 4 and row.n_chars == len(row.text)
 
 
 def test_no_near_copies_are_left(stages):
