@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.frames import computed_once, text_or_empty
+from farehouse.llm.frames import computed_once, join_skewed, text_or_empty
+from farehouse.operators.ordering import assign_surrogate_keys
+from farehouse.runtime import broadcast_if_small
 
 TURNS_PER_PART = 4096
 
@@ -74,12 +76,14 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    An example has ``conv_id``, ``part``, the formatted ``text``, and the same text as ``segments``
-    of ``text`` and ``loss``. The loss covers what the trained role says and no control string.
-    Tokenizing segment by segment gives a mask that never cuts a token.
+    An example has ``conv_id``, ``part``, ``section``, the formatted ``text``, and the same text as
+    ``segments`` of ``text`` and ``loss``. The loss covers what the trained role says and no control
+    string. Tokenizing segment by segment gives a mask that never cuts a token.
 
     A new part starts every ``turns_per_part`` turn numbers, which spreads an endless conversation
-    over many tasks and loses nothing. With None, each conversation is one row and must fit in one.
+    over many tasks and loses nothing. A part that still has more rows than that, because their
+    numbers are tied, negative or null, is cut in order into sections of that many, counted from 0.
+    With None, each conversation is one row and must fit in one.
 
     A null text or role counts as empty. Negative turns come first in part 0 and null ones last,
     and tied turns go by role and text. Repeated rows are all kept, and texts of any length are kept
@@ -94,12 +98,18 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
+    key = F.struct("conv_id", part.cast("long").alias("part"))
+    rows = turns.select(key, F.lit(0).cast("long"), turn).toDF("key", "section", "turn")
+    if turns_per_part:
+        rows = _cut_crowded_parts(rows, turns_per_part)
+    example = ["conv_id", "part", "section"]
     segments = computed_once(F.sort_array("turns"), lambda ordered: _segments(ordered, template))
     return (
-        turns.groupBy("conv_id", part.cast("long").alias("part"))
-        .agg(F.collect_list(turn).alias("turns"))
-        .select("conv_id", "part", segments.alias("segments"))
-        .select("conv_id", "part", F.array_join("segments.text", "").alias("text"), "segments")
+        rows.select("key.*", "section", "turn")
+        .groupBy(example)
+        .agg(F.collect_list("turn").alias("turns"))
+        .select(*example, segments.alias("segments"))
+        .select(*example, F.array_join("segments.text", "").alias("text"), "segments")
     )
 
 
@@ -133,6 +143,20 @@ def trained_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> C
     return F.array_join(F.transform(trained, lambda each: template.unescape(each["text"])), "")
 
 
+def _cut_crowded_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """The same rows, with a new ``section`` after every ``limit`` turns of one ``key``.
+
+    Only the rows of parts that need it are numbered, by a sort that spreads ties over many tasks.
+    """
+    crowded = broadcast_if_small(rows.groupBy("key").count().where(F.col("count") > limit))
+    numbered = assign_surrogate_keys(rows.join(crowded, "key", "semi"), "serial", ["key", "turn"])
+    firsts = numbered.groupBy("key").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    cut = join_skewed(numbered, firsts, ["key"], "size").select(
+        "key", F.floor((F.col("serial") - F.col("first")) / limit).alias("section"), "turn"
+    )
+    return rows.join(crowded, "key", "anti").unionByName(cut)
+
+
 def _segments(turns: Column, template: ChatTemplate) -> Column:
     blocks = F.transform(_merge_same_role(turns), lambda block: _render(block, template))
     return F.array_prepend(F.flatten(blocks), _segment(F.lit(template.begin)))

@@ -75,6 +75,28 @@ def test_an_endless_conversation_loses_nothing(spark, turns_per_part, parts):
     assert [turn for row in found for turn in row.turns] == turns.select("role", "text").collect()
 
 
+def test_tied_null_and_negative_turn_numbers_cannot_overfill_an_example(spark):
+    rows = [(1, n % 3, "user", f"{n:03d}") for n in range(130)]
+    rows += [(2, -n, "assistant", str(n)) for n in range(100)]
+    rows += [(None, None, "assistant", "again")] * 170 + [(3, 0, "user", "Hi")] * 50
+    table = with_clashing_columns(frame(spark, rows, COLUMNS), "key section serial first size")
+
+    def examples(turns_per_part):
+        formatted = format_conversations(table.repartition(3), turns_per_part=turns_per_part)
+        assert python_steps(formatted) == []
+        found = defaultdict(list)
+        parsed = formatted.withColumn("turns", parse_turns(F.col("text")))
+        for row in sorted(parsed.collect(), key=lambda row: row.section):
+            assert (row.part, row.section) == (0, len(found[row.conv_id]))
+            found[row.conv_id].append(row.turns)
+        return found
+
+    cut = examples(50)
+    sizes = {conv_id: list(map(len, sections)) for conv_id, sections in cut.items()}
+    assert sizes == {1: [50, 50, 30], 2: [50, 50], None: [50, 50, 50, 20], 3: [50]}
+    assert {conv_id: [sum(sections, [])] for conv_id, sections in cut.items()} == examples(None)
+
+
 def test_an_empty_table(spark):
     assert format_conversations(frame(spark, [], COLUMNS)).collect() == []
 
