@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.times import SECOND, epoch_micros, time_slot
 from farehouse.schemas import ROUTE
+from farehouse.shuffles import deal, group_per_reader, tasks_for
 
 # Every double from 1 up is a whole number of these parts of a seat.
 _SEAT = 2**52
@@ -33,7 +34,9 @@ def shareable_trips(trips: DataFrame, wait_seconds: int = 300, seats: int = 4) -
     """
     if wait_seconds < 1 or not 1 <= seats < 256:
         raise ValueError("the wait must be a second or more, and a cab has 1 to 255 seats")
-    cells = _across_seconds(_within_seconds(trips, wait_seconds, seats), wait_seconds, seats)
+    tasks = tasks_for(trips)
+    seconds = _within_seconds(trips, wait_seconds, seats, tasks)
+    cells = _across_seconds(seconds, wait_seconds, seats, tasks)
     others = f"(fitting - int(2 * party <= {_cab(seats)}))"
     return cells.groupBy(*ROUTE).agg(
         F.expr("sum(count) AS trips"),
@@ -42,7 +45,7 @@ def shareable_trips(trips: DataFrame, wait_seconds: int = 300, seats: int = 4) -
     )
 
 
-def _within_seconds(trips: DataFrame, wait: int, seats: int) -> DataFrame:
+def _within_seconds(trips: DataFrame, wait: int, seats: int, tasks: int | None) -> DataFrame:
     """Trips per second, ``party`` and whether they start ``mid`` second, with their edge partners.
 
     Only two starts that both have a fraction need their fractions compared, so only those visit
@@ -50,7 +53,7 @@ def _within_seconds(trips: DataFrame, wait: int, seats: int) -> DataFrame:
     """
     cell = [*ROUTE, "second", "mid"]
     party = f"bigint(least(passenger_count, {seats + 1}) * {_SEAT})"
-    visits = (
+    starts = (
         trips.select(
             *ROUTE,
             time_slot("pickup_datetime", SECOND).alias("second"),
@@ -59,12 +62,15 @@ def _within_seconds(trips: DataFrame, wait: int, seats: int) -> DataFrame:
         )
         .selectExpr("*", "explode(if(fraction = 0, array(0), array(-1, 0, 1))) AS side")
         .withColumns({"second": F.expr(f"second - side * {wait}"), "mid": F.expr("fraction > 0")})
-        .groupBy(*cell, "side", F.expr(f"side * {SECOND} + fraction AS position"), "party")
+        .withColumn("position", F.expr(f"side * {SECOND} + fraction"))
+    )
+    visits = (
+        group_per_reader(starts, [*cell, "side", "position", "party"], tasks)
         .count()
         .withColumn("offered", F.expr("if(side = 0, 0, count)"))
     )
     return (
-        _with_fitting(visits, cell, SECOND, seats)
+        _with_fitting(visits, cell, SECOND, seats, tasks)
         .where("side = 0")
         .groupBy(*cell, "party")
         .agg(
@@ -75,7 +81,7 @@ def _within_seconds(trips: DataFrame, wait: int, seats: int) -> DataFrame:
     )
 
 
-def _across_seconds(cells: DataFrame, wait: int, seats: int) -> DataFrame:
+def _across_seconds(cells: DataFrame, wait: int, seats: int, tasks: int | None) -> DataFrame:
     """Add to each cell the ``fitting`` trips that are within the wait whatever the fractions.
 
     A route is cut into blocks of time, and a cell visits those in which it may have a partner. Mid
@@ -92,7 +98,7 @@ def _across_seconds(cells: DataFrame, wait: int, seats: int) -> DataFrame:
         .withColumn("position", F.expr(f"second * {parts} + if(mid, second + {wait + 1}, 0)"))
         .withColumn("offered", F.col("count"))
     )
-    counted = _with_fitting(visits, [*ROUTE, "block"], wait * parts, seats)
+    counted = _with_fitting(visits, [*ROUTE, "block"], wait * parts, seats, tasks)
     return counted.where(f"second BETWEEN 0 AND {width - 1}")
 
 
@@ -101,7 +107,9 @@ def _cab(seats: int) -> int:
     return seats * _SEAT + int(math.ulp(seats) / 2 * _SEAT)
 
 
-def _with_fitting(rows: DataFrame, piece: Sequence[str], reach: int, seats: int) -> DataFrame:
+def _with_fitting(
+    rows: DataFrame, piece: Sequence[str], reach: int, seats: int, tasks: int | None
+) -> DataFrame:
     """Add ``fitting``: the trips ``offered`` in reach of a row's ``position`` that fit it."""
     in_time = Window.partitionBy(*piece, "unit", "prefix").orderBy("position")
     until_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
@@ -111,7 +119,7 @@ def _with_fitting(rows: DataFrame, piece: Sequence[str], reach: int, seats: int)
         fits = F.expr(f"sum(if(needs BETWEEN 1 AND {digit}, offered, 0))")
         nearby = fits.over(until_end) - F.zeroifnull(fits.over(before_start))
         fitting = F.when(F.expr(f"free = {digit}"), nearby).otherwise(fitting)
-    levels = _levels(rows.repartition(*piece), seats).withColumn("fitting", fitting)
+    levels = _levels(deal(rows, piece, tasks), seats).withColumn("fitting", fitting)
     return levels.groupBy(rows.columns).agg(F.expr("sum(fitting) AS fitting"))
 
 
