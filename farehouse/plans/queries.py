@@ -32,6 +32,7 @@ from farehouse.sources.datasets import (
     read_table,
     read_valid_trips,
 )
+from farehouse.sources.files import unsorted_writes
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
@@ -140,7 +141,8 @@ def adopt_table(spark: SparkSession, data_dir: str) -> DataFrame:
     name = f"{database}.viajes_taxi_amarillo"
     spark.sql(f"CREATE SCHEMA {database} LOCATION '{scratch_path(spark)}'")
     writer = read_raw_trips(spark, data_dir).write.partitionBy(*schemas.FILE_MONTH)
-    writer.saveAsTable(name, "parquet", path=scratch_path(spark))
+    with unsorted_writes(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark))
     warehouse.adopt_raw_trips(name)
     spark.sql(f"DROP SCHEMA {database}")
     months = by_file_month(warehouse.raw_trips.read())

@@ -89,7 +89,8 @@ def daily_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:
 def stage_by_day(table: Table, totals: DataFrame, time: str) -> Load:
     """Stage totals as one file for each day. Locations and the clock bound a day's rows."""
     tasks = totals.sparkSession.sparkContext.defaultParallelism
-    return table.stage(totals.withColumn("fecha", F.to_date(time)).repartition(tasks, "fecha"))
+    days = totals.withColumn("fecha", F.to_date(time)).repartition(tasks, "fecha")
+    return table.stage(days, sort=True)
 
 
 def monthly_table(warehouse: Warehouse, name: str, columns: DataFrame) -> Table:

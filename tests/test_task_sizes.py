@@ -1,12 +1,17 @@
 """What one task holds or reads must not grow with the input."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from farehouse import shuffles
+from farehouse import Warehouse, shuffles
 from farehouse.analytics import queries as analytics
+from farehouse.period import DEFAULT_PERIOD
+from farehouse.plans.clean_model import load_fact
+from farehouse.sources.files import unsorted_writes
 from farehouse.sql_definitions import sql_definition
 from tests.compare import assert_matches_sql
 from tests.made_up import raw_frame, trip, write_rows
@@ -55,3 +60,53 @@ def test_sharing_gets_more_tasks_as_the_trips_grow(spark, copies, capsys, files)
 def test_copies_that_different_tasks_read_share_with_each_other(spark, copies):
     query, folder = analytics.shareable_trips, copies(3)
     assert_matches_sql(query(spark, folder), sql_definition(query), folder)
+
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+TWO_YEARS = [trip(f"{month}-10 08:00:00") for month in DEFAULT_PERIOD]
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session that leaves partitioned writes to Spark's default, which is to sort."""
+    session = spark.newSession()
+    session.conf.unset(OPEN_FILES)
+    return session
+
+
+@pytest.fixture
+def open_files(plain_session, monkeypatch) -> dict[str, int]:
+    """How many files a task may keep open before it sorts, by the path of each Parquet write."""
+    allowed, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        allowed[path] = int(plain_session.conf.get(OPEN_FILES))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return allowed
+
+
+def test_raw_and_fact_months_are_stored_without_a_sort(plain_session, open_files):
+    warehouse = Warehouse.scratch(plain_session)
+    warehouse.raw_trips.overwrite(raw_frame(plain_session, TWO_YEARS).coalesce(1))
+    load_fact(warehouse, warehouse.raw_trips.read(), DEFAULT_PERIOD)
+    allowed = [files for path, files in open_files.items() if "viajes" in path]
+    assert len(allowed) == 2 and min(allowed) > 24
+    assert len(warehouse.fact.partitions()) == warehouse.fact.read().count() == 24
+    assert plain_session.conf.get(OPEN_FILES, None) is None
+
+
+def test_overlapping_writes_leave_the_session_as_they_found_it(plain_session):
+    with pytest.raises(OSError), ExitStack() as first:
+        first.enter_context(unsorted_writes(plain_session))
+        with unsorted_writes(plain_session):
+            first.close()
+            assert int(plain_session.conf.get(OPEN_FILES)) > 0
+            raise OSError
+    assert plain_session.conf.get(OPEN_FILES, None) is None
+
+    plain_session.conf.set(OPEN_FILES, "0")
+    with unsorted_writes(plain_session):
+        assert plain_session.conf.get(OPEN_FILES) == "0"
+    assert plain_session.conf.get(OPEN_FILES, None) == "0"
