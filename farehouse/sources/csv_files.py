@@ -10,6 +10,8 @@ from farehouse.functions.labels import quoted
 from farehouse.runtime import broadcast_if_small
 from farehouse.sources.files import replacing_output
 
+ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -154,9 +156,13 @@ def _value(content: str, kind: T.DataType) -> str:
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Save rows as CSV files, in place of earlier output. Null is nothing, empty text is ``""``."""
+    """Save rows as CSV files, in place of earlier output. Null is nothing, empty text is ``""``.
+
+    A file whose fields may hold line breaks can only be read whole, by one task, so a new one is
+    begun every ``ROWS_PER_FILE`` rows.
+    """
     with replacing_output(frame.sparkSession, path) as draft:
-        frame.write.options(**_EXPORT).csv(draft)
+        frame.write.options(**_EXPORT, maxRecordsPerFile=ROWS_PER_FILE).csv(draft)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

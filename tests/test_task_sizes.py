@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from farehouse import Warehouse, shuffles
+from farehouse import Warehouse, schemas, shuffles
 from farehouse.analytics import queries as analytics
 from farehouse.period import DEFAULT_PERIOD
 from farehouse.plans.clean_model import load_fact
+from farehouse.plans.queries import export_trips_csv
 from farehouse.sources.files import unsorted_writes
 from farehouse.sql_definitions import sql_definition
 from tests.compare import assert_matches_sql
@@ -110,3 +112,16 @@ def test_overlapping_writes_leave_the_session_as_they_found_it(plain_session):
     with unsorted_writes(plain_session):
         assert plain_session.conf.get(OPEN_FILES) == "0"
     assert plain_session.conf.get(OPEN_FILES, None) == "0"
+
+
+def assert_read_back_in_pieces(query, spark, folder: Path) -> None:
+    """What a single task has written comes back whole, in files of a bounded size."""
+    rows = raw_frame(spark, [trip()]).selectExpr("*", "explode(sequence(0, 100000)) AS copy")
+    rows.drop("copy").coalesce(1).write.parquet(str(folder / "raw_trips.parquet"))
+    files = query(spark, str(folder)).groupBy(F.input_file_name()).count()
+    assert sorted(count for _, count in files.collect()) == [1, 100_000]
+
+
+def test_a_large_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    write_rows(tmp_path / "zone_lookup.parquet", [], schemas.ZONE_LOOKUP)
+    assert_read_back_in_pieces(export_trips_csv, spark, tmp_path)
