@@ -14,6 +14,7 @@ from farehouse.period import DEFAULT_PERIOD
 from farehouse.plans.clean_model import load_fact
 from farehouse.plans.queries import export_trips_csv
 from farehouse.sources.files import unsorted_writes
+from farehouse.sources.queries import sink_csv
 from farehouse.sql_definitions import sql_definition
 from tests.compare import assert_matches_sql
 from tests.made_up import raw_frame, trip, write_rows
@@ -125,3 +126,7 @@ def assert_read_back_in_pieces(query, spark, folder: Path) -> None:
 def test_a_large_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
     write_rows(tmp_path / "zone_lookup.parquet", [], schemas.ZONE_LOOKUP)
     assert_read_back_in_pieces(export_trips_csv, spark, tmp_path)
+
+
+def test_raw_trips_saved_as_csv_are_cut_into_files_too(spark, tmp_path):
+    assert_read_back_in_pieces(sink_csv, spark, tmp_path)
