@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.labels import month_label
+from farehouse.functions.times import MINUTE, time_slot
 from farehouse.operators.constraints import ForeignKey, count_violations
 from farehouse.operators.dimensions import code_dimensions, dim_fecha
 from farehouse.operators.fact import fact_rows, unstorable_months
@@ -13,12 +14,15 @@ from farehouse.plans.ingestion import stored_raw_trips
 from farehouse.plans.load_options import LoadOptions, stored_options
 from farehouse.runtime import local_frame, materialize
 from farehouse.schemas import FACT, TEXT, schema
+from farehouse.shuffles import deal, tasks_for
 from farehouse.sources.warehouse import Warehouse
 
 DIFFERENCES = "audit.fact_differences"
 
 # Ids are left out, since a rebuild gives others.
 _COMPARED = ["periodo", *(name for name in FACT.names if name not in ("viaje_id", "fecha_id"))]
+# A minute with more pickups than this may hold a much repeated record.
+_CROWD = 100_000
 
 
 def reconcile_fact(warehouse: Warehouse, period: Period) -> dict[str, DataFrame]:
@@ -32,14 +36,9 @@ def reconcile_fact(warehouse: Warehouse, period: Period) -> dict[str, DataFrame]
     labels = [str(month) for month in period]
     stored = warehouse.fact.read(labels)
     rebuilt = _rebuilt(stored_raw_trips(warehouse), stored_options(warehouse).over(period))
-    # Copies of a trip cancel out on the map side, so a much repeated record is no hot key.
-    balances = (
-        rebuilt.select(*_COMPARED, F.lit(1).alias("owed"))
-        .union(stored.select(*_COMPARED, F.lit(-1)))
-        .groupBy(_COMPARED)
-        .agg(F.expr("sum(owed) AS owed"))
-        .where("owed != 0")
-        .selectExpr(*_COMPARED, "greatest(owed, 0) AS missing", "greatest(-owed, 0) AS surplus")
+    owed = rebuilt.select(*_COMPARED, F.lit(1).alias("owed"))
+    balances = _unsettled(owed.union(stored.select(*_COMPARED, F.lit(-1)))).selectExpr(
+        *_COMPARED, "greatest(owed, 0) AS missing", "greatest(-owed, 0) AS surplus"
     )
     table = warehouse.table(DIFFERENCES)
     table.overwrite(balances)
@@ -60,6 +59,27 @@ def reconcile_fact(warehouse: Warehouse, period: Period) -> dict[str, DataFrame]
     return warehouse.save_reports(reconciliation=lambda: totals) | {"differences": differences}
 
 
+def _unsettled(entries: DataFrame) -> DataFrame:
+    """Each trip whose entries do not cancel out, with the sum that is ``owed``.
+
+    Nearly all trips are distinct, so they are shuffled before they are summed. Those of a crowded
+    minute are first summed per task that read them, so a much repeated record is no hot key.
+    """
+    tasks = tasks_for(entries)
+
+    def net(rows: DataFrame, keys: list[str]) -> DataFrame:
+        sums = deal(rows, keys, tasks).groupBy(keys).agg(F.expr("sum(owed) AS owed"))
+        return sums.where("owed != 0")
+
+    timed = entries.withColumn("minute", time_slot("pickup_datetime", MINUTE))
+    # At most one row per minute of the period.
+    crowded = timed.groupBy("minute").count().where(F.col("count") > _CROWD)
+    salted = timed.join(F.broadcast(crowded), "minute", "left").selectExpr(
+        *entries.columns, "if(count IS NULL, 0, spark_partition_id()) AS reader"
+    )
+    return net(net(salted, [*_COMPARED, "reader"]), _COMPARED)
+
+
 def _rebuilt(raw: DataFrame, options: LoadOptions) -> DataFrame:
     """The rows that a load would store, without the months that it would fail."""
     dates = materialize(dim_fecha(raw, options.rules.period, options.cut_off))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from farehouse import Warehouse, schemas, shuffles
 from farehouse.analytics import queries as analytics
 from farehouse.period import DEFAULT_PERIOD
+from farehouse.plans import reconciliation
 from farehouse.plans.clean_model import load_fact
 from farehouse.plans.queries import export_trips_csv
+from farehouse.sources.datasets import read_raw_trips
 from farehouse.sources.files import unsorted_writes
 from farehouse.sources.queries import sink_csv
+from farehouse.sources.tables import Table
 from farehouse.sql_definitions import sql_definition
 from tests.compare import assert_matches_sql
 from tests.made_up import raw_frame, trip, write_rows
@@ -130,3 +133,24 @@ def test_a_large_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
 
 def test_raw_trips_saved_as_csv_are_cut_into_files_too(spark, tmp_path):
     assert_read_back_in_pieces(sink_csv, spark, tmp_path)
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_an_audit_deals_trips_out_before_it_pairs_them(
+    spark, warehouse, copies, monkeypatch, capsys, crowd
+):
+    load_fact(warehouse, read_raw_trips(spark, copies(3)), DEFAULT_PERIOD)
+    warehouse.raw_trips.overwrite(raw_frame(spark, TRIPS[1:] * 3 + TRIPS[-1:] * 2))
+    overwrite, plans = Table.overwrite, {}
+
+    def explained(table, frame):
+        frame.explain()
+        plans[table.name] = capsys.readouterr().out
+        overwrite(table, frame)
+
+    monkeypatch.setattr(Table, "overwrite", explained)
+    monkeypatch.setattr(reconciliation, "_CROWD", crowd)
+    audit = reconciliation.reconcile_fact(warehouse, DEFAULT_PERIOD)
+    assert audit["reconciliation"].first() == ("2023-01", 24, 2, 3)
+    steps = re.findall(r"(?:Aggregate|Exchange).*vendor_id.*", plans["audit.fact_differences"])
+    assert "REPARTITION_BY_NUM" in steps[-1]
