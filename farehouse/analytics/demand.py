@@ -16,6 +16,7 @@ from farehouse.functions.times import (
     weekday,
 )
 from farehouse.runtime import materialize
+from farehouse.shuffles import deal, group_per_reader, tasks_for
 
 _WHOLE_WINDOW = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -93,9 +94,10 @@ def wait_for_next_pickup(trips: DataFrame, patience: timedelta = timedelta(hours
     """
     width = in_micros(patience)
     tick = math.gcd(width, SECOND)
-    ticks = _waits_within_ticks(trips, width, tick)
+    tasks = tasks_for(trips)
     slot = F.expr(f"tick - pmod(tick, {width})")
-    in_slot = Window.partitionBy("location_id", slot).orderBy(F.desc("tick"))
+    ticks = _waits_within_ticks(trips, width, tick, tasks).withColumn("slot", slot)
+    in_slot = Window.partitionBy("location_id", "slot").orderBy(F.desc("tick"))
     next_pickup = F.coalesce(
         F.min("first_pickup").over(in_slot.rangeBetween(Window.unboundedPreceding, -1)),
         F.min("first_echo").over(in_slot.rowsBetween(*_WHOLE_WINDOW)) + width,
@@ -103,7 +105,8 @@ def wait_for_next_pickup(trips: DataFrame, patience: timedelta = timedelta(hours
     # In the tick exactly the patience later, a pickup is in time if its echo came by the dropoff.
     in_time = f"next < {width} OR (next < {width + tick} AND echoed)"
     return (
-        ticks.withColumn("next", next_pickup - F.col("tick"))
+        deal(ticks, ["location_id", "slot"], tasks)
+        .withColumn("next", next_pickup - F.col("tick"))
         .where("arrivals > 0")
         .withColumn("wait", F.expr(f"CASE WHEN served THEN 0 WHEN {in_time} THEN next END"))
         .groupBy("location_id", F.hour(slot_start("tick", 1)).alias("dropoff_hour"))
@@ -116,7 +119,7 @@ def wait_for_next_pickup(trips: DataFrame, patience: timedelta = timedelta(hours
     )
 
 
-def _waits_within_ticks(trips: DataFrame, width: int, tick: int) -> DataFrame:
+def _waits_within_ticks(trips: DataFrame, width: int, tick: int, tasks: int | None) -> DataFrame:
     """Dropoffs per location and ``tick``, by whether a pickup in it ``served`` or ``echoed`` them.
 
     ``offsets`` sums their waits if they are served, and else their times before the tick's start,
@@ -132,15 +135,16 @@ def _waits_within_ticks(trips: DataFrame, width: int, tick: int) -> DataFrame:
             pickup_location_id, start - {width}, 'echo'
         ) AS (location_id, instant, kind)"""
     )
-    instants = events.groupBy("location_id", "instant").agg(
+    instants = group_per_reader(events, ["location_id", "instant"], tasks).agg(
         F.expr("count_if(kind = 'dropoff') AS arrivals"),
         F.expr("if(any(kind = 'pickup'), instant, NULL) AS pickup"),
         F.expr("if(any(kind = 'echo'), instant, NULL) AS echo"),
     )
     in_tick = Window.partitionBy("location_id", "tick").orderBy(F.desc("instant"))
-    seen = instants.withColumn("tick", F.expr(f"instant - pmod(instant, {tick})")).withColumns(
+    ticked = instants.withColumn("tick", F.expr(f"instant - pmod(instant, {tick})"))
+    seen = deal(ticked, ["location_id", "tick"], tasks).withColumns(
         {
-            "next": F.min("pickup").over(in_tick.rowsBetween(Window.unboundedPreceding, -1)),
+            "next": F.min("pickup").over(in_tick.rangeBetween(Window.unboundedPreceding, -1)),
             "echoed": F.min("echo").over(in_tick.rowsBetween(*_WHOLE_WINDOW)) <= F.col("instant"),
         }
     )

@@ -154,3 +154,14 @@ def test_an_audit_deals_trips_out_before_it_pairs_them(
     assert audit["reconciliation"].first() == ("2023-01", 24, 2, 3)
     steps = re.findall(r"(?:Aggregate|Exchange).*vendor_id.*", plans["audit.fact_differences"])
     assert "REPARTITION_BY_NUM" in steps[-1]
+
+
+@pytest.mark.parametrize("files", [200, 400])
+def test_waits_get_more_tasks_as_the_trips_grow(spark, copies, capsys, files):
+    waits = analytics.wait_for_next_pickup(spark, copies(files))
+    assert_dealt_before_it_is_held(waits, files, capsys)
+
+
+def test_a_pickup_at_the_same_instant_ends_no_wait_whichever_task_read_it(spark, copies):
+    query, folder = analytics.wait_for_next_pickup, copies(3)
+    assert_matches_sql(query(spark, folder), sql_definition(query), folder)
