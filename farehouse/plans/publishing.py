@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.runtime import side_by_side
 from farehouse.schemas import CLEAN_LAYER
+from farehouse.sources.files import unsorted_writes
 from farehouse.sources.folders import new_name
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import PUBLISHED, RAW_TRIPS, Warehouse, published_name
@@ -75,7 +76,8 @@ def _write(table: Table, partitions: list[str] | None, folder: str) -> None:
     # A table without rows is written unpartitioned, which leaves one file that has its columns.
     columns = _folder_columns(table) if table.partitions() else {}
     rows = table.read(partitions).withColumns({new: F.col(old) for new, old in columns.items()})
-    rows.write.partitionBy(*columns).parquet(table.root.child(folder))
+    with unsorted_writes(table.spark):
+        rows.write.partitionBy(*columns).parquet(table.root.child(folder))
 
 
 def _labels(table: Table) -> dict[str, dict]:

@@ -13,6 +13,7 @@ from farehouse.analytics import queries as analytics
 from farehouse.period import DEFAULT_PERIOD
 from farehouse.plans import reconciliation
 from farehouse.plans.clean_model import load_fact
+from farehouse.plans.publishing import publish_tables, published_folder
 from farehouse.plans.queries import export_trips_csv
 from farehouse.sources.datasets import read_raw_trips
 from farehouse.sources.files import unsorted_writes
@@ -165,3 +166,12 @@ def test_waits_get_more_tasks_as_the_trips_grow(spark, copies, capsys, files):
 def test_a_pickup_at_the_same_instant_ends_no_wait_whichever_task_read_it(spark, copies):
     query, folder = analytics.wait_for_next_pickup, copies(3)
     assert_matches_sql(query(spark, folder), sql_definition(query), folder)
+
+
+def test_months_are_published_without_a_sort(plain_session, open_files):
+    warehouse = Warehouse.scratch(plain_session)
+    warehouse.raw_trips.overwrite(raw_frame(plain_session, TWO_YEARS))
+    open_files.clear()
+    publish_tables(warehouse)
+    assert min(open_files.values()) > 24
+    assert plain_session.read.parquet(published_folder(warehouse.raw_trips)).count() == 24
