@@ -47,7 +47,8 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
 
     Only a task that meets more than ``_OPEN_FILES`` partitions sorts the rest of its rows. Spark
     takes this from the session alone, so it is set there until the last thread has left. A session
-    that has a setting of its own keeps it.
+    that has a setting of its own keeps it. It needs one if other partitioned writes run beside
+    these, since a write fails if the setting goes between its planning and its start.
     """
     with _unsorted_writers_lock:
         is_ours = spark in _unsorted_writers or spark.conf.get(_OPEN_FILES_SETTING, None) is None

@@ -15,7 +15,6 @@ has applied, which thus become durable in the same step as the rows. Replaced ro
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -115,13 +114,10 @@ class Table:
         version = self._version()
         return _scan(self, _folders_of(version, partitions), self._schema(version))
 
-    def stage(self, frame: DataFrame, tag: str = "", sort: bool = False) -> Load:
-        """Write rows without showing them. ``tag`` begins the name of their folder.
-
-        ``sort`` lets Spark order each task's rows by partition, which suits few rows in many.
-        """
+    def stage(self, frame: DataFrame, tag: str = "") -> Load:
+        """Write rows without showing them. ``tag`` begins the name of their folder."""
         home = f"{self._home}/{_LOAD}=l{tag}{new_name()}"
-        with nullcontext() if sort else unsorted_writes(frame.sparkSession):
+        with unsorted_writes(frame.sparkSession):
             frame.write.partitionBy(self.partition_by).parquet(self.root.child(home))
         written = self.root.find(self._pattern(home))
         return Load(self, frame.schema, {self._partition_of(folder): folder for folder in written})
